@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import books
 from lendspark.operators.allocation import allocate, binding_limit
+from lendspark.operators.shared_liquidity import allocate_jointly
 from lendspark.operators.skew import Groups
 from lendspark.operators.versions import current_candidates
-from lendspark.publishing import quarantine
+from lendspark.publishing import quarantine, report
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table
 from lendspark.workspace import materialize
@@ -58,6 +59,17 @@ def ticker_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.crowding(allocate(*usable_candidates(spark, data_dir)))
 
 
+def shared_liquidity_allocation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Allocate all books together under each ticker's market limit, to within 1 percent of the best firm-wide income.
+
+    Stores the ``allocations``, and reports their income with the proven bound on any other allocation's.
+    """
+    result = allocate_jointly(*usable_candidates(spark, data_dir))
+    with Store(spark, output_dir).transaction() as store:
+        report(store, "optimality", {"income": result.income, "bound": result.income_bound, "steps": result.steps})
+        return store.write("allocations", result.rows)
+
+
 def usable_candidates(spark: SparkSession, data_dir: str, *ignored: str) -> tuple[DataFrame, Groups]:
     """The candidates that pass screening, with their books' settings, and the sizes of the books."""
     screened, sizes = _screened(spark, data_dir, *ignored)
