@@ -11,10 +11,10 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def period_start(instant: Column | str, minutes: Column | int) -> Column:
+def period_start(instant: Column | str, minutes: int) -> Column:
     """The start of the period of ``minutes`` that holds a timestamp, counted from UTC midnight."""
     seconds = F.unix_seconds(instant)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(minutes) * 60))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, minutes * 60))
 
 
 def month_number(date: Column | str) -> Column:

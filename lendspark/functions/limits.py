@@ -36,7 +36,6 @@ def share_cap(fraction: Column | float, quantity: Column) -> Column:
     return F.floor(quantity.cast("double") * fraction)
 
 
-def shares_within_budget(wanted: Column, wanted_so_far: Column, budget: Column) -> Column:
-    """What a candidate gets once those ahead of it are served. ``wanted_so_far`` includes its own wish."""
-    left = budget - (wanted_so_far - wanted)
-    return F.greatest(F.least(wanted, left), F.lit(0)).cast("long")
+def shares_within_budget(wanted: Column, wanted_before: Column, budget: Column) -> Column:
+    """What a candidate gets once those ahead of it have had what they wanted."""
+    return F.greatest(F.least(wanted, budget - wanted_before), F.lit(0))

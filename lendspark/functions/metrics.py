@@ -22,14 +22,14 @@ def rmse(actual: Column | str, forecast: Column | str) -> Column:
     return F.sqrt(mse(actual, forecast))
 
 
-def spread(value: Column | str) -> Column:
+def variance(value: Column | str) -> Column:
     """The population variance; null if all values are equal, whatever rounding makes of it."""
     return F.when(F.min(value) < F.max(value), F.var_pop(value))
 
 
 def r2(actual: Column | str, forecast: Column | str) -> Column:
     """The share of the actual values' variance that the forecast explains; null if they are constant."""
-    return 1 - F.try_divide(mse(actual, forecast), spread(actual))
+    return 1 - F.try_divide(mse(actual, forecast), variance(actual))
 
 
 def quantiles(value: Column | str, fractions: Mapping[str, float]) -> list[Column]:

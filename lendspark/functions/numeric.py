@@ -1,5 +1,7 @@
 """Arithmetic that gives null, rather than an error or a NaN, where a value has no meaning."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constants(values: Iterable[int], kind: str) -> Column:
+    """An array of integers, sent to the JVM as one string rather than with a call per element."""
+    return F.from_json(F.lit(str(list(values))), f"array<{kind}>")
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < float("inf"), as_column(value))

@@ -30,14 +30,14 @@ class Noise:
     reproduce it.
     """
 
-    sd: float = NOISE_SD
-    seed: int = 42
+    noise_sd: float = NOISE_SD
+    noise_seed: int = 42
 
     def draw(self, *key: Column | str) -> Column:
         """One draw per distinct key, by the Box-Muller transform of two 32-bit words of its hash."""
         parts = [as_column(part).cast("string") for part in key]
-        digest = F.md5(F.concat_ws("|", F.lit(str(self.seed)), *parts))
+        digest = F.md5(F.concat_ws("|", F.lit(str(self.noise_seed)), *parts))
         radius, angle = (
             (F.conv(F.substring(digest, start, 8), 16, 10).cast("long") + 0.5) / 2.0**32 for start in (1, 9)
         )
-        return self.sd * F.sqrt(-2 * F.log(radius)) * F.cos(2 * math.pi * angle)
+        return self.noise_sd * F.sqrt(-2 * F.log(radius)) * F.cos(2 * math.pi * angle)

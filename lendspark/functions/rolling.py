@@ -1,11 +1,13 @@
-"""Trailing-window statistics. A window with a missing value, or too few rows, gives null."""
+"""Frames and statistics along a series. A window with a missing value, or too few rows, gives null."""
 
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendspark.functions.numeric import relative_change
+from lendspark.functions.numeric import as_column
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -13,26 +15,37 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before_row(window: WindowSpec) -> WindowSpec:
+    """The frame from the start of a series up to, but without, the current row."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def forward_fill(value: Column | str, window: WindowSpec) -> Column:
     """The latest non-null value on or before the current row."""
     return F.last(value, ignorenulls=True).over(so_far(window))
 
 
-def trailing_return(value: Column | str, window: WindowSpec, rows: int = 1) -> Column:
-    """The simple return over the last ``rows`` rows."""
-    return relative_change(value, F.lag(value, rows).over(window))
+def lags(value: Column | str, window: WindowSpec, offsets: Iterable[int]) -> list[Column]:
+    """The value each of these many rows earlier; 0 is the current row."""
+    return [F.lag(value, rows).over(window) if rows else as_column(value) for rows in offsets]
 
 
-def rolling_mean(value: Column | str, window: WindowSpec, rows: int) -> Column:
-    """The mean of the last ``rows`` values, the current one included."""
-    return _over_full_frame(F.avg, value, window, rows)
+def sum_of(values: Iterable[Column]) -> Column:
+    """The sum of some columns of one row."""
+    return reduce(add, values)
 
 
-def rolling_stddev(value: Column | str, window: WindowSpec, rows: int) -> Column:
-    """The sample standard deviation of the last ``rows`` values, the current one included."""
-    return _over_full_frame(F.stddev_samp, value, window, rows)
+def stddev_of(values: Sequence[Column]) -> Column:
+    """The sample standard deviation of some columns of one row.
 
+    Measuring from the first value avoids cancellation, and gives exactly zero for equal values.
+    """
+    distances = [value - values[0] for value in values[1:]]
+    squares = sum_of(distance**2 for distance in distances)
+    return F.sqrt((squares - sum_of(distances) ** 2 / len(values)) / len(distances))
 
-def _over_full_frame(statistic: Callable, value: Column | str, window: WindowSpec, rows: int) -> Column:
+
+def rolling_stddev(value: Column | str, window: WindowSpec, rows: int) -> Column:
+    """The sample standard deviation of the last ``rows`` values, the current one included."""
     frame = window.rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(value).over(frame) == rows, statistic(value).over(frame))
+    return F.when(F.count(value).over(frame) == rows, F.stddev_samp(value).over(frame))

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.limits import Limits, share_cap, shares_within_budget
 from lendspark.functions.numeric import finite
-from lendspark.operators.series import Series, descending, running_count, running_sum
+from lendspark.functions.running import running_count, sum_before
+from lendspark.operators.series import Series, descending
 from lendspark.operators.skew import Groups
 
-# Caps reach the largest 64-bit integer, so their sums need more room than that.
-WIDE_INTEGER = "decimal(28, 0)"
-
 
 def has_usable_volume() -> Column:
     """Whether a candidate's average volume can set a liquidity limit."""
@@ -49,7 +47,7 @@ def by_rate(candidates: DataFrame, books: Groups | Sequence[str], rate: str = "p
 
 def serve(queue: Series, **requests: tuple[Column, Column]) -> Series:
     """For each ``name=(wanted, budget)``, add a column with the shares granted in queue order."""
-    totals = queue.running(**{name: running_sum(wanted.cast(WIDE_INTEGER)) for name, (wanted, _) in requests.items()})
+    totals = queue.running(**{name: sum_before(wanted) for name, (wanted, _) in requests.items()})
     return totals.with_columns(
         **{name: shares_within_budget(wanted, F.col(name), budget) for name, (wanted, budget) in requests.items()}
     )

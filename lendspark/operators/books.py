@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.limits import Limits, share_cap
 from lendspark.functions.numeric import LARGEST_LONG, finite
-from lendspark.operators.allocation import WIDE_INTEGER, by_rate, has_usable_volume, outcome, serve
+from lendspark.operators.allocation import by_rate, has_usable_volume, outcome, serve
 from lendspark.operators.skew import Groups
 
+SWEPT = ("inventory_pct", "cap_pct", "liquidity_pct")
+
 
 def book_settings(books: DataFrame, defaults: Limits = Limits()) -> DataFrame:
     """Books with null settings defaulted, and ``bad_settings`` where one is negative or not finite."""
@@ -87,15 +89,29 @@ def sweep_limits(
     The serving order does not depend on the limits, so the combinations are columns of one sorted
     pass rather than copies of the candidates.
     """
-    inventory = F.col("total_inventory").cast(WIDE_INTEGER)
-    budgets = {f"budget_{pct}": F.least(F.floor(inventory * pct / 100), F.lit(LARGEST_LONG)).cast("long") for pct in inventory_pcts}
-    requests, outcomes = {}, []
-    for inventory_pct, cap_pct, liquidity_pct in product(inventory_pcts, cap_pcts, liquidity_pcts):
-        shares = f"shares_{inventory_pct}_{cap_pct}_{liquidity_pct}"
-        budget = F.col(f"budget_{inventory_pct}")
-        cap = F.least(share_cap(cap_pct / 100, budget), share_cap(liquidity_pct / 100, F.col("avg_daily_volume")))
-        requests[shares] = (F.when(F.col("predicted_rate") > 0, cap).otherwise(0), budget)
-        labels = {"inventory_pct": inventory_pct, "cap_pct": cap_pct, "liquidity_pct": liquidity_pct}
-        outcomes.append(F.struct(*(F.lit(value).alias(name) for name, value in labels.items()), *outcome(shares)))
-    served = serve(by_rate(candidates.withColumns(budgets), sizes), **requests).rows
-    return served.groupBy("book_id").agg(F.array(*outcomes).alias("outcomes")).select("book_id", F.inline("outcomes"))
+    budgets = {f"budget_{pct}": _percent_of_inventory(pct) for pct in inventory_pcts}
+    volume = F.when(F.col("predicted_rate") > 0, F.col("avg_daily_volume")).otherwise(0)
+    caps = {f"liquid_{pct}": share_cap(pct / 100, volume) for pct in liquidity_pcts}
+    for inventory, cap in product(inventory_pcts, cap_pcts):
+        caps[f"most_{inventory}_{cap}"] = share_cap(cap / 100, F.col(f"budget_{inventory}"))
+
+    requests, cases = {}, []
+    for inventory, cap, liquidity in product(inventory_pcts, cap_pcts, liquidity_pcts):
+        shares = f"shares_{inventory}_{cap}_{liquidity}"
+        requests[shares] = (F.least(f"most_{inventory}_{cap}", f"liquid_{liquidity}"), F.col(f"budget_{inventory}"))
+        cases.append(F.struct(*(F.lit(pct).alias(name) for name, pct in zip(SWEPT, (inventory, cap, liquidity)))))
+    return (
+        serve(by_rate(candidates, sizes).with_columns(**budgets).with_columns(**caps), **requests)
+        .rows.select("book_id", "predicted_rate", F.posexplode(F.array(*requests)).alias("case", "allocation_shares"))
+        .groupBy("book_id", "case")
+        .agg(F.struct(*outcome()).alias("outcome"))
+        .withColumn("case", F.array(*cases)[F.col("case")])
+        .select("book_id", "case.*", "outcome.*")
+    )
+
+
+def _percent_of_inventory(pct: int) -> Column:
+    """Rounded down in integers, because doubles cannot count the shares of a very large book."""
+    rest = F.col("total_inventory") % 100
+    hundreds = F.call_function("div", F.col("total_inventory"), F.lit(100))
+    return F.coalesce(F.try_add(F.try_multiply(hundreds, F.lit(pct)), F.floor(rest * pct / 100)), F.lit(LARGEST_LONG))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendspark.functions.numeric import last_known, whole_range
+from lendspark.functions.numeric import constants, last_known, whole_range
 from lendspark.functions.rolling import forward_fill
+from lendspark.workspace import spread
 
 DAYS_PER_WORD = 32
 
@@ -41,7 +41,7 @@ class Calendar:
 
     def date(self, position: Column | int) -> Column:
         """The date at a position; null outside the calendar."""
-        return F.date_from_unix_date(F.get(_constants(self.days, "int"), F.lit(position) - 1))
+        return F.date_from_unix_date(F.get(constants(self.days, "int"), F.lit(position) - 1))
 
     def last_date(self) -> Column:
         """The latest date."""
@@ -69,19 +69,18 @@ class Calendar:
         offset = F.when(elapsed < 0, 0).when(elapsed > span, span).otherwise(elapsed)
         index = (offset / DAYS_PER_WORD).cast("int")
         through_day = F.call_function("shiftleft", F.lit(2).cast("long"), offset % DAYS_PER_WORD) - 1
-        within_word = F.bit_count(F.get(_constants(words, "long"), index).bitwiseAND(through_day))
-        return F.get(_constants(dates_before, "int"), index) + within_word
+        within_word = F.bit_count(F.get(constants(words, "long"), index).bitwiseAND(through_day))
+        return F.get(constants(dates_before, "int"), index) + within_word
+
+    def includes(self, date: str) -> Column:
+        """Whether a date is on the calendar. The test of its range reaches the file scan."""
+        return F.col(date).between(self.date(1), self.last_date()) & (self.date(self.position(date)) == F.col(date))
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The dates as a table with one column."""
         return spark.range(1, len(self) + 1, numPartitions=1).select(self.date(F.col("id").cast("int")).alias(name))
 
 
-def _constants(values: Iterable[int], kind: str) -> Column:
-    """An array constant, sent to the JVM as one string rather than with a call per element."""
-    return F.from_json(F.lit(str(list(values))), f"array<{kind}>")
-
-
 def along_calendar() -> WindowSpec:
     """Each ticker's rows by calendar ``position``."""
     return Window.partitionBy("ticker").orderBy("position")
@@ -93,7 +92,7 @@ def align(bars: DataFrame, calendar: Calendar) -> DataFrame:
     Each current bar is stretched over the dates up to the ticker's next bar, and its first bar
     back to the calendar's start, so the grid comes out of the ticker's own partition.
     """
-    placed = bars.withColumns({"position": calendar.position("bar_date"), "start": F.lit(1)})
+    placed = spread(bars, "ticker").withColumns({"position": calendar.position("bar_date"), "start": F.lit(1)})
     priced_at = forward_fill(F.when(F.col("close_price").isNotNull(), F.col("position")), along_calendar())
     has_bar = F.col("position") == F.col("bar_position")
     return _stretch(placed.withColumn("priced_at", priced_at), calendar).select(
@@ -125,7 +124,8 @@ def filled_closes(bars: DataFrame, calendar: Calendar, start: Column | int | Non
             .groupBy("ticker", "start", F.greatest("own_position", "start").alias("position"))
             .agg(last_known("close_price", "own_position").alias("close_price"))
         )
-    return _stretch(placed, calendar).select("ticker", "bar_date", "position", F.col("filled_close").alias("close_price"))
+    stretched = _stretch(spread(placed, "ticker"), calendar)
+    return stretched.select("ticker", "bar_date", "position", F.col("filled_close").alias("close_price"))
 
 
 def _stretch(placed: DataFrame, calendar: Calendar) -> DataFrame:

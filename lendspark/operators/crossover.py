@@ -3,20 +3,21 @@
 A signal is acted on one bar later, so no return is earned by looking ahead. There are no costs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendspark.functions.dates import utc_date
-from lendspark.functions.numeric import total
-from lendspark.functions.rolling import rolling_mean, so_far, trailing_return
+from lendspark.functions.numeric import relative_change, total
+from lendspark.functions.rolling import lags, so_far, sum_of
 from lendspark.operators.calendar import along_calendar
 from lendspark.operators.series import Series
 
 SHORT_BARS = 5
 LONG_BARS = 20
+BARS_PER_SUM = 5
 # The short mean must lead by this share of the long one, or rounding would signal on flat prices.
 SIGNAL_MARGIN = 1e-9
 NEGLIGIBLE_GROWTH = 1e-300
@@ -27,17 +28,32 @@ def long_signal(short_mean: str, long_mean: str) -> Column:
     return F.when(F.col(short_mean) - F.col(long_mean) > SIGNAL_MARGIN * F.abs(long_mean), 1).otherwise(0)
 
 
+def with_means(closes: DataFrame, window: WindowSpec, lengths: Mapping[str, int]) -> DataFrame:
+    """Add the mean of the last closes for each named length; null unless all of them exist.
+
+    Long means are put together from sums of ``BARS_PER_SUM`` closes, which all lengths share.
+    """
+
+    def mean(bars: int) -> Column:
+        whole = bars - bars % BARS_PER_SUM
+        sums = lags("_recent_sum", window, range(0, whole, BARS_PER_SUM))
+        return sum_of([*sums, *lags("close_price", window, range(whole, bars))]) / bars
+
+    summed = closes.withColumn("_recent_sum", sum_of(lags("close_price", window, range(BARS_PER_SUM))))
+    return summed.withColumns({name: mean(bars) for name, bars in lengths.items()}).drop("_recent_sum")
+
+
 def with_signal(closes: DataFrame, window: WindowSpec, short: int = SHORT_BARS, long: int = LONG_BARS) -> DataFrame:
     """Add sma_short, sma_long and long_signal to series of filled closes."""
-    means = {"sma_short": rolling_mean("close_price", window, short), "sma_long": rolling_mean("close_price", window, long)}
-    return closes.withColumns(means).withColumn("long_signal", long_signal(*means))
+    means = with_means(closes, window, {"sma_short": short, "sma_long": long})
+    return means.withColumn("long_signal", long_signal("sma_short", "sma_long"))
 
 
 def daily_backtest(closes: DataFrame, short: int = SHORT_BARS, long: int = LONG_BARS) -> DataFrame:
     """Signal, strategy return and the growth of one unit, for closes filled along the calendar."""
     window = along_calendar()
     # Adding zero turns the negative zero of an idle falling day into a plain one.
-    strategy_return = F.lag("long_signal").over(window) * trailing_return("close_price", window) + 0.0
+    strategy_return = F.lag("long_signal").over(window) * relative_change(*lags("close_price", window, (0, 1))) + 0.0
     return (
         with_signal(closes, window, short, long)
         .withColumn("strategy_return", strategy_return)
@@ -53,12 +69,13 @@ def sweep_windows(closes: DataFrame, shorts: Sequence[int] = (5, 10), longs: Seq
     """
     window = along_calendar()
     pairs = {f"{short}_{long}": (short, long) for short, long in product(shorts, longs)}
-    means = {f"mean_{bars}": rolling_mean("close_price", window, bars) for bars in sorted({*shorts, *longs})}
+    signals = {f"signal_{pair}": long_signal(f"mean_{short}", f"mean_{long}") for pair, (short, long) in pairs.items()}
+    factors = {f"factor_{pair}": _growth_factor(f"signal_{pair}", window) for pair in pairs}
+    entries = {f"enters_{pair}": _enters(f"signal_{pair}", window) for pair in pairs}
     paths = (
-        closes.withColumns(means)
-        .withColumns({f"signal_{pair}": long_signal(f"mean_{short}", f"mean_{long}") for pair, (short, long) in pairs.items()})
-        .withColumns({f"factor_{pair}": _growth_factor(f"signal_{pair}", window) for pair in pairs})
-        .withColumns({f"enters_{pair}": _enters(f"signal_{pair}", window) for pair in pairs})
+        with_means(closes, window, {f"mean_{bars}": bars for bars in (*shorts, *longs)})
+        .withColumns(signals)
+        .withColumns(factors | entries)
         .withColumns({f"growth_{pair}": F.product(f"factor_{pair}").over(so_far(window)) for pair in pairs})
         .withColumns({f"peak_{pair}": F.max(f"growth_{pair}").over(so_far(window)) for pair in pairs})
     )

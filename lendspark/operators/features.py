@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendspark.functions.rolling import rolling_stddev
+from lendspark.functions.running import sum_before
 from lendspark.operators.calendar import Calendar
-from lendspark.operators.series import Series, running_sum
+from lendspark.operators.series import Series
 from lendspark.operators.skew import restrict
 from lendspark.operators.versions import latest
 from lendspark.workspace import materialize
@@ -67,8 +68,7 @@ def number_by_ticker_and_date(rows: DataFrame) -> tuple[DataFrame, int]:
     """Add ``row_no`` from 1 without a global sort, by offsetting each ticker's rows. Also returns their count."""
     placed = materialize(rows.withColumn("row_no", F.row_number().over(by_rate_date())))
     sizes = Series.of(placed.groupBy("ticker").agg(F.count("*").alias("size")), [], ["ticker"])
-    ends = sizes.running(end=running_sum("size")).rows
-    offsets = ends.select("ticker", (F.col("end") - F.col("size")).alias("offset"))
+    offsets = sizes.running(offset=sum_before("size")).rows.drop("size")
     numbered = placed.join(offsets, "ticker").withColumn("row_no", F.col("offset") + F.col("row_no")).drop("offset")
     return numbered, sizes.rows.agg(F.sum("size")).first()[0] or 0
 
@@ -92,3 +92,8 @@ def split_by_date(rows: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFr
     cut = dates.date(len(dates) * train_percent // 100 + 1)
     split = F.when(F.col("rate_date") >= cut, "test").when(F.col("next_date") < cut, "train").otherwise("gap")
     return rows.withColumn("split", split)
+
+
+def part(rows: DataFrame, split: str) -> DataFrame:
+    """The rows on one side of a split."""
+    return rows.where(F.col("split") == split)

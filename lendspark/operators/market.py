@@ -1,6 +1,8 @@
 """Selecting, describing and resampling market bars. Inputs are current bars unless stated otherwise."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,20 +76,30 @@ def ticker_coverage(bars: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def resample_daily(bars: DataFrame, intervals: Sequence[str] = tuple(INTERVAL_UNITS)) -> DataFrame:
-    """Weekly (``1wk``) and monthly (``1mo``) bars, from one pass over the daily ones."""
-    periods = [
-        F.struct(F.lit(interval).alias("bar_interval"), F.trunc("bar_date", INTERVAL_UNITS[interval]).alias("period_start"))
-        for interval in intervals
-    ]
-    labelled = bars.select("*", F.inline(F.array(*periods)))
+    """Weekly (``1wk``) and monthly (``1mo``) bars, from one shuffle of the daily ones."""
+
+    def period(interval: str) -> Column:
+        start = F.trunc("bar_date", INTERVAL_UNITS[interval])
+        return F.struct(F.lit(interval).alias("bar_interval"), start.alias("period_start"))
+
+    labelled = bars.repartition("ticker").select("*", F.inline(F.array(*map(period, intervals))))
     return labelled.groupBy("bar_interval", "ticker", "period_start").agg(*_period_bar("bar_date"))
 
 
 def resample_live(bars: DataFrame, minutes: Sequence[int] = (5, 60)) -> DataFrame:
-    """Regular bars of each length in ``minutes`` from irregular intraday ones."""
-    labelled = bars.withColumn("interval_minutes", F.explode(F.lit(list(minutes))))
-    start = period_start("bar_ts", F.col("interval_minutes")).alias("period_start")
-    return labelled.groupBy("interval_minutes", "ticker", start).agg(*_period_bar("bar_ts"))
+    """Regular bars of each length in ``minutes`` from irregular intraday ones, the longer built from the shorter."""
+
+    def coarsen(rows: DataFrame, length: int) -> DataFrame:
+        periods = rows.groupBy("ticker", period_start("period_start", length).alias("period_start"))
+        return periods.agg(*_period_bar("period_start", bars=F.sum("bars")))
+
+    unit = math.gcd(*minutes)
+    finest = coarsen(bars.withColumns({"period_start": F.col("bar_ts"), "bars": F.lit(1)}), unit)
+    resampled = (
+        (finest if length == unit else coarsen(finest, length)).select(F.lit(length).alias("interval_minutes"), "*")
+        for length in minutes
+    )
+    return reduce(DataFrame.unionByName, resampled)
 
 
 def day_bars(live_bars: DataFrame) -> DataFrame:
@@ -96,5 +108,9 @@ def day_bars(live_bars: DataFrame) -> DataFrame:
     return by_day.agg(*_period_bar("bar_ts"), F.max("bar_ts").alias("last_ts"))
 
 
-def _period_bar(time: str) -> list[Column]:
-    return [last_known("close_price", time).alias("close_price"), F.sum("volume").alias("volume"), F.count("*").alias("bars")]
+def _period_bar(time: str, bars: Column | None = None) -> list[Column]:
+    return [
+        last_known("close_price", time).alias("close_price"),
+        F.sum("volume").alias("volume"),
+        (F.count("*") if bars is None else bars).alias("bars"),
+    ]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendspark.functions import metrics
 from lendspark.operators.features import FEATURES
 from lendspark.operators.series import descending, number_rows
-from lendspark.workspace import materialize
+from lendspark.workspace import materialize, shuffle_partitions
 
 VECTOR = "feature_vector"
 PREDICTION = "predicted_rate"
@@ -78,8 +78,7 @@ def fit(training: DataFrame, label: str, settings: TreeSettings = TreeSettings()
         return None
     # MLlib samples its split points by partition. Laying the rows out by key makes the model a
     # function of the training rows, whatever order they came in.
-    most_tasks = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, math.ceil(count / MIN_ROWS_PER_TASK))
+    tasks = min(shuffle_partitions(training.sparkSession), math.ceil(count / MIN_ROWS_PER_TASK))
     laid_out = training.repartition(tasks, "ticker", "rate_date").sortWithinPartitions("ticker", "rate_date")
     assembler = feature_assembler()
     trees = GBTRegressor(

@@ -5,41 +5,29 @@ span of nights on which it was current *and* could matter, which is about eleven
 those nights only.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.dates import utc_date
-from lendspark.functions.numeric import finite, last_known, relative_change, whole_range
-from lendspark.functions.proxy import MOMENTUM_BARS, VOLATILITY_BARS, base_rate
+from lendspark.functions.numeric import finite, last_known, whole_range
+from lendspark.functions.rolling import before_row
 from lendspark.operators.calendar import Calendar
-from lendspark.operators.proxy_rates import RATE_LOOKBACK
+from lendspark.operators.proxy_rates import RATE_LOOKBACK, with_indicators_from
 from lendspark.operators.versions import latest
+from lendspark.workspace import spread
 
 
 def rates_as_known(deliveries: DataFrame, calendar: Calendar) -> DataFrame:
     """Each ticker's base rate on each date, from the deliveries fetched by the end of that UTC day."""
-    seen = _on_each_night(_nightly_versions(deliveries, calendar), len(calendar))
-    closes = seen.groupBy("ticker", "night").agg(
-        *(
-            last_known("close_price", F.when(F.col("position") <= F.col("night") - back, F.col("position"))).alias(f"close_{back}")
-            for back in range(RATE_LOOKBACK + 1)
-        )
-    )
-    returns = {f"return_{back}": relative_change(f"close_{back}", f"close_{back + 1}") for back in range(VOLATILITY_BARS)}
-    deviations = [F.col(name) - F.col("mean_return") for name in returns]
-    volatility = F.sqrt(reduce(add, (deviation * deviation for deviation in deviations)) / (VOLATILITY_BARS - 1))
-    return (
-        closes.withColumns(returns)
-        .withColumn("mean_return", reduce(add, map(F.col, returns)) / VOLATILITY_BARS)
-        .select(
-            "ticker",
-            calendar.date(F.col("night")).alias("bar_date"),
-            base_rate(volatility, relative_change("close_0", f"close_{MOMENTUM_BARS}")).alias("base_rate"),
-        )
-    )
+    position, night = F.col("position"), F.col("night")
+    filled = [
+        last_known("close_price", F.when(position <= night - back, position)).alias(f"close_{back}")
+        for back in range(RATE_LOOKBACK + 1)
+    ]
+    seen = _on_each_night(spread(_nightly_versions(deliveries, calendar), "ticker"), len(calendar))
+    closes = seen.groupBy("ticker", "night").agg(*filled)
+    rates = with_indicators_from(closes, [F.col(f"close_{back}") for back in range(RATE_LOOKBACK + 1)])
+    return rates.select("ticker", calendar.date(night).alias("bar_date"), "base_rate")
 
 
 def _nightly_versions(deliveries: DataFrame, calendar: Calendar) -> DataFrame:
@@ -68,7 +56,7 @@ def _on_each_night(versions: DataFrame, nights: int) -> DataFrame:
         F.col("replaced_at").isNull() & F.col("close_price").isNotNull(),
         F.greatest("known_at", F.col("position") + RATE_LOOKBACK),
     )
-    outlived_at = F.min(takes_over_at).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    outlived_at = F.min(takes_over_at).over(before_row(newest_first))
     return (
         versions.withColumn("replaced_at", F.when(same_bar, F.lag("known_at").over(newest_first)))
         .withColumn("last_night", F.least("replaced_at", outlived_at, F.lit(nights + 1)) - 1)

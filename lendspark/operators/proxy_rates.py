@@ -1,10 +1,13 @@
 """Proxy borrow rates from series of closes: on the daily calendar, within files and on the live feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from lendspark.functions.numeric import relative_change
 from lendspark.functions.proxy import MOMENTUM_BARS, VOLATILITY_BARS, Noise, base_rate
-from lendspark.functions.rolling import rolling_stddev, trailing_return
+from lendspark.functions.rolling import lags, stddev_of
 from lendspark.operators.calendar import Calendar, along_calendar, filled_closes
 from lendspark.operators.features import FEATURE_ROWS, on_latest_date
 from lendspark.operators.series import Series, number_rows
@@ -20,15 +23,26 @@ BASELINE_DATES = RATE_LOOKBACK + FEATURE_ROWS
 
 def with_indicators(closes: DataFrame, window: WindowSpec) -> DataFrame:
     """Add bar_return, price_momentum, return_volatility and base_rate to series of filled closes."""
+    return with_indicators_from(closes, lags("close_price", window, range(RATE_LOOKBACK + 1)))
+
+
+def with_indicators_from(rows: DataFrame, recent_closes: Sequence[Column]) -> DataFrame:
+    """Add the indicators that follow from a row's own close and the ``RATE_LOOKBACK`` before it, newest first."""
+    closes = {f"_close_{back}": close for back, close in enumerate(recent_closes)}
+    returns = {
+        f"_return_{back}": relative_change(f"_close_{back}", f"_close_{back + 1}") for back in range(VOLATILITY_BARS)
+    }
+    indicators = {
+        "bar_return": F.col("_return_0"),
+        "price_momentum": relative_change("_close_0", f"_close_{MOMENTUM_BARS}"),
+        "return_volatility": stddev_of([F.col(name) for name in returns]),
+    }
     return (
-        closes.withColumns(
-            {
-                "bar_return": trailing_return("close_price", window),
-                "price_momentum": trailing_return("close_price", window, MOMENTUM_BARS),
-            }
-        )
-        .withColumn("return_volatility", rolling_stddev("bar_return", window, VOLATILITY_BARS))
+        rows.withColumns(closes)
+        .withColumns(returns)
+        .withColumns(indicators)
         .withColumn("base_rate", base_rate("return_volatility", "price_momentum"))
+        .drop(*closes, *returns)
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lendspark.functions.dates import period_start
 from lendspark.functions.metrics import quantiles
 from lendspark.functions.numeric import finite, relative_change
+from lendspark.functions.running import running_count
 from lendspark.operators.calendar import Calendar, along_calendar
 from lendspark.operators.market import day_bars
-from lendspark.operators.series import Series, running_count
+from lendspark.operators.series import Series
 from lendspark.operators.skew import Groups
 from lendspark.workspace import materialize
 
@@ -40,7 +41,7 @@ def restatements(deliveries: DataFrame) -> DataFrame:
         return rows.withColumns({"old_close": F.lag("new_close").over(window), "old_volume": F.lag("new_volume").over(window)})
 
     bars = Groups.measure(deliveries, ["ticker"]).subdivide(deliveries, "bar_date")
-    history = Series.of(versions, bars, ["fetched_at"]).running(version_no=running_count()).trailing(1, with_previous)
+    history = Series.of(versions, bars, ["fetched_at"]).trailing(1, with_previous).running(version_no=running_count())
     unchanged = F.equal_null("old_close", "new_close") & F.equal_null("old_volume", "new_volume")
     return history.rows.where((F.col("version_no") > 1) & ~unchanged).select(
         "ticker",
@@ -76,15 +77,10 @@ def price_gaps(bars: DataFrame, calendar: Calendar) -> DataFrame:
 
 def reconcile_closes(live_bars: DataFrame, daily_bars: DataFrame) -> DataFrame:
     """The live feed's last close of each day beside the vendor's, on the dates that the live feed priced."""
-    live = materialize(
-        day_bars(live_bars.dropna(subset="close_price")).select("ticker", "bar_date", F.col("close_price").alias("live_close"))
-    )
-    dates = Calendar.of(live, "bar_date")
-    # The range reaches the file scan; the second test removes dates inside it that the feed lacks.
-    on_live_date = F.col("bar_date").between(dates.date(1), dates.last_date()) & (
-        dates.date(dates.position("bar_date")) == F.col("bar_date")
-    )
-    daily = daily_bars.where(on_live_date).select("ticker", "bar_date", F.col("close_price").alias("daily_close")).dropna()
+    last_closes = day_bars(live_bars.dropna(subset="close_price"))
+    live = materialize(last_closes.select("ticker", "bar_date", F.col("close_price").alias("live_close")))
+    same_dates = daily_bars.where(Calendar.of(live, "bar_date").includes("bar_date"))
+    daily = same_dates.select("ticker", "bar_date", F.col("close_price").alias("daily_close")).dropna()
     coverage = F.when(F.col("daily_close").isNull(), "live_only").when(F.col("live_close").isNull(), "daily_only")
     return live.join(daily, ["ticker", "bar_date"], "full").select(
         "ticker",

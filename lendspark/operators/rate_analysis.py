@@ -77,7 +77,7 @@ def proxy_tracking(pairs: DataFrame) -> DataFrame:
 def fit_proxy_weights(pairs: DataFrame) -> DataFrame:
     """Regress the recorded rate on volatility and momentum, solving from one pass of centred moments."""
     volatility, momentum, rate = "return_volatility", "price_momentum", "borrow_rate"
-    volatility_variance, momentum_variance = metrics.spread(volatility), metrics.spread(momentum)
+    volatility_variance, momentum_variance = metrics.variance(volatility), metrics.variance(momentum)
     shared = F.covar_pop(volatility, momentum)
     with_volatility, with_momentum = F.covar_pop(volatility, rate), F.covar_pop(momentum, rate)
 
@@ -93,7 +93,7 @@ def fit_proxy_weights(pairs: DataFrame) -> DataFrame:
         volatility_weight.alias("volatility_weight"),
         momentum_weight.alias("momentum_weight"),
         F.sqrt(residual).alias("noise_sd"),
-        (1 - F.try_divide(residual, metrics.spread(rate))).alias("r2"),
+        (1 - F.try_divide(residual, metrics.variance(rate))).alias("r2"),
     )
 
 

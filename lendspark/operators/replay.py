@@ -1,6 +1,6 @@
 """Replaying the daily allocation over history. Each date is a book of its own, so all run at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.limits import Limits
@@ -11,16 +11,33 @@ from lendspark.operators.features import by_rate_date
 from lendspark.operators.skew import Groups
 from lendspark.workspace import materialize
 
+# The inventory nearly always runs out within this many of a date's best candidates.
+LIKELY_FUNDED = 100
 
-def daily_loans(rates: DataFrame, dates: Calendar, sizes: Groups, limits: Limits = Limits()) -> DataFrame:
+
+def daily_loans(rates: DataFrame, dates: Calendar, limits: Limits = Limits()) -> DataFrame:
     """The funded rows of each date's allocation, with the ``next_rate`` that they went on to earn.
 
-    ``rates`` carry their ``avg_daily_volume``; ``dates`` and ``sizes`` describe their dates.
+    ``rates`` carry their ``avg_daily_volume``. Each date's best candidates are tried first, because
+    Spark finds those without shuffling the rest. A date that they leave with inventory to spare
+    is then allocated from all of its candidates, so the result is exact.
     """
-    next_date = dates.date(dates.position("rate_date") + 1)
-    next_rate = F.when(F.lead("rate_date").over(by_rate_date()) == next_date, F.lead("borrow_rate").over(by_rate_date()))
-    candidates = rates.withColumn("next_rate", next_rate).where((F.col("borrow_rate") > 0) & has_usable_volume())
-    return allocate(candidates, sizes, limits, rate="borrow_rate").where(F.col("allocation_shares") > 0)
+    window = by_rate_date()
+    has_next = F.lead("rate_date").over(window) == dates.date(dates.position("rate_date") + 1)
+    candidates = rates.withColumn("next_rate", F.when(has_next, F.lead("borrow_rate").over(window)))
+    candidates = candidates.where((F.col("borrow_rate") > 0) & has_usable_volume())
+
+    place = F.row_number().over(Window.partitionBy("rate_date").orderBy(F.desc("borrow_rate"), "ticker"))
+    best = candidates.withColumn("place", place).where(F.col("place") <= LIKELY_FUNDED)
+    loans = materialize(allocate(best, Groups(("rate_date",)), limits, rate="borrow_rate"))
+    is_open = (F.max("place") == LIKELY_FUNDED) & (F.sum("allocation_shares") < limits.total_inventory)
+    open_dates = Calendar.of(loans.groupBy("rate_date").agg(is_open.alias("is_open")).where("is_open"), "rate_date")
+    loans = loans.drop("place")
+    if open_dates:
+        again = open_dates.includes("rate_date")
+        in_full = allocate(candidates.where(again), ["rate_date"], limits, rate="borrow_rate")
+        loans = loans.where(~again).unionByName(in_full)
+    return loans.where(F.col("allocation_shares") > 0)
 
 
 def daily_income(loans: DataFrame, dates: Calendar) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.metrics import quantiles
 from lendspark.functions.numeric import finite
-from lendspark.operators.series import Series, number_rows, running_max, running_product
+from lendspark.functions.running import running_max, running_product
+from lendspark.operators.series import Series, number_rows
 from lendspark.operators.skew import Groups
 from lendspark.workspace import materialize
 

@@ -19,59 +19,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendspark.functions.numeric import as_column, last_known
-from lendspark.functions.rolling import forward_fill, so_far
-from lendspark.operators.skew import Groups, join_bounded
-from lendspark.workspace import materialize
+from lendspark.functions.numeric import as_column
+from lendspark.functions.rolling import before_row, forward_fill
+from lendspark.functions.running import Running, running_count
+from lendspark.operators.skew import Groups
+from lendspark.workspace import materialize, spread
 
 BLOCK = "_block"
 WHOLE_TABLE = "_whole_table"
 
 
-@dataclass(frozen=True)
-class Running:
-    """A cumulative aggregate, described so that it can be resumed from a block's carry."""
-
-    value: Column
-    accumulate: Callable[[Column], Column]
-    resume: Callable[[Column, Column], Column]
-    ordered_total: Callable[[Column, Column], Column] | None = None
-
-    def block_total(self, order: Column) -> Column:
-        """The aggregate of a whole block."""
-        return self.ordered_total(self.value, order) if self.ordered_total else self.accumulate(self.value)
-
-
-def running_sum(value: Column | str) -> Running:
-    """The sum so far of values that are never null."""
-    return Running(as_column(value), F.sum, lambda carry, local: carry + local)
-
-
-def running_count() -> Running:
-    """The row's number in its group, from 1."""
-    return running_sum(F.lit(1))
-
-
-def running_max(value: Column | str) -> Running:
-    """The largest value so far."""
-    return Running(as_column(value), F.max, F.greatest)
-
-
-def running_product(value: Column | str) -> Running:
-    """The product so far of values that are never null. Zero stays zero even if later factors overflow."""
-    return Running(as_column(value), F.product, lambda carry, local: F.when(carry == 0, 0.0).otherwise(carry * local))
-
-
-def running_last(value: Column | str) -> Running:
-    """The latest non-null value so far."""
-    return Running(
-        as_column(value),
-        lambda column: F.last(column, ignorenulls=True),
-        lambda carry, local: F.coalesce(local, carry),
-        last_known,
-    )
-
-
 @dataclass(frozen=True)
 class Series:
     """Rows in groups, each in ascending ``order``, which must be unique and never null in a group."""
@@ -92,21 +49,21 @@ class Series:
             rows = materialize(rows if groups else rows.withColumn(WHOLE_TABLE, F.lit(0)))
             groups = Groups.measure(rows, groups or [WHOLE_TABLE])
         order = tuple(as_column(column) for column in order)
-        if groups.oversized is None:
+        if not groups.pieces:
             return cls(groups, order, rows)
         # Range boundaries come from a sample. Storing the blocks fixes them for every later stage.
         blocks = materialize(
-            join_bounded(rows, groups.oversized, groups.keys, "left_semi")
-            .repartitionByRange(groups.pieces, *groups.keys, *order)
+            rows.where(groups.is_oversized())
+            .repartitionByRange(sum(groups.pieces.values()), *groups.keys, *order)
             .withColumn(BLOCK, F.spark_partition_id())
         )
-        ordinary = join_bounded(rows, groups.oversized, groups.keys, "left_anti")
-        return cls(groups, order, ordinary, blocks, blocks_are_stored=True)
+        return cls(groups, order, rows.where(~groups.is_oversized()), blocks, blocks_are_stored=True)
 
     @property
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
-        return self._united().drop(WHOLE_TABLE)
+        united = self.ordinary if self.blocks is None else self.ordinary.unionByName(self.blocks.drop(BLOCK))
+        return united.drop(WHOLE_TABLE)
 
     def with_columns(self, **columns: Column) -> Series:
         """Add columns that depend on their own row only."""
@@ -120,24 +77,24 @@ class Series:
         return replace(Series.of(self.blocks.drop(BLOCK), self.groups, order), ordinary=self.ordinary)
 
     def running(self, **aggregates: Running) -> Series:
-        """Add cumulative aggregates that include the current row."""
+        """Add cumulative aggregates."""
 
-        def accumulated(window: WindowSpec) -> dict[str, Column]:
-            return {name: each.accumulate(each.value).over(so_far(window)) for name, each in aggregates.items()}
+        def accumulated(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumns({name: each.along(window) for name, each in aggregates.items()})
 
-        ordinary = self.ordinary.withColumns(accumulated(self._window()))
+        ordinary = accumulated(self.ordinary, self._window())
         if self.blocks is None:
             return replace(self, ordinary=ordinary)
 
         blocks = self._stored_blocks()
-        carries = {f"_carry_{name}": each for name, each in aggregates.items()}
-        resumed = {
-            name: F.when(F.col(carry).isNull(), F.col(name)).otherwise(each.resume(F.col(carry), F.col(name)))
-            for name, (carry, each) in zip(aggregates, carries.items())
-        }
-        local = blocks.withColumns(accumulated(self._window(BLOCK)))
-        joined = join_bounded(local, self._carries(blocks, carries), [*self.groups.keys, BLOCK], "left")
-        return Series(self.groups, self.order, ordinary, joined.withColumns(resumed).drop(*carries))
+        # One carry per block of an oversized group: a few per shuffle partition, so safe to broadcast.
+        carries = F.broadcast(self._carries(blocks, aggregates))
+        resumed = (
+            accumulated(self._one_task_each(blocks), self._window(BLOCK))
+            .join(carries, F.struct(*self.groups.keys, BLOCK) == F.col("_carry_to"))
+            .withColumns({name: each.resume(F.col("_carry")[name], F.col(name)) for name, each in aggregates.items()})
+        )
+        return Series(self.groups, self.order, ordinary, resumed.drop(*carries.columns))
 
     def trailing(
         self, lookback: int, compute: Callable[[DataFrame, WindowSpec], DataFrame], fill: str | None = None
@@ -150,53 +107,54 @@ class Series:
         def apply(rows: DataFrame, window: WindowSpec) -> DataFrame:
             return compute(rows.withColumn(fill, forward_fill(fill, window)) if fill else rows, window)
 
-        ordinary = apply(self.ordinary, self._window())
+        ordinary = apply(spread(self.ordinary, *self.groups.keys), self._window())
         if self.blocks is None:
             return replace(self, ordinary=ordinary)
 
         blocks = self._stored_blocks()
         halos = self._halos(blocks, lookback, fill).withColumn("_is_halo", F.lit(True))
-        padded = blocks.withColumn("_is_halo", F.lit(False)).unionByName(halos)
+        padded = self._one_task_each(blocks.withColumn("_is_halo", F.lit(False)).unionByName(halos))
         computed = apply(padded, self._window(BLOCK)).where(~F.col("_is_halo")).drop("_is_halo")
         return Series(self.groups, self.order, ordinary, computed)
 
     def _window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.groups.keys, *within).orderBy(*self.order)
 
-    def _united(self) -> DataFrame:
-        return self.ordinary if self.blocks is None else self.ordinary.unionByName(self.blocks.drop(BLOCK))
-
     def _stored_blocks(self) -> DataFrame:
         return self.blocks if self.blocks_are_stored else materialize(self.blocks)
 
+    def _one_task_each(self, blocks: DataFrame) -> DataFrame:
+        """Blocks of one key compress so well that adaptive execution would merge them into one task again."""
+        return blocks.repartitionById(sum(self.groups.pieces.values()), BLOCK)
+
     def _carries(self, blocks: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-        """One row per block: each aggregate over the group's earlier blocks."""
+        """Per block, each aggregate over the group's earlier blocks."""
         keys = self.groups.keys
         totals = blocks.groupBy(*keys, BLOCK).agg(
-            *(each.block_total(F.struct(*self.order)).alias(name) for name, each in aggregates.items())
+            *(each.total(each.value, F.struct(*self.order)).alias(name) for name, each in aggregates.items())
         )
-        earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        return totals.withColumns({name: each.accumulate(F.col(name)).over(earlier) for name, each in aggregates.items()})
+        earlier = before_row(Window.partitionBy(*keys).orderBy(BLOCK))
+        carry = F.struct(*(each.over(F.col(name), earlier).alias(name) for name, each in aggregates.items()))
+        # Structs are compared field by field with null equal to null, so a null key finds its carries.
+        return totals.select(F.struct(*keys, BLOCK).alias("_carry_to"), carry.alias("_carry"))
 
     def _halos(self, blocks: DataFrame, lookback: int, fill: str | None) -> DataFrame:
         """The ``lookback`` rows before each block, labelled with that block."""
         if fill:
             # The last known and the last missing values of every block suffice to fill its tail.
-            ends = self._last_rows(blocks, lookback + 1, F.col(fill).isNull())
+            ends = self._last_rows(blocks, lookback, F.col(fill).isNull())
             blocks = ends.withColumn(fill, forward_fill(fill, self._window()))
-        tails = self._last_rows(blocks, lookback)
         # A block shorter than the lookback lets a row reach more than one later block.
         in_reach = F.collect_set(BLOCK).over(self._window().rowsBetween(1, lookback))
         return (
-            tails.withColumn("_readers", F.array_except(in_reach, F.array(BLOCK)))
+            self._last_rows(blocks, lookback)
+            .withColumn("_readers", F.array_except(in_reach, F.array(BLOCK)))
             .withColumn(BLOCK, F.explode("_readers"))
             .drop("_readers")
         )
 
     def _last_rows(self, blocks: DataFrame, count: int, *separately: Column) -> DataFrame:
-        backwards = Window.partitionBy(*self.groups.keys, BLOCK, *separately).orderBy(
-            *(column.desc() for column in self.order)
-        )
+        backwards = Window.partitionBy(*self.groups.keys, BLOCK, *separately).orderBy(*map(F.desc, self.order))
         from_end = blocks.withColumn("_from_end", F.row_number().over(backwards))
         return from_end.where(F.col("_from_end") <= count).drop("_from_end")
 

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import total
+from lendspark.functions.running import running_sum
 from lendspark.operators.allocation import serve, with_caps
 from lendspark.operators.books import market_limit
 from lendspark.operators.rounding import round_together
-from lendspark.operators.series import Series, descending, running_sum
+from lendspark.operators.series import Series, descending
 from lendspark.operators.skew import Groups
 from lendspark.workspace import materialize
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.workspace import materialize
+from lendspark.functions.numeric import constants
+from lendspark.workspace import materialize, shuffle_partitions
 
 MAX_GROUP_ROWS = "spark.lendspark.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -22,33 +23,34 @@ ROW_OVERHEAD_BYTES = 48
 class Groups:
     """What is known about the sizes of a table's groups.
 
-    ``oversized`` lists the keys that need splitting, each with its number of ``_pieces``, and is
-    None if there are none. An oversized group holds more than half a shuffle partition's fair
-    share of the rows, so the list has fewer than two rows per partition and is safe to broadcast.
+    ``pieces`` maps the hash of each oversized key to the number of pieces that its group needs.
+    An oversized group holds more than half a shuffle partition's fair share of the rows, so there
+    are fewer than two per partition, however large the table is.
     """
 
     keys: tuple[str, ...]
-    oversized: DataFrame | None = None
-    pieces: int = 0
+    pieces: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Count rows per key. This reads the key columns only, so raw deliveries are a cheap stand-in."""
-        conf = rows.sparkSession.conf
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        largest, everything = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
-        half_share = math.ceil((everything or 0) / (2 * int(conf.get("spark.sql.shuffle.partitions"))))
-        allowed = max(int(conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS))), half_share)
-        if (largest or 0) <= allowed:
-            return cls(tuple(keys))
-        pieces = F.ceil(2 * F.col("_rows") / allowed).alias("_pieces")
-        oversized = materialize(sizes.where(F.col("_rows") > allowed).select(*keys, pieces))
-        return cls(tuple(keys), oversized, oversized.agg(F.sum("_pieces")).first()[0])
+        spark = rows.sparkSession
+        allowed = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+        half_shares = 2 * shuffle_partitions(spark)
+        sizes = rows.groupBy(F.xxhash64(*keys)).count()
+        largest = sizes.where(F.col("count") > allowed).orderBy(F.desc("count")).take(half_shares)
+        if largest:
+            allowed = max(allowed, math.ceil(rows.count() / half_shares))
+        return cls(tuple(keys), {key: math.ceil(2 * size / allowed) for key, size in largest if size > allowed})
 
     def subdivide(self, rows: DataFrame, *more_keys: str) -> Groups:
         """Sizes under a longer key. If no group is oversized then no part of one is, and nothing is read."""
         keys = (*self.keys, *more_keys)
-        return Groups(keys) if self.oversized is None else Groups.measure(rows, keys)
+        return Groups.measure(rows, keys) if self.pieces else Groups(keys)
+
+    def is_oversized(self) -> Column:
+        """Whether a row's group needs splitting. Spark pushes this test through aggregations to the scan."""
+        return F.xxhash64(*self.keys).isin(*self.pieces)
 
     def lookup(
         self, facts: DataFrame, dimension: DataFrame, how: str = "left", also_on: Sequence[str] = ()
@@ -58,25 +60,15 @@ class Groups:
         The salt is a hash of the row, so a retried task sends every row where it went before.
         """
         on = [*self.keys, *also_on]
-        if self.oversized is None:
+        if not self.pieces:
             return facts.join(dimension, on, how)
-        pieces = F.coalesce("_pieces", F.lit(1))
-        salted = join_bounded(facts, self.oversized, self.keys, "left").select(
-            *facts.columns, F.pmod(F.xxhash64(*facts.columns), pieces).alias("_salt")
-        )
-        copies = join_bounded(dimension, self.oversized, self.keys, "left").select(
-            *dimension.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
-        )
+        by_hash = F.map_from_arrays(constants(self.pieces, "long"), constants(self.pieces.values(), "long"))
+        pieces = F.when(self.is_oversized(), F.element_at(by_hash, F.xxhash64(*self.keys))).otherwise(1)
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), pieces))
+        copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast a table whose size does not depend on the data. Null keys match each other."""
-    twins = {key: f"_twin_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(twins)), matches, how).drop(*twins.values())
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a stored or materialized table is small enough to broadcast, by measuring it."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
@@ -85,7 +77,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows whose key is in ``wanted``: during the scan if that list is small, else by a salted join."""
+    """Keep the rows whose key is in ``wanted``: by broadcast if that list is small, else by a salted join."""
     wanted = materialize(wanted.distinct())
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")

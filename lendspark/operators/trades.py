@@ -10,17 +10,17 @@ from lendspark.functions import trades
 from lendspark.functions.dates import utc_date
 from lendspark.functions.limits import Limits
 from lendspark.functions.numeric import finite, relative_change, total, truncate
+from lendspark.functions.running import running_last
 from lendspark.operators.calendar import Calendar
 from lendspark.operators.liquidity import with_trailing_volume
-from lendspark.operators.series import Series, running_last
+from lendspark.operators.series import Series
 from lendspark.operators.skew import Groups
 from lendspark.operators.versions import current_live_bars, null_non_finite
-from lendspark.workspace import materialize
 
 # What the planning form assumes for a field that is left empty.
 FORM_DEFAULTS = {"capital": 100_000.0, "risk_pct": 1.0, "commission": 10.0, "slippage_pct": 0.1}
 PRUDENT_RISK_PCT = 2
-STRETCH_DAYS = 32
+STRETCH_BARS = 16
 
 
 def market_ticker() -> Column:
@@ -100,62 +100,62 @@ def check_liquidity(forms: DataFrame, bars: DataFrame, calendar: Calendar, fract
 def review_outcomes(forms: DataFrame, bars: DataFrame) -> DataFrame:
     """For each well-formed plan, the first later close that reached its stop or its target.
 
-    Plans are never paired with all of their ticker's bars. The history is cut into stretches of
-    ``STRETCH_DAYS``, and an outline of their lows and highs tells which one holds the exit. A plan
-    then reads two stretches at most: its own and that one.
+    Plans are not paired with bars. Each meets one row: its ticker's history, cut into stretches
+    whose lows and highs tell which can hold an exit. It then reads two stretches at most, since
+    only the first can have reached a price too early.
     """
-    entry, stop, target = F.col("entry_price"), F.col("stop_price"), F.col("target_price")
+    entry, stop, target, planned = map(F.col, ("entry_price", "stop_price", "target_price", "plan_date"))
     plans = sized_plans(forms, ["ticker", "plan_date", "entry_price", "stop_price", "target_price", "unit_risk"])
-    plans = plans.where(F.col("plan_date").isNotNull() & (stop < entry) & (entry < target))
-    stretches, outlines = _stretches_and_outlines(bars)
-    tickers = Groups.measure(forms.select(market_ticker()), ["ticker"])
+    plans = plans.where(planned.isNotNull() & (stop < entry) & (entry < target))
 
-    def holds_exit(entry: Column) -> Column:
-        return (entry["stretch"] > _stretch_of("plan_date")) & ((entry["low"] <= stop) | (entry["high"] >= target))
+    def may_hold_exit(stretch: Column) -> Column:
+        return (stretch["last_date"] > planned) & ((stretch["low"] <= stop) | (stretch["high"] >= target))
 
     def is_exit(bar: Column) -> Column:
-        return (bar["bar_date"] > F.col("plan_date")) & ((bar["close_price"] <= stop) | (bar["close_price"] >= target))
-
-    worth_reading = F.array_compact(F.array(_stretch_of("plan_date"), F.get(F.filter("outline", holds_exit), 0)["stretch"]))
-    probes = tickers.lookup(plans, outlines).select(*plans.columns, "last_priced", F.explode(worth_reading).alias("stretch"))
-    exits = (
-        tickers.lookup(probes, stretches.drop("low", "high"), also_on=["stretch"])
-        .groupBy(*plans.columns, "last_priced")
-        .agg(F.min(F.get(F.filter("closes", is_exit), 0)).alias("exit"))
-    )
+        return (bar["bar_date"] > planned) & ((bar["close_price"] <= stop) | (bar["close_price"] >= target))
+
+    worth_reading = F.flatten(F.slice(F.filter("stretches", may_hold_exit), 1, 2)["bars"])
     exit_price = F.col("exit.close_price")
     outcome = (
         F.when(exit_price <= stop, "stop")
         .when(exit_price >= target, "target")
-        .when(F.col("last_priced") > F.col("plan_date"), "open")
+        .when(F.col("last_priced") > planned, "open")
         .otherwise("no_data")
     )
-    return exits.select(
-        "trade_id",
-        outcome.alias("outcome"),
-        F.col("exit.bar_date").alias("exit_date"),
-        exit_price.alias("exit_price"),
-        trades.reward_ratio(entry, exit_price, F.col("unit_risk")).alias("realised_ratio"),
+    return (
+        Groups.measure(forms.select(market_ticker()), ["ticker"])
+        .lookup(plans, _histories(bars))
+        .withColumn("exit", F.get(F.filter(worth_reading, is_exit), 0))
+        .select(
+            "trade_id",
+            outcome.alias("outcome"),
+            F.col("exit.bar_date").alias("exit_date"),
+            exit_price.alias("exit_price"),
+            trades.reward_ratio(entry, exit_price, F.col("unit_risk")).alias("realised_ratio"),
+        )
     )
 
 
-def _stretch_of(date: str) -> Column:
-    return F.floor(F.unix_date(date) / STRETCH_DAYS)
+def _histories(bars: DataFrame) -> DataFrame:
+    """One row per ticker with its priced bars, of which there is at most one per day, in ``stretches``."""
 
+    def summarise(stretch: Column) -> Column:
+        return F.struct(
+            F.array_max(stretch["bar_date"]).alias("last_date"),
+            F.array_min(stretch["close_price"]).alias("low"),
+            F.array_max(stretch["close_price"]).alias("high"),
+            stretch.alias("bars"),
+        )
 
-def _stretches_and_outlines(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A stretch lists at most ``STRETCH_DAYS`` closes; an outline has one entry per stretch of the calendar."""
-    stretches = materialize(
+    starts = F.sequence(F.lit(1), F.size("bars"), F.lit(STRETCH_BARS))
+    stretches = F.transform(starts, lambda start: F.slice("bars", start, STRETCH_BARS))
+    return (
         bars.dropna(subset="close_price")
-        .groupBy("ticker", _stretch_of("bar_date").alias("stretch"))
+        .repartition("ticker")
+        .groupBy("ticker")
         .agg(
-            F.min("close_price").alias("low"),
-            F.max("close_price").alias("high"),
-            F.sort_array(F.collect_list(F.struct("bar_date", "close_price"))).alias("closes"),
+            F.sort_array(F.collect_list(F.struct("bar_date", "close_price"))).alias("bars"),
+            F.max("bar_date").alias("last_priced"),
         )
+        .select("ticker", "last_priced", F.transform(stretches, summarise).alias("stretches"))
     )
-    outlines = stretches.groupBy("ticker").agg(
-        F.sort_array(F.collect_list(F.struct("stretch", "low", "high"))).alias("outline"),
-        F.max(F.element_at("closes", -1)["bar_date"]).alias("last_priced"),
-    )
-    return stretches, outlines

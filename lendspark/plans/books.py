@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.operators import books
 from lendspark.operators.allocation import allocate, binding_limit
 from lendspark.operators.shared_liquidity import allocate_jointly
-from lendspark.operators.skew import Groups
-from lendspark.operators.versions import current_candidates
+from lendspark.plans.inputs import screened_candidates, usable_candidates
 from lendspark.publishing import quarantine, report
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table
@@ -16,19 +15,23 @@ from lendspark.workspace import materialize
 def allocate_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spread each book's shares over its tickers for the highest expected income within its limits.
 
-    Candidates that cannot be allocated are stored as ``rejects`` and do not stop the rest.
+    Stores the ``allocations``. Candidates that cannot be allocated go to ``rejects`` and do not stop the rest.
     """
-    screened, sizes = _screened(spark, data_dir)
+    screened, sizes = screened_candidates(spark, data_dir)
     screened = materialize(screened)
-    _store_rejects(screened, output_dir)
-    allocations = allocate(books.accepted(screened), sizes, ranked=True)
-    return allocations.select("book_id", "ticker", "predicted_rate", "allocation_shares", "allocation_rank")
+    allocations = allocate(books.accepted(screened), sizes, ranked=True).select(
+        "book_id", "ticker", "predicted_rate", "allocation_shares", "allocation_rank"
+    )
+    with Store(spark, output_dir).transaction() as store:
+        _store_rejects(store, screened)
+        return store.write("allocations", allocations)
 
 
 def allocation_input_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each current candidate that cannot be allocated in ``rejects``, with the reason."""
-    screened, _ = _screened(spark, data_dir)
-    return _store_rejects(screened, output_dir)
+    screened, _ = screened_candidates(spark, data_dir)
+    with Store(spark, output_dir).transaction() as store:
+        return _store_rejects(store, screened)
 
 
 def allocation_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,18 +73,5 @@ def shared_liquidity_allocation(spark: SparkSession, data_dir: str, output_dir:
         return store.write("allocations", result.rows)
 
 
-def usable_candidates(spark: SparkSession, data_dir: str, *ignored: str) -> tuple[DataFrame, Groups]:
-    """The candidates that pass screening, with their books' settings, and the sizes of the books."""
-    screened, sizes = _screened(spark, data_dir, *ignored)
-    return books.accepted(screened), sizes
-
-
-def _screened(spark: SparkSession, data_dir: str, *ignored: str) -> tuple[DataFrame, Groups]:
-    submissions = read_table(spark, data_dir, "book_candidates").drop("last_close", *ignored)
-    sizes = Groups.measure(submissions, ["book_id"])
-    return books.screen(current_candidates(submissions), read_table(spark, data_dir, "books"), sizes), sizes
-
-
-def _store_rejects(screened: DataFrame, output_dir: str | None) -> DataFrame:
-    with Store(screened.sparkSession, output_dir).transaction() as store:
-        return quarantine(store, "rejects", books.rejected(screened).select("book_id", "ticker", "submitted_at", "reason"))
+def _store_rejects(store: Store, screened: DataFrame) -> DataFrame:
+    return quarantine(store, "rejects", books.rejected(screened).select("book_id", "ticker", "submitted_at", "reason"))

@@ -10,17 +10,15 @@ from lendspark.functions.proxy import Noise
 from lendspark.operators import books, replay
 from lendspark.operators.allocation import allocate
 from lendspark.operators.calendar import Calendar
-from lendspark.operators.features import FEATURES, feature_rows, latest_features, split_by_position
+from lendspark.operators.features import FEATURES, feature_rows, latest_features, part, split_by_position
 from lendspark.operators.liquidity import with_latest_liquidity, with_trailing_volume
 from lendspark.operators.model import TreeSettings, score
-from lendspark.operators.proxy_rates import baseline_forecast
 from lendspark.operators.skew import Groups
 from lendspark.operators.versions import current_rates
-from lendspark.plans.inputs import daily_market, rate_loads
-from lendspark.plans.models import SAME_DAY, latest_predictions, next_day_forecasts, train_and_save
-from lendspark.plans.rates import store_market_and_rates
-from lendspark.publishing import publish_allocations, quarantine
-from lendspark.sources.filesystem import FileSystem
+from lendspark.plans.inputs import baseline_predictions, daily_market, rate_loads
+from lendspark.plans.training import NEXT_DAY, SAME_DAY, ModelSpec, train_and_save
+from lendspark.publishing import publish_allocations, publish_market_and_rates, quarantine
+from lendspark.sources.filesystem import fingerprint
 from lendspark.sources.models import load_model
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table, table_path
@@ -40,40 +38,51 @@ def forecast_and_allocate(
     settings: TreeSettings = TreeSettings(),
     limits: Limits = Limits(),
 ) -> DataFrame:
-    """The daily job: score the latest date with the saved model, allocate the inventory and write the allocation file."""
-    predictions = latest_predictions(spark, data_dir, rates_path, market_path, model_dir, settings)
+    """The daily job: score the latest date with the saved model, allocate the inventory and write the file."""
+    scored = ModelSpec(spark, data_dir, model_dir, settings, rates_path=rates_path).score_latest()
+    predictions = with_latest_liquidity(scored, *daily_market(spark, data_dir, market_path))
     with Store(spark, output_dir).transaction() as store:
         return publish_allocations(store, predictions, limits).select(*ALLOCATION_COLUMNS, "allocation_rank")
 
 
 def baseline_forecast_and_allocate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, market_path: str | None = None, limits: Limits = Limits()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    market_path: str | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Allocate straight from the bars, with no model: each ticker's latest proxy rate is its forecast."""
-    bars, calendar = daily_market(spark, data_dir, market_path)
-    predictions = with_latest_liquidity(baseline_forecast(bars, calendar), bars, calendar)
+    predictions = baseline_predictions(spark, data_dir, market_path)
     with Store(spark, output_dir).transaction() as store:
         return publish_allocations(store, predictions, limits).select(*ALLOCATION_COLUMNS)
 
 
 def forecast_and_allocate_books(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None, settings: TreeSettings = TreeSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """The daily job for a whole firm: score the tickers once, then allocate every book from those scores.
 
-    A book's submissions say only which tickers it holds. Stores ``allocations`` and ``rejects``.
+    A book's submissions say only which tickers it holds. Stores ``allocations`` and ``rejects``,
+    in which a ticker that was not scored has the reason ``bad_rate``.
     """
-    predictions = latest_predictions(spark, data_dir, None, None, model_dir, settings)
+    figures = ["ticker", "predicted_rate", "avg_daily_volume"]
+    scored = ModelSpec(spark, data_dir, model_dir, settings).score_latest()
+    predictions = with_latest_liquidity(scored, *daily_market(spark, data_dir)).select(*figures)
     submissions = read_table(spark, data_dir, "book_candidates").select("book_id", "ticker")
+    candidates = Groups.measure(submissions, ["ticker"]).lookup(submissions.distinct(), predictions)
     sizes = Groups.measure(submissions, ["book_id"])
-    candidates = Groups.measure(submissions, ["ticker"]).lookup(
-        submissions.distinct(), predictions.select("ticker", "predicted_rate", "avg_daily_volume")
-    )
     screened = materialize(books.screen(candidates, read_table(spark, data_dir, "books"), sizes))
+    allocations = allocate(books.accepted(screened), sizes)
     with Store(spark, output_dir).transaction() as store:
         quarantine(store, "rejects", books.rejected(screened).select("book_id", "ticker", "reason"))
-        allocations = allocate(books.accepted(screened), sizes)
-        return store.write("allocations", allocations.select("book_id", "ticker", "predicted_rate", "avg_daily_volume", "allocation_shares"))
+        return store.write("allocations", allocations.select("book_id", *figures, "allocation_shares"))
 
 
 def bars_to_allocations(
@@ -91,24 +100,23 @@ def bars_to_allocations(
     Each stage reads what the one before it committed. A restart skips the stages that are
     complete for the same input files and settings.
     """
-    source = market_path or table_path(data_dir, "daily_bars")
     store = Store(spark, output_dir)
 
     def stored_rates() -> DataFrame:
         return store.read("rates").select("ticker", F.col("bar_date").alias("rate_date"), "base_rate", "borrow_rate")
 
     def load() -> None:
-        store_market_and_rates(store, *daily_market(spark, data_dir, market_path), noise)
+        publish_market_and_rates(store, *daily_market(spark, data_dir, market_path), noise)
 
     def train() -> None:
         train_and_save(store, split_by_position(feature_rows(stored_rates())), SAME_DAY, settings)
 
     def score_and_allocate() -> None:
         rates, market = stored_rates(), store.read("market")
-        scored = score(load_model(store), latest_features(rates, Calendar.of(rates, "rate_date")))
-        publish_allocations(store, with_latest_liquidity(scored.drop(*FEATURES), market, Calendar.of(market, "bar_date")), limits)
+        scored = score(load_model(store), latest_features(rates, Calendar.of(rates, "rate_date"))).drop(*FEATURES)
+        publish_allocations(store, with_latest_liquidity(scored, market, Calendar.of(market, "bar_date")), limits)
 
-    recipe = [FileSystem(spark, source).fingerprint(source)]
+    recipe = [fingerprint(spark, market_path or table_path(data_dir, "daily_bars"))]
     for stage, options in ((load, noise), (train, settings), (score_and_allocate, limits)):
         recipe = [*recipe, *astuple(options)]
         if store.notes.get("completed_for", [])[: len(recipe)] != recipe:
@@ -143,7 +151,9 @@ def model_allocation_backtest(
 
     Stores the ``allocations``, and the ``income`` under both per date.
     """
-    forecasts = next_day_forecasts(spark, data_dir, model_dir, settings).select("rate_date", "ticker", "next_rate", "predicted_rate")
+    spec = ModelSpec(spark, data_dir, model_dir, settings, NEXT_DAY)
+    rows = spec.split_rows()
+    forecasts = score(spec.load(rows), part(rows, "test")).select("rate_date", "ticker", "next_rate", "predicted_rate")
     candidates = with_trailing_volume(forecasts, *daily_market(spark, data_dir), through=F.col("rate_date"))
     compared = replay.beside_foresight(candidates, limits).select(
         "rate_date", "ticker", "next_rate", "avg_daily_volume", "predicted_rate", "model_shares", "foresight_shares"
@@ -158,4 +168,4 @@ def _replayed_loans(spark: SparkSession, data_dir: str, limits: Limits) -> tuple
     loads = rate_loads(spark, data_dir)
     dates = Calendar.of(loads, "rate_date")
     rates = with_trailing_volume(current_rates(loads), *daily_market(spark, data_dir), through=F.col("rate_date"))
-    return replay.daily_loans(rates, dates, Groups.measure(loads, ["rate_date"]), limits), dates
+    return replay.daily_loans(rates, dates, limits), dates

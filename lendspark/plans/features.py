@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import features, rate_analysis
-from lendspark.operators.calendar import Calendar
-from lendspark.operators.versions import current_rates
-from lendspark.plans.inputs import rate_loads, recorded_rates
+from lendspark.plans.inputs import latest_feature_rows, recorded_rates
 
 
 def rate_features(spark: SparkSession, data_dir: str, *, rates_path: str | None = None) -> DataFrame:
@@ -15,8 +13,7 @@ def rate_features(spark: SparkSession, data_dir: str, *, rates_path: str | None
 
 def latest_feature_snapshot(spark: SparkSession, data_dir: str, *, rates_path: str | None = None) -> DataFrame:
     """Build the scoring input: the feature rows of the latest date that has any."""
-    loads = rate_loads(spark, data_dir, rates_path)
-    return features.latest_features(current_rates(loads), Calendar.of(loads, "rate_date"))
+    return latest_feature_rows(spark, data_dir, rates_path)
 
 
 def positional_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,18 +64,21 @@ def borrow_rates_from_files(
 def rate_feeds_union(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None) -> DataFrame:
     """Stack other desks' rate CSVs on the recorded rates by column name. Nothing is merged or removed.
 
-    The files are in ``csv_dir``, or else the unpacked ``rate_files`` archive. Reports the skipped files and lines.
+    The files are in ``csv_dir``, or else the unpacked ``rate_files`` archive. Stores the stacked
+    ``rates``, and reports how many files and lines were skipped for each reason.
     """
     files = _csv_files(spark, data_dir, "rate_files", csv_dir).materialized()
     lines = rate_lines(files)
-    with Store(spark, output_dir).transaction() as store:
-        report_reasons(store, "skipped_files", rejected_rate_files(files))
-        report_reasons(store, "skipped_lines", lines.dropna(subset="reason"))
-    from_files = lines.where(F.col("reason").isNull()).select(F.lit("file").alias("feed"), "file_id", "ticker", "rate_date", "borrow_rate")
+    from_files = lines.where(F.col("reason").isNull()).select(
+        F.lit("file").alias("feed"), "file_id", "ticker", "rate_date", "borrow_rate"
+    )
     recorded = read_table(spark, data_dir, "rate_history").select(
         F.lit("history").alias("feed"), "ticker", "rate_date", finite("borrow_rate").alias("borrow_rate")
     )
-    return from_files.unionByName(recorded, allowMissingColumns=True)
+    with Store(spark, output_dir).transaction() as store:
+        report_reasons(store, "skipped_files", rejected_rate_files(files))
+        report_reasons(store, "skipped_lines", lines.dropna(subset="reason"))
+        return store.write("rates", from_files.unionByName(recorded, allowMissingColumns=True))
 
 
 def _csv_files(spark: SparkSession, data_dir: str, archive: str, csv_dir: str | None) -> CsvFiles:

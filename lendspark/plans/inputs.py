@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendspark.operators.books import accepted, screen
 from lendspark.operators.calendar import Calendar
-from lendspark.operators.versions import current_daily_bars, current_rates, latest
+from lendspark.operators.features import latest_features
+from lendspark.operators.liquidity import with_latest_liquidity
+from lendspark.operators.proxy_rates import baseline_forecast
+from lendspark.operators.skew import Groups
+from lendspark.operators.versions import current_candidates, current_daily_bars, current_rates, latest
 from lendspark.sources.csv_lines import CsvFiles
 from lendspark.sources.market_csv import market_rows
 from lendspark.sources.rate_csv import read_rates_csv
-from lendspark.sources.tables import read_table_at, table_path
+from lendspark.sources.tables import read_table, read_table_at, table_path
 from lendspark.workspace import materialize
 
 CSV_SUFFIX = ".csv"
@@ -41,3 +46,28 @@ def rate_loads(spark: SparkSession, data_dir: str, path: str | None = None) -> D
 def recorded_rates(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The current recorded rate of each ticker and date."""
     return current_rates(rate_loads(spark, data_dir, path))
+
+
+def latest_feature_rows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The feature rows of the recorded rates on the latest date that has any."""
+    loads = rate_loads(spark, data_dir, path)
+    return latest_features(current_rates(loads), Calendar.of(loads, "rate_date"))
+
+
+def baseline_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The model-free forecast from the daily bars, with each ticker's last close and average volume."""
+    bars, calendar = daily_market(spark, data_dir, path)
+    return with_latest_liquidity(baseline_forecast(bars, calendar), bars, calendar)
+
+
+def screened_candidates(spark: SparkSession, data_dir: str, *ignored: str) -> tuple[DataFrame, Groups]:
+    """The current candidates, less any ``ignored`` columns, screened against the books; and the books' sizes."""
+    submissions = read_table(spark, data_dir, "book_candidates").drop("last_close", *ignored)
+    sizes = Groups.measure(submissions, ["book_id"])
+    return screen(current_candidates(submissions), read_table(spark, data_dir, "books"), sizes), sizes
+
+
+def usable_candidates(spark: SparkSession, data_dir: str, *ignored: str) -> tuple[DataFrame, Groups]:
+    """The candidates that pass screening, with their books' settings; and the books' sizes."""
+    screened, sizes = screened_candidates(spark, data_dir, *ignored)
+    return accepted(screened), sizes

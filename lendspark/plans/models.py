@@ -1,47 +1,34 @@
-"""Jobs that train, apply, test and explain the rate models.
-
-There are two models. The *same-day* model is the one the desk allocates with. Its label is the
-feature row's own rate, which equals ``rate_lag5 + momentum``, so its scores measure fit and not
-forecasting skill. The *next-day* model is labelled with the following rate and tested on later dates.
-
-``model_dir`` says where a model is kept. Without it, each rate table and choice of settings has
-its own place in the shared folder, so jobs share a model and changed data never meets a stale one.
-"""
-
-from dataclasses import astuple
+"""Jobs that train, apply, test and explain the rate models. ``model_dir`` says where a model is kept."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions import metrics
 from lendspark.operators import explain, model_selection
-from lendspark.operators.features import FEATURES, next_day_rows, split_by_position
+from lendspark.operators.features import FEATURES, next_day_rows, part
 from lendspark.operators.liquidity import with_latest_liquidity
-from lendspark.operators.model import PREDICTION, RateModel, TreeSettings, accuracy, fit, rank_predictions, score
-from lendspark.plans.features import latest_feature_snapshot, next_day_training_set, rate_features
-from lendspark.plans.inputs import daily_market, recorded_rates
+from lendspark.operators.model import PREDICTION, TreeSettings, accuracy, rank_predictions, score
+from lendspark.plans.inputs import daily_market, latest_feature_rows, recorded_rates
+from lendspark.plans.training import NEXT_DAY, SAME_DAY, ModelSpec
 from lendspark.publishing import report
-from lendspark.sources.filesystem import FileSystem
-from lendspark.sources.models import MODEL, load_model, save_model
+from lendspark.sources.models import load_model, save_model
 from lendspark.sources.store import Store
-from lendspark.sources.tables import table_path
-from lendspark.workspace import materialize, named_folder
-
-SAME_DAY = "borrow_rate"
-NEXT_DAY = "next_rate"
 
 
 def train_rate_model(
-    spark: SparkSession, data_dir: str, *, rates_path: str | None = None, model_dir: str | None = None, settings: TreeSettings = TreeSettings()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rates_path: str | None = None,
+    model_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Fit the same-day model on the first 80 percent of the feature rows, save it and score the rest.
 
-    An earlier model is replaced. Returns the held-out rows with their overall ``rmse`` and ``r2``.
+    An earlier model is replaced. Returns the held-out rows with their overall ``rmse`` and ``r2``,
+    which show fit and not forecasting skill, because the features contain the label.
     """
-    store = _model_store(spark, data_dir, SAME_DAY, rates_path, model_dir, settings)
-    rows = split_by_position(rate_features(spark, data_dir, rates_path=rates_path))
-    with store.transaction():
-        _, held_out = train_and_save(store, rows, SAME_DAY, settings)
+    _, held_out = ModelSpec(spark, data_dir, model_dir, settings, rates_path=rates_path).train()
     return held_out.select("ticker", "rate_date", "borrow_rate", PREDICTION, "rmse", "r2")
 
 
@@ -55,18 +42,18 @@ def predict_latest(
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Score the latest feature date with the saved model, add last close and average volume, and rank."""
-    return rank_predictions(latest_predictions(spark, data_dir, rates_path, market_path, model_dir, settings))
+    scored = ModelSpec(spark, data_dir, model_dir, settings, rates_path=rates_path).score_latest()
+    return rank_predictions(with_latest_liquidity(scored, *daily_market(spark, data_dir, market_path)))
 
 
 def score_rate_history(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Train and save the same-day model, then score all history with it and with a copy loaded from storage."""
-    store = _model_store(spark, data_dir, SAME_DAY, None, model_dir, settings)
-    rows = split_by_position(rate_features(spark, data_dir))
-    with store.transaction():
-        model, _ = train_and_save(store, rows, SAME_DAY, settings)
-    reloaded = score(load_model(Store(spark, store.root)), rows).withColumnRenamed(PREDICTION, "reloaded_rate")
+    spec = ModelSpec(spark, data_dir, model_dir, settings)
+    rows = spec.split_rows()
+    model, _ = spec.train(rows)
+    reloaded = score(load_model(spec.store()), rows).withColumnRenamed(PREDICTION, "reloaded_rate")
     return score(model, reloaded).select("ticker", "rate_date", "split", "borrow_rate", PREDICTION, "reloaded_rate")
 
 
@@ -74,9 +61,9 @@ def feature_importance(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Rank the features by how much the saved model's held-out error grows when each is shuffled."""
-    held_out = _part(split_by_position(rate_features(spark, data_dir)), "test")
-    model = same_day_model(spark, data_dir, None, model_dir, settings)
-    return explain.permutation_importance(model, held_out, SAME_DAY, settings.seed)
+    spec = ModelSpec(spark, data_dir, model_dir, settings)
+    rows = spec.split_rows()
+    return explain.permutation_importance(spec.load(rows), part(rows, "test"), SAME_DAY, settings.seed)
 
 
 def prediction_attributions(
@@ -86,29 +73,24 @@ def prediction_attributions(
 
     The base value is the prediction for a ticker whose features are the training means.
     """
-    model = same_day_model(spark, data_dir, None, model_dir, settings)
+    model = ModelSpec(spark, data_dir, model_dir, settings).load()
     baseline = model.train_means if model else dict.fromkeys(FEATURES, 0.0)
-    return explain.shapley_contributions(model, latest_feature_snapshot(spark, data_dir), baseline)
+    return explain.shapley_contributions(model, latest_feature_rows(spark, data_dir), baseline)
 
 
 def next_day_rate_model(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Fit and save the next-day model, and test it on later dates against two forecasts that need no model."""
-    store = _model_store(spark, data_dir, NEXT_DAY, None, model_dir, settings)
-    with store.transaction():
-        model, tested = train_and_save(store, next_day_training_set(spark, data_dir), NEXT_DAY, settings)
-    train_mean = F.lit(model and model.train_means[NEXT_DAY]).cast("double")
-    naive_rmse, mean_rmse = tested.agg(metrics.rmse(NEXT_DAY, "borrow_rate"), metrics.rmse(NEXT_DAY, train_mean)).first()
+    model, tested = ModelSpec(spark, data_dir, model_dir, settings, NEXT_DAY).train()
+    rivals = tested.agg(
+        metrics.rmse(NEXT_DAY, "borrow_rate").alias("naive_rmse"),
+        metrics.rmse(NEXT_DAY, F.lit(model and model.train_means[NEXT_DAY])).alias("mean_rmse"),
+    ).first()
     return tested.select(
-        "ticker",
-        "rate_date",
-        "borrow_rate",
-        "next_rate",
-        PREDICTION,
+        *("ticker", "rate_date", "borrow_rate", "next_rate", PREDICTION),
         F.col("rmse").alias("model_rmse"),
-        F.lit(naive_rmse).cast("double").alias("naive_rmse"),
-        F.lit(mean_rmse).cast("double").alias("mean_rmse"),
+        *(F.lit(error).cast("double").alias(name) for name, error in rivals.asDict().items()),
     )
 
 
@@ -119,74 +101,27 @@ def walk_forward_validation(
 
     Stores the ``forecasts`` and reports RMSE and R2 per fold.
     """
-    forecasts = model_selection.walk_forward(next_day_rows(recorded_rates(spark, data_dir)), settings)
+    forecasts = model_selection.walk_forward(next_day_rows(recorded_rates(spark, data_dir)), settings).select(
+        "ticker", "rate_date", "fold", "train_rows", "train_mean", "next_rate", PREDICTION
+    )
     with Store(spark, output_dir).transaction() as store:
-        stored = store.write("forecasts", forecasts.select("ticker", "rate_date", "fold", "train_rows", "train_mean", "next_rate", PREDICTION))
+        stored = store.write("forecasts", forecasts)
         folds = stored.groupBy("fold").agg(*accuracy(NEXT_DAY))
         report(store, "fold_accuracy", [fold.asDict() for fold in sorted(folds.collect())])
     return stored
 
 
 def rate_model_tuning(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, settings: TreeSettings = TreeSettings()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """Choose the next-day model's depth and number of trees on later dates, and save the best with its settings.
+    """Choose the next-day model's depth and number of trees on later dates, and keep the best model.
 
-    The numbers tried are a sixth, a third and all of ``settings.trees``.
+    The depths tried are 2, 3 and 5, with a sixth, a third and all of ``settings.trees``. Stores the
+    ``grid`` of errors, and the best ``model`` with its settings.
     """
-    rows = next_day_training_set(spark, data_dir)
+    rows = ModelSpec(spark, data_dir, label=NEXT_DAY).split_rows()
     tree_counts = sorted({max(1, settings.trees // divisor) for divisor in (6, 3, 1)})
-    grid, best = model_selection.tune(_part(rows, "train"), _part(rows, "test"), settings, tree_counts=tree_counts)
-    with Store(spark, model_dir).transaction() as store:
+    grid, best = model_selection.tune(part(rows, "train"), part(rows, "test"), settings, tree_counts=tree_counts)
+    with Store(spark, output_dir).transaction() as store:
         save_model(store, best)
-    return grid
-
-
-def train_and_save(store: Store, rows: DataFrame, label: str, settings: TreeSettings) -> tuple[RateModel | None, DataFrame]:
-    """Inside a transaction, fit on the 'train' rows and save the model. Returns it with the scored 'test' rows."""
-    model = fit(_part(rows, "train"), label, settings)
-    tested = materialize(score(model, _part(rows, "test")))
-    scores = tested.agg(*accuracy(label)).first().asDict()
-    save_model(store, model)
-    report(store, "held_out_accuracy", scores)
-    return model, tested.withColumns({name: F.lit(value).cast("double") for name, value in scores.items()})
-
-
-def same_day_model(spark: SparkSession, data_dir: str, rates_path: str | None, model_dir: str | None, settings: TreeSettings) -> RateModel | None:
-    """Load the same-day model, training and saving it first only if it is absent."""
-    store = _model_store(spark, data_dir, SAME_DAY, rates_path, model_dir, settings)
-    if MODEL not in store:
-        with store.transaction():
-            train_and_save(store, split_by_position(rate_features(spark, data_dir, rates_path=rates_path)), SAME_DAY, settings)
-    return load_model(store)
-
-
-def latest_predictions(
-    spark: SparkSession, data_dir: str, rates_path: str | None, market_path: str | None, model_dir: str | None, settings: TreeSettings
-) -> DataFrame:
-    """The same-day model's scores on the latest feature date, with each ticker's liquidity."""
-    model = same_day_model(spark, data_dir, rates_path, model_dir, settings)
-    scored = score(model, latest_feature_snapshot(spark, data_dir, rates_path=rates_path))
-    return with_latest_liquidity(scored.drop(*FEATURES), *daily_market(spark, data_dir, market_path))
-
-
-def next_day_forecasts(spark: SparkSession, data_dir: str, model_dir: str | None, settings: TreeSettings) -> DataFrame:
-    """The test dates scored by the saved next-day model, which is trained first only if it is absent."""
-    store = _model_store(spark, data_dir, NEXT_DAY, None, model_dir, settings)
-    rows = next_day_training_set(spark, data_dir)
-    if MODEL not in store:
-        with store.transaction():
-            train_and_save(store, rows, NEXT_DAY, settings)
-    return score(load_model(store), _part(rows, "test"))
-
-
-def _part(rows: DataFrame, split: str) -> DataFrame:
-    return rows.where(F.col("split") == split)
-
-
-def _model_store(spark: SparkSession, data_dir: str, label: str, rates_path: str | None, model_dir: str | None, settings: TreeSettings) -> Store:
-    if model_dir is None:
-        source = rates_path or table_path(data_dir, "rate_history")
-        name = "-".join(map(str, (label, *astuple(settings), FileSystem(spark, source).fingerprint(source))))
-        model_dir = named_folder(spark, f"models/{name}")
-    return Store(spark, model_dir)
+        return store.write("grid", grid)

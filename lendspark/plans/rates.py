@@ -7,12 +7,11 @@ from lendspark.functions.dates import SECONDS_PER_DAY, month_number
 from lendspark.functions.proxy import Noise
 from lendspark.operators import proxy_rates, rate_analysis
 from lendspark.operators.calendar import Calendar
-from lendspark.operators.market import within_period
 from lendspark.operators.point_in_time import rates_as_known
 from lendspark.operators.versions import current_daily_bars, current_rates
 from lendspark.plans.inputs import daily_market, rate_loads, recorded_rates
+from lendspark.publishing import publish_market_and_rates
 from lendspark.sources.keyed_table import DerivedTable
-from lendspark.sources.rate_csv import verify_rates_csv, write_rates_csv
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table
 
@@ -24,16 +23,7 @@ def load_market_and_rates(
 ) -> DataFrame:
     """Store the last year's closes and volumes as ``market``, and their proxy rates as ``rates`` and ``rates_csv``."""
     with Store(spark, output_dir).transaction() as store:
-        return store_market_and_rates(store, *daily_market(spark, data_dir, market_path), noise)
-
-
-def store_market_and_rates(store: Store, bars: DataFrame, calendar: Calendar, noise: Noise) -> DataFrame:
-    """The loader's work, inside a transaction. The CSV is read back and checked before it can be committed."""
-    last_year = bars.where(within_period(calendar.last_date()))
-    market = store.write("market", last_year.select("ticker", "bar_date", "close_price", "volume"))
-    rates = store.write("rates", proxy_rates.daily_rates(market, Calendar.of(market, "bar_date"), noise))
-    verify_rates_csv(rates, store.write_files("rates_csv", lambda path: write_rates_csv(rates, path)))
-    return rates
+        return publish_market_and_rates(store, *daily_market(spark, data_dir, market_path), noise)
 
 
 def borrow_rates_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

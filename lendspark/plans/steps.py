@@ -13,13 +13,12 @@ from lendspark.functions.proxy import Noise
 from lendspark.operators import allocation, features, liquidity, market, model, proxy_rates
 from lendspark.operators.versions import current_daily_bars
 from lendspark.plans.backtests import sma_backtest
-from lendspark.plans.books import usable_candidates
 from lendspark.plans.features import latest_feature_snapshot, rate_features
-from lendspark.plans.inputs import daily_market, recorded_rates
-from lendspark.plans.models import same_day_model
+from lendspark.plans.inputs import baseline_predictions, daily_market, recorded_rates, usable_candidates
 from lendspark.plans.rates import price_indicators
 from lendspark.plans.scenarios import scenario_outlook
 from lendspark.plans.trades import trade_risk_sheet
+from lendspark.plans.training import ModelSpec
 from lendspark.publishing import publish_allocations
 from lendspark.sources import market_csv, rate_csv
 from lendspark.sources.csv_lines import CsvFiles
@@ -164,7 +163,7 @@ def model_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None, settings: model.TreeSettings = model.TreeSettings()
 ) -> DataFrame:
     """Copy the saved same-day model to ``output_dir``, and score the latest features with both."""
-    original = same_day_model(spark, data_dir, None, model_dir, settings)
+    original = ModelSpec(spark, data_dir, model_dir, settings).load()
     with Store(spark, output_dir).transaction() as store:
         save_model(store, original)
     by_copy = model.score(load_model(store), latest_feature_snapshot(spark, data_dir))
@@ -173,12 +172,12 @@ def model_roundtrip(
 
 def last_close_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the close on the last market date to each forecast."""
-    return _baseline_predictions(spark, data_dir).select("ticker", "predicted_rate", "last_close")
+    return baseline_predictions(spark, data_dir).select("ticker", "predicted_rate", "last_close")
 
 
 def liquidity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the average daily volume to each forecast."""
-    return _baseline_predictions(spark, data_dir).select("ticker", "predicted_rate", "avg_daily_volume")
+    return baseline_predictions(spark, data_dir).select("ticker", "predicted_rate", "avg_daily_volume")
 
 
 def rank_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +206,7 @@ def liquidity_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the model-free allocation file, and return what a reader of that file gets."""
     with Store(spark, output_dir).transaction() as store:
-        publish_allocations(store, _baseline_predictions(spark, data_dir), Limits())
+        publish_allocations(store, baseline_predictions(spark, data_dir), Limits())
     return rate_csv.read_allocations_csv(spark, store.path("allocations_csv"))
 
 
@@ -249,8 +248,3 @@ def cumulative_return(spark: SparkSession, data_dir: str) -> DataFrame:
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rate_features(spark, data_dir).select("ticker", "rate_date", "borrow_rate", "rate_lag1")
     return features.split_by_position(rows).where(F.col("split") == "test")
-
-
-def _baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars, calendar = daily_market(spark, data_dir)
-    return liquidity.with_latest_liquidity(proxy_rates.baseline_forecast(bars, calendar), bars, calendar)

@@ -14,7 +14,7 @@ from lendspark.functions.limits import Limits
 from lendspark.operators.books import accepted
 from lendspark.operators.model import TreeSettings
 from lendspark.plans.desk import ALLOCATION_COLUMNS
-from lendspark.plans.models import same_day_model
+from lendspark.plans.training import ModelSpec
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table, stream_table
 from lendspark.streaming import allocations, features, live_feed, market_files, trade_risk
@@ -32,7 +32,7 @@ def stream_allocations(
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Keep the saved model's predictions and the allocation current while rates and bars arrive."""
-    model = same_day_model(spark, data_dir, None, model_dir, settings)
+    model = ModelSpec(spark, data_dir, model_dir, settings).load()
     handle = partial(allocations.refresh_model_allocations, model=model, limits=limits)
     store = _run(spark, data_dir, ["rate_history", "daily_bars"], output_dir, handle, schedule)
     return store.read("allocations").select("ticker", "rate_date", "predicted_rate", "last_close", "avg_daily_volume", "allocation_shares")

@@ -1,4 +1,4 @@
-"""What batch jobs and streams hand to the desk: allocations, and reports of what was measured or left out.
+"""What batch jobs and streams hand to the desk: rates, allocations, and reports of what was measured or left out.
 
 Call these inside a store's transaction. Reports go to the log and into the store's notes.
 """
@@ -10,14 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.limits import Limits
+from lendspark.functions.proxy import Noise
 from lendspark.operators.allocation import allocate, has_usable_volume
-from lendspark.sources.rate_csv import write_allocations_csv
+from lendspark.operators.calendar import Calendar
+from lendspark.operators.market import within_period
+from lendspark.operators.proxy_rates import daily_rates
+from lendspark.sources.rate_csv import verify_rates_csv, write_allocations_csv, write_rates_csv
 from lendspark.sources.store import Store
 from lendspark.workspace import materialize
 
 log = logging.getLogger("lendspark")
 
 
+def publish_market_and_rates(store: Store, bars: DataFrame, calendar: Calendar, noise: Noise) -> DataFrame:
+    """Store the last year of current bars as ``market``, and their proxy rates as ``rates`` and ``rates_csv``.
+
+    The CSV is read back and checked before it can be committed.
+    """
+    last_year = bars.where(within_period(calendar.last_date()))
+    market = store.write("market", last_year.select("ticker", "bar_date", "close_price", "volume"))
+    rates = store.write("rates", daily_rates(market, Calendar.of(market, "bar_date"), noise))
+    verify_rates_csv(rates, store.write_files("rates_csv", lambda path: write_rates_csv(rates, path)))
+    return rates
+
+
 def publish_allocations(store: Store, predictions: DataFrame, limits: Limits) -> DataFrame:
     """Allocate one book, and store it as ``allocations`` and ``allocations_csv``.
 
@@ -26,17 +42,12 @@ def publish_allocations(store: Store, predictions: DataFrame, limits: Limits) ->
     predictions = materialize(predictions)
     reason = F.when(F.col("avg_daily_volume").isNull(), "no_volume").otherwise("negative_volume")
     quarantine(store, "dropped_tickers", predictions.where(~has_usable_volume()).withColumn("reason", reason))
-    allocations = store.write("allocations", allocate(predictions.where(has_usable_volume()), limits=limits, ranked=True))
+    ranked = allocate(predictions.where(has_usable_volume()), limits=limits, ranked=True)
+    allocations = store.write("allocations", ranked)
     store.write_files("allocations_csv", lambda path: write_allocations_csv(allocations, path))
     return allocations
 
 
-def report(store: Store, topic: str, figures: Any) -> None:
-    """Record a few JSON values under a topic."""
-    store.notes[topic] = figures
-    log.info("%s: %s", topic, figures)
-
-
 def quarantine(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Store rows that were set aside and report their number per ``reason``. Returns them as stored."""
     stored = store.write(name, rows)
@@ -47,3 +58,9 @@ def quarantine(store: Store, name: str, rows: DataFrame) -> DataFrame:
 def report_reasons(store: Store, topic: str, rows: DataFrame) -> None:
     """Report how many rows have each of a fixed handful of values of ``reason``."""
     report(store, topic, dict(sorted(rows.groupBy("reason").count().collect())))
+
+
+def report(store: Store, topic: str, figures: Any) -> None:
+    """Record a few JSON values under a topic."""
+    store.notes.setdefault("reports", {})[topic] = figures
+    log.info("%s: %s", topic, figures)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import finite
 from lendspark.functions.rolling import so_far
-from lendspark.workspace import materialize
+from lendspark.workspace import configured, materialize, shuffle_partitions, spread
 
 DATE_COLUMN = "Date"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -45,9 +45,8 @@ def cell(column: Column | str) -> Column:
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write each ``csv_text`` of an archive table as a file under ``folder/file_id=<id>``."""
-    tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The writer ends each text with a separator. CRLF, unlike LF, cannot pair with a cut-off CR.
-    texts = archive.select("file_id", "csv_text").repartition(tasks, "file_id")
+    texts = spread(archive.select("file_id", "csv_text"), "file_id")
     texts.write.partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
@@ -67,14 +66,17 @@ class CsvFiles:
         """Every file under a path. Its id is the number in ``<id_folder>=<id>/``, else a hash of its path."""
         path = F.col("_metadata.file_path")
         named_id = F.regexp_extract(path, rf"/{id_folder}=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
-        text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        # Left alone, Spark starts a task for every subfolder just to list it.
+        with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}):
+            text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         # A piece is one input split, within which the generated ids follow the order of the lines.
         scanned = text.select(
             F.coalesce(named_id, F.xxhash64(path)).alias("file_id"),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("arrival"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        ).repartition("file_id", "piece")
+        )
+        scanned = spread(scanned, "file_id", "piece")
         place = F.row_number().over(Window.partitionBy("file_id", "piece").orderBy("arrival"))
         through_piece = so_far(Window.partitionBy("file_id").orderBy("piece"))
         pieces = (
@@ -92,22 +94,22 @@ class CsvFiles:
     @classmethod
     def from_archive(cls, archive: DataFrame) -> CsvFiles:
         """The files of an archive table, one per row. Columns besides the text stay on every line."""
-        text = F.nullif(F.regexp_replace("csv_text", rf"\A{BYTE_ORDER_MARK}", ""), F.lit(""))
-        files = archive.withColumn("all_lines", F.split(text, r"\r?\n")).drop("csv_text")
-        lines = files.select("file_id", F.posexplode("all_lines").alias("index", "line_text")).select(
+        numbered = F.posexplode(F.split("csv_text", r"\r?\n")).alias("index", "line_text")
+        lines = archive.select("file_id", numbered).select(
             "file_id",
             F.floor(F.col("index") / LINES_PER_PIECE).alias("piece"),
             (F.col("index") % LINES_PER_PIECE + 1).alias("place"),
             "line_text",
         )
-        last_piece = F.floor((F.coalesce(F.array_size("all_lines"), F.lit(1)) - 1) / LINES_PER_PIECE)
+        first_line = F.substring_index(F.concat("csv_text", F.lit("\r\n")), "\n", 1)
+        has_text = ~F.col("csv_text").isin("", BYTE_ORDER_MARK)
+        line_breaks = F.coalesce(F.regexp_count("csv_text", F.lit("\n")), F.lit(0))
         pieces = (
-            files.withColumn("header", F.get("all_lines", 0))
-            .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+            archive.withColumn("header", F.when(has_text, F.regexp_replace(first_line, rf"\A{BYTE_ORDER_MARK}|\r\z", "")))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor(line_breaks / LINES_PER_PIECE))))
             .withColumn("lines_before", F.col("piece") * LINES_PER_PIECE)
-            .drop("all_lines")
         )
-        return cls(lines.repartition("file_id", "piece"), pieces)
+        return cls(spread(lines, "file_id", "piece"), pieces.drop("csv_text"))
 
     def materialized(self) -> CsvFiles:
         """The same files, read once for several uses."""

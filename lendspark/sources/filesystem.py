@@ -1,8 +1,7 @@
 """Small file operations through Hadoop, so that any storage the cluster can reach will do."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class FileSystem:
@@ -46,11 +45,9 @@ class FileSystem:
         """Remove a file or folder that the caller created in this run."""
         self._files.delete(self._path(path), True)
 
-    def fingerprint(self, path: str) -> str:
-        """A digest of the names, sizes and times of the files under a path; it changes when they do."""
-        entries = []
-        listing = self._files.listFiles(self._path(path), True)
-        while listing.hasNext():
-            status = listing.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files under a path. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return f"{digest % 2**64:016x}"

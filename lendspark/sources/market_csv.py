@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendspark.operators.series import Series
 from lendspark.sources.csv_lines import DATE_COLUMN, CsvFiles, cell, column_number, parse_number
-from lendspark.workspace import materialize
+from lendspark.workspace import materialize, spread
 
 CLOSE_SUFFIX = "_Close"
 VOLUME_SUFFIX = "_Volume"
@@ -65,8 +65,7 @@ def write_market_files(columns: DataFrame, bars: DataFrame, folder: str) -> None
     lines = materialize(dated.select("request_id", "bar_date", line.alias("line")))
     headers = columns.join(lines.select("request_id").distinct(), "request_id").select("request_id", header.alias("line"))
     (
-        lines.unionByName(headers, allowMissingColumns=True)
-        .repartition(int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")), "request_id")
+        spread(lines.unionByName(headers, allowMissingColumns=True), "request_id")
         .sortWithinPartitions("request_id", F.col("bar_date").asc_nulls_first())
         .drop("bar_date")
         .write.option("maxRecordsPerFile", 0)
@@ -91,14 +90,13 @@ def read_exported_files(spark: SparkSession, folder: str) -> DataFrame:
 def to_wide(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """Current bars as a table with the wide file's columns, for a given list of tickers."""
     tickers = sorted(set(tickers))
-    by_ticker = bars.where(F.col("ticker").isin(tickers)).groupBy(F.col("bar_date").alias(DATE_COLUMN))
-    return by_ticker.agg(
-        *(
-            F.max(F.when(F.col("ticker") == ticker, F.col(field))).alias(ticker + suffix)
-            for field, suffix in (("close_price", CLOSE_SUFFIX), ("volume", VOLUME_SUFFIX))
-            for ticker in tickers
-        )
-    )
+    cells = [
+        F.max(F.when(F.col("ticker") == ticker, F.col(field))).alias(ticker + suffix)
+        for field, suffix in (("close_price", CLOSE_SUFFIX), ("volume", VOLUME_SUFFIX))
+        for ticker in tickers
+    ]
+    chosen = bars.where(F.col("ticker").isin(tickers)).withColumnRenamed("bar_date", DATE_COLUMN)
+    return chosen.groupBy(DATE_COLUMN).agg(*cells) if cells else chosen.select(DATE_COLUMN)
 
 
 def _ticker_cells(files: CsvFiles) -> DataFrame:
@@ -112,7 +110,8 @@ def _ticker_cells(files: CsvFiles) -> DataFrame:
         return F.when(name.endswith(CLOSE_SUFFIX), columns)
 
     records = files.records(tickers=F.array_compact(F.transform("names", describe)))
-    return records.where(F.col("line_fault").isNull()).select("*", F.inline("tickers"))
+    # With a plain inline, Spark would work out the whole layout again only to test that it is not empty.
+    return records.where(F.col("line_fault").isNull()).select("*", F.inline_outer("tickers")).dropna(subset="ticker")
 
 
 def _sparse_cells(field: str) -> Column:

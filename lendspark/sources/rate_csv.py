@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.sources.csv_lines import CsvFiles, cell, column_number, parse_number
+from lendspark.workspace import shuffle_partitions
 
 # The columns of the two files, with their header names.
 RATE_HEADER = {"bar_date": "Date", "ticker": "Ticker", "borrow_rate": "SyntheticBorrowRate"}
@@ -71,7 +72,12 @@ def rejected_rate_files(files: CsvFiles) -> DataFrame:
 
 def _write_sorted(rows: DataFrame, header: Mapping[str, str], order: str, folder: str, per: Sequence[str] = ()) -> None:
     """Large outputs come in several part files, which are in order when taken by name."""
-    named = rows.orderBy(*per, order).select(*per, *(F.col(column).alias(name) for column, name in header.items()))
+    if per:
+        tasks = shuffle_partitions(rows.sparkSession)
+        ordered = rows.repartitionByRange(tasks, *per, order).sortWithinPartitions(*per, order)
+    else:
+        ordered = rows.orderBy(order)
+    named = ordered.select(*per, *(F.col(column).alias(name) for column, name in header.items()))
     named.write.options(**DIALECT).partitionBy(*per).csv(folder)
 
 

@@ -1,7 +1,9 @@
-"""Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
+"""The cluster as the jobs see it: its tasks, and the shared folder in which data outlives any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,35 @@ def fresh_folder(spark: SparkSession) -> str:
     return named_folder(spark, f"runs/{uuid.uuid4().hex}")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` over all tasks, ahead of work that is heavy for the size of its input.
+
+    Adaptive execution sizes tasks by shuffled bytes, and would leave such work to a few of them.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

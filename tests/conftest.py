@@ -1,22 +1,37 @@
-"""Fixtures shared by all tests: one local session, and the folders of sample tables."""
+"""Fixtures shared by all tests: one local session, and folders of input tables."""
 
 import os
 from pathlib import Path
 
 import pytest
 
-from lendspark.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from lendspark.session import build_session
-from tests.support import configured
+from lendspark.sources.tables import SCHEMAS
+from lendspark.workspace import configured
+from tests.awkward import write_awkward_tables
+from tests.support import AS_IF_HUGE, deliver
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    # Thousands of tiny queries finish before the JVM's optimising compiler could pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def as_if_huge(spark):
+    with configured(spark, AS_IF_HUGE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -27,9 +42,14 @@ def medium_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture
-def as_if_huge(spark):
-    """Make small tables take the paths meant for huge ones: groups are split and nothing fits a broadcast."""
-    settings = {MAX_GROUP_ROWS: "1", MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, settings):
-        yield
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        deliver(folder, name, [])
+    return str(folder)

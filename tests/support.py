@@ -1,15 +1,19 @@
 """Helpers for building small input tables and for comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from lendspark.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from lendspark.sources.filesystem import FileSystem
 from lendspark.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -22,6 +26,8 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 FILE_NUMBERS = count()
+# Makes small tables take the paths meant for huge ones: groups are split, and no table fits a broadcast.
+AS_IF_HUGE = {MAX_GROUP_ROWS: "1", MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def day(number):
@@ -60,6 +66,12 @@ def run_sql(folder, sql):
         return pa.table(connection.sql(sql))
 
 
+def stated_sql(job):
+    """The SQL that stands beside a job under its name, or None."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def sql_rows(folder, sql):
     """The result of DuckDB SQL as dicts."""
     return run_sql(folder, sql).to_pylist()
@@ -80,20 +92,36 @@ def assert_same_rows(actual, expected):
         assert all(_close(*pair) for pair in zip(got, wanted, strict=True)), f"{tuple(got)} != {tuple(wanted)}"
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def fill_by_rate(candidates, budget=1_000_000, cap_fraction=0.2, liquidity_fraction=0.05):
+    """A plain loop that allocates one book, given as (ticker, rate, volume) triples."""
+    shares, left = {}, budget
+    for ticker, rate, volume in sorted(candidates, key=lambda candidate: (-candidate[1], candidate[0])):
+        shares[ticker] = min(left, int(cap_fraction * budget), int(liquidity_fraction * volume)) if rate > 0 else 0
+        left -= shares[ticker]
+    return shares
+
+
+def file_lines(folder):
+    """The lines of the part files in a folder, taken in name order."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
+
+
+class Stopped(Exception):
+    """Stands for a process that was killed."""
+
+
+def stop_at_commit(number, after_writing=False):
+    """A context in which the store commit with this number, counted from 1, is the last thing to happen."""
+    commits, create = count(1), FileSystem.create_atomically
+
+    def create_or_stop(files, path, text):
+        stops = next(commits) == number
+        if after_writing or not stops:
+            create(files, path, text)
+        if stops:
+            raise Stopped
+
+    return patch.object(FileSystem, "create_atomically", create_or_stop)
 
 
 def _tuples(table):
