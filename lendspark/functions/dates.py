@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
-def utc_date(instant: Column | str) -> Column:
+def instant(micros: int) -> Column:
+    """A constant timestamp, given in microseconds since 1970."""
+    return F.timestamp_micros(F.lit(micros))
+
+
+def utc_date(time: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
-def period_start(instant: Column | str, minutes: int) -> Column:
+def period_start(time: Column | str, minutes: int) -> Column:
     """The start of the period of ``minutes`` that holds a timestamp, counted from UTC midnight."""
-    seconds = F.unix_seconds(instant)
+    seconds = F.unix_seconds(time)
     return F.timestamp_seconds(seconds - F.pmod(seconds, minutes * 60))
 
 

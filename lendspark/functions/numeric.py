@@ -20,7 +20,7 @@ def constants(values: Iterable[int], kind: str) -> Column:
 
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), as_column(value))
+    return F.when(F.abs(as_column(value).cast("double")) < float("inf"), as_column(value))
 
 
 def relative_change(value: Column | str, earlier: Column | str) -> Column:

@@ -29,7 +29,8 @@ def with_caps(candidates: DataFrame, limits: Limits = Limits()) -> DataFrame:
     ``avg_daily_volume`` column the inventory stands in for it. An unusable volume is an error,
     because ignoring it would grant the full concentration cap.
     """
-    rows = candidates.withColumns({name: value for name, value in limits.columns().items() if name not in candidates.columns})
+    missing = {name: value for name, value in limits.columns().items() if name not in candidates.columns}
+    rows = candidates.withColumns(missing)
     volume = F.col("total_inventory")
     if "avg_daily_volume" in rows.columns:
         volume = F.when(has_usable_volume(), F.col("avg_daily_volume")).otherwise(_fail("no usable volume for "))

@@ -19,8 +19,8 @@ SWEPT = ("inventory_pct", "cap_pct", "liquidity_pct")
 def book_settings(books: DataFrame, defaults: Limits = Limits()) -> DataFrame:
     """Books with null settings defaulted, and ``bad_settings`` where one is negative or not finite."""
     settings = {name: F.coalesce(name, default) for name, default in defaults.columns().items()}
-    unusable = reduce(or_, (finite(name).isNull() | (F.col(name) < 0) for name in ("cap_fraction", "liquidity_fraction")))
-    return books.withColumns(settings).withColumn("bad_settings", unusable | (F.col("total_inventory") < 0))
+    unusable = reduce(or_, (finite(name).isNull() | (F.col(name) < 0) for name in settings))
+    return books.withColumns(settings).withColumn("bad_settings", unusable)
 
 
 def screen(candidates: DataFrame, books: DataFrame, sizes: Groups) -> DataFrame:
@@ -51,7 +51,8 @@ def rejected(screened: DataFrame) -> DataFrame:
 def book_totals(allocations: DataFrame, books: DataFrame) -> DataFrame:
     """Per usable book: shares used and left, expected income, and the rate that one more share would earn."""
     has_room = (F.col("predicted_rate") > 0) & (F.col("allocation_shares") < F.col("cap_shares"))
-    totals = allocations.groupBy("book_id").agg(*outcome(), F.max(F.when(has_room, F.col("predicted_rate"))).alias("marginal_rate"))
+    marginal_rate = F.max(F.when(has_room, F.col("predicted_rate"))).alias("marginal_rate")
+    totals = allocations.groupBy("book_id").agg(*outcome(), marginal_rate)
     usable = book_settings(books).where(~F.col("bad_settings"))
     return (
         usable.join(totals, "book_id", "left")

@@ -62,7 +62,9 @@ def daily_backtest(closes: DataFrame, short: int = SHORT_BARS, long: int = LONG_
     )
 
 
-def sweep_windows(closes: DataFrame, shorts: Sequence[int] = (5, 10), longs: Sequence[int] = (20, 50, 100)) -> DataFrame:
+def sweep_windows(
+    closes: DataFrame, shorts: Sequence[int] = (5, 10), longs: Sequence[int] = (20, 50, 100)
+) -> DataFrame:
     """Per ticker and pair of window lengths: final growth, entries, days long and the deepest drawdown.
 
     The pairs are columns of one pass, so they share the sort and each mean is computed once.

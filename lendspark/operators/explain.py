@@ -10,6 +10,7 @@ from lendspark.functions import metrics
 from lendspark.operators.features import FEATURES
 from lendspark.operators.model import PREDICTION, Scorer, score
 from lendspark.operators.series import number_rows
+from lendspark.workspace import spread
 
 UNSHUFFLED = "none"
 COALITIONS = 2 ** len(FEATURES)
@@ -21,24 +22,27 @@ def permutation_importance(model: Scorer | None, held_out: DataFrame, label: str
     Numbering the rows in two independent hash orders and pairing equal numbers gives a uniform
     permutation of the whole table, and the same one on a retry.
     """
+    keys, variant = ["ticker", "rate_date"], F.col("variant")
 
-    def shuffled(rows: DataFrame, stream: int) -> DataFrame:
-        return number_rows(rows, [], [F.xxhash64(F.lit(seed), F.lit(stream), "ticker", "rate_date"), "ticker", "rate_date"], "place")
+    def shuffled(stream: int, *columns: Column | str) -> DataFrame:
+        order = [F.xxhash64(F.lit(seed), F.lit(stream), *keys), *keys]
+        return number_rows(held_out.select(*keys, *columns), [], order, "place").drop(*keys)
 
-    donors = shuffled(held_out.select("ticker", "rate_date", F.struct(*FEATURES).alias("donor")), 0).select("place", "donor")
-    variants = (
-        shuffled(held_out.select("ticker", "rate_date", label, *FEATURES), 1)
-        .join(donors, "place")
-        .withColumn("variant", F.explode(F.lit([UNSHUFFLED, *FEATURES])))
-        .withColumns({name: F.when(F.col("variant") == name, F.col("donor")[name]).otherwise(F.col(name)) for name in FEATURES})
-    )
-
-    def error(variant: str) -> Column:
-        return metrics.rmse(label, F.when(F.col("variant") == variant, F.col(PREDICTION)))
+    def error(name: str) -> Column:
+        return metrics.rmse(label, F.when(variant == name, F.col(PREDICTION)))
 
     def finding(name: str) -> Column:
-        return F.struct((error(UNSHUFFLED) - error(name)).alias("order"), F.lit(name).alias("name"), error(name).alias("rmse"))
+        order = error(UNSHUFFLED) - error(name)
+        return F.struct(order.alias("order"), F.lit(name).alias("name"), error(name).alias("rmse"))
 
+    swapped = {name: F.when(variant == name, F.col("donor")[name]).otherwise(F.col(name)) for name in FEATURES}
+    variants = (
+        shuffled(0, label, *FEATURES)
+        .join(shuffled(1, F.struct(*FEATURES).alias("donor")), "place")
+        .transform(spread, "place")
+        .withColumn("variant", F.explode(F.lit([UNSHUFFLED, *FEATURES])))
+        .withColumns(swapped)
+    )
     summary = score(model, variants).agg(
         F.count_if(F.col("variant") == UNSHUFFLED).alias("test_rows"),
         error(UNSHUFFLED).alias("base_rmse"),
@@ -66,12 +70,15 @@ def shapley_contributions(model: Scorer | None, features: DataFrame, baseline: M
     is a fixed weighted sum of those scores. The contributions add up to the prediction less the base.
     """
     coalition = F.col("coalition")
+    blended = {
+        name: F.when(F.bit_get(coalition, F.lit(bit)) == 1, F.col(name)).otherwise(baseline[name])
+        for bit, name in enumerate(FEATURES)
+    }
     blends = (
-        features.withColumn("actual", F.struct(*FEATURES))
+        spread(features, "ticker")
+        .withColumn("actual", F.struct(*FEATURES))
         .withColumn("coalition", F.explode(F.sequence(F.lit(0), F.lit(COALITIONS - 1))))
-        .withColumns(
-            {name: F.when(F.bit_get(coalition, F.lit(bit)) == 1, F.col(name)).otherwise(baseline[name]) for bit, name in enumerate(FEATURES)}
-        )
+        .withColumns(blended)
     )
 
     def share(bit: int, name: str) -> Column:
@@ -82,7 +89,8 @@ def shapley_contributions(model: Scorer | None, features: DataFrame, baseline: M
             F.sum(weight * F.col(PREDICTION)).alias("contribution"),
         )
 
-    explained = score(model, blends).groupBy("ticker", "rate_date").agg(
+    scored = score(model, blends)
+    explained = scored.groupBy("ticker", "rate_date").agg(
         F.max_by(PREDICTION, coalition).alias(PREDICTION),
         F.min_by(PREDICTION, coalition).alias("base_value"),
         F.array(*(share(bit, name) for bit, name in enumerate(FEATURES))).alias("shares"),

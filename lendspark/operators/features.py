@@ -7,7 +7,7 @@ from lendspark.functions.rolling import rolling_stddev
 from lendspark.functions.running import sum_before
 from lendspark.operators.calendar import Calendar
 from lendspark.operators.series import Series
-from lendspark.operators.skew import restrict
+from lendspark.operators.skew import narrow
 from lendspark.operators.versions import latest
 from lendspark.workspace import materialize
 
@@ -59,7 +59,7 @@ def latest_features(rates: DataFrame, calendar: Calendar) -> DataFrame:
     is_last = F.col("rate_date") == calendar.last_date()
     recent = materialize(rates.where(is_recent))
     sparse = recent.groupBy("ticker").agg((F.bool_or(is_last) & (F.count("*") < FEATURE_ROWS)).alias("is_sparse"))
-    older = restrict(rates.where(~is_recent), sparse.where("is_sparse").select("ticker"))
+    older = narrow(rates.where(~is_recent), sparse.where("is_sparse").select("ticker"))
     snapshot = materialize(feature_rows(recent.unionByName(older)).where(is_last))
     return on_latest_date(feature_rows(rates)) if snapshot.isEmpty() else snapshot
 
@@ -76,12 +76,14 @@ def number_by_ticker_and_date(rows: DataFrame) -> tuple[DataFrame, int]:
 def split_by_position(features: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
     """Mark the first rows in ticker and date order for training. This holds out tickers, not dates."""
     numbered, count = number_by_ticker_and_date(features)
-    return numbered.withColumn("split", F.when(F.col("row_no") <= count * train_percent // 100, "train").otherwise("test"))
+    trains = F.col("row_no") <= count * train_percent // 100
+    return numbered.withColumn("split", F.when(trains, "train").otherwise("test"))
 
 
 def next_day_rows(rates: DataFrame) -> DataFrame:
     """Feature rows labelled with the ticker's following date and rate."""
-    following = {"next_date": F.lead("rate_date").over(by_rate_date()), "next_rate": F.lead("borrow_rate").over(by_rate_date())}
+    window = by_rate_date()
+    following = {"next_date": F.lead("rate_date").over(window), "next_rate": F.lead("borrow_rate").over(window)}
     return with_features(rates).withColumns(following).dropna()
 
 

@@ -1,4 +1,10 @@
-"""The rate model: MLlib's gradient-boosted regression trees over the five features."""
+"""The rate model: MLlib's gradient-boosted regression trees over the five features.
+
+Boosting passes over its input once per tree level, 900 times for the standard model. But trees see
+only which bin each feature falls in, and under squared error the rows that share all five bins act
+as one row with their mean label and their count as its weight. So the training rows are aggregated
+into such *cells* first. There are at most ``bins ** 5`` of them, however many rows there are.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +16,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +26,15 @@ from lendspark.operators.features import FEATURES
 from lendspark.operators.series import descending, number_rows
 from lendspark.workspace import materialize, shuffle_partitions
 
+BINS = [f"{name}_bin" for name in FEATURES]
 VECTOR = "feature_vector"
+WEIGHT = "cell_rows"
 PREDICTION = "predicted_rate"
-# Boosting runs a job per tree level. Below this many rows a task costs more to start than to run.
-MIN_ROWS_PER_TASK = 40_000
-TREES_PER_CHECKPOINT = 20
+# Bin edges are placed from about this many rows. Every row then counts in the fit.
+ROWS_FOR_EDGES = 50_000
+# Below this many cells a boosting task costs more to start than to run.
+MIN_CELLS_PER_TASK = 15_000
+TREES_PER_CHECKPOINT = 10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -38,7 +48,7 @@ class TreeSettings:
     learning_rate: float = 0.05
     max_depth: int = 3
     seed: int = 42
-    max_bins: int = 128
+    bins: int = 32
 
 
 @dataclass(frozen=True)
@@ -53,48 +63,44 @@ class RateModel:
 
     def transform(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_rate``."""
-        return self.pipeline.transform(features).drop(VECTOR)
+        return self.pipeline.transform(features).drop(*BINS, VECTOR)
 
-    def rmse_by_tree_count(self, rows: DataFrame) -> list[float]:
+    def rmse_by_tree_count(self, rows: DataFrame) -> dict[int, float]:
         """The error of the first 1, 2, ... trees alone, from one pass. Each is a model in its own right."""
-        assembler, trees = self.pipeline.stages
-        return [math.sqrt(error) for error in trees.evaluateEachIteration(assembler.transform(rows), "squared")]
+        *preparation, trees = self.pipeline.stages
+        prepared = PipelineModel(preparation).transform(rows).withColumn(WEIGHT, F.lit(1.0))
+        return dict(enumerate(map(math.sqrt, trees.evaluateEachIteration(prepared, "squared")), start=1))
 
 
 # Anything that adds ``predicted_rate`` to feature rows.
 Scorer = RateModel | Transformer
 
 
-def feature_assembler() -> VectorAssembler:
-    """The stage that fixes the order of the features, and is saved with the trees."""
-    return VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR)
-
-
 def fit(training: DataFrame, label: str, settings: TreeSettings = TreeSettings()) -> RateModel | None:
-    """Fit one model for all tickers; None if there are no training rows."""
+    """Fit one model for all tickers; None if there are no training rows. Their order does not affect it."""
     columns = [*FEATURES, label]
     count, *means = training.agg(F.count("*"), *map(F.avg, columns)).first()
     if count == 0:
         return None
-    # MLlib samples its split points by partition. Laying the rows out by key makes the model a
-    # function of the training rows, whatever order they came in.
-    tasks = min(shuffle_partitions(training.sparkSession), math.ceil(count / MIN_ROWS_PER_TASK))
-    laid_out = training.repartition(tasks, "ticker", "rate_date").sortWithinPartitions("ticker", "rate_date")
-    assembler = feature_assembler()
+    binner = Bucketizer(splitsArray=_bin_edges(training, count, settings.bins), inputCols=FEATURES, outputCols=BINS)
+    assembler = VectorAssembler(inputCols=BINS, outputCol=VECTOR)
+    tasks = math.ceil(min(count, settings.bins ** len(FEATURES)) / MIN_CELLS_PER_TASK)
+    cells = _cells(binner.transform(training), label, min(tasks, shuffle_partitions(training.sparkSession)))
     trees = GBTRegressor(
         featuresCol=VECTOR,
         labelCol=label,
+        weightCol=WEIGHT,
         predictionCol=PREDICTION,
         lossType="squared",
         maxIter=settings.trees,
         # MLlib fits each tree to twice the residual, so half the step gives the stated learning rate.
         stepSize=settings.learning_rate / 2,
         maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
+        maxBins=settings.bins,
         seed=settings.seed,
         checkpointInterval=TREES_PER_CHECKPOINT,
-    ).fit(materialize(assembler.transform(laid_out).select(VECTOR, label)))
-    return RateModel(PipelineModel([assembler, trees]), label, settings, count, dict(zip(columns, means)))
+    ).fit(assembler.transform(cells))
+    return RateModel(PipelineModel([binner, assembler, trees]), label, settings, count, dict(zip(columns, means)))
 
 
 def score(model: Scorer | None, features: DataFrame) -> DataFrame:
@@ -119,3 +125,20 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]
+
+
+def _bin_edges(training: DataFrame, count: int, bins: int) -> list[list[float]]:
+    """Quantiles of each feature, spaced closer in the tails, where equal shares of rows span the widest ranges."""
+    fractions = [(1 - math.cos(math.pi * edge / bins)) / 2 for edge in range(1, bins)]
+    sample = training.where(F.abs(F.xxhash64("ticker", "rate_date") / 2.0**63) <= ROWS_FOR_EDGES / count)
+    quantiles = sample.agg(*(F.percentile(name, fractions) for name in FEATURES)).first()
+    return [sorted({-math.inf, *filter(math.isfinite, edges), math.inf}) for edges in quantiles]
+
+
+def _cells(binned: DataFrame, label: str, tasks: int) -> DataFrame:
+    """One row per occupied cell, laid out by key and rounded so that no trace of the input's order remains."""
+    # Bucketizer marks its output as unordered categories. Without that metadata, trees split by order.
+    cells = binned.groupBy(*(F.col(name).cast("int").alias(name, metadata={}) for name in BINS)).agg(
+        F.avg(label).cast("float").alias(label), F.count("*").alias(WEIGHT)
+    )
+    return materialize(cells.repartition(tasks, *BINS).sortWithinPartitions(*BINS))

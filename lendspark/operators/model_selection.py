@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,15 @@ GRID_SCHEMA = (
 )
 
 
+class Trial(NamedTuple):
+    """One setting's errors. The best sorts first: lowest test error, then fewest trees, then least depth."""
+
+    test_rmse: float
+    trees: int
+    max_depth: int
+    train_rmse: float
+
+
 def walk_forward(rows: DataFrame, settings: TreeSettings = TreeSettings(), periods: int = 4) -> DataFrame:
     """Cut the dates into equal periods, and forecast each but the first with a model of its past.
 
@@ -27,13 +37,13 @@ def walk_forward(rows: DataFrame, settings: TreeSettings = TreeSettings(), perio
     """
     rows = materialize(rows)
     dates = Calendar.of(rows, "rate_date")
-    folded = rows.withColumn("fold", F.floor(periods * (dates.position("rate_date") - 1) / max(len(dates), 1)).cast("int"))
 
     def forecast(fold: int) -> DataFrame:
-        positions = [index + 1 for index in range(len(dates)) if periods * index // len(dates) == fold]
-        model = fit(rows.where(F.col("next_date") < dates.date(positions[0])), LABEL, settings) if positions else None
-        return score(model, folded.where(F.col("fold") == fold)).withColumns(
+        period = Calendar(tuple(day for index, day in enumerate(dates.days) if periods * index // len(dates) == fold))
+        model = fit(rows.where(F.col("next_date") < period.date(1)), LABEL, settings)
+        return score(model, rows.where(period.includes("rate_date"))).withColumns(
             {
+                "fold": F.lit(fold),
                 "train_rows": F.lit(model and model.train_rows).cast("long"),
                 "train_mean": F.lit(model and model.train_means[LABEL]).cast("double"),
             }
@@ -51,29 +61,24 @@ def tune(
 ) -> tuple[DataFrame, RateModel | None]:
     """Score every pair of a depth and a number of trees. Returns the grid and the best model.
 
-    A shorter ensemble is the start of a longer one, so each depth is fitted once. The best has
-    the lowest test error, then the fewest trees, then the smallest depth.
+    A shorter ensemble is the start of a longer one, so one fit per depth scores all its lengths.
     """
     spark = train.sparkSession
     if train.isEmpty() or test.isEmpty():
         return spark.createDataFrame([], GRID_SCHEMA), None
 
-    def grow(depth: int) -> tuple[RateModel, list[float], list[float]]:
-        model = fit(train, LABEL, replace(settings, max_depth=depth, trees=max(tree_counts)))
-        return model, model.rmse_by_tree_count(train), model.rmse_by_tree_count(test)
-
-    grown = dict(zip(depths, side_by_side(spark, grow, depths)))
-    _, best_trees, best_depth = min(
-        (test_errors[trees - 1], trees, depth) for depth, (_, _, test_errors) in grown.items() for trees in tree_counts
-    )
-    best = grown[best_depth][0]
-    if best_trees < best.settings.trees:
-        best = fit(train, LABEL, replace(best.settings, trees=best_trees))
-
-    test_rows, mean_rmse = test.agg(F.count("*"), metrics.rmse(LABEL, F.lit(best.train_means[LABEL]))).first()
-    grid = [
-        (depth, trees, best.train_rows, test_rows, mean_rmse, train_errors[trees - 1], test_errors[trees - 1], (depth, trees) == (best_depth, best_trees))
-        for depth, (_, train_errors, test_errors) in grown.items()
-        for trees in tree_counts
-    ]
-    return spark.createDataFrame(grid, GRID_SCHEMA), best
+    def grow(depth: int, trees: int = max(tree_counts)) -> RateModel:
+        return fit(train, LABEL, replace(settings, max_depth=depth, trees=trees))
+
+    longest = dict(zip(depths, side_by_side(spark, grow, depths)))
+    trials = []
+    for depth, model in longest.items():
+        train_rmse, test_rmse = model.rmse_by_tree_count(train), model.rmse_by_tree_count(test)
+        trials += [Trial(test_rmse[trees], trees, depth, train_rmse[trees]) for trees in tree_counts]
+    best = min(trials)
+    model = longest[best.max_depth] if best.trees == max(tree_counts) else grow(best.max_depth, best.trees)
+
+    test_rows, mean_rmse = test.agg(F.count("*"), metrics.rmse(LABEL, F.lit(model.train_means[LABEL]))).first()
+    shared = {"train_rows": model.train_rows, "test_rows": test_rows, "mean_rmse": mean_rmse}
+    grid = [{**trial._asdict(), **shared, "is_best": trial == best} for trial in trials]
+    return spark.createDataFrame(grid, GRID_SCHEMA), model

@@ -130,12 +130,16 @@ def baseline_forecast(bars: DataFrame, calendar: Calendar, condensed: DataFrame
 
     The tickers and the date are those that a model would score: the latest date on which any
     ticker has a full feature window of rates. That is nearly always the last date, which needs
-    only the last ``BASELINE_DATES`` dates and the last close before them. ``condensed`` may
-    stand in for ``bars`` in that step.
+    the last ``BASELINE_DATES`` dates, and older bars only of tickers without a close on the first
+    of them. ``condensed`` may stand in for ``bars`` in that step.
     """
     start = calendar.start_of_last(BASELINE_DATES)
-    recent = materialize(_scorable(filled_closes(bars if condensed is None else condensed, calendar, start)))
-    return on_latest_date(_scorable(filled_closes(bars, calendar))) if recent.isEmpty() else recent
+    source = (bars if condensed is None else condensed).select("ticker", "bar_date", "close_price")
+    is_recent = F.col("bar_date") >= calendar.date(start)
+    seeded = source.where(F.col("bar_date") == calendar.date(start)).dropna()
+    older = narrow(source.where(~is_recent), source.select("ticker").distinct().join(seeded, "ticker", "left_anti"))
+    latest = materialize(_scorable(filled_closes(source.where(is_recent).unionByName(older), calendar, start)))
+    return on_latest_date(_scorable(filled_closes(bars, calendar))) if latest.isEmpty() else latest
 
 
 def _scorable(closes: DataFrame) -> DataFrame:

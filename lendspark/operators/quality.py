@@ -28,7 +28,8 @@ def with_broken_rules(bars: DataFrame) -> DataFrame:
         "crossed_range": high < low,
         "close_outside_range": (close > high) | (close < low),
     }
-    return bars.withColumn("reasons", F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items()))))
+    reasons = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
+    return bars.withColumn("reasons", F.array_compact(reasons))
 
 
 def restatements(deliveries: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def restatements(deliveries: DataFrame) -> DataFrame:
     )
 
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumns({"old_close": F.lag("new_close").over(window), "old_volume": F.lag("new_volume").over(window)})
+        return rows.withColumns({f"old_{name}": F.lag(f"new_{name}").over(window) for name in ("close", "volume")})
 
     bars = Groups.measure(deliveries, ["ticker"]).subdivide(deliveries, "bar_date")
     history = Series.of(versions, bars, ["fetched_at"]).trailing(1, with_previous).running(version_no=running_count())

@@ -34,7 +34,8 @@ def ticker_lines(rates: DataFrame) -> DataFrame:
     rate, earlier = F.col("borrow_rate"), F.col("earlier")
     ticker = Window.partitionBy("ticker")
     paired = rates.withColumn("earlier", F.when(rate.isNotNull(), F.lag(rate).over(by_rate_date())))
-    can_fit = (F.count(earlier).over(ticker) >= MIN_PAIRS_FOR_LINE) & (F.min(earlier).over(ticker) < F.max(earlier).over(ticker))
+    varies = F.min(earlier).over(ticker) < F.max(earlier).over(ticker)
+    can_fit = varies & (F.count(earlier).over(ticker) >= MIN_PAIRS_FOR_LINE)
     # The line goes on every row so that residuals are summed directly, which stays exact for a perfect fit.
     fitted = paired.withColumns(
         {
@@ -131,7 +132,8 @@ def daily_leaders(rates: DataFrame, calendar: Calendar) -> DataFrame:
     not_behind = (F.col("rival_rate") > F.col("borrow_rate")) | (
         (F.col("rival_rate") == F.col("borrow_rate")) & (F.col("rival") <= F.col("ticker"))
     )
-    ranks = rivals.join(F.broadcast(standings), "previous_date").where(not_behind).groupBy(*keys).agg(F.count("*").alias("previous_rank"))
+    ahead = rivals.join(F.broadcast(standings), "previous_date").where(not_behind)
+    ranks = ahead.groupBy(*keys).agg(F.count("*").alias("previous_rank"))
     return leaders.join(ranks, keys, "left").select(
         "rate_date", F.col("rate_rank").cast("long"), "ticker", "borrow_rate", "previous_rank"
     )

@@ -45,7 +45,8 @@ def daily_income(loans: DataFrame, dates: Calendar) -> DataFrame:
     earned = total(F.col("allocation_shares") * F.col("next_rate")).alias("earned_income")
     totals = loans.groupBy("rate_date").agg(*outcome(rate="borrow_rate"), earned)
     every_date = dates.table(loans.sparkSession, "rate_date").join(totals, "rate_date", "left").fillna(0)
-    return every_date.withColumn("earned_income", F.when(F.col("rate_date") < dates.last_date(), F.col("earned_income")))
+    has_next = F.col("rate_date") < dates.last_date()
+    return every_date.withColumn("earned_income", F.when(has_next, F.col("earned_income")))
 
 
 def loan_changes(loans: DataFrame, dates: Calendar) -> DataFrame:

@@ -54,7 +54,8 @@ def round_together(loans: DataFrame) -> DataFrame:
 
     keys = ["book_id", "ticker"]
     fractions = loans.select(*keys, "predicted_rate", (F.col("shares") % 1).alias("fraction"))
-    open_loans = number_rows(fractions.where(F.col("fraction").between(NEARLY_WHOLE, 1 - NEARLY_WHOLE)), [], keys, "place")
+    is_open = F.col("fraction").between(NEARLY_WHOLE, 1 - NEARLY_WHOLE)
+    open_loans = number_rows(fractions.where(is_open), [], keys, "place")
     extras = (
         open_loans.withColumn("group", F.ceil(F.col("place") / LOANS_PER_GROUP))
         .groupBy("group")

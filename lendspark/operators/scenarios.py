@@ -46,11 +46,11 @@ def fixed_growth(accounts: DataFrame, growth_pcts: Sequence[int] = GROWTH_PCTS)
 
 def expected_values(accounts: DataFrame, returns: DataFrame) -> DataFrame:
     """Per account, the mean final value of its paths. A final value is a product, so nothing is sorted."""
-    paths = _growth_factors(returns).groupBy("account_id", "scenario").agg(
-        F.when(F.bool_or(F.col("factor") == 0), 0.0).otherwise(F.product("factor")).alias("growth")
-    )
+    growth = F.when(F.bool_or(F.col("factor") == 0), 0.0).otherwise(F.product("factor"))
+    paths = _growth_factors(returns).groupBy("account_id", "scenario").agg(growth.alias("growth"))
     means = paths.groupBy("account_id").agg(F.count("*").alias("paths"), F.avg("growth").alias("growth"))
-    return start_values(accounts).join(means, "account_id", "left").select(
+    outlook = start_values(accounts).join(means, "account_id", "left")
+    return outlook.select(
         "account_id",
         "start_value",
         F.coalesce("paths", F.lit(0)).alias("paths"),
@@ -113,4 +113,5 @@ def _compounded(accounts: DataFrame, returns: DataFrame, sizes: Groups) -> Serie
     steps = sizes.lookup(_growth_factors(returns, with_step_zero=True), start_values(accounts), "inner")
     factor = F.when(F.col("step_no") == 0, F.col("start_value")).otherwise(F.col("factor"))
     factors = steps.select("account_id", "scenario", "step_no", factor.alias("factor"))
-    return Series.of(factors, sizes.subdivide(returns, "scenario"), ["step_no"]).running(path_value=running_product("factor"))
+    paths = Series.of(factors, sizes.subdivide(returns, "scenario"), ["step_no"])
+    return paths.running(path_value=running_product("factor"))

@@ -82,3 +82,9 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
     return Groups.measure(rows, wanted.columns).lookup(rows, wanted, "left_semi")
+
+
+def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop rows whose key is not in ``wanted`` if that needs no shuffle. For callers to whom they do no harm."""
+    wanted = materialize(wanted)
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows

@@ -58,10 +58,13 @@ def risk_totals() -> list[Column]:
 
 def account_risk(forms: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account that has plans: their risk and value, and the risk as a share of the account's capital."""
-    plans = sized_plans(forms.dropna(subset="account_id"), ["account_id", "risk_pct", "entry_price", "unit_risk", "trade_shares"])
-    totals = plans.groupBy("account_id").agg(*risk_totals(), total(F.col("trade_shares") * F.col("entry_price")).alias("planned_value"))
+    columns = ["account_id", "risk_pct", "entry_price", "unit_risk", "trade_shares"]
+    plans = sized_plans(forms.dropna(subset="account_id"), columns)
+    planned_value = total(F.col("trade_shares") * F.col("entry_price")).alias("planned_value")
+    totals = plans.groupBy("account_id").agg(*risk_totals(), planned_value)
     funded = accounts.where(finite("capital") > 0).select("account_id", "capital")
-    return totals.join(funded, "account_id", "left").select(*totals.columns, (F.col("money_at_risk") / F.col("capital")).alias("risk_share"))
+    risk_share = (F.col("money_at_risk") / F.col("capital")).alias("risk_share")
+    return totals.join(funded, "account_id", "left").select(*totals.columns, risk_share)
 
 
 def check_entry_prices(forms: DataFrame, live_deliveries: DataFrame) -> DataFrame:
@@ -69,25 +72,35 @@ def check_entry_prices(forms: DataFrame, live_deliveries: DataFrame) -> DataFram
 
     This as-of join merges plans into their ticker's bars by time and carries the last quote forward.
     """
-    quote = F.struct(F.col("bar_ts").alias("market_ts"), F.col("close_price").alias("market_price"))
-    quotes = current_live_bars(live_deliveries).dropna(subset="close_price").select(
-        "ticker", F.col("bar_ts").alias("at"), F.lit(False).alias("is_plan"), F.lit(0).cast("long").alias("trade_id"), quote.alias("quote")
+    priced = current_live_bars(live_deliveries).dropna(subset="close_price")
+    quotes = priced.select(
+        "ticker",
+        F.col("bar_ts").alias("at"),
+        F.lit(False).alias("is_plan"),
+        F.lit(0).cast("long").alias("trade_id"),
+        "close_price",
     )
     # A plan without a time joins those without a ticker, in a group that has no quotes.
     timed_ticker = F.when(F.col("planned_at").isNotNull(), market_ticker()).alias("ticker")
     plans = sized_plans(forms, ["ticker", "planned_at", "entry_price"]).select(
-        timed_ticker, F.coalesce("planned_at", F.timestamp_seconds(F.lit(0))).alias("at"), F.lit(True).alias("is_plan"), "trade_id", "entry_price"
+        timed_ticker,
+        F.coalesce("planned_at", F.timestamp_seconds(F.lit(0))).alias("at"),
+        F.lit(True).alias("is_plan"),
+        "trade_id",
+        "entry_price",
     )
     tickers = Groups.measure(forms.select(timed_ticker).union(live_deliveries.select("ticker")), ["ticker"])
     timeline = Series.of(quotes.unionByName(plans, allowMissingColumns=True), tickers, ["at", "is_plan", "trade_id"])
-    return (
-        timeline.running(last_quote=running_last("quote"))
-        .rows.where("is_plan")
-        .select("trade_id", "last_quote.*", (100 * relative_change("entry_price", "last_quote.market_price")).alias("entry_gap_pct"))
+    quoted = timeline.running(
+        market_ts=running_last(F.when(~F.col("is_plan"), F.col("at"))), market_price=running_last("close_price")
     )
+    gap = 100 * relative_change("entry_price", "market_price")
+    return quoted.rows.where("is_plan").select("trade_id", "market_ts", "market_price", gap.alias("entry_gap_pct"))
 
 
-def check_liquidity(forms: DataFrame, bars: DataFrame, calendar: Calendar, fraction: float = Limits().liquidity_fraction) -> DataFrame:
+def check_liquidity(
+    forms: DataFrame, bars: DataFrame, calendar: Calendar, fraction: float = Limits().liquidity_fraction
+) -> DataFrame:
     """Flag plans larger than ``fraction`` of the average daily volume before their planning date."""
     plans = sized_plans(forms, ["ticker", "plan_date", "trade_shares"])
     typed = forms.select(market_ticker(), utc_date("planned_at").alias("plan_date"))

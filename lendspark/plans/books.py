@@ -36,8 +36,9 @@ def allocation_input_rejects(spark: SparkSession, data_dir: str, output_dir: str
 
 def allocation_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each allocation: its two caps, and which limit decided the shares."""
-    return allocate(*usable_candidates(spark, data_dir)).select(
-        "book_id", "ticker", "concentration_cap", "liquidity_cap", "allocation_shares", binding_limit().alias("limited_by")
+    explained = allocate(*usable_candidates(spark, data_dir)).withColumn("limited_by", binding_limit())
+    return explained.select(
+        "book_id", "ticker", "concentration_cap", "liquidity_cap", "allocation_shares", "limited_by"
     )
 
 

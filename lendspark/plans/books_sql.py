@@ -4,8 +4,8 @@
 WHOLE_SHARES = "coalesce(try_cast(floor({amount}) AS BIGINT), 9223372036854775807)"
 
 FILL_BY_RATE = """
-SELECT *, if(predicted_rate > 0, greatest(0, least(cap_shares, budget - sum(cap_shares) OVER w + cap_shares)), 0)::BIGINT
-          AS allocation_shares
+SELECT *, budget - sum(cap_shares) OVER w + cap_shares AS unclaimed,
+       if(predicted_rate > 0, greatest(0, least(cap_shares, unclaimed)), 0)::BIGINT AS allocation_shares
 FROM ({candidates}) WINDOW w AS (PARTITION BY {book} ORDER BY predicted_rate DESC, ticker)
 """
 
@@ -71,12 +71,15 @@ FROM ({FILL_BY_RATE.format(candidates=CANDIDATES_WITHOUT_VOLUME, book="book_id")
 """
 
 SWEPT_CANDIDATES = f"""
-WITH by_inventory AS (SELECT *, budget AS inventory, unnest([50, 100, 200]) AS inventory_pct FROM ({CAPPED_CANDIDATES})),
+WITH by_inventory AS (
+    SELECT *, budget AS inventory, unnest([50, 100, 200]) AS inventory_pct FROM ({CAPPED_CANDIDATES})
+),
 by_cap AS (SELECT * EXCLUDE (budget), unnest([10, 20, 40]) AS cap_pct FROM by_inventory),
 by_liquidity AS (SELECT *, unnest([2, 5, 10]) AS liquidity_pct FROM by_cap)
 SELECT book_id, inventory_pct, cap_pct, liquidity_pct, ticker, predicted_rate,
        least(inventory::HUGEINT * inventory_pct // 100, 9223372036854775807)::BIGINT AS budget,
-       {WHOLE_SHARES.format(amount="least(cap_pct / 100 * budget, liquidity_pct / 100 * avg_daily_volume)")} AS cap_shares
+       least(cap_pct / 100 * budget, liquidity_pct / 100 * avg_daily_volume) AS exact_cap,
+       {WHOLE_SHARES.format(amount="exact_cap")} AS cap_shares
 FROM by_liquidity
 """
 

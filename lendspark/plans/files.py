@@ -31,7 +31,9 @@ def market_data_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_exported_files(spark, folder)
 
 
-def market_files_import(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None) -> DataFrame:
+def market_files_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
+) -> DataFrame:
     """Load a folder of wide market CSVs, each with its own tickers, into the long table ``market_rows``.
 
     The folder is ``csv_dir``, or else the unpacked ``market_files`` archive. Bad files and lines are skipped.
@@ -48,7 +50,12 @@ def market_files_quarantine(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def borrow_rates_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None, noise: Noise = Noise()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    noise: Noise = Noise(),
 ) -> DataFrame:
     """Turn each wide market CSV into a sorted file of proxy borrow rates, under ``rates_csv/file_id=<id>``.
 
@@ -61,7 +68,9 @@ def borrow_rates_from_files(
     return rates
 
 
-def rate_feeds_union(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None) -> DataFrame:
+def rate_feeds_union(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
+) -> DataFrame:
     """Stack other desks' rate CSVs on the recorded rates by column name. Nothing is merged or removed.
 
     The files are in ``csv_dir``, or else the unpacked ``rate_files`` archive. Stores the stacked

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.functions.dates import month_number, utc_date
+from lendspark.functions.dates import instant, month_number, utc_date
 from lendspark.functions.limits import Limits, share_cap
 from lendspark.functions.numeric import finite
 from lendspark.operators import market, quality
@@ -27,8 +27,8 @@ def daily_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     Each load is one commit. A restart skips the loads that were applied and have not changed
     since, and applying one again or out of order would do no harm.
     """
-    deliveries = read_table(spark, data_dir, "daily_bars").select(
-        "ticker", "bar_date", finite("close_price").alias("close_price"), "volume", "fetched_at", F.col("fetched_at").alias("first_fetched_at")
+    deliveries = read_table(spark, data_dir, "daily_bars").withColumns(
+        {"close_price": finite("close_price"), "first_fetched_at": F.col("fetched_at")}
     )
     fetched = F.unix_micros("fetched_at")
     quarter = F.trunc(utc_date("fetched_at"), "quarter").cast("string")
@@ -39,7 +39,7 @@ def daily_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     for name, first, last, count in sorted(loads):
         if store.notes.get("applied_loads", {}).get(name) != [first, last, count]:
             with store.transaction():
-                bars.upsert(deliveries.where(F.col("fetched_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))))
+                bars.upsert(deliveries.where(F.col("fetched_at").between(instant(first), instant(last))))
                 store.notes.setdefault("applied_loads", {})[name] = [first, last, count]
     with store.transaction():
         if not loads:
@@ -54,7 +54,12 @@ def market_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str |
     An archive bar is used only where the vendor has no close, and the newest file wins.
     """
     vendor = current_daily_bars(read_table(spark, data_dir, "daily_bars")).select(
-        "ticker", "bar_date", "close_price", F.col("volume").cast("double"), F.lit("kept").alias("action"), F.lit(None).cast("long").alias("file_id")
+        "ticker",
+        "bar_date",
+        "close_price",
+        F.col("volume").cast("double"),
+        F.lit("kept").alias("action"),
+        F.lit(None).cast("long").alias("file_id"),
     )
     rows = market_rows(CsvFiles.from_archive(read_table(spark, data_dir, "market_files")), keep=["written_at"])
     with Store(spark, output_dir).transaction() as store:
@@ -67,7 +72,8 @@ def bar_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     with Store(spark, output_dir).transaction() as store:
         checked = materialize(quality.with_broken_rules(current_daily_bars(read_table(spark, data_dir, "daily_bars"))))
         store.write("clean_bars", checked.where(F.size("reasons") == 0).drop("reasons"))
-        faults = checked.select("ticker", "bar_date", F.explode("reasons").alias("reason"), "close_price", "volume", "fetched_at")
+        reason = F.explode("reasons").alias("reason")
+        faults = checked.select("ticker", "bar_date", reason, "close_price", "volume", "fetched_at")
         return quarantine(store, "quarantine", faults)
 
 

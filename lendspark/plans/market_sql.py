@@ -6,7 +6,8 @@ from lendspark.plans.inputs_sql import ALIGNED_BARS, CALENDAR, CURRENT_BARS, CUR
 DAILY_BARS_UPSERT = f"""
 SELECT ticker, bar_date, close_price, volume, fetched_at, first_fetched_at
 FROM ({CURRENT_BARS})
-JOIN (SELECT ticker, bar_date, min(fetched_at) AS first_fetched_at FROM daily_bars GROUP BY ALL) USING (ticker, bar_date)
+JOIN (SELECT ticker, bar_date, min(fetched_at) AS first_fetched_at FROM daily_bars GROUP BY ALL)
+USING (ticker, bar_date)
 """
 
 MARKET_BACKFILL_MERGE = f"""
@@ -56,7 +57,8 @@ QUALIFY version_no > 1 AND (old_close IS DISTINCT FROM new_close OR old_volume I
 
 TICKER_UNIVERSE = f"""
 WITH spans AS (
-    SELECT ticker, row_number() OVER (ORDER BY ticker) AS ticker_no, count(*) AS bars, count(close_price) AS priced_bars,
+    SELECT ticker, row_number() OVER (ORDER BY ticker) AS ticker_no,
+           count(*) AS bars, count(close_price) AS priced_bars,
            min(bar_date) FILTER (close_price IS NOT NULL) AS first_date,
            max(bar_date) FILTER (close_price IS NOT NULL) AS last_date
     FROM ({CURRENT_BARS}) GROUP BY ticker
@@ -116,7 +118,8 @@ daily AS (
     FROM ({CURRENT_BARS}) WHERE close_price IS NOT NULL AND bar_date IN (SELECT bar_date FROM live)
 )
 SELECT ticker, bar_date,
-       CASE WHEN live_close IS NULL THEN 'daily_only' WHEN daily_close IS NULL THEN 'live_only' ELSE 'both' END AS coverage,
+       CASE WHEN live_close IS NULL THEN 'daily_only'
+            WHEN daily_close IS NULL THEN 'live_only' ELSE 'both' END AS coverage,
        live_close, daily_close, live_close / nullif(daily_close, 0) - 1 AS close_gap
 FROM live FULL JOIN daily USING (ticker, bar_date)
 """

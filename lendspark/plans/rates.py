@@ -1,9 +1,9 @@
 """Jobs that derive proxy borrow rates from prices, and compare them with the recorded rates."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.functions.dates import SECONDS_PER_DAY, month_number
+from lendspark.functions.dates import SECONDS_PER_DAY, instant, month_number
 from lendspark.functions.proxy import Noise
 from lendspark.operators import proxy_rates, rate_analysis
 from lendspark.operators.calendar import Calendar
@@ -19,7 +19,12 @@ MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 def load_market_and_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, market_path: str | None = None, noise: Noise = Noise()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    market_path: str | None = None,
+    noise: Noise = Noise(),
 ) -> DataFrame:
     """Store the last year's closes and volumes as ``market``, and their proxy rates as ``rates`` and ``rates_csv``."""
     with Store(spark, output_dir).transaction() as store:
@@ -34,37 +39,16 @@ def borrow_rates_incremental(spark: SparkSession, data_dir: str, output_dir: str
     that stays as it was.
     """
     deliveries = read_table(spark, data_dir, "daily_bars")
-    newest = deliveries.agg(F.max(F.unix_micros("fetched_at"))).first()[0] or 0
+    newest, count = deliveries.agg(F.coalesce(F.max(F.unix_micros("fetched_at")), F.lit(0)), F.count("*")).first()
     store = Store(spark, output_dir)
     rates = DerivedTable(store, "rates", month_number("bar_date"), ["ticker", "bar_date"])
     if "rates" not in store:
         _update_rates(rates, deliveries, through=newest - newest % MICROS_PER_DAY - 1)
-    if store.notes["fetched_through"] < newest:
+    if store.notes["deliveries"] != count or store.notes["fetched_through"] < newest:
         _update_rates(rates, deliveries, through=newest)
     return rates.beside_previous("base_rate", "previous_rate")
 
 
-def _update_rates(rates: DerivedTable, deliveries: DataFrame, through: int) -> None:
-    """Bring the stored rates up to the deliveries fetched by ``through``, in microseconds since 1970."""
-
-    def fetched_by(micros: int) -> Column:
-        return F.col("fetched_at") <= F.timestamp_micros(F.lit(micros))
-
-    known = deliveries.where(fetched_by(through))
-    with rates.store.transaction() as store:
-        if "rates" in store:
-            fresh = known.where(~fetched_by(store.notes["fetched_through"]))
-            before = Calendar(tuple(store.notes["calendar"]))
-            calendar = before | Calendar.of(fresh, "bar_date")
-            changed = proxy_rates.first_changes(known, fetched_by(store.notes["fetched_through"]), before, calendar)
-            rows = proxy_rates.affected_rates(current_daily_bars(known), calendar, changed)
-        else:
-            calendar = Calendar.of(known, "bar_date")
-            rows = proxy_rates.daily_indicators(current_daily_bars(known), calendar)
-        rates.upsert(rows.select("ticker", "bar_date", "base_rate"))
-        store.notes.update(fetched_through=through, calendar=calendar.days)
-
-
 def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the daily return, five-date momentum and 10-date volatility of every ticker on every date."""
     return proxy_rates.daily_indicators(*daily_market(spark, data_dir)).select(
@@ -107,3 +91,23 @@ def rate_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def _proxy_and_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     indicators = proxy_rates.daily_indicators(*daily_market(spark, data_dir))
     return rate_analysis.beside_indicators(recorded_rates(spark, data_dir), indicators)
+
+
+def _update_rates(rates: DerivedTable, deliveries: DataFrame, through: int) -> None:
+    """Bring the stored rates up to the deliveries fetched by ``through``, in microseconds since 1970.
+
+    New deliveries are those fetched after the last update. If the count of the others has changed,
+    some were filed late and cannot be told apart, so every rate is computed again.
+    """
+    known = deliveries.where(F.col("fetched_at") <= instant(through))
+    calendar = Calendar.of(known, "bar_date")
+    with rates.store.transaction() as store:
+        is_applied = F.col("fetched_at") <= instant(store.notes.get("fetched_through", through))
+        applied, count = known.agg(F.count_if(is_applied), F.count("*")).first()
+        if applied == store.notes.get("deliveries"):
+            changed = proxy_rates.first_changes(known, is_applied, Calendar(tuple(store.notes["calendar"])), calendar)
+            rows = proxy_rates.affected_rates(current_daily_bars(known), calendar, changed)
+        else:
+            rows = proxy_rates.daily_indicators(current_daily_bars(known), calendar)
+        rates.upsert(rows.select("ticker", "bar_date", "base_rate"))
+        store.notes.update(fetched_through=through, deliveries=count, calendar=calendar.days)

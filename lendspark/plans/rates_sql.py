@@ -30,11 +30,14 @@ WHERE timezone('UTC', fetched_at)::DATE < (SELECT timezone('UTC', max(fetched_at
 GROUP BY ALL
 """
 
+RATES_BEFORE_LAST_NIGHT = WITH_INDICATORS.format(
+    closes=ON_CALENDAR.format(bars=BARS_BEFORE_LAST_NIGHT), series=DAILY_SERIES
+)
+
 BORROW_RATES_INCREMENTAL = f"""
 SELECT ticker, bar_date, now.base_rate, earlier.base_rate AS previous_rate, earlier.ticker IS NULL AS is_new
 FROM ({DAILY_INDICATORS}) now
-LEFT JOIN ({WITH_INDICATORS.format(closes=ON_CALENDAR.format(bars=BARS_BEFORE_LAST_NIGHT), series=DAILY_SERIES)}) earlier
-USING (ticker, bar_date)
+LEFT JOIN ({RATES_BEFORE_LAST_NIGHT}) earlier USING (ticker, bar_date)
 """
 
 PRICE_INDICATORS = f"SELECT ticker, bar_date, daily_return, price_momentum, return_volatility FROM ({DAILY_INDICATORS})"
@@ -58,9 +61,11 @@ FROM (SELECT * FROM (SELECT DISTINCT ticker, night FROM known) JOIN ({CALENDAR})
 LEFT JOIN known USING (ticker, night, bar_date)
 """
 
+NIGHTLY_SERIES = "PARTITION BY ticker, night ORDER BY bar_date"
+
 POINT_IN_TIME_RATES = f"""
 SELECT ticker, bar_date, base_rate
-FROM ({WITH_INDICATORS.format(closes=CLOSES_AS_KNOWN_EACH_NIGHT, series="PARTITION BY ticker, night ORDER BY bar_date")})
+FROM ({WITH_INDICATORS.format(closes=CLOSES_AS_KNOWN_EACH_NIGHT, series=NIGHTLY_SERIES)})
 WHERE bar_date = night
 """
 
@@ -73,14 +78,17 @@ WHERE base_rate IS NOT NULL AND borrow_rate IS NOT NULL
 PROXY_RATE_TRACKING = f"""
 SELECT ticker, count(*) AS pairs, avg(base_rate - borrow_rate) AS mean_gap,
        sqrt(avg((base_rate - borrow_rate) ** 2)) AS rmse,
-       if(least(stddev_pop(base_rate), stddev_pop(borrow_rate)) >= 1e-12, corr(base_rate, borrow_rate), NULL) AS correlation
+       if(least(stddev_pop(base_rate), stddev_pop(borrow_rate)) >= 1e-12,
+          corr(base_rate, borrow_rate), NULL) AS correlation
 FROM ({PROXY_AND_RECORDED}) GROUP BY ticker
 """
 
 # Each weight is the slope of the rate on the part of its regressor that the other one does not explain.
 PROXY_WEIGHT_CALIBRATION = f"""
 WITH observed AS (SELECT return_volatility AS v, price_momentum AS m, borrow_rate AS y FROM ({PROXY_AND_RECORDED})),
-own_parts AS (SELECT *, v - m * regr_slope(v, m) OVER () AS own_v, m - v * regr_slope(m, v) OVER () AS own_m FROM observed),
+own_parts AS (
+    SELECT *, v - m * regr_slope(v, m) OVER () AS own_v, m - v * regr_slope(m, v) OVER () AS own_m FROM observed
+),
 weighted AS (
     SELECT *, regr_slope(y, own_v) OVER () AS wv, regr_slope(y, own_m) OVER () AS wm
     FROM own_parts WHERE isfinite(own_v) AND isfinite(own_m)

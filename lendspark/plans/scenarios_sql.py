@@ -7,7 +7,8 @@ FROM accounts
 
 COMPOUND_PATHS = f"""
 WITH steps AS (
-    SELECT DISTINCT account_id, scenario, step_no, start_value, 1 + if(isfinite(period_return), period_return, 0) AS factor
+    SELECT DISTINCT account_id, scenario, step_no, start_value,
+           1 + if(isfinite(period_return), period_return, 0) AS factor
     FROM scenario_returns JOIN ({START_VALUES}) USING (account_id) WHERE step_no >= 1
 )
 SELECT account_id, scenario, step_no,

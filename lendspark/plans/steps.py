@@ -3,6 +3,7 @@
 Steps that need a forecast use the model-free one, so that they can be checked exactly.
 """
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,15 @@ MAX_WIDE_TICKERS = 2_000
 def market_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the bars of each fetch request's tickers and trailing period."""
     bars, calendar = daily_market(spark, data_dir)
-    requests = market.resolve_requests(read_table(spark, data_dir, "fetch_requests"), read_table(spark, data_dir, "watchlist"))
+    orders = read_table(spark, data_dir, "fetch_requests")
+    requests = market.resolve_requests(orders, read_table(spark, data_dir, "watchlist"))
     return market.requested_bars(requests, bars, calendar.last_date()).drop("width", "slot")
 
 
 def field_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the close and volume of the current bars."""
-    return current_daily_bars(read_table(spark, data_dir, "daily_bars")).select("ticker", "bar_date", "close_price", "volume")
+    bars = current_daily_bars(read_table(spark, data_dir, "daily_bars"))
+    return bars.select("ticker", "bar_date", "close_price", "volume")
 
 
 def market_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,8 @@ def market_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     if watchlist.count() > MAX_WIDE_TICKERS:
         raise ValueError(f"a wide table holds {MAX_WIDE_TICKERS} tickers at most; export wide files instead")
     bars, calendar = daily_market(spark, data_dir)
-    return market_csv.to_wide(bars.where(market.within_period(calendar.last_date())), [ticker for (ticker,) in watchlist.collect()])
+    last_year = bars.where(market.within_period(calendar.last_date()))
+    return market_csv.to_wide(last_year, [ticker for (ticker,) in watchlist.collect()])
 
 
 def market_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,8 @@ def rate_noise(spark: SparkSession, data_dir: str, *, noise: Noise = Noise()) ->
 def borrow_rates(spark: SparkSession, data_dir: str, *, noise: Noise = Noise()) -> DataFrame:
     """Derive the noisy proxy rate over the whole daily history."""
     noisy = F.col("base_rate") + noise.draw("ticker", "bar_date")
-    return proxy_rates.daily_indicators(*daily_market(spark, data_dir)).select("ticker", "bar_date", noisy.alias("borrow_rate"))
+    rates = proxy_rates.daily_indicators(*daily_market(spark, data_dir))
+    return rates.select("ticker", "bar_date", noisy.alias("borrow_rate"))
 
 
 def union_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +119,8 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def rate_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rates 1, 3 and 5 rows before each recorded rate."""
-    return features.with_features(recorded_rates(spark, data_dir)).select("ticker", "rate_date", "rate_lag1", "rate_lag3", "rate_lag5")
+    rows = features.with_features(recorded_rates(spark, data_dir))
+    return rows.select("ticker", "rate_date", "rate_lag1", "rate_lag3", "rate_lag5")
 
 
 def rate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +139,11 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each feature row as the model receives it, one column per slot of the vector."""
-    slots = vector_to_array(F.col(model.VECTOR))
-    assembled = model.feature_assembler().transform(rate_features(spark, data_dir))
-    return assembled.select("ticker", "rate_date", "borrow_rate", *(slots[slot].alias(f"slot_{slot}") for slot in range(len(features.FEATURES))))
+    """Assemble each row's features into an MLlib vector in the model's order, shown with a column per slot."""
+    assembler = VectorAssembler(inputCols=features.FEATURES, outputCol=model.VECTOR)
+    vector = vector_to_array(F.col(model.VECTOR))
+    slots = [vector[slot].alias(f"slot_{slot}") for slot in range(len(features.FEATURES))]
+    return assembler.transform(rate_features(spark, data_dir)).select("ticker", "rate_date", "borrow_rate", *slots)
 
 
 def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +158,8 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the error of the previous rate as a forecast, on the rows that training holds out."""
-    return _held_out(spark, data_dir).agg(metrics.mse("borrow_rate", "rate_lag1").alias("mse"), metrics.rmse("borrow_rate", "rate_lag1").alias("rmse"))
+    mse = metrics.mse("borrow_rate", "rate_lag1")
+    return _held_out(spark, data_dir).agg(mse.alias("mse"), F.sqrt(mse).alias("rmse"))
 
 
 def regression_r2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +168,12 @@ def regression_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None, settings: model.TreeSettings = model.TreeSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    settings: model.TreeSettings = model.TreeSettings(),
 ) -> DataFrame:
     """Copy the saved same-day model to ``output_dir``, and score the latest features with both."""
     original = ModelSpec(spark, data_dir, model_dir, settings).load()
@@ -187,7 +200,8 @@ def rank_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the standard book's allocations, largest first."""
-    allocations = allocation.allocate(liquidity_join(spark, data_dir).where(allocation.has_usable_volume()), ranked=True)
+    candidates = liquidity_join(spark, data_dir).where(allocation.has_usable_volume())
+    allocations = allocation.allocate(candidates, ranked=True)
     return allocations.select("ticker", "allocation_shares", "allocation_rank")
 
 

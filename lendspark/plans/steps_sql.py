@@ -10,7 +10,9 @@ from lendspark.plans.scenarios_sql import PATH_SUMMARIES
 from lendspark.plans.trades_sql import SIZED_PLANS
 
 DAILY_NOISE = NOISE.format(key="ticker, bar_date")
-HELD_OUT_ROWS = f"SELECT * FROM ({RATE_FEATURES}) JOIN ({POSITIONAL_SPLIT}) USING (ticker, rate_date) WHERE split = 'test'"
+HELD_OUT_ROWS = f"""
+SELECT * FROM ({RATE_FEATURES}) JOIN ({POSITIONAL_SPLIT}) USING (ticker, rate_date) WHERE split = 'test'
+"""
 
 MARKET_SELECT = REQUESTED_BARS
 FIELD_PROJECT = f"SELECT ticker, bar_date, close_price, volume FROM ({CURRENT_BARS})"

@@ -35,54 +35,81 @@ def stream_allocations(
     model = ModelSpec(spark, data_dir, model_dir, settings).load()
     handle = partial(allocations.refresh_model_allocations, model=model, limits=limits)
     store = _run(spark, data_dir, ["rate_history", "daily_bars"], output_dir, handle, schedule)
-    return store.read("allocations").select("ticker", "rate_date", "predicted_rate", "last_close", "avg_daily_volume", "allocation_shares")
+    return store.read("allocations").select(
+        "ticker", "rate_date", "predicted_rate", "last_close", "avg_daily_volume", "allocation_shares"
+    )
 
 
 def stream_baseline_allocations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limits: Limits = Limits(), schedule: Schedule = Schedule()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limits: Limits = Limits(),
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Keep the model-free allocation current as daily bars arrive. Late and corrected bars change the next one."""
     handle = partial(allocations.refresh_baseline_allocations, limits=limits)
-    return _run(spark, data_dir, ["daily_bars"], output_dir, handle, schedule).read("allocations").select(*ALLOCATION_COLUMNS)
+    store = _run(spark, data_dir, ["daily_bars"], output_dir, handle, schedule)
+    return store.read("allocations").select(*ALLOCATION_COLUMNS)
 
 
-def stream_book_allocations(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()) -> DataFrame:
+def stream_book_allocations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Reallocate books as traders submit and revise candidates. A bad newer submission removes an earlier row."""
     handle = partial(allocations.reallocate_books, settings=read_table(spark, data_dir, "books"))
     store = _run(spark, data_dir, ["book_candidates"], output_dir, handle, schedule)
     return accepted(allocations.book_allocations_table(store).read())
 
 
-def stream_daily_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()) -> DataFrame:
+def stream_daily_bars(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Build running daily bars from the live feed, counting repeats once and replacing corrected bars."""
     store = _run(spark, data_dir, ["intraday_bars"], output_dir, live_feed.update_day_bars, schedule)
     return live_feed.day_bars_table(store).read()
 
 
-def stream_live_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()) -> DataFrame:
+def stream_live_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Keep each ticker's current proxy borrow rate up to date from the live feed."""
     store = _run(spark, data_dir, ["intraday_bars"], output_dir, live_feed.update_live_rates, schedule)
     return store.read("rates").drop("anchor_ts")
 
 
-def stream_rate_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()) -> DataFrame:
+def stream_rate_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Keep the stored feature table current, revising later rows when a rate comes late or is corrected."""
-    return features.stored_features(_run(spark, data_dir, ["rate_history"], output_dir, features.update_features, schedule))
+    store = _run(spark, data_dir, ["rate_history"], output_dir, features.update_features, schedule)
+    return features.stored_features(store)
 
 
-def stream_market_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()) -> DataFrame:
+def stream_market_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Merge arriving wide market files into one long table in which the newest file wins."""
     store = _run(spark, data_dir, ["market_files"], output_dir, market_files.merge_market_files, schedule)
     return market_files.market_table(store).read().select("ticker", "bar_date", "close_price", "volume", "file_id")
 
 
-def stream_trade_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()) -> DataFrame:
+def stream_trade_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Size trades as they are logged, and keep each account's daily money at risk current."""
-    return trade_risk.risk_table(_run(spark, data_dir, ["trade_plans"], output_dir, trade_risk.log_trades, schedule)).read()
+    store = _run(spark, data_dir, ["trade_plans"], output_dir, trade_risk.log_trades, schedule)
+    return trade_risk.risk_table(store).read()
 
 
 def _run(
-    spark: SparkSession, data_dir: str, tables: Sequence[str], output_dir: str | None, handle: Callable[[Store, DataFrame], None], schedule: Schedule
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    output_dir: str | None,
+    handle: Callable[[Store, DataFrame], None],
+    schedule: Schedule,
 ) -> Store:
     """Stream the tables, stacked by column name, so that one refresh covers them all."""
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)

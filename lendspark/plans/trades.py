@@ -21,7 +21,8 @@ def account_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each plan's entry price with the last live price at the moment of planning."""
-    return trades.check_entry_prices(read_table(spark, data_dir, "trade_plans"), read_table(spark, data_dir, "intraday_bars"))
+    live_deliveries = read_table(spark, data_dir, "intraday_bars")
+    return trades.check_entry_prices(read_table(spark, data_dir, "trade_plans"), live_deliveries)
 
 
 def trade_liquidity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,14 @@ SELECT *, if(entry - stop < 0.01e0, 0.01e0, entry - stop) AS unit_risk,
 FROM cleaned
 """
 
-TRADE_RISK_SHEET = f"SELECT trade_id, unit_risk, position_size, risk_reward, trade_shares, total_cost FROM ({SIZED_PLANS})"
+TRADE_RISK_SHEET = f"""
+SELECT trade_id, unit_risk, position_size, risk_reward, trade_shares, total_cost FROM ({SIZED_PLANS})
+"""
 
 ACCOUNT_RISK_SUMMARY = f"""
 SELECT account_id, count(*) AS trades, count(*) FILTER (risk_pct > 2) AS over_two_pct,
-       coalesce(sum(trade_shares * unit_risk), 0) AS money_at_risk, coalesce(sum(trade_shares * entry), 0) AS planned_value,
+       coalesce(sum(trade_shares * unit_risk), 0) AS money_at_risk,
+       coalesce(sum(trade_shares * entry), 0) AS planned_value,
        money_at_risk / max(a.capital) FILTER (isfinite(a.capital) AND a.capital > 0) AS risk_share
 FROM ({SIZED_PLANS}) LEFT JOIN accounts a USING (account_id) WHERE account_id IS NOT NULL GROUP BY account_id
 """

@@ -103,9 +103,10 @@ class CsvFiles:
         )
         first_line = F.substring_index(F.concat("csv_text", F.lit("\r\n")), "\n", 1)
         has_text = ~F.col("csv_text").isin("", BYTE_ORDER_MARK)
+        header = F.when(has_text, F.regexp_replace(first_line, rf"\A{BYTE_ORDER_MARK}|\r\z", ""))
         line_breaks = F.coalesce(F.regexp_count("csv_text", F.lit("\n")), F.lit(0))
         pieces = (
-            archive.withColumn("header", F.when(has_text, F.regexp_replace(first_line, rf"\A{BYTE_ORDER_MARK}|\r\z", "")))
+            archive.withColumn("header", header)
             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor(line_breaks / LINES_PER_PIECE))))
             .withColumn("lines_before", F.col("piece") * LINES_PER_PIECE)
         )

@@ -34,7 +34,9 @@ def market_faults(files: CsvFiles) -> DataFrame:
         "file_id", F.lit(1).alias("line_no"), F.col("file_fault").alias("reason"), F.col("header").alias("line_text")
     )
     numeric = F.transform("names", lambda name: name.endswith(CLOSE_SUFFIX) | name.endswith(VOLUME_SUFFIX))
-    unreadable = F.zip_with("cells", "numeric", lambda text, wanted: wanted & (text != "") & parse_number(text).isNull())
+    unreadable = F.zip_with(
+        "cells", "numeric", lambda text, wanted: wanted & (text != "") & parse_number(text).isNull()
+    )
     lines = files.records(numeric=numeric).select(
         "file_id", "line_no", "line_text", "date", "line_fault", F.array_contains(unreadable, True).alias("bad_number")
     )
@@ -63,7 +65,8 @@ def write_market_files(columns: DataFrame, bars: DataFrame, folder: str) -> None
     names = F.transform("tickers", _escape)
     header = F.concat_ws(",", F.lit(DATE_COLUMN), _suffixed(names, CLOSE_SUFFIX), _suffixed(names, VOLUME_SUFFIX))
     lines = materialize(dated.select("request_id", "bar_date", line.alias("line")))
-    headers = columns.join(lines.select("request_id").distinct(), "request_id").select("request_id", header.alias("line"))
+    answered = lines.select("request_id").distinct()
+    headers = columns.join(answered, "request_id").select("request_id", header.alias("line"))
     (
         spread(lines.unionByName(headers, allowMissingColumns=True), "request_id")
         .sortWithinPartitions("request_id", F.col("bar_date").asc_nulls_first())

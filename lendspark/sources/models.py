@@ -31,4 +31,5 @@ def load_model(store: Store) -> RateModel | None:
         return None
     saved = store.notes[MODEL]
     pipeline = PipelineModel.load(store.path(MODEL))
-    return RateModel(pipeline, saved["label"], TreeSettings(**saved["settings"]), saved["train_rows"], saved["train_means"])
+    settings = TreeSettings(**saved["settings"])
+    return RateModel(pipeline, saved["label"], settings, saved["train_rows"], saved["train_means"])

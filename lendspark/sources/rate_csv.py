@@ -10,7 +10,9 @@ from lendspark.workspace import shuffle_partitions
 
 # The columns of the two files, with their header names.
 RATE_HEADER = {"bar_date": "Date", "ticker": "Ticker", "borrow_rate": "SyntheticBorrowRate"}
-ALLOCATION_HEADER = {"ticker": "Ticker", "predicted_rate": "PredictedBorrowRate", "allocation_shares": "AllocationShares"}
+ALLOCATION_HEADER = {
+    "ticker": "Ticker", "predicted_rate": "PredictedBorrowRate", "allocation_shares": "AllocationShares"
+}
 RATE_SCHEMA = "Date date, Ticker string, SyntheticBorrowRate double"
 ALLOCATION_SCHEMA = "Ticker string, PredictedBorrowRate double, AllocationShares bigint"
 # Standard CSV quoting, with tickers kept exactly as they are.
@@ -81,7 +83,9 @@ def _write_sorted(rows: DataFrame, header: Mapping[str, str], order: str, folder
     named.write.options(**DIALECT).partitionBy(*per).csv(folder)
 
 
-def _read(spark: SparkSession, path: str, schema: str, header: Mapping[str, str], line_breaks_in_cells: bool) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, schema: str, header: Mapping[str, str], line_breaks_in_cells: bool
+) -> DataFrame:
     reader = spark.read.schema(schema).options(**DIALECT, mode="FAILFAST", enforceSchema=False)
     if line_breaks_in_cells:
         reader = reader.options(multiLine=True, lineSep="\n")

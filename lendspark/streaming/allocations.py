@@ -49,7 +49,8 @@ def refresh_baseline_allocations(store: Store, deliveries: DataFrame, limits: Li
     month = F.trunc("bar_date", "month").alias("month")
     touched = restrict(bars.read(change.partitions).select("*", month), change.rows.select("ticker", month))
     month_closes = DerivedTable(store, "month_closes", F.year("month"), ["ticker", "month"])
-    month_closes.upsert(touched.groupBy("ticker", "month").agg(last_known("close_price", "bar_date").alias("close_price")))
+    last_close = last_known("close_price", "bar_date").alias("close_price")
+    month_closes.upsert(touched.groupBy("ticker", "month").agg(last_close))
 
     boundary = F.trunc(calendar.date(calendar.start_of_last(BASELINE_DATES)), "month")
     older = month_closes.read().where(F.col("month") < boundary).withColumnRenamed("month", "bar_date")
@@ -71,7 +72,9 @@ def reallocate_books(store: Store, submissions: DataFrame, settings: DataFrame)
     sizes = Groups.measure(touched, ["book_id"])
     screened = materialize(books.screen(touched, settings, sizes))
     decided = allocate(books.accepted(screened), sizes).unionByName(books.rejected(screened), allowMissingColumns=True)
-    book_allocations_table(store).upsert(decided.select("book_id", "ticker", "submitted_at", "predicted_rate", "allocation_shares", "reason"))
+    book_allocations_table(store).upsert(
+        decided.select("book_id", "ticker", "submitted_at", "predicted_rate", "allocation_shares", "reason")
+    )
     report_reasons(store, "dropped_candidates", books.rejected(screened))
 
 

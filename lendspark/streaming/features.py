@@ -48,9 +48,10 @@ def _months_in_reach(store: Store, changed: DataFrame) -> DataFrame:
 
     Rows may lie any distance apart, so the answer comes from ``coverage``: one bitmap of days per ticker and month.
     """
-    coverage = KeyedTable(store, "coverage", F.lit(0), lambda rows: rows.groupBy("ticker", "month").agg(F.bit_or("days").alias("days")))
+    coverage = KeyedTable(store, "coverage", F.lit(0), _merge_bitmaps)
     day = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("rate_date"))
-    touched = coverage.upsert(changed.select("ticker", month_number("rate_date").alias("month"), day.alias("days"))).rows
+    arrived = changed.select("ticker", month_number("rate_date").alias("month"), day.alias("days"))
+    touched = coverage.upsert(arrived).rows
     spans = touched.groupBy("ticker").agg(F.min("month").alias("first"), F.max("month").alias("last"))
 
     side = F.when(F.col("month") < F.col("first"), -1).when(F.col("month") > F.col("last"), 1).otherwise(0)
@@ -64,3 +65,7 @@ def _months_in_reach(store: Store, changed: DataFrame) -> DataFrame:
         .where((F.col("side") == 0) | (F.col("rows_between") < REACH))
         .select("ticker", "month")
     )
+
+
+def _merge_bitmaps(coverage: DataFrame) -> DataFrame:
+    return coverage.groupBy("ticker", "month").agg(F.bit_or("days").alias("days"))

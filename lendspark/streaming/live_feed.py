@@ -26,7 +26,8 @@ def update_day_bars(store: Store, deliveries: DataFrame) -> None:
     bars = _live_bars_table(store)
     change = bars.upsert(deliveries)
     days = bars.read(change.partitions).withColumn("day", utc_date("bar_ts"))
-    day_bars_table(store).upsert(day_bars(restrict(days, change.rows.select("ticker", utc_date("bar_ts").alias("day")))))
+    touched = change.rows.select("ticker", utc_date("bar_ts").alias("day"))
+    day_bars_table(store).upsert(day_bars(restrict(days, touched)))
 
 
 def update_live_rates(store: Store, deliveries: DataFrame) -> None:
@@ -77,7 +78,8 @@ def _latest_rates(bars: DataFrame) -> DataFrame:
     )
     return (
         with_indicators(filled, window)
-        .withColumns({"anchor_ts": F.lag("priced_at", RATE_LOOKBACK).over(window), "next_ts": F.lead("bar_ts").over(window)})
+        .withColumn("anchor_ts", F.lag("priced_at", RATE_LOOKBACK).over(window))
+        .withColumn("next_ts", F.lead("bar_ts").over(window))
         .where(F.col("next_ts").isNull())
         .select("ticker", F.col("bar_ts").alias("last_ts"), "last_close", "base_rate", "anchor_ts")
     )

@@ -30,7 +30,9 @@ class Schedule:
             raise ValueError(f"refresh_seconds must be from {MIN_REFRESH_SECONDS} to {MAX_REFRESH_SECONDS}")
 
 
-def start(stream: DataFrame, store: Store, handle: Callable[[Store, DataFrame], None], schedule: Schedule = Schedule()) -> StreamingQuery:
+def start(
+    stream: DataFrame, store: Store, handle: Callable[[Store, DataFrame], None], schedule: Schedule = Schedule()
+) -> StreamingQuery:
     """Start applying ``handle(store, batch)`` to a stream. Progress is kept under the store's root."""
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:

@@ -10,7 +10,17 @@ from lendspark.sources.keyed_table import DerivedTable
 from lendspark.sources.store import Store
 
 ACCOUNT_DAY = ["account_id", "plan_date"]
-LOGGED = ["ticker", "planned_at", "entry_price", "stop_price", "target_price", "risk_pct", "unit_risk", "position_size", "trade_shares"]
+LOGGED = [
+    "ticker",
+    "planned_at",
+    "entry_price",
+    "stop_price",
+    "target_price",
+    "risk_pct",
+    "unit_risk",
+    "position_size",
+    "trade_shares",
+]
 UNDATED = 0
 
 
@@ -29,4 +39,5 @@ def log_trades(store: Store, forms: DataFrame) -> None:
         plans = plans.join(store.read("trade_log", months), "trade_id", "left_anti")
     written = store.append("trade_log", plans, month)
     touched = store.read_folders("trade_log", written.values()).select(*ACCOUNT_DAY)
-    risk_table(store).upsert(restrict(store.read("trade_log", written), touched).groupBy(*ACCOUNT_DAY).agg(*risk_totals()))
+    their_plans = restrict(store.read("trade_log", written), touched)
+    risk_table(store).upsert(their_plans.groupBy(*ACCOUNT_DAY).agg(*risk_totals()))

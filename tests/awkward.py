@@ -104,7 +104,9 @@ def _daily_bars(chance):
             for delay in chance.sample([0, 0, 0, 0, -2, 1, 3, 40], _mostly(chance, 1, 2, 3, share=0.3)):
                 fetched_at = moment(min(number + delay, 129), 80_000 + len(rows))
                 volume = _mostly(chance, chance.randrange(9_000_000), None, -1, 0)
-                rows.append((ticker, day(number), 100.0, _price(chance), _price(chance), _price(chance), volume, fetched_at))
+                rows.append(
+                    (ticker, day(number), 100.0, _price(chance), _price(chance), _price(chance), volume, fetched_at)
+                )
     rows += [("FLAT", day(number), 0.1, 0.1, 0.1, 0.1, -7, moment(number, 80_000)) for number in MARKET_DAYS]
     rows += [("HOT", day(20), 1.0, 1.0, 1.0, _price(chance), step % 3, moment(20, step * 7)) for step in range(300)]
     rows += [("NEW", day(101), 1.0, 1.0, 1.0, 1.0, 1, moment(129, 5))]

@@ -122,7 +122,9 @@ def test_replay_funds_every_candidate_on_dates_where_the_best_leave_inventory(sp
     chance = random.Random(0)
     keys = [(f"T{number}", day(date)) for number in range(2 * LIKELY_FUNDED) for date in range(3)]
     volumes = {day(0): 100, day(1): 200_000, day(2): 90_000_000}
-    bars = [{"ticker": ticker, "bar_date": date, "volume": volumes[date], "fetched_at": moment()} for ticker, date in keys]
+    bars = [
+        {"ticker": ticker, "bar_date": date, "volume": volumes[date], "fetched_at": moment()} for ticker, date in keys
+    ]
     deliver(tmp_path, "daily_bars", bars)
     data = deliver(tmp_path, "rate_history", [(*key, chance.uniform(0.001, 0.01), moment()) for key in keys])
     backtest = desk.allocation_backtest(spark, data)

@@ -15,7 +15,9 @@ def bar(ticker, number, close, volume=None):
     return {"ticker": ticker, "bar_date": day(number), "close_price": close, "volume": volume, "fetched_at": moment()}
 
 
-@pytest.mark.parametrize("days", [(), (0,), (-33, -1, 30, 31, 32), tuple(sorted(random.Random(0).sample(range(200), 90)))])
+@pytest.mark.parametrize(
+    "days", [(), (0,), (-33, -1, 30, 31, 32), tuple(sorted(random.Random(0).sample(range(200), 90)))]
+)
 def test_position_counts_the_dates_up_to_any_day(spark, days):
     calendar = Calendar(days)
     dates = spark.range(-70, 270).select("id", F.date_from_unix_date(F.col("id").cast("int")).alias("date"))

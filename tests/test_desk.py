@@ -59,7 +59,8 @@ def test_all_stages_resume_after_a_stop_and_rerun_only_what_changed(spark, small
 
     rows = desk.bars_to_allocations(spark, small_data, str(tmp_path), settings=QUICK).collect()
     finished = folders()
-    rates = {(row["ticker"], row["bar_date"]): row["borrow_rate"] for row in sql_rows(small_data, LOAD_MARKET_AND_RATES)}
+    stated = sql_rows(small_data, LOAD_MARKET_AND_RATES)
+    rates = {(row["ticker"], row["bar_date"]): row["borrow_rate"] for row in stated}
     candidates = [(row.ticker, row.predicted_rate, row.avg_daily_volume) for row in rows]
     assert finished["rates"] == stopped["rates"]
     assert [row.borrow_rate for row in rows] == pytest.approx([rates[row.ticker, row.rate_date] for row in rows])
@@ -75,7 +76,8 @@ def test_foresight_earns_at_least_as_much_as_the_model(spark, awkward_data, tmp_
     backtest = desk.model_allocation_backtest(spark, awkward_data, output, model_dir=model_dir, settings=QUICK)
     inputs = f"""
         SELECT rate_date, r.ticker, next_rate, avg_daily_volume
-        FROM ({NEXT_DAY_TRAINING_SET}) r ASOF JOIN ({TRAILING_VOLUMES}) v ON r.ticker = v.ticker AND rate_date >= bar_date
+        FROM ({NEXT_DAY_TRAINING_SET}) r
+        ASOF JOIN ({TRAILING_VOLUMES}) v ON r.ticker = v.ticker AND rate_date >= bar_date
         WHERE split = 'test' AND avg_daily_volume >= 0
     """
     assert_matches_sql(backtest.select("rate_date", "ticker", "next_rate", "avg_daily_volume"), awkward_data, inputs)

@@ -57,11 +57,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "301"}):
         assert CsvFiles.from_folder(spark, str(tmp_path / "in")).pieces.count() > 40
         rows = files.market_files_import(spark, str(tmp_path), csv_dir=str(tmp_path / "in")).collect()
-    assert sorted((row.line_no, row.volume) for row in rows) == [(number, number) for number in range(2, 900) if number % 7]
+    assert sorted((row.line_no, row.volume) for row in rows) == [
+        (number, number) for number in range(2, 900) if number % 7
+    ]
 
 
 def test_each_market_file_gets_a_sorted_rate_file(spark, small_data, tmp_path):
-    rates = sorted(files.borrow_rates_from_files(spark, small_data, str(tmp_path)).collect(), key=lambda row: row.row_no)
+    rates = sorted(
+        files.borrow_rates_from_files(spark, small_data, str(tmp_path)).collect(), key=lambda row: row.row_no
+    )
     folder = Store(spark, str(tmp_path)).path("rates_csv")
     for file_id in {row.file_id for row in rates}:
         assert_rate_file(f"{folder}/file_id={file_id}", [row for row in rates if row.file_id == file_id])

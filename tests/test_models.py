@@ -25,7 +25,9 @@ QUICK = TreeSettings(trees=6, learning_rate=0.5)
 
 
 def rmse(rows, actual, forecast):
-    return math.sqrt(fmean((row[actual] - (row[forecast] if isinstance(forecast, str) else forecast)) ** 2 for row in rows))
+    return math.sqrt(
+        fmean((row[actual] - (row[forecast] if isinstance(forecast, str) else forecast)) ** 2 for row in rows)
+    )
 
 
 def test_the_standard_model_halves_the_error_of_the_mean(spark, medium_data, tmp_path):
@@ -39,15 +41,19 @@ def test_the_standard_model_halves_the_error_of_the_mean(spark, medium_data, tmp
     error = rmse(rows, "borrow_rate", "predicted_rate")
     scores = {"rmse": error, "r2": 1 - error**2 / pvariance([row.borrow_rate for row in rows])}
     assert error <= rmse(rows, "borrow_rate", model.train_means["borrow_rate"]) / 2
-    assert {"rmse": rows[0].rmse, "r2": rows[0].r2} == store.notes["reports"]["held_out_accuracy"] == pytest.approx(scores)
+    assert {"rmse": rows[0].rmse, "r2": rows[0].r2} == pytest.approx(scores)
+    assert store.notes["reports"]["held_out_accuracy"] == pytest.approx(scores)
 
-    importance = models.feature_importance(spark, medium_data, model_dir=str(tmp_path)).orderBy("importance_rank").collect()
+    ranked = models.feature_importance(spark, medium_data, model_dir=str(tmp_path)).orderBy("importance_rank")
+    importance = ranked.collect()
     assert {row.feature_name for row in importance[:2]} == {"rate_lag5", "momentum"}
     assert [(row.test_rows, row.base_rmse) for row in importance] == [(len(rows), pytest.approx(error))] * 5
 
 
 def test_neither_held_out_rows_nor_row_order_affect_the_model(spark, small_data, tmp_path):
-    held_out = {(row["ticker"], row["rate_date"]) for row in sql_rows(small_data, POSITIONAL_SPLIT) if row["split"] == "test"}
+    held_out = {
+        (row["ticker"], row["rate_date"]) for row in sql_rows(small_data, POSITIONAL_SPLIT) if row["split"] == "test"
+    }
     loads = table_rows(small_data, "rate_history")[::-1]
     for load in loads:
         if (load["ticker"], load["rate_date"]) in held_out and load["borrow_rate"] is not None:
@@ -71,7 +77,9 @@ def test_storage_changes_no_prediction(spark, awkward_data, tmp_path):
 
 
 def test_predictions_train_a_model_only_if_there_is_none(spark, awkward_data, tmp_path):
-    first, second = (models.predict_latest(spark, awkward_data, model_dir=str(tmp_path), settings=QUICK) for _ in range(2))
+    first, second = (
+        models.predict_latest(spark, awkward_data, model_dir=str(tmp_path), settings=QUICK) for _ in range(2)
+    )
     ranked = sorted(first.collect(), key=lambda row: (-row.predicted_rate, row.ticker))
     assert Store(spark, str(tmp_path)).revision == 1
     assert second.orderBy("rate_rank").collect() == ranked
@@ -117,14 +125,17 @@ def test_tuning_scores_what_separate_fits_would_and_saves_the_best(spark, small_
     (best,) = (row for row in grid if row.is_best)
     assert set(cells) == {(depth, trees) for depth in (2, 3, 5) for trees in (1, 2, 6)}
     assert best == min(grid, key=lambda row: (row.test_rmse, row.trees, row.max_depth))
-    assert all(cells[depth, 1].train_rmse >= cells[depth, 2].train_rmse >= cells[depth, 6].train_rmse for depth in (2, 3, 5))
+    assert all(
+        cells[depth, 1].train_rmse >= cells[depth, 2].train_rmse >= cells[depth, 6].train_rmse for depth in (2, 3, 5)
+    )
 
     rows = features.next_day_training_set(spark, small_data)
     separate = fit(part(rows, "train"), "next_rate", TreeSettings(trees=2, learning_rate=0.5, max_depth=5))
     for model in (separate, load_model(Store(spark, str(tmp_path)))):
         cell = cells[model.settings.max_depth, model.settings.trees]
         assert cell.is_best or model is separate
-        assert rmse(model.transform(part(rows, "test")).collect(), "next_rate", "predicted_rate") == pytest.approx(cell.test_rmse)
+        scored = model.transform(part(rows, "test")).collect()
+        assert rmse(scored, "next_rate", "predicted_rate") == pytest.approx(cell.test_rmse)
 
 
 def test_shuffling_permutes_a_feature_over_all_rows(spark, as_if_huge):
@@ -142,7 +153,9 @@ def test_shuffling_permutes_a_feature_over_all_rows(spark, as_if_huge):
 
 def test_contributions_are_the_mean_effect_over_all_orders_of_the_features(spark):
     def predict(values):
-        return values["rate_lag1"] * values["rate_lag3"] * values["momentum"] + max(values["rate_lag5"], values["momentum"])
+        return values["rate_lag1"] * values["rate_lag3"] * values["momentum"] + max(
+            values["rate_lag5"], values["momentum"]
+        )
 
     formula = "rate_lag1 * rate_lag3 * momentum + greatest(rate_lag5, momentum)"
     scorer = SQLTransformer(statement=f"SELECT *, {formula} AS predicted_rate FROM __THIS__")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.proxy import Noise
 from lendspark.plans import desk, desk_sql, features, features_sql, rates, rates_sql, steps
-from lendspark.plans.inputs_sql import CURRENT_BARS
+from lendspark.plans.inputs_sql import CURRENT_BARS, DAILY_INDICATORS
 from lendspark.sources.store import Store
 from tests.support import assert_matches_sql, assert_same_rows, day, deliver, moment, run_sql
 
@@ -49,7 +49,9 @@ def test_a_gap_is_a_zero_return_and_a_zero_close_is_no_divisor(spark, tmp_path):
 
 
 def test_indicators_match_pandas_on_a_wide_table(spark, small_data):
-    closes = run_sql(small_data, CURRENT_BARS).to_pandas().pivot(index="bar_date", columns="ticker", values="close_price")
+    closes = run_sql(small_data, CURRENT_BARS).to_pandas().pivot(
+        index="bar_date", columns="ticker", values="close_price"
+    )
     closes = closes.ffill()
     divisors = closes.mask(closes == 0)
     found = rates.price_indicators(spark, small_data).toPandas().pivot(index="bar_date", columns="ticker")
@@ -97,7 +99,9 @@ def test_a_later_correction_does_not_reach_earlier_nights(spark, tmp_path):
     before = {row.bar_date: row.base_rate for row in rates.point_in_time_rates(spark, data).collect()}
     deliver(tmp_path, "daily_bars", bars("A", [55.0], start=12, fetched=18))
     after = {row.bar_date: row.base_rate for row in rates.point_in_time_rates(spark, data).collect()}
-    assert sorted(night for night in after if after[night] != before[night]) == [day(number) for number in range(18, 23)]
+    assert sorted(night for night in after if after[night] != before[night]) == [
+        day(number) for number in range(18, 23)
+    ]
 
 
 def test_nightly_updates_write_only_affected_rates_and_can_be_repeated(spark, tmp_path):
@@ -112,3 +116,8 @@ def test_nightly_updates_write_only_affected_rates_and_can_be_repeated(spark, tm
     assert Store(spark, output).read("rates").count() - stored_before == 1 + 6 + 1
 
     assert_same_rows(rates.borrow_rates_incremental(spark, data, output).collect(), updated.collect())
+
+    deliver(tmp_path, "daily_bars", bars("A", [50.0], start=5, fetched=6))
+    rebuilt = f"SELECT ticker, bar_date, base_rate FROM ({DAILY_INDICATORS})"
+    filed_late = rates.borrow_rates_incremental(spark, data, output)
+    assert_matches_sql(filed_late.select("ticker", "bar_date", "base_rate"), data, rebuilt)

@@ -87,7 +87,9 @@ def test_sum_before_stops_at_the_largest_long(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_salted_lookup_matches_a_plain_join(spark, skewed, how):
-    names = spark.createDataFrame([("hot", "a"), ("key-1", "b"), (None, "c"), ("absent", "d")], "key string, name string")
+    names = spark.createDataFrame(
+        [("hot", "a"), ("key-1", "b"), (None, "c"), ("absent", "d")], "key string, name string"
+    )
     salted = Groups.measure(skewed, ["key"]).lookup(skewed, names, how)
     assert_same_rows(salted.collect(), skewed.join(names, "key", how).collect())
 

@@ -95,7 +95,9 @@ def test_single_shares_at_equal_rates_are_all_placed(spark, tmp_path):
 
 def test_rounding_keeps_totals_within_a_share_and_loses_no_income(spark):
     chance = random.Random(2)
-    loans = [(book, f"T{ticker}", chance.random(), chance.randrange(20) / 4) for book in range(15) for ticker in range(9)]
+    loans = [
+        (book, f"T{ticker}", chance.random(), chance.randrange(20) / 4) for book in range(15) for ticker in range(9)
+    ]
     schema = "book_id long, ticker string, predicted_rate double, shares double"
     rounded = round_together(spark.createDataFrame(loans, schema)).collect()
     change = Counter()

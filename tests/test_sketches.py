@@ -37,7 +37,9 @@ def assert_quantiles(row, values, **fractions):
 
 
 def test_daily_rate_spread(spark, data):
-    exact = grouped(sql_rows(data, f"FROM ({CURRENT_RATES}) WHERE borrow_rate IS NOT NULL"), lambda row: row["rate_date"])
+    exact = grouped(
+        sql_rows(data, f"FROM ({CURRENT_RATES}) WHERE borrow_rate IS NOT NULL"), lambda row: row["rate_date"]
+    )
     for row in rate_quantiles_approx(spark, data).collect():
         rates = [each["borrow_rate"] for each in exact.pop(row.rate_date)]
         assert (row.tickers, row.positive_rates) == (len(rates), sum(rate > 0 for rate in rates))
@@ -56,7 +58,9 @@ def test_scenario_bands(spark, data):
 
 
 def test_feed_activity(spark, data):
-    exact = grouped(table_rows(data, "intraday_bars"), lambda row: row["bar_ts"].replace(minute=0, second=0, microsecond=0))
+    exact = grouped(
+        table_rows(data, "intraday_bars"), lambda row: row["bar_ts"].replace(minute=0, second=0, microsecond=0)
+    )
     for row in feed_activity_approx(spark, data).toArrow().to_pylist():
         hour = exact.pop(row["hour_start"])
         bars = {(each["ticker"], each["bar_ts"]) for each in hour}

@@ -74,7 +74,9 @@ def test_live_rates_keep_a_short_tail_and_recover_when_its_anchor_is_blanked(spa
 
 def test_a_late_rate_rewrites_only_the_features_that_it_reaches(spark, tmp_path):
     def arrive(load, rates):
-        data = deliver(tmp_path, "rate_history", [("A", day(number), rate, moment(load)) for number, rate in rates.items()])
+        data = deliver(
+            tmp_path, "rate_history", [("A", day(number), rate, moment(load)) for number, rate in rates.items()]
+        )
         job = streams.stream_rate_features
         assert_matches_sql(job(spark, data, str(tmp_path / "out")), data, stated_sql(job))
         return Store(spark, str(tmp_path / "out")).read("features").count()
@@ -106,7 +108,8 @@ def test_a_following_stream_logs_each_trade_once_as_it_arrives(spark, tmp_path):
         wait_for_batch(query, 1)
     finally:
         query.stop()
-    assert sorted(store.read("trade_log").select("trade_id", "position_size").collect()) == [(1, 200), (2, 200), (9, None)]
+    logged = store.read("trade_log").select("trade_id", "position_size").collect()
+    assert sorted(logged) == [(1, 200), (2, 200), (9, None)]
     assert trade_risk.risk_table(store).read().collect() == [(1, day(0), 2, 0, 2000.0)]
 
 

@@ -25,10 +25,14 @@ def test_sizing_with_the_forms_defaults(spark, tmp_path):
 
 def test_a_plan_sees_the_bar_of_its_own_instant_but_none_later(spark, tmp_path):
     closes = {10: 80.0, 20: None, 30: 125.0}
-    deliver(tmp_path, "intraday_bars", [("A", moment(0, second), close, 1, moment(9)) for second, close in closes.items()])
+    deliver(
+        tmp_path, "intraday_bars", [("A", moment(0, second), close, 1, moment(9)) for second, close in closes.items()]
+    )
     forms = [plan(second, ticker=" a ", planned_at=moment(0, second)) for second in (9, 10, 29, 30)]
     checks = trades.trade_price_check(spark, deliver(tmp_path, "trade_plans", forms))
-    assert_same_rows(checks.select("trade_id", "entry_gap_pct").collect(), [(9, None), (10, 25.0), (29, 25.0), (30, -20.0)])
+    assert_same_rows(
+        checks.select("trade_id", "entry_gap_pct").collect(), [(9, None), (10, 25.0), (29, 25.0), (30, -20.0)]
+    )
 
 
 def test_only_closes_after_the_planning_date_end_a_trade(spark, tmp_path):
