@@ -11,7 +11,7 @@ from lendspark.functions.rolling import lags, stddev_of
 from lendspark.operators.calendar import Calendar, along_calendar, filled_closes
 from lendspark.operators.features import FEATURE_ROWS, on_latest_date
 from lendspark.operators.series import Series, number_rows
-from lendspark.operators.skew import Groups
+from lendspark.operators.skew import Groups, narrow
 from lendspark.operators.versions import current_live_bars
 from lendspark.workspace import materialize
 
