@@ -70,7 +70,7 @@ def _keyword_defaults(job: Callable[..., DataFrame]) -> dict[str, Any]:
 
 def _option_like(default: Any) -> dict[str, Any]:
     if isinstance(default, bool):
-        return {"action": "store_true"}
+        return {"action": argparse.BooleanOptionalAction, "default": default}
     if default is None:
         return {"metavar": "PATH"}
     return {"type": type(default), "default": default, "help": "default: %(default)s"}

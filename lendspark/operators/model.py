@@ -53,7 +53,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class RateModel:
-    """A fitted pipeline, with what is needed to judge and explain it: its label and its training means."""
+    """A fitted pipeline, with what is needed to assess and explain it: its label and its training means."""
 
     pipeline: PipelineModel
     label: str

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendspark.functions.numeric import relative_change
 from lendspark.functions.proxy import MOMENTUM_BARS, VOLATILITY_BARS, Noise, base_rate
 from lendspark.functions.rolling import lags, stddev_of
-from lendspark.operators.calendar import Calendar, along_calendar, filled_closes
+from lendspark.operators.calendar import Calendar, align, along_calendar, filled_closes
 from lendspark.operators.features import FEATURE_ROWS, on_latest_date
 from lendspark.operators.series import Series, number_rows
 from lendspark.operators.skew import Groups, narrow
@@ -46,9 +46,12 @@ def with_indicators_from(rows: DataFrame, recent_closes: Sequence[Column]) -> Da
     )
 
 
-def daily_indicators(bars: DataFrame, calendar: Calendar) -> DataFrame:
-    """The indicators and base rate of every ticker on every calendar date."""
-    return with_indicators(filled_closes(bars, calendar), along_calendar())
+def daily_indicators(bars: DataFrame, calendar: Calendar, fill: bool = True) -> DataFrame:
+    """The indicators and base rate of every ticker on every calendar date.
+
+    A missing close takes the last earlier one. Without ``fill`` it nulls every figure that needs it.
+    """
+    return with_indicators(filled_closes(bars, calendar) if fill else align(bars, calendar), along_calendar())
 
 
 def daily_rates(market: DataFrame, calendar: Calendar, noise: Noise = Noise()) -> DataFrame:

@@ -60,7 +60,7 @@ def ticker_lines(rates: DataFrame) -> DataFrame:
 def beside_indicators(rates: DataFrame, indicators: DataFrame) -> DataFrame:
     """The tickers and dates that have both a recorded rate and a proxy."""
     recorded = rates.dropna(subset="borrow_rate").withColumnRenamed("rate_date", "bar_date")
-    return indicators.dropna(subset=["return_volatility", "price_momentum"]).join(recorded, ["ticker", "bar_date"])
+    return indicators.dropna(subset="base_rate").join(recorded.hint("merge"), ["ticker", "bar_date"])
 
 
 def proxy_tracking(pairs: DataFrame) -> DataFrame:

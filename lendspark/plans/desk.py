@@ -69,8 +69,8 @@ def forecast_and_allocate_books(
 ) -> DataFrame:
     """The daily job for a whole firm: score the tickers once, then allocate every book from those scores.
 
-    A book's submissions say only which tickers it holds. Stores ``allocations`` and ``rejects``,
-    in which a ticker that was not scored has the reason ``bad_rate``.
+    A book's submissions say only which tickers it holds. Stores the ``allocations``, and as
+    ``rejects`` the candidates of unusable books and the tickers without a score or a volume.
     """
     figures = ["ticker", "predicted_rate", "avg_daily_volume"]
     scored = ModelSpec(spark, data_dir, model_dir, settings).score_latest()
@@ -81,7 +81,8 @@ def forecast_and_allocate_books(
     screened = materialize(books.screen(candidates, read_table(spark, data_dir, "books"), sizes))
     allocations = allocate(books.accepted(screened), sizes)
     with Store(spark, output_dir).transaction() as store:
-        quarantine(store, "rejects", books.rejected(screened).select("book_id", "ticker", "reason"))
+        rejects = books.rejected(screened).select("book_id", "ticker", "reason")
+        quarantine(store, "rejects", rejects.replace("bad_rate", "unscored", "reason"))
         return store.write("allocations", allocations.select("book_id", *figures, "allocation_shares"))
 
 

@@ -42,9 +42,17 @@ def market_files_import(
         return store.write("market_rows", market_rows(_csv_files(spark, data_dir, "market_files", csv_dir)))
 
 
-def market_files_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every unusable file and suspect line of the market archive in ``quarantine``, with its reason."""
-    files = CsvFiles.from_archive(read_table(spark, data_dir, "market_files"))
+def market_files_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
+) -> DataFrame:
+    """Store every unusable market file and suspect line in ``quarantine``, with its reason.
+
+    The files are in ``csv_dir``, or else in the ``market_files`` archive.
+    """
+    if csv_dir:
+        files = CsvFiles.from_folder(spark, csv_dir)
+    else:
+        files = CsvFiles.from_archive(read_table(spark, data_dir, "market_files"))
     with Store(spark, output_dir).transaction() as store:
         return quarantine(store, "quarantine", market_faults(files))
 

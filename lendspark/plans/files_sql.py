@@ -42,7 +42,7 @@ WHERE ends_with(name, '_Close')
 MARKET_FILES_IMPORT = f"SELECT * EXCLUDE (written_at) FROM ({MARKET_FILE_ROWS})"
 
 MARKET_FILES_QUARANTINE = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT file_id, line_no,
            CASE WHEN line_no = 1 THEN file_fault
                 WHEN file_fault IS NOT NULL OR line_text = '' THEN NULL
@@ -56,7 +56,7 @@ WITH judged AS (
            line_text
     FROM ({MARKET_LINES})
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL
 """
 
 BORROW_RATES_FROM_FILES = f"""

@@ -49,9 +49,9 @@ def borrow_rates_incremental(spark: SparkSession, data_dir: str, output_dir: str
     return rates.beside_previous("base_rate", "previous_rate")
 
 
-def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_indicators(spark: SparkSession, data_dir: str, *, fill: bool = True) -> DataFrame:
     """Compute the daily return, five-date momentum and 10-date volatility of every ticker on every date."""
-    return proxy_rates.daily_indicators(*daily_market(spark, data_dir)).select(
+    return proxy_rates.daily_indicators(*daily_market(spark, data_dir), fill).select(
         "ticker", "bar_date", F.col("bar_return").alias("daily_return"), "price_momentum", "return_volatility"
     )
 

@@ -21,6 +21,7 @@ DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINES_PER_PIECE = 256
+PIECE = ["file_id", "piece"]
 
 
 def parse_date(cell: Column) -> Column:
@@ -76,11 +77,11 @@ class CsvFiles:
             F.monotonically_increasing_id().alias("arrival"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         )
-        scanned = spread(scanned, "file_id", "piece")
-        place = F.row_number().over(Window.partitionBy("file_id", "piece").orderBy("arrival"))
+        scanned = spread(scanned, *PIECE)
+        place = F.row_number().over(Window.partitionBy(*PIECE).orderBy("arrival"))
         through_piece = so_far(Window.partitionBy("file_id").orderBy("piece"))
         pieces = (
-            scanned.groupBy("file_id", "piece")
+            scanned.groupBy(*PIECE)
             .agg(F.count("*").alias("lines"), F.min_by("line_text", "arrival").alias("first_line"))
             .select(
                 "file_id",
@@ -89,7 +90,7 @@ class CsvFiles:
                 F.first("first_line").over(through_piece).alias("header"),
             )
         )
-        return cls(scanned.select("file_id", "piece", place.alias("place"), "line_text"), pieces)
+        return cls(scanned.select(*PIECE, place.alias("place"), "line_text"), pieces)
 
     @classmethod
     def from_archive(cls, archive: DataFrame) -> CsvFiles:
@@ -110,7 +111,7 @@ class CsvFiles:
             .withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor(line_breaks / LINES_PER_PIECE))))
             .withColumn("lines_before", F.col("piece") * LINES_PER_PIECE)
         )
-        return cls(spread(lines, "file_id", "piece"), pieces.drop("csv_text"))
+        return cls(spread(lines, *PIECE), pieces.drop("csv_text"))
 
     def materialized(self) -> CsvFiles:
         """The same files, read once for several uses."""
@@ -118,7 +119,7 @@ class CsvFiles:
 
     def headers(self) -> DataFrame:
         """One row per file with its header, the header's ``names`` and a ``file_fault`` or null."""
-        return self._checked_pieces().where(F.col("lines_before") == 0)
+        return _with_checked_header(self.pieces).where(F.col("lines_before") == 0)
 
     def records(self, **layout: Column) -> DataFrame:
         """The non-empty lines below the header of every file without a fault.
@@ -127,14 +128,15 @@ class CsvFiles:
         adds columns computed from the header's ``names``, once per piece instead of once per line.
         """
         pieces = (
-            self._checked_pieces()
+            _with_checked_header(spread(self.pieces, *PIECE))
             .where(F.col("file_fault").isNull())
             .withColumns({"width": F.size("names"), "date_column": column_number(DATE_COLUMN), **layout})
             .drop("header", "names", "file_fault")
         )
         fault = F.when(F.size("cells") != F.col("width"), "cell_count").when(F.col("date").isNull(), "bad_date")
+        # Spark's size estimates ignore the splitting into lines, so without the hint it may broadcast them all.
         return (
-            self.lines.join(pieces, ["file_id", "piece"])
+            self.lines.join(pieces.hint("shuffle_hash"), PIECE)
             .withColumn("line_no", (F.col("lines_before") + F.col("place")).cast("int"))
             .where((F.col("line_no") > 1) & (F.col("line_text") != ""))
             .withColumn("cells", F.split("line_text", ","))
@@ -143,10 +145,11 @@ class CsvFiles:
             .drop("piece", "place", "lines_before", "width", "date_column")
         )
 
-    def _checked_pieces(self) -> DataFrame:
-        fault = (
-            F.when(F.col("header").isNull(), "empty_file")
-            .when(column_number(DATE_COLUMN).isNull(), "no_date_column")
-            .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_column")
-        )
-        return self.pieces.withColumn("names", F.split("header", ",")).withColumn("file_fault", fault)
+
+def _with_checked_header(pieces: DataFrame) -> DataFrame:
+    fault = (
+        F.when(F.col("header").isNull(), "empty_file")
+        .when(column_number(DATE_COLUMN).isNull(), "no_date_column")
+        .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_column")
+    )
+    return pieces.withColumn("names", F.split("header", ",")).withColumn("file_fault", fault)

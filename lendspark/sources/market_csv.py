@@ -12,7 +12,7 @@ from lendspark.workspace import materialize, spread
 CLOSE_SUFFIX = "_Close"
 VOLUME_SUFFIX = "_Volume"
 # Cells are never quoted, so an exported header percent-encodes what would break its layout.
-HEADER_ESCAPES = {"%": "%25", ",": "%2C", '"': "%22", "\r": "%0D", "\n": "%0A"}
+HEADER_ESCAPES = {"%": "%25", ",": "%2C", ";": "%3B", '"': "%22", "\r": "%0D", "\n": "%0A"}
 
 
 def market_rows(files: CsvFiles, keep: Sequence[str] = ()) -> DataFrame:
@@ -67,13 +67,14 @@ def write_market_files(columns: DataFrame, bars: DataFrame, folder: str) -> None
     lines = materialize(dated.select("request_id", "bar_date", line.alias("line")))
     answered = lines.select("request_id").distinct()
     headers = columns.join(answered, "request_id").select("request_id", header.alias("line"))
+    # Each line goes out as one cell. It holds no semicolon or quote, so the writer leaves it as it is.
     (
         spread(lines.unionByName(headers, allowMissingColumns=True), "request_id")
         .sortWithinPartitions("request_id", F.col("bar_date").asc_nulls_first())
         .drop("bar_date")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("request_id")
-        .text(folder)
+        .csv(folder, sep=";")
     )
 
 

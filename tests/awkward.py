@@ -9,7 +9,7 @@ NAN, INF = float("nan"), float("inf")
 LARGEST = 2**63 - 1
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The last two sort one way as UTF-8 bytes and the other way as UTF-16.
-TICKERS = ["HOT", "hot", "A_B", "BRK.B", " PAD ", "", 'Q,"X"%2C\n\r', "X_Close", "Ａ", "\U0001f4c8"]
+TICKERS = ["HOT", "hot", "A_B", "BRK.B", " PAD ", "", 'Q,"X";%2C\n\r', "X_Close", "Ａ", "\U0001f4c8"]
 MARKET_DAYS = [number for number in range(130) if day(number).weekday() < 5]
 
 MARKET_TEXTS = [

@@ -11,12 +11,7 @@ from lendspark.workspace import configured
 from tests.awkward import write_awkward_tables
 from tests.support import AS_IF_HUGE, deliver
 
-SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "8g",
-    # Thousands of tiny queries finish before the JVM's optimising compiler could pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-}
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
 
 
 @pytest.fixture(scope="session")

@@ -19,7 +19,7 @@ from lendspark.plans.features_sql import LATEST_FEATURE_SNAPSHOT, NEXT_DAY_TRAIN
 from lendspark.plans.inputs_sql import LATEST_LIQUIDITY
 from lendspark.sources.models import load_model
 from lendspark.sources.store import Store
-from tests.support import assert_matches_sql, day, deliver, sql_rows, table_rows
+from tests.support import assert_matches_sql, day, deliver, moment, sql_rows, table_rows
 
 QUICK = TreeSettings(trees=6, learning_rate=0.5)
 
@@ -180,3 +180,10 @@ def test_attributions_add_up_to_the_saved_models_predictions(spark, awkward_data
     predictions = models.predict_latest(spark, awkward_data, **model).collect()
     assert len(shares) == 5 * len(predictions)
     assert totals == pytest.approx({row.ticker: row.predicted_rate for row in predictions})
+
+
+@pytest.mark.parametrize(("dates", "held_out"), [(10, 0), (11, 1), (30, 5)])
+def test_tiny_and_constant_histories_train_or_give_nothing(spark, tmp_path, dates, held_out):
+    data = deliver(tmp_path, "rate_history", [("A", day(number), 0.25, moment()) for number in range(dates)])
+    rows = models.train_rate_model(spark, data, settings=QUICK).collect()
+    assert [(row.predicted_rate, row.rmse, row.r2) for row in rows] == [(0.25, 0, None)] * held_out

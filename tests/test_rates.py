@@ -46,6 +46,8 @@ def test_a_gap_is_a_zero_return_and_a_zero_close_is_no_divisor(spark, tmp_path):
     data = deliver(tmp_path, "daily_bars", bars("GAP", [100.0, None, 110.0]) + bars("ZERO", [0.0, 5.0, 0.0]))
     found = rates.price_indicators(spark, data).orderBy("ticker", "bar_date").collect()
     assert [row.daily_return for row in found] == [None, 0.0, pytest.approx(0.1), None, None, -1.0]
+    unfilled = rates.price_indicators(spark, data, fill=False).where("ticker = 'GAP'").collect()
+    assert [row.daily_return for row in unfilled] == [None] * 3
 
 
 def test_indicators_match_pandas_on_a_wide_table(spark, small_data):
