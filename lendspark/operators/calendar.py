@@ -41,7 +41,11 @@ class Calendar:
 
     def date(self, position: Column | int) -> Column:
         """The date at a position; null outside the calendar."""
-        return F.date_from_unix_date(F.get(constants(self.days, "int"), F.lit(position) - 1))
+        if isinstance(position, int):
+            day = F.lit(self.days[position - 1] if 1 <= position <= len(self) else None).cast("int")
+        else:
+            day = F.get(constants(self.days, "int"), position - 1)
+        return F.date_from_unix_date(day)
 
     def last_date(self) -> Column:
         """The latest date."""

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import finite
 from lendspark.functions.proxy import Noise
-from lendspark.operators.market import requested_bars, resolve_requests
 from lendspark.operators.proxy_rates import file_rates
-from lendspark.plans.inputs import daily_market
+from lendspark.plans.inputs import requests_and_bars
 from lendspark.publishing import quarantine, report_reasons
 from lendspark.sources.csv_lines import CsvFiles, unpack_archive
-from lendspark.sources.market_csv import market_faults, market_rows, read_exported_files, write_market_files
+from lendspark.sources.market_csv import (
+    market_faults,
+    market_lines,
+    market_rows,
+    read_exported_files,
+    write_market_files,
+)
 from lendspark.sources.rate_csv import rate_lines, rejected_rate_files, write_rates_csv
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table
@@ -23,11 +28,9 @@ def market_data_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     Stores ``market_csv``, and returns the files' cells as read back. A request that matches no
     bar gets no file; a ticker without bars keeps empty columns.
     """
-    bars, calendar = daily_market(spark, data_dir)
-    requests = resolve_requests(read_table(spark, data_dir, "fetch_requests"), read_table(spark, data_dir, "watchlist"))
-    cells = requested_bars(requests, bars, calendar.last_date())
+    lines = market_lines(*requests_and_bars(spark, data_dir))
     with Store(spark, output_dir).transaction() as store:
-        folder = store.write_files("market_csv", lambda path: write_market_files(requests, cells, path))
+        folder = store.write_files("market_csv", lambda path: write_market_files(lines, path))
     return read_exported_files(spark, folder)
 
 

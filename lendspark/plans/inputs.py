@@ -7,6 +7,7 @@ from lendspark.operators.books import accepted, screen
 from lendspark.operators.calendar import Calendar
 from lendspark.operators.features import latest_features
 from lendspark.operators.liquidity import with_latest_liquidity
+from lendspark.operators.market import requested_bars, resolve_requests
 from lendspark.operators.proxy_rates import baseline_forecast
 from lendspark.operators.skew import Groups
 from lendspark.operators.versions import current_candidates, current_daily_bars, current_rates, latest
@@ -32,6 +33,13 @@ def daily_market(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return current_daily_bars(deliveries), Calendar.of(deliveries, "bar_date")
 
 
+def requests_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The fetch requests with their defaults filled in, and the current bars that each asks for."""
+    bars, calendar = daily_market(spark, data_dir)
+    requests = resolve_requests(read_table(spark, data_dir, "fetch_requests"), read_table(spark, data_dir, "watchlist"))
+    return requests, requested_bars(requests, bars, calendar.last_date())
+
+
 def rate_loads(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every load of a recorded rate.
 

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 from lendspark.functions import metrics
 from lendspark.functions.limits import Limits
 from lendspark.functions.proxy import Noise
-from lendspark.operators import allocation, features, liquidity, market, model, proxy_rates
+from lendspark.operators import allocation, features, liquidity, model, proxy_rates
 from lendspark.operators.versions import current_daily_bars
 from lendspark.plans.backtests import sma_backtest
 from lendspark.plans.features import latest_feature_snapshot, rate_features
-from lendspark.plans.inputs import baseline_predictions, daily_market, recorded_rates, usable_candidates
+from lendspark.plans.inputs import (
+    baseline_predictions,
+    daily_market,
+    recorded_rates,
+    requests_and_bars,
+    usable_candidates,
+)
 from lendspark.plans.rates import price_indicators
 from lendspark.plans.scenarios import scenario_outlook
 from lendspark.plans.trades import trade_risk_sheet
@@ -27,15 +33,11 @@ from lendspark.sources.models import load_model, save_model
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table
 
-MAX_WIDE_TICKERS = 2_000
-
 
 def market_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the bars of each fetch request's tickers and trailing period."""
-    bars, calendar = daily_market(spark, data_dir)
-    orders = read_table(spark, data_dir, "fetch_requests")
-    requests = market.resolve_requests(orders, read_table(spark, data_dir, "watchlist"))
-    return market.requested_bars(requests, bars, calendar.last_date()).drop("width", "slot")
+    _, bars = requests_and_bars(spark, data_dir)
+    return bars.drop("width", "slot")
 
 
 def field_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +47,8 @@ def field_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out the watchlist's last year with one row per date and two columns per ticker."""
-    watchlist = read_table(spark, data_dir, "watchlist")
-    if watchlist.count() > MAX_WIDE_TICKERS:
-        raise ValueError(f"a wide table holds {MAX_WIDE_TICKERS} tickers at most; export wide files instead")
-    bars, calendar = daily_market(spark, data_dir)
-    last_year = bars.where(market.within_period(calendar.last_date()))
-    return market_csv.to_wide(last_year, [ticker for (ticker,) in watchlist.collect()])
+    """Lay out each fetch request's bars as the lines of its wide file: one per date, two cells per ticker."""
+    return market_csv.market_lines(*requests_and_bars(spark, data_dir))
 
 
 def market_to_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import finite
 from lendspark.functions.rolling import so_far
-from lendspark.workspace import configured, materialize, shuffle_partitions, spread
+from lendspark.workspace import listing_in_batches, materialize, spread
 
 DATE_COLUMN = "Date"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -31,12 +31,12 @@ def parse_date(cell: Column) -> Column:
 
 def parse_number(cell: Column) -> Column:
     """A finite decimal number, else null."""
-    return finite(F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double")))
+    return F.when(cell.rlike(NUMBER_PATTERN), finite(cell.try_cast("double")))
 
 
-def column_number(name: Column | str) -> Column:
+def column_number(name: str) -> Column:
     """The place of a name in the header's ``names``, from 1; null if it is absent."""
-    return F.nullif(F.array_position("names", F.lit(name)).cast("int"), F.lit(0))
+    return F.nullif(F.array_position("names", name).cast("int"), F.lit(0))
 
 
 def cell(column: Column | str) -> Column:
@@ -67,8 +67,7 @@ class CsvFiles:
         """Every file under a path. Its id is the number in ``<id_folder>=<id>/``, else a hash of its path."""
         path = F.col("_metadata.file_path")
         named_id = F.regexp_extract(path, rf"/{id_folder}=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
-        # Left alone, Spark starts a task for every subfolder just to list it.
-        with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}):
+        with listing_in_batches(spark):
             text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         # A piece is one input split, within which the generated ids follow the order of the lines.
         scanned = text.select(
@@ -125,14 +124,12 @@ class CsvFiles:
         """The non-empty lines below the header of every file without a fault.
 
         They come with line_no, line_text, cells, date and a ``line_fault`` or null. ``layout``
-        adds columns computed from the header's ``names``, once per piece instead of once per line.
+        adds columns, in order, that follow from the header's ``names`` and so are computed once per piece.
         """
-        pieces = (
-            _with_checked_header(spread(self.pieces, *PIECE))
-            .where(F.col("file_fault").isNull())
-            .withColumns({"width": F.size("names"), "date_column": column_number(DATE_COLUMN), **layout})
-            .drop("header", "names", "file_fault")
-        )
+        pieces = _with_checked_header(spread(self.pieces, *PIECE)).where(F.col("file_fault").isNull())
+        for name, column in {"width": F.size("names"), "date_column": column_number(DATE_COLUMN), **layout}.items():
+            pieces = pieces.withColumn(name, column)
+        pieces = pieces.drop("header", "names", "file_fault")
         fault = F.when(F.size("cells") != F.col("width"), "cell_count").when(F.col("date").isNull(), "bad_date")
         # Spark's size estimates ignore the splitting into lines, so without the hint it may broadcast them all.
         return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from lendspark.operators.series import Series
-from lendspark.sources.csv_lines import DATE_COLUMN, CsvFiles, cell, column_number, parse_number
+from lendspark.sources.csv_lines import DATE_COLUMN, CsvFiles, cell, parse_number
 from lendspark.workspace import materialize, spread
 
 CLOSE_SUFFIX = "_Close"
@@ -51,8 +51,8 @@ def market_faults(files: CsvFiles) -> DataFrame:
     return bad_files.unionByName(checked.select(*bad_files.columns)).where(F.col("reason").isNotNull())
 
 
-def write_market_files(columns: DataFrame, bars: DataFrame, folder: str) -> None:
-    """Write one file under ``folder/request_id=<id>`` for each request that has bars.
+def market_lines(columns: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each ``line`` of the wide file of each request that has bars; the header's ``bar_date`` is null.
 
     ``columns`` has each request's sorted ``tickers``. ``bars`` has request_id, bar_date,
     close_price and volume, with the ticker's ``slot`` in that list, from 0, and the list's ``width``.
@@ -67,9 +67,14 @@ def write_market_files(columns: DataFrame, bars: DataFrame, folder: str) -> None
     lines = materialize(dated.select("request_id", "bar_date", line.alias("line")))
     answered = lines.select("request_id").distinct()
     headers = columns.join(answered, "request_id").select("request_id", header.alias("line"))
+    return lines.unionByName(headers, allowMissingColumns=True)
+
+
+def write_market_files(lines: DataFrame, folder: str) -> None:
+    """Write ``market_lines`` as one file per request, under ``folder/request_id=<id>``."""
     # Each line goes out as one cell. It holds no semicolon or quote, so the writer leaves it as it is.
     (
-        spread(lines.unionByName(headers, allowMissingColumns=True), "request_id")
+        spread(lines, "request_id")
         .sortWithinPartitions("request_id", F.col("bar_date").asc_nulls_first())
         .drop("bar_date")
         .write.option("maxRecordsPerFile", 0)
@@ -104,18 +109,26 @@ def to_wide(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
 
 
 def _ticker_cells(files: CsvFiles) -> DataFrame:
+    """One row per well-formed line and ticker, with the line's cells and the ticker's two column numbers."""
+
     def describe(name: Column, index: Column) -> Column:
-        ticker = F.left(name, F.length(name) - len(CLOSE_SUFFIX))
-        columns = F.struct(
-            ticker.alias("ticker"),
-            (index + 1).alias("close_column"),
-            column_number(F.concat(ticker, F.lit(VOLUME_SUFFIX))).alias("volume_column"),
-        )
-        return F.when(name.endswith(CLOSE_SUFFIX), columns)
-
-    records = files.records(tickers=F.array_compact(F.transform("names", describe)))
-    # With a plain inline, Spark would work out the whole layout again only to test that it is not empty.
-    return records.where(F.col("line_fault").isNull()).select("*", F.inline_outer("tickers")).dropna(subset="ticker")
+        suffix = F.when(name.endswith(CLOSE_SUFFIX), CLOSE_SUFFIX).when(name.endswith(VOLUME_SUFFIX), VOLUME_SUFFIX)
+        ticker = F.left(name, F.length(name) - F.length(suffix))
+        return F.struct(ticker.alias("ticker"), suffix.alias("suffix"), (index + 1).alias("column"))
+
+    def pair_up(field: Column, index: Column) -> Column:
+        following = F.get("fields", index + 1)
+        volume_column = F.when(following["ticker"] == field["ticker"], following["column"]).alias("volume_column")
+        pair = F.struct(field["ticker"].alias("ticker"), field["column"].alias("close_column"), volume_column)
+        return F.when(field["suffix"] == CLOSE_SUFFIX, pair)
+
+    # Sorting puts each ticker's volume right after its close, so a very wide header needs no searching.
+    records = files.records(
+        fields=F.sort_array(F.transform("names", describe)), tickers=F.array_compact(F.transform("fields", pair_up))
+    )
+    # Filtering only afterwards keeps Spark from parsing every line and header again for the filter.
+    tickers = F.when(F.col("line_fault").isNull(), F.col("tickers"))
+    return records.select("*", F.inline_outer(tickers)).dropna(subset="ticker")
 
 
 def _sparse_cells(field: str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendspark.sources.filesystem import FileSystem
-from lendspark.workspace import fresh_folder
+from lendspark.workspace import fresh_folder, listing_in_batches
 
 PARTITION = "part"
 UNPARTITIONED = ""
@@ -80,7 +80,8 @@ class Store:
     def read_folders(self, name: str, paths: Collection[str]) -> DataFrame:
         """Particular folders of a stored table."""
         schema = StructType.fromJson(self._state["schemas"][name])
-        return self.spark.read.schema(schema).parquet(*paths)
+        with listing_in_batches(self.spark):
+            return self.spark.read.schema(schema).parquet(*paths)
 
     @contextmanager
     def transaction(self) -> Iterator[Store]:

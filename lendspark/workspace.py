@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +60,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def listing_in_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which to open many folders. Left alone, Spark starts a task for each one just to list it."""
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -10,7 +10,7 @@ from lendspark.plans import files, steps
 from lendspark.plans.market import market_backfill_merge
 from lendspark.plans.rates import load_market_and_rates
 from lendspark.sources.csv_lines import CsvFiles
-from lendspark.sources.market_csv import market_rows
+from lendspark.sources.market_csv import market_rows, to_wide
 from lendspark.sources.rate_csv import verify_rates_csv
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table
@@ -33,7 +33,9 @@ def test_export_writes_one_wide_file_per_request_that_has_bars(spark, tiny_marke
     for _ in range(2):
         assert files.market_data_export(spark, tiny_market, output).count() == 6
     (exported,) = Path(Store(spark, output).path("market_csv")).glob("*/part-*")
-    assert exported.parent.name == "request_id=1"
+    laid_out = steps.market_to_wide(spark, tiny_market).orderBy("bar_date").collect()
+    assert (exported.parent.name, exported.suffix) == ("request_id=1", ".csv")
+    assert exported.read_text().splitlines() == [row.line for row in laid_out]
     assert exported.read_text().splitlines() == [
         "Date,A_B_Close,BRK.B_Close,NONE_Close,A_B_Volume,BRK.B_Volume,NONE_Volume",
         "2025-01-01,,1.5,,,10,",
@@ -42,7 +44,7 @@ def test_export_writes_one_wide_file_per_request_that_has_bars(spark, tiny_marke
 
 
 def test_the_wide_table_has_closes_then_volumes(spark, tiny_market):
-    wide = steps.market_to_wide(spark, tiny_market)
+    wide = to_wide(steps.field_project(spark, tiny_market), ["NONE", "BRK.B", "A_B"])
     assert wide.columns == "Date A_B_Close BRK.B_Close NONE_Close A_B_Volume BRK.B_Volume NONE_Volume".split()
     assert sorted(wide.collect()) == [
         (day(0), None, 1.5, None, None, 10, None),
