@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lendspark.functions.numeric import total
 from lendspark.functions.rolling import rolling_stddev
 from lendspark.functions.running import sum_before
 from lendspark.operators.calendar import Calendar
@@ -64,20 +65,23 @@ def latest_features(rates: DataFrame, calendar: Calendar) -> DataFrame:
     return on_latest_date(feature_rows(rates)) if snapshot.isEmpty() else snapshot
 
 
-def number_by_ticker_and_date(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``row_no`` from 1 without a global sort, by offsetting each ticker's rows. Also returns their count."""
-    placed = materialize(rows.withColumn("row_no", F.row_number().over(by_rate_date())))
-    sizes = Series.of(placed.groupBy("ticker").agg(F.count("*").alias("size")), [], ["ticker"])
-    offsets = sizes.running(offset=sum_before("size")).rows.drop("size")
-    numbered = placed.join(offsets, "ticker").withColumn("row_no", F.col("offset") + F.col("row_no")).drop("offset")
-    return numbered, sizes.rows.agg(F.sum("size")).first()[0] or 0
+def number_by_ticker_and_date(rows: DataFrame) -> DataFrame:
+    """Add ``row_no`` from 1 without a global sort, by offsetting each ticker's rows."""
+    return _numbered(*_places_and_offsets(rows))
+
 
+def split_by_position(features: DataFrame, train_percent: int = TRAIN_PERCENT, numbered: bool = False) -> DataFrame:
+    """Mark the first rows in ticker and date order for training. This holds out tickers, not dates.
 
-def split_by_position(features: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Mark the first rows in ticker and date order for training. This holds out tickers, not dates."""
-    numbered, count = number_by_ticker_and_date(features)
-    trains = F.col("row_no") <= count * train_percent // 100
-    return numbered.withColumn("split", F.when(trains, "train").otherwise("test"))
+    Only the last training row has to be found; the others are compared with it. ``numbered`` also adds ``row_no``.
+    """
+    placed, offsets = _places_and_offsets(features)
+    train_rows = offsets.agg(total("size")).first()[0] * train_percent // 100
+    begun = offsets.where(F.col("offset") < train_rows)
+    ticker, place = begun.agg(F.max("ticker"), train_rows - F.max("offset")).first()
+    trains = (F.col("ticker") < ticker) | ((F.col("ticker") == ticker) & (F.col("place") <= place))
+    rows = placed.withColumn("split", F.when(trains, "train").otherwise("test"))
+    return _numbered(rows, offsets) if numbered else rows.drop("place")
 
 
 def next_day_rows(rates: DataFrame) -> DataFrame:
@@ -99,3 +103,15 @@ def split_by_date(rows: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFr
 def part(rows: DataFrame, split: str) -> DataFrame:
     """The rows on one side of a split."""
     return rows.where(F.col("split") == split)
+
+
+def _places_and_offsets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``place`` in their ticker; and each ticker's ``size`` and the rows before it."""
+    placed = materialize(rows.withColumn("place", F.row_number().over(by_rate_date())))
+    sizes = Series.of(placed.groupBy("ticker").agg(F.count("*").alias("size")), [], ["ticker"])
+    return placed, sizes.running(offset=sum_before("size")).rows
+
+
+def _numbered(placed: DataFrame, offsets: DataFrame) -> DataFrame:
+    joined = placed.join(offsets, "ticker")
+    return joined.withColumn("row_no", F.col("offset") + F.col("place")).drop("place", "size", "offset")

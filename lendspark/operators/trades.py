@@ -1,6 +1,8 @@
 """Planned trades: sizing them, totalling their risk and checking them against the market."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,8 @@ from lendspark.functions.dates import utc_date
 from lendspark.functions.limits import Limits
 from lendspark.functions.numeric import finite, relative_change, total, truncate
 from lendspark.functions.running import running_last
-from lendspark.operators.calendar import Calendar
+from lendspark.operators.calendar import Calendar, along_calendar, filled_closes
+from lendspark.operators.crossover import with_signal
 from lendspark.operators.liquidity import with_trailing_volume
 from lendspark.operators.series import Series
 from lendspark.operators.skew import Groups
@@ -20,6 +23,7 @@ from lendspark.operators.versions import current_live_bars, null_non_finite
 # What the planning form assumes for a field that is left empty.
 FORM_DEFAULTS = {"capital": 100_000.0, "risk_pct": 1.0, "commission": 10.0, "slippage_pct": 0.1}
 PRUDENT_RISK_PCT = 2
+PRUDENT_REWARD_RATIO = 2
 STRETCH_BARS = 16
 
 
@@ -67,6 +71,25 @@ def account_risk(forms: DataFrame, accounts: DataFrame) -> DataFrame:
     return totals.join(funded, "account_id", "left").select(*totals.columns, risk_share)
 
 
+def diversification(forms: DataFrame) -> DataFrame:
+    """Per account, how its planned purchases are spread over tickers.
+
+    ``effective_tickers`` is the number of equal holdings that would be as concentrated: the
+    inverse of the sum of the squared shares.
+    """
+    plans = sized_plans(forms, ["account_id", "ticker", "entry_price", "trade_shares"]).dropna()
+    purchases = plans.where((F.col("ticker") != "") & (F.col("entry_price") > 0) & (F.col("trade_shares") > 0))
+    holdings = purchases.groupBy("account_id", "ticker").agg(
+        F.sum(F.col("trade_shares") * F.col("entry_price")).alias("value")
+    )
+    return holdings.groupBy("account_id").agg(
+        F.count("*").alias("tickers"),
+        F.sum("value").alias("planned_value"),
+        (F.max("value") / F.sum("value")).alias("largest_share"),
+        F.try_divide(F.sum("value") ** 2, F.sum(F.col("value") ** 2)).alias("effective_tickers"),
+    )
+
+
 def check_entry_prices(forms: DataFrame, live_deliveries: DataFrame) -> DataFrame:
     """Compare each plan's entry with the last live price at or before the moment of planning.
 
@@ -110,6 +133,28 @@ def check_liquidity(
     return matched.select("trade_id", "trade_shares", "avg_daily_volume", over_limit.alias("over_limit"))
 
 
+def checklist(forms: DataFrame, bars: DataFrame, calendar: Calendar) -> DataFrame:
+    """Answer four questions about each plan. An answer is null if it cannot be told, and then the plan is not ready.
+
+    The trend is the crossover signal on the last market date before the planning date.
+    """
+    figures = ["capital", "entry_price", "stop_price", "risk_reward", "total_cost"]
+    plans = sized_plans(forms, ["ticker", "plan_date", *figures])
+    plans = plans.withColumn("position", calendar.position(F.date_sub("plan_date", 1)))
+    trend_is_up = F.when(F.col("sma_long").isNotNull(), F.col("long_signal") == 1).alias("trend_is_up")
+    trends = with_signal(filled_closes(bars, calendar), along_calendar()).select("ticker", "position", trend_is_up)
+    answers = {
+        "trend_is_up": F.col("trend_is_up"),
+        "stop_is_below_entry": F.col("stop_price") < F.col("entry_price"),
+        "capital_suffices": F.col("total_cost") <= F.col("capital"),
+        "reward_suffices": F.col("risk_reward") >= PRUDENT_REWARD_RATIO,
+    }
+    is_ready = F.coalesce(reduce(and_, answers.values()), F.lit(False))
+    tickers = Groups.measure(forms.select(market_ticker()), ["ticker"])
+    answered = tickers.lookup(plans, trends.hint("merge"), also_on=["position"]).withColumns(answers)
+    return answered.select("trade_id", *answers, is_ready.alias("is_ready"))
+
+
 def review_outcomes(forms: DataFrame, bars: DataFrame) -> DataFrame:
     """For each well-formed plan, the first later close that reached its stop or its target.
 

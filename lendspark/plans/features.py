@@ -18,7 +18,8 @@ def latest_feature_snapshot(spark: SparkSession, data_dir: str, *, rates_path: s
 
 def positional_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the feature rows by ticker and date, and mark the first 80 percent for training."""
-    return features.split_by_position(rate_features(spark, data_dir).select("ticker", "rate_date"))
+    keys = rate_features(spark, data_dir).select("ticker", "rate_date")
+    return features.split_by_position(keys, numbered=True).select("ticker", "rate_date", "row_no", "split")
 
 
 def next_day_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that exchange CSV files with vendors, archives and other desks."""
+"""Jobs that exchange CSV files with vendors, archives and other desks.
+
+A job that reads files takes them from the folder ``csv_dir``, and then also stores the path behind
+each ``file_id`` as ``files``. Without that folder it takes them from the archive table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +12,11 @@ from lendspark.functions.proxy import Noise
 from lendspark.operators.proxy_rates import file_rates
 from lendspark.plans.inputs import requests_and_bars
 from lendspark.publishing import quarantine, report_reasons
-from lendspark.sources.csv_lines import CsvFiles, unpack_archive
-from lendspark.sources.market_csv import (
-    market_faults,
-    market_lines,
-    market_rows,
-    read_exported_files,
-    write_market_files,
-)
-from lendspark.sources.rate_csv import rate_lines, rejected_rate_files, write_rates_csv
+from lendspark.sources import market_csv, rate_csv
+from lendspark.sources.csv_lines import CsvFiles, file_paths, unpack_archive
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table
-from lendspark.workspace import fresh_folder
+from lendspark.workspace import fresh_folder, materialize
 
 
 def market_data_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,36 +25,31 @@ def market_data_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     Stores ``market_csv``, and returns the files' cells as read back. A request that matches no
     bar gets no file; a ticker without bars keeps empty columns.
     """
-    lines = market_lines(*requests_and_bars(spark, data_dir))
+    lines = market_csv.market_lines(*requests_and_bars(spark, data_dir))
     with Store(spark, output_dir).transaction() as store:
-        folder = store.write_files("market_csv", lambda path: write_market_files(lines, path))
-    return read_exported_files(spark, folder)
+        folder = store.write_files("market_csv", lambda path: market_csv.write_market_files(lines, path))
+    return market_csv.read_exported_files(spark, folder)
 
 
 def market_files_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
-    """Load a folder of wide market CSVs, each with its own tickers, into the long table ``market_rows``.
+    """Load wide market CSVs, each with its own tickers, into the long table ``market_rows``.
 
-    The folder is ``csv_dir``, or else the unpacked ``market_files`` archive. Bad files and lines are skipped.
+    Bad files and lines are skipped; ``market_files_quarantine`` lists them.
     """
     with Store(spark, output_dir).transaction() as store:
-        return store.write("market_rows", market_rows(_csv_files(spark, data_dir, "market_files", csv_dir)))
+        files = _given_files(store, csv_dir) or _unpacked_files(spark, data_dir, "market_files")
+        return store.write("market_rows", market_csv.market_rows(files))
 
 
 def market_files_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
-    """Store every unusable market file and suspect line in ``quarantine``, with its reason.
-
-    The files are in ``csv_dir``, or else in the ``market_files`` archive.
-    """
-    if csv_dir:
-        files = CsvFiles.from_folder(spark, csv_dir)
-    else:
-        files = CsvFiles.from_archive(read_table(spark, data_dir, "market_files"))
+    """Store every unusable market file and suspect line in ``quarantine``, with its reason."""
     with Store(spark, output_dir).transaction() as store:
-        return quarantine(store, "quarantine", market_faults(files))
+        files = _given_files(store, csv_dir) or CsvFiles.from_archive(read_table(spark, data_dir, "market_files"))
+        return quarantine(store, "quarantine", market_csv.market_faults(files))
 
 
 def borrow_rates_from_files(
@@ -70,12 +62,12 @@ def borrow_rates_from_files(
 ) -> DataFrame:
     """Turn each wide market CSV into a sorted file of proxy borrow rates, under ``rates_csv/file_id=<id>``.
 
-    The input is ``csv_dir``, or else the unpacked ``market_files`` archive. Files do not affect each other.
+    Files do not affect each other. All rates are also stored together as ``rates``.
     """
-    rows = market_rows(_csv_files(spark, data_dir, "market_files", csv_dir))
     with Store(spark, output_dir).transaction() as store:
-        rates = store.write("rates", file_rates(rows, noise))
-        store.write_files("rates_csv", lambda path: write_rates_csv(rates, path, per=["file_id"]))
+        files = _given_files(store, csv_dir) or _unpacked_files(spark, data_dir, "market_files")
+        rates = store.write("rates", file_rates(market_csv.market_rows(files), noise))
+        store.write_files("rates_csv", lambda path: rate_csv.write_rates_csv(rates, path, per=["file_id"]))
     return rates
 
 
@@ -84,25 +76,28 @@ def rate_feeds_union(
 ) -> DataFrame:
     """Stack other desks' rate CSVs on the recorded rates by column name. Nothing is merged or removed.
 
-    The files are in ``csv_dir``, or else the unpacked ``rate_files`` archive. Stores the stacked
-    ``rates``, and reports how many files and lines were skipped for each reason.
+    Stores the stacked ``rates``, and reports how many files and lines were skipped for each reason.
     """
-    files = _csv_files(spark, data_dir, "rate_files", csv_dir).materialized()
-    lines = rate_lines(files)
-    from_files = lines.where(F.col("reason").isNull()).select(
-        F.lit("file").alias("feed"), "file_id", "ticker", "rate_date", "borrow_rate"
-    )
     recorded = read_table(spark, data_dir, "rate_history").select(
         F.lit("history").alias("feed"), "ticker", "rate_date", finite("borrow_rate").alias("borrow_rate")
     )
     with Store(spark, output_dir).transaction() as store:
-        report_reasons(store, "skipped_files", rejected_rate_files(files))
+        files = _given_files(store, csv_dir) or _unpacked_files(spark, data_dir, "rate_files")
+        lines = materialize(rate_csv.rate_lines(files))
+        report_reasons(store, "skipped_files", rate_csv.rejected_rate_files(files))
         report_reasons(store, "skipped_lines", lines.dropna(subset="reason"))
-        return store.write("rates", from_files.unionByName(recorded, allowMissingColumns=True))
+        kept = lines.where(F.col("reason").isNull()).select(F.lit("file").alias("feed"), "*").drop("reason")
+        return store.write("rates", kept.unionByName(recorded, allowMissingColumns=True))
 
 
-def _csv_files(spark: SparkSession, data_dir: str, archive: str, csv_dir: str | None) -> CsvFiles:
+def _given_files(store: Store, csv_dir: str | None) -> CsvFiles | None:
     if csv_dir is None:
-        csv_dir = fresh_folder(spark)
-        unpack_archive(read_table(spark, data_dir, archive), csv_dir)
-    return CsvFiles.from_folder(spark, csv_dir)
+        return None
+    store.write("files", file_paths(store.spark, csv_dir))
+    return CsvFiles.from_folder(store.spark, csv_dir)
+
+
+def _unpacked_files(spark: SparkSession, data_dir: str, archive: str) -> CsvFiles:
+    folder = fresh_folder(spark)
+    unpack_archive(read_table(spark, data_dir, archive), folder)
+    return CsvFiles.from_folder(spark, folder)

@@ -49,7 +49,7 @@ def daily_bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def market_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store ``vendor_bars``, then extend and repair them from the archived files into ``market``.
+    """Store the vendor's bars as ``market``, then extend and repair that table from the archived files.
 
     An archive bar is used only where the vendor has no close, and the newest file wins.
     """
@@ -63,7 +63,7 @@ def market_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str |
     )
     rows = market_rows(CsvFiles.from_archive(read_table(spark, data_dir, "market_files")), keep=["written_at"])
     with Store(spark, output_dir).transaction() as store:
-        stored = store.write("vendor_bars", vendor)
+        stored = store.write("market", vendor)
         return store.write("market", market.backfill(stored, newest_file_rows(rows.dropna(subset="close_price"))))
 
 

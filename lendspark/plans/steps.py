@@ -102,8 +102,7 @@ def union_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the recorded rates by ticker and date."""
-    numbered, _ = features.number_by_ticker_and_date(recorded_rates(spark, data_dir))
-    return numbered
+    return features.number_by_ticker_and_date(recorded_rates(spark, data_dir))
 
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,7 @@ same ``output_dir``, it resumes. With ``Schedule(follow=True)`` it refreshes unt
 Results do not depend on arrival order, batch boundaries, replays or restarts.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +14,10 @@ from lendspark.operators.books import accepted
 from lendspark.operators.model import TreeSettings
 from lendspark.plans.desk import ALLOCATION_COLUMNS
 from lendspark.plans.training import ModelSpec
-from lendspark.sources.store import Store
+from lendspark.sources.csv_lines import stream_as_archive
 from lendspark.sources.tables import read_table, stream_table
 from lendspark.streaming import allocations, features, live_feed, market_files, trade_risk
-from lendspark.streaming.runner import Schedule, start
+from lendspark.streaming.runner import Schedule, run
 
 
 def stream_allocations(
@@ -31,10 +30,16 @@ def stream_allocations(
     limits: Limits = Limits(),
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
-    """Keep the saved model's predictions and the allocation current while rates and bars arrive."""
-    model = ModelSpec(spark, data_dir, model_dir, settings).load()
+    """Keep the saved model's predictions and the allocation current while rates and bars arrive.
+
+    Without a ``model_dir`` the model is kept under ``output_dir``, so that a restart goes on with the same one.
+    """
+    model = ModelSpec(spark, data_dir, model_dir or (output_dir and f"{output_dir}/model"), settings).load()
     handle = partial(allocations.refresh_model_allocations, model=model, limits=limits)
-    store = _run(spark, data_dir, ["rate_history", "daily_bars"], output_dir, handle, schedule)
+    rates = stream_table(spark, data_dir, "rate_history", schedule.files_per_batch)
+    bars = stream_table(spark, data_dir, "daily_bars", schedule.files_per_batch)
+    # As one stream, both feeds reach the same refresh and the same commit.
+    store = run(rates.unionByName(bars, allowMissingColumns=True), output_dir, handle, schedule)
     return store.read("allocations").select(
         "ticker", "rate_date", "predicted_rate", "last_close", "avg_daily_volume", "allocation_shares"
     )
@@ -50,7 +55,8 @@ def stream_baseline_allocations(
 ) -> DataFrame:
     """Keep the model-free allocation current as daily bars arrive. Late and corrected bars change the next one."""
     handle = partial(allocations.refresh_baseline_allocations, limits=limits)
-    store = _run(spark, data_dir, ["daily_bars"], output_dir, handle, schedule)
+    arrivals = stream_table(spark, data_dir, "daily_bars", schedule.files_per_batch)
+    store = run(arrivals, output_dir, handle, schedule)
     return store.read("allocations").select(*ALLOCATION_COLUMNS)
 
 
@@ -59,7 +65,8 @@ def stream_book_allocations(
 ) -> DataFrame:
     """Reallocate books as traders submit and revise candidates. A bad newer submission removes an earlier row."""
     handle = partial(allocations.reallocate_books, settings=read_table(spark, data_dir, "books"))
-    store = _run(spark, data_dir, ["book_candidates"], output_dir, handle, schedule)
+    arrivals = stream_table(spark, data_dir, "book_candidates", schedule.files_per_batch)
+    store = run(arrivals, output_dir, handle, schedule)
     return accepted(allocations.book_allocations_table(store).read())
 
 
@@ -67,7 +74,8 @@ def stream_daily_bars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Build running daily bars from the live feed, counting repeats once and replacing corrected bars."""
-    store = _run(spark, data_dir, ["intraday_bars"], output_dir, live_feed.update_day_bars, schedule)
+    arrivals = stream_table(spark, data_dir, "intraday_bars", schedule.files_per_batch)
+    store = run(arrivals, output_dir, live_feed.update_day_bars, schedule)
     return live_feed.day_bars_table(store).read()
 
 
@@ -75,7 +83,8 @@ def stream_live_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Keep each ticker's current proxy borrow rate up to date from the live feed."""
-    store = _run(spark, data_dir, ["intraday_bars"], output_dir, live_feed.update_live_rates, schedule)
+    arrivals = stream_table(spark, data_dir, "intraday_bars", schedule.files_per_batch)
+    store = run(arrivals, output_dir, live_feed.update_live_rates, schedule)
     return store.read("rates").drop("anchor_ts")
 
 
@@ -83,15 +92,28 @@ def stream_rate_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Keep the stored feature table current, revising later rows when a rate comes late or is corrected."""
-    store = _run(spark, data_dir, ["rate_history"], output_dir, features.update_features, schedule)
+    arrivals = stream_table(spark, data_dir, "rate_history", schedule.files_per_batch)
+    store = run(arrivals, output_dir, features.update_features, schedule)
     return features.stored_features(store)
 
 
 def stream_market_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
-    """Merge arriving wide market files into one long table in which the newest file wins."""
-    store = _run(spark, data_dir, ["market_files"], output_dir, market_files.merge_market_files, schedule)
+    """Merge arriving wide market files into one long table in which the newest file wins.
+
+    Files arrive in the folder ``csv_dir``, or else as rows of the ``market_files`` archive.
+    """
+    if csv_dir:
+        arrivals = stream_as_archive(spark, csv_dir, schedule.files_per_batch)
+    else:
+        arrivals = stream_table(spark, data_dir, "market_files", schedule.files_per_batch)
+    store = run(arrivals, output_dir, market_files.merge_market_files, schedule)
     return market_files.market_table(store).read().select("ticker", "bar_date", "close_price", "volume", "file_id")
 
 
@@ -99,25 +121,6 @@ def stream_trade_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Size trades as they are logged, and keep each account's daily money at risk current."""
-    store = _run(spark, data_dir, ["trade_plans"], output_dir, trade_risk.log_trades, schedule)
+    arrivals = stream_table(spark, data_dir, "trade_plans", schedule.files_per_batch)
+    store = run(arrivals, output_dir, trade_risk.log_trades, schedule)
     return trade_risk.risk_table(store).read()
-
-
-def _run(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    output_dir: str | None,
-    handle: Callable[[Store, DataFrame], None],
-    schedule: Schedule,
-) -> Store:
-    """Stream the tables, stacked by column name, so that one refresh covers them all."""
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    store = Store(spark, output_dir)
-    stream = reduce(stack, (stream_table(spark, data_dir, name, schedule.files_per_batch) for name in tables))
-    start(stream, store, handle, schedule).awaitTermination()
-    if store.revision == 0:
-        # Nothing has arrived yet. An empty batch creates the tables, so that readers find them.
-        with store.transaction():
-            handle(store, spark.createDataFrame([], stream.schema))
-    return store

@@ -19,6 +19,16 @@ def account_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.account_risk(read_table(spark, data_dir, "trade_plans"), read_table(spark, data_dir, "accounts"))
 
 
+def account_diversification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how evenly each account's planned purchases are spread over tickers."""
+    return trades.diversification(read_table(spark, data_dir, "trade_plans"))
+
+
+def trade_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the pre-trade checks on every plan: trend, stop, capital, and a reward of at least twice the risk."""
+    return trades.checklist(read_table(spark, data_dir, "trade_plans"), *daily_market(spark, data_dir))
+
+
 def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each plan's entry price with the last live price at the moment of planning."""
     live_deliveries = read_table(spark, data_dir, "intraday_bars")

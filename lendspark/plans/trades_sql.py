@@ -1,5 +1,6 @@
 """The results of the trade jobs in DuckDB's SQL."""
 
+from lendspark.plans.backtests_sql import SMA_BACKTEST
 from lendspark.plans.inputs_sql import CURRENT_BARS, CURRENT_LIVE_BARS, TRAILING_VOLUMES
 
 SIZED_PLANS = """
@@ -32,6 +33,24 @@ SELECT account_id, count(*) AS trades, count(*) FILTER (risk_pct > 2) AS over_tw
 FROM ({SIZED_PLANS}) LEFT JOIN accounts a USING (account_id) WHERE account_id IS NOT NULL GROUP BY account_id
 """
 
+ACCOUNT_DIVERSIFICATION = f"""
+WITH holdings AS (
+    SELECT account_id, sum(trade_shares * entry) AS worth, worth / sum(worth) OVER (PARTITION BY account_id) AS share
+    FROM ({SIZED_PLANS})
+    WHERE account_id IS NOT NULL AND ticker <> '' AND entry > 0 AND trade_shares > 0 GROUP BY account_id, ticker
+)
+SELECT account_id, count(*) AS tickers, sum(worth) AS planned_value, max(share) AS largest_share,
+       1 / sum(share * share) AS effective_tickers
+FROM holdings GROUP BY account_id
+"""
+
+TRADE_CHECKLIST = f"""
+SELECT trade_id, if(sma_long IS NULL, NULL, long_signal = 1) AS trend_is_up, stop < entry AS stop_is_below_entry,
+       total_cost <= capital AS capital_suffices, risk_reward >= 2 AS reward_suffices,
+       (trend_is_up AND stop_is_below_entry AND capital_suffices AND reward_suffices) IS TRUE AS is_ready
+FROM ({SIZED_PLANS}) p ASOF LEFT JOIN ({SMA_BACKTEST}) s ON p.ticker = s.ticker AND plan_date > bar_date
+"""
+
 TRADE_PRICE_CHECK = f"""
 SELECT trade_id, bar_ts AS market_ts, close_price AS market_price,
        100 * (entry / nullif(close_price, 0) - 1) AS entry_gap_pct

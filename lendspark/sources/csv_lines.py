@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import finite
 from lendspark.functions.rolling import so_far
-from lendspark.workspace import listing_in_batches, materialize, spread
+from lendspark.sources.tables import arriving_files
+from lendspark.workspace import listing_in_batches, spread
 
 DATE_COLUMN = "Date"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -51,6 +52,20 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     texts.write.partitionBy("file_id").text(folder, lineSep="\r\n")
 
 
+def file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` behind each ``file_id`` in a folder."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(_file_id(), "path")
+
+
+def stream_as_archive(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files that appear in a folder, as a stream of archive rows with their ``path``."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = arriving_files(spark, files_per_batch).load(folder, "binaryFile", schema)
+    written_at, text = F.col("modificationTime"), F.col("content").cast("string")
+    return files.select(_file_id(), "path", written_at.alias("written_at"), text.alias("csv_text"))
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """A set of files.
@@ -64,14 +79,12 @@ class CsvFiles:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, id_folder: str = "file_id") -> CsvFiles:
-        """Every file under a path. Its id is the number in ``<id_folder>=<id>/``, else a hash of its path."""
-        path = F.col("_metadata.file_path")
-        named_id = F.regexp_extract(path, rf"/{id_folder}=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
+        """Every file under a path. A file alone in ``<id_folder>=<id>/`` has that id, any other a hash of its path."""
         with listing_in_batches(spark):
             text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         # A piece is one input split, within which the generated ids follow the order of the lines.
         scanned = text.select(
-            F.coalesce(named_id, F.xxhash64(path)).alias("file_id"),
+            _file_id(id_folder),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("arrival"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
@@ -112,10 +125,6 @@ class CsvFiles:
         )
         return cls(spread(lines, *PIECE), pieces.drop("csv_text"))
 
-    def materialized(self) -> CsvFiles:
-        """The same files, read once for several uses."""
-        return CsvFiles(materialize(self.lines), materialize(self.pieces))
-
     def headers(self) -> DataFrame:
         """One row per file with its header, the header's ``names`` and a ``file_fault`` or null."""
         return _with_checked_header(self.pieces).where(F.col("lines_before") == 0)
@@ -143,6 +152,12 @@ class CsvFiles:
         )
 
 
+def _file_id(id_folder: str = "file_id") -> Column:
+    path = F.col("_metadata.file_path")
+    named_id = F.regexp_extract(path, rf"/{id_folder}=(-?[0-9]+)/[^/]*\z", 1)
+    return F.coalesce(F.nullif(named_id, F.lit("")).try_cast("long"), F.xxhash64(path)).alias("file_id")
+
+
 def _with_checked_header(pieces: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("header").isNull(), "empty_file")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendspark.operators.skew import restrict
 from lendspark.operators.versions import latest
 from lendspark.sources.store import Store
 
@@ -43,14 +44,17 @@ class KeyedTable:
         """The current row of every key, optionally in some partitions only."""
         return self._current(partitions).drop(REVISION)
 
-    def versions(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows as they are, for readers that filter first and resolve afterwards."""
-        return self.store.read(self.name, partitions)
+    def touched_by(self, change: Change, *keys: str, **derived_keys: Column) -> DataFrame:
+        """The current rows of every group that a change has a row in. A group must lie within one partition."""
+        changed = change.rows.withColumns(derived_keys)
+        if not self._crowded(1) & change.partitions:
+            return changed
+        rows = self.read(change.partitions).withColumns(derived_keys)
+        return restrict(rows, changed.select(*keys, *derived_keys))
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions with more than ``max_folders`` folders, keeping current rows only."""
-        crowded = [key for key, folders in self.store.folders(self.name).items() if len(folders) > max_folders]
-        if crowded:
+        if crowded := self._crowded(max_folders):
             self.store.append(self.name, self._current(crowded), self.partition, replacing=crowded)
 
     def _append(self, rows: DataFrame) -> Change:
@@ -58,10 +62,15 @@ class KeyedTable:
         written = self.store.append(self.name, rows, self.partition)
         return Change(self.store.read_folders(self.name, written.values()), frozenset(written))
 
+    def _crowded(self, max_folders: int) -> set[str]:
+        return {key for key, folders in self.store.folders(self.name).items() if len(folders) > max_folders}
+
     def _current(self, partitions: Collection[str] | None) -> DataFrame:
-        stored = self.store.folders(self.name)
-        overlapping = any(len(stored[key]) > 1 for key in stored if partitions is None or key in partitions)
-        return self.resolve(self.versions(partitions)) if overlapping else self.versions(partitions)
+        """A partition with one folder holds each key once, so only the others need resolving."""
+        chosen = set(self.store.folders(self.name) if partitions is None else partitions)
+        overlapping = chosen & self._crowded(1)
+        settled = self.store.read(self.name, chosen - overlapping)
+        return settled.unionByName(self.resolve(self.store.read(self.name, overlapping))) if overlapping else settled
 
 
 class DerivedTable(KeyedTable):
@@ -78,7 +87,8 @@ class DerivedTable(KeyedTable):
     def beside_previous(self, value: str, previous: str) -> DataFrame:
         """Each key's ``value``, what it was before the store's last commit, and whether the key ``is_new``."""
         is_old = F.col(REVISION) < self.store.revision
-        return self.versions().groupBy(*self.keys).agg(
+        versions = self.store.read(self.name)
+        return versions.groupBy(*self.keys).agg(
             F.max_by(value, REVISION).alias(value),
             F.max_by(value, F.when(is_old, F.col(REVISION))).alias(previous),
             (~F.bool_or(is_old)).alias("is_new"),

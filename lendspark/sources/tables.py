@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from lendspark.sources.filesystem import FileSystem
 
@@ -53,7 +54,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if FileSystem(spark, path).is_file(path):
         # A file stream takes folders and patterns only, so name the one file by a pattern.
         path = re.sub(r"(.)$", r"[\1]", path)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return arriving_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those that are a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

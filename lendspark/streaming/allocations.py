@@ -13,7 +13,7 @@ from lendspark.operators.features import FEATURES, latest_features
 from lendspark.operators.liquidity import with_latest_liquidity
 from lendspark.operators.model import Scorer, rank_predictions, score
 from lendspark.operators.proxy_rates import BASELINE_DATES, baseline_forecast
-from lendspark.operators.skew import Groups, restrict
+from lendspark.operators.skew import Groups
 from lendspark.operators.versions import current_candidates, current_daily_bars
 from lendspark.publishing import publish_allocations, report_reasons
 from lendspark.sources.keyed_table import Change, DerivedTable, KeyedTable
@@ -46,8 +46,7 @@ def refresh_baseline_allocations(store: Store, deliveries: DataFrame, limits: Li
     change = bars.upsert(deliveries)
     calendar = _extend_calendar(store, change, "bar_date")
 
-    month = F.trunc("bar_date", "month").alias("month")
-    touched = restrict(bars.read(change.partitions).select("*", month), change.rows.select("ticker", month))
+    touched = bars.touched_by(change, "ticker", month=F.trunc("bar_date", "month"))
     month_closes = DerivedTable(store, "month_closes", F.year("month"), ["ticker", "month"])
     last_close = last_known("close_price", "bar_date").alias("close_price")
     month_closes.upsert(touched.groupBy("ticker", "month").agg(last_close))
@@ -67,8 +66,7 @@ def book_allocations_table(store: Store) -> DerivedTable:
 def reallocate_books(store: Store, submissions: DataFrame, settings: DataFrame) -> None:
     """Take in a batch of submissions, and allocate the books that it touches afresh."""
     candidates = KeyedTable(store, "candidates", _book_bucket(), current_candidates)
-    change = candidates.upsert(submissions.drop("last_close"))
-    touched = restrict(candidates.read(change.partitions), change.rows.select("book_id"))
+    touched = candidates.touched_by(candidates.upsert(submissions.drop("last_close")), "book_id")
     sizes = Groups.measure(touched, ["book_id"])
     screened = materialize(books.screen(touched, settings, sizes))
     decided = allocate(books.accepted(screened), sizes).unionByName(books.rejected(screened), allowMissingColumns=True)

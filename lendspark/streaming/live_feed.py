@@ -24,10 +24,8 @@ def day_bars_table(store: Store) -> DerivedTable:
 def update_day_bars(store: Store, deliveries: DataFrame) -> None:
     """Rebuild the day bars that a batch touches, so that a correction replaces a volume instead of adding to it."""
     bars = _live_bars_table(store)
-    change = bars.upsert(deliveries)
-    days = bars.read(change.partitions).withColumn("day", utc_date("bar_ts"))
-    touched = change.rows.select("ticker", utc_date("bar_ts").alias("day"))
-    day_bars_table(store).upsert(day_bars(restrict(days, touched)))
+    touched = bars.touched_by(bars.upsert(deliveries), "ticker", day=utc_date("bar_ts"))
+    day_bars_table(store).upsert(day_bars(touched))
 
 
 def update_live_rates(store: Store, deliveries: DataFrame) -> None:

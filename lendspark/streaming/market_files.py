@@ -24,6 +24,8 @@ def quarantine_table(store: Store) -> DerivedTable:
 
 def merge_market_files(store: Store, arrivals: DataFrame) -> None:
     """Merge a batch of files, one per row. Each is read by its own header, so new tickers need no restart."""
+    if "path" in arrivals.columns:
+        DerivedTable(store, "files", F.lit(0), ["file_id"]).upsert(arrivals.select("file_id", "path"))
     files = CsvFiles.from_archive(arrivals)
     market_table(store).upsert(market_rows(files, keep=["written_at"]).dropna("all", subset=["close_price", "volume"]))
     report_reasons(store, "quarantined", quarantine_table(store).upsert(market_faults(files)).rows)

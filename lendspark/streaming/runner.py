@@ -16,6 +16,8 @@ from lendspark.sources.store import Store
 MIN_REFRESH_SECONDS = 5
 MAX_REFRESH_SECONDS = 60
 
+Handler = Callable[[Store, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -30,9 +32,7 @@ class Schedule:
             raise ValueError(f"refresh_seconds must be from {MIN_REFRESH_SECONDS} to {MAX_REFRESH_SECONDS}")
 
 
-def start(
-    stream: DataFrame, store: Store, handle: Callable[[Store, DataFrame], None], schedule: Schedule = Schedule()
-) -> StreamingQuery:
+def start(stream: DataFrame, store: Store, handle: Handler, schedule: Schedule = Schedule()) -> StreamingQuery:
     """Start applying ``handle(store, batch)`` to a stream. Progress is kept under the store's root."""
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -43,3 +43,14 @@ def start(
     trigger = {"processingTime": f"{schedule.refresh_seconds} seconds"} if schedule.follow else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{store.root}/_stream")
     return writer.trigger(**trigger).start()
+
+
+def run(stream: DataFrame, output_dir: str | None, handle: Handler, schedule: Schedule = Schedule()) -> Store:
+    """Run a stream until it ends, and return its store."""
+    store = Store(stream.sparkSession, output_dir)
+    start(stream, store, handle, schedule).awaitTermination()
+    if store.revision == 0:
+        # Nothing has arrived yet. An empty batch creates the tables, so that readers find them.
+        with store.transaction():
+            handle(store, stream.sparkSession.createDataFrame([], stream.schema))
+    return store

@@ -58,7 +58,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     (tmp_path / "in" / "any name.csv").write_bytes("\r\n".join(lines).encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "301"}):
         assert CsvFiles.from_folder(spark, str(tmp_path / "in")).pieces.count() > 40
-        rows = files.market_files_import(spark, str(tmp_path), csv_dir=str(tmp_path / "in")).collect()
+        rows = files.market_files_import(spark, "", str(tmp_path / "out"), csv_dir=str(tmp_path / "in")).collect()
+    (source,) = Store(spark, str(tmp_path / "out")).read("files").collect()
+    assert source.path.endswith("any name.csv")
+    assert {row.file_id for row in rows} == {source.file_id}
     assert sorted((row.line_no, row.volume) for row in rows) == [
         (number, number) for number in range(2, 900) if number % 7
     ]

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the arrival order, the batch boundaries, replays and restarts."""
 
+import os
 import random
 import time
 
@@ -95,6 +96,22 @@ def test_bad_files_are_quarantined_once(spark, tmp_path):
     assert_matches_sql(quarantined, deliver(tmp_path, "market_files", archive), MARKET_FILES_QUARANTINE)
 
 
+def test_a_watched_folder_takes_new_columns_and_the_newest_file_wins(spark, tmp_path):
+    def arrive(name, written, text):
+        (inbox / name).write_text(text)
+        os.utime(inbox / name, (written, written))
+        merged = streams.stream_market_files(spark, str(tmp_path), output, csv_dir=str(inbox))
+        return sorted(merged.select("ticker", "close_price").collect())
+
+    inbox, output, now = tmp_path / "inbox", str(tmp_path / "out"), time.time()
+    inbox.mkdir()
+    assert arrive("new.csv", now, "Date,A_Close\n2025-01-02,2\n") == [("A", 2)]
+    assert arrive("old.csv", now - 90 * 86_400, "B_Close,Date,A_Close\n5,2025-01-02,1\nbroken") == [("A", 2), ("B", 5)]
+    store = Store(spark, output)
+    (fault,) = store.read("quarantine").join(store.read("files"), "file_id").collect()
+    assert (fault.path.rpartition("/")[2], fault.line_no, fault.reason) == ("old.csv", 3, "cell_count")
+
+
 def test_a_following_stream_logs_each_trade_once_as_it_arrives(spark, tmp_path):
     def form(trade_id):
         return {"trade_id": trade_id, "account_id": 1, "planned_at": moment(), "entry_price": 100.0, "stop_price": 95.0}

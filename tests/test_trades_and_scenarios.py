@@ -23,6 +23,28 @@ def test_sizing_with_the_forms_defaults(spark, tmp_path):
     )
 
 
+def test_diversification_joins_spellings_of_a_ticker(spark, tmp_path):
+    purchases = [("A", 20), (" a", 10), ("B", 10), ("C", -5), (None, 99)]
+    forms = [plan(index, account_id=1, ticker=name, shares=shares) for index, (name, shares) in enumerate(purchases)]
+    summary = trades.account_diversification(spark, deliver(tmp_path, "trade_plans", forms))
+    assert summary.collect() == [(1, 2, 4_000, 0.75, 1.6)]
+
+
+def test_a_plan_is_ready_only_once_a_rising_trend_is_known(spark, tmp_path):
+    bars = [
+        {"ticker": "A", "bar_date": day(number), "close_price": 80.0 + number, "fetched_at": moment()}
+        for number in range(25)
+    ]
+    deliver(tmp_path, "daily_bars", bars)
+    forms = [plan(number, ticker="A", planned_at=moment(number)) for number in (19, 20)]
+    forms.append(plan(21, ticker="A", planned_at=moment(21), shares=5_000, target_price=101.0))
+    assert sorted(trades.trade_checklist(spark, deliver(tmp_path, "trade_plans", forms)).collect()) == [
+        (19, None, True, True, True, False),
+        (20, True, True, True, True, True),
+        (21, True, True, False, False, False),
+    ]
+
+
 def test_a_plan_sees_the_bar_of_its_own_instant_but_none_later(spark, tmp_path):
     closes = {10: 80.0, 20: None, 30: 125.0}
     deliver(
