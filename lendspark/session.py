@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Lets Spark drop a checkpoint once nothing refers to it, which keeps long streams tidy.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few hundred generated classes in every batch; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,11 @@ from lendspark.workspace import configured
 from tests.awkward import write_awkward_tables
 from tests.support import AS_IF_HUGE, deliver
 
-SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+}
 
 
 @pytest.fixture(scope="session")
