@@ -87,12 +87,13 @@ def binding_limit() -> Column:
     )
 
 
-def outcome(shares: str = "allocation_shares", rate: str = "predicted_rate") -> list[Column]:
+def outcome(rate: str = "predicted_rate") -> list[Column]:
     """Aggregates that sum up an allocation: funded_tickers, shares_used and expected_income."""
+    shares = F.col("allocation_shares")
     return [
-        F.count_if(F.col(shares) > 0).alias("funded_tickers"),
+        F.count_if(shares > 0).alias("funded_tickers"),
         F.sum(shares).alias("shares_used"),
-        F.sum(F.col(rate) * F.col(shares)).alias("expected_income"),
+        F.sum(F.col(rate) * shares).alias("expected_income"),
     ]
 
 

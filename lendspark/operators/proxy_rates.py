@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from lendspark.functions.numeric import relative_change
+from lendspark.functions.numeric import finite, relative_change
 from lendspark.functions.proxy import MOMENTUM_BARS, VOLATILITY_BARS, Noise, base_rate
 from lendspark.functions.rolling import lags, stddev_of
 from lendspark.operators.calendar import Calendar, align, along_calendar, filled_closes
@@ -146,7 +146,7 @@ def baseline_forecast(bars: DataFrame, calendar: Calendar, condensed: DataFrame
 
 
 def _scorable(closes: DataFrame) -> DataFrame:
-    known_rates = F.count("base_rate").over(along_calendar().rowsBetween(1 - FEATURE_ROWS, 0))
+    known_rates = F.count(finite("base_rate")).over(along_calendar().rowsBetween(1 - FEATURE_ROWS, 0))
     return (
         with_indicators(closes, along_calendar())
         .withColumn("known_rates", known_rates)

@@ -19,7 +19,7 @@ from lendspark.sources.rate_csv import verify_rates_csv, write_allocations_csv,
 from lendspark.sources.store import Store
 from lendspark.workspace import materialize
 
-log = logging.getLogger("lendspark")
+log = logging.getLogger(__name__)
 
 
 def publish_market_and_rates(store: Store, bars: DataFrame, calendar: Calendar, noise: Noise) -> DataFrame:

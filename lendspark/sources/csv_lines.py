@@ -79,7 +79,10 @@ class CsvFiles:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, id_folder: str = "file_id") -> CsvFiles:
-        """Every file under a path. A file alone in ``<id_folder>=<id>/`` has that id, any other a hash of its path."""
+        """The files under a path, except those of zero bytes, which Spark does not read.
+
+        A file alone in ``<id_folder>=<id>/`` has that id, and any other a hash of its path.
+        """
         with listing_in_batches(spark):
             text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         # A piece is one input split, within which the generated ids follow the order of the lines.

@@ -1,5 +1,6 @@
 """Saved rate models: an MLlib pipeline folder, committed together with its description."""
 
+import logging
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -10,12 +11,15 @@ from lendspark.sources.store import Store
 
 MODEL = "model"
 
+log = logging.getLogger(__name__)
+
 
 def save_model(store: Store, model: RateModel | None) -> None:
     """Replace the store's model, inside a transaction. A fit that had no rows leaves it as it is."""
     if model is None:
         return
     store.write_files(MODEL, model.pipeline.save)
+    log.info("saving a model of %s in %s", model.label, store.root)
     store.notes[MODEL] = {
         "label": model.label,
         "features": list(FEATURES),
