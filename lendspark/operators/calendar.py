@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import constants, last_known, whole_range
 from lendspark.functions.rolling import forward_fill
+from lendspark.operators.skew import narrow
 from lendspark.workspace import spread
 
 DAYS_PER_WORD = 32
@@ -132,6 +133,20 @@ def filled_closes(bars: DataFrame, calendar: Calendar, start: Column | int | Non
     return stretched.select("ticker", "bar_date", "position", F.col("filled_close").alias("close_price"))
 
 
+def trim_history(bars: DataFrame, calendar: Calendar, start: int, keep_whole: DataFrame | None = None) -> DataFrame:
+    """Spare the shuffle the bars that cannot affect a filled close from position ``start`` on.
+
+    Those are the older bars of tickers that have a close at ``start`` and are not listed in ``keep_whole``.
+    """
+    closes = bars.select("ticker", "bar_date", "close_price")
+    is_recent = F.col("bar_date") >= calendar.date(start)
+    seeded = closes.where(F.col("bar_date") == calendar.date(start)).dropna()
+    reach_back = closes.select("ticker").distinct().join(seeded, "ticker", "left_anti")
+    if keep_whole is not None:
+        reach_back = reach_back.union(keep_whole.select("ticker"))
+    return closes.where(is_recent).unionByName(narrow(closes.where(~is_recent), reach_back))
+
+
 def _stretch(placed: DataFrame, calendar: Calendar) -> DataFrame:
     window = along_calendar()
     first = F.when(F.row_number().over(window) == 1, F.col("start")).otherwise(F.col("position"))

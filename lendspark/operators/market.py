@@ -19,7 +19,7 @@ LONGEST_PERIOD_MONTHS = 12 * 100_000
 INTERVAL_UNITS = {"1wk": "week", "1mo": "month"}
 
 
-def within_period(latest_date: Column, months: Column | int = DEFAULT_PERIOD_MONTHS) -> Column:
+def within_period(latest_date: Column, months: Column | int) -> Column:
     """Whether a bar is dated after ``latest_date`` less some calendar months."""
     bounded = F.greatest(F.least(F.lit(months), F.lit(LONGEST_PERIOD_MONTHS)), F.lit(0))
     return F.col("bar_date") > F.add_months(latest_date, -bounded)

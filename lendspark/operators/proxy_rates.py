@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lendspark.functions.numeric import finite, relative_change
 from lendspark.functions.proxy import MOMENTUM_BARS, VOLATILITY_BARS, Noise, base_rate
 from lendspark.functions.rolling import lags, stddev_of
-from lendspark.operators.calendar import Calendar, align, along_calendar, filled_closes
+from lendspark.operators.calendar import Calendar, align, along_calendar, filled_closes, trim_history
 from lendspark.operators.features import FEATURE_ROWS, on_latest_date
 from lendspark.operators.series import Series, number_rows
-from lendspark.operators.skew import Groups, narrow
+from lendspark.operators.skew import Groups
 from lendspark.operators.versions import current_live_bars
 from lendspark.workspace import materialize
 
@@ -19,6 +19,8 @@ from lendspark.workspace import materialize
 RATE_LOOKBACK = max(VOLATILITY_BARS, MOMENTUM_BARS)
 # A baseline forecast needs a full feature window of rates, and so this many closes.
 BASELINE_DATES = RATE_LOOKBACK + FEATURE_ROWS
+# Most late or corrected bars fall within this many dates. Older ones only cost more to apply.
+USUAL_LATENESS = 15
 
 
 def with_indicators(closes: DataFrame, window: WindowSpec) -> DataFrame:
@@ -123,7 +125,9 @@ def first_changes(deliveries: DataFrame, is_applied: Column, before: Calendar, c
 def affected_rates(bars: DataFrame, calendar: Calendar, changed_from: DataFrame) -> DataFrame:
     """Recompute each ticker of ``changed_from`` from the position ``first_changed`` on, and no earlier."""
     start = F.greatest(F.col("first_changed") - RATE_LOOKBACK, F.lit(1))
-    closes = filled_closes(bars.join(changed_from, "ticker"), calendar, start)
+    usual_start = calendar.start_of_last(USUAL_LATENESS + RATE_LOOKBACK)
+    needed = trim_history(bars, calendar, usual_start, keep_whole=changed_from.where(start < usual_start))
+    closes = filled_closes(needed.join(changed_from, "ticker"), calendar, start)
     rates = with_indicators(closes, along_calendar()).join(changed_from, "ticker")
     return rates.where(F.col("position") >= F.col("first_changed")).select("ticker", "bar_date", "base_rate")
 
@@ -137,11 +141,8 @@ def baseline_forecast(bars: DataFrame, calendar: Calendar, condensed: DataFrame
     of them. ``condensed`` may stand in for ``bars`` in that step.
     """
     start = calendar.start_of_last(BASELINE_DATES)
-    source = (bars if condensed is None else condensed).select("ticker", "bar_date", "close_price")
-    is_recent = F.col("bar_date") >= calendar.date(start)
-    seeded = source.where(F.col("bar_date") == calendar.date(start)).dropna()
-    older = narrow(source.where(~is_recent), source.select("ticker").distinct().join(seeded, "ticker", "left_anti"))
-    latest = materialize(_scorable(filled_closes(source.where(is_recent).unionByName(older), calendar, start)))
+    needed = trim_history(bars if condensed is None else condensed, calendar, start)
+    latest = materialize(_scorable(filled_closes(needed, calendar, start)))
     return on_latest_date(_scorable(filled_closes(bars, calendar))) if latest.isEmpty() else latest
 
 

@@ -13,7 +13,7 @@ from lendspark.functions.limits import Limits
 from lendspark.functions.proxy import Noise
 from lendspark.operators.allocation import allocate, has_usable_volume
 from lendspark.operators.calendar import Calendar
-from lendspark.operators.market import within_period
+from lendspark.operators.market import DEFAULT_PERIOD_MONTHS, within_period
 from lendspark.operators.proxy_rates import daily_rates
 from lendspark.sources.rate_csv import verify_rates_csv, write_allocations_csv, write_rates_csv
 from lendspark.sources.store import Store
@@ -22,13 +22,15 @@ from lendspark.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def publish_market_and_rates(store: Store, bars: DataFrame, calendar: Calendar, noise: Noise) -> DataFrame:
-    """Store the last year of current bars as ``market``, and their proxy rates as ``rates`` and ``rates_csv``.
+def publish_market_and_rates(
+    store: Store, bars: DataFrame, calendar: Calendar, noise: Noise, period_months: int = DEFAULT_PERIOD_MONTHS
+) -> DataFrame:
+    """Store a trailing period of current bars as ``market``, and their proxy rates as ``rates`` and ``rates_csv``.
 
     The CSV is read back and checked before it can be committed.
     """
-    last_year = bars.where(within_period(calendar.last_date()))
-    market = store.write("market", last_year.select("ticker", "bar_date", "close_price", "volume"))
+    kept = bars.where(within_period(calendar.last_date(), period_months))
+    market = store.write("market", kept.select("ticker", "bar_date", "close_price", "volume"))
     rates = store.write("rates", daily_rates(market, Calendar.of(market, "bar_date"), noise))
     verify_rates_csv(rates, store.write_files("rates_csv", lambda path: write_rates_csv(rates, path)))
     return rates

@@ -123,3 +123,13 @@ def test_nightly_updates_write_only_affected_rates_and_can_be_repeated(spark, tm
     rebuilt = f"SELECT ticker, bar_date, base_rate FROM ({DAILY_INDICATORS})"
     filed_late = rates.borrow_rates_incremental(spark, data, output)
     assert_matches_sql(filed_late.select("ticker", "bar_date", "base_rate"), data, rebuilt)
+
+
+def test_an_update_reaches_back_for_old_corrections_new_dates_and_stale_closes(spark, tmp_path):
+    steady = bars("A", wavy(40)) + bars("A", wavy(30), start=41) + bars("B", wavy(30)) + bars("B", wavy(3), start=68)
+    output = str(tmp_path / "out")
+    data = deliver(tmp_path, "daily_bars", steady)
+    for night, (ticker, number) in enumerate([("A", 12), ("B", 69), ("NEW", 40)], start=80):
+        deliver(data, "daily_bars", bars(ticker, [77.0], start=number, fetched=night))
+        updated = rates.borrow_rates_incremental(spark, data, output)
+        assert_matches_sql(updated, data, rates_sql.BORROW_RATES_INCREMENTAL)
