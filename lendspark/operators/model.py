@@ -33,7 +33,7 @@ PREDICTION = "predicted_rate"
 # Bin edges are placed from about this many rows. Every row then counts in the fit.
 ROWS_FOR_EDGES = 50_000
 # Below this many cells a boosting task costs more to start than to run.
-MIN_CELLS_PER_TASK = 15_000
+MIN_CELLS_PER_TASK = 40_000
 TREES_PER_CHECKPOINT = 10
 
 Item = TypeVar("Item")
