@@ -62,15 +62,19 @@ def allocate(
     rate: str = "predicted_rate",
     ranked: bool = False,
 ) -> DataFrame:
-    """Add the caps and ``allocation_shares`` to candidates that are unique by book and ticker.
+    """Add the caps and ``allocation_shares`` to candidates.
 
-    ``books`` names the columns that identify a book; with none, the table is one book. Equal rates
-    are served in ticker order, and rates at or below zero get nothing. ``ranked`` also adds
-    ``allocation_rank``, by descending shares and then ticker.
+    ``books`` names the columns that identify a book; with none, the table is one book. A ticker
+    that is in a book twice is an error. Callers that pass measured ``Groups`` vouch that there is none.
+
+    Equal rates are served in ticker order, and rates at or below zero get nothing. ``ranked`` also
+    adds ``allocation_rank``, by descending shares and then ticker.
     """
     checked_rate = F.coalesce(finite(rate), _fail("no usable rate for "))
     wanted = F.when(checked_rate > 0, F.col("cap_shares")).otherwise(0)
     queue = by_rate(with_caps(candidates, limits), books, rate)
+    if not isinstance(books, Groups):
+        _refuse_repeats(queue.rows, books)
     served = serve(queue, allocation_shares=(wanted, F.col("total_inventory")))
     if ranked:
         served = served.reordered([descending("allocation_shares"), "ticker"]).running(allocation_rank=running_count())
@@ -97,5 +101,11 @@ def outcome(rate: str = "predicted_rate") -> list[Column]:
     ]
 
 
+def _refuse_repeats(candidates: DataFrame, books: Sequence[str]) -> None:
+    repeated = candidates.groupBy(*books, "ticker").count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"{repeated.ticker} is in one book more than once")
+
+
 def _fail(problem: str) -> Column:
     return F.raise_error(F.concat(F.lit(problem), F.col("ticker")))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,16 +68,17 @@ def tune(
     if train.isEmpty() or test.isEmpty():
         return spark.createDataFrame([], GRID_SCHEMA), None
 
-    def grow(depth: int, trees: int = max(tree_counts)) -> RateModel:
+    def grow(depth: int, trees: int) -> RateModel:
         return fit(train, LABEL, replace(settings, max_depth=depth, trees=trees))
 
-    longest = dict(zip(depths, side_by_side(spark, grow, depths)))
-    trials = []
-    for depth, model in longest.items():
-        train_rmse, test_rmse = model.rmse_by_tree_count(train), model.rmse_by_tree_count(test)
-        trials += [Trial(test_rmse[trees], trees, depth, train_rmse[trees]) for trees in tree_counts]
+    def try_depth(depth: int) -> dict[Trial, RateModel]:
+        longest = grow(depth, max(tree_counts))
+        train_rmse, test_rmse = longest.rmse_by_tree_count(train), longest.rmse_by_tree_count(test)
+        return {Trial(test_rmse[trees], trees, depth, train_rmse[trees]): longest for trees in tree_counts}
+
+    trials = reduce(or_, side_by_side(spark, try_depth, depths))
     best = min(trials)
-    model = longest[best.max_depth] if best.trees == max(tree_counts) else grow(best.max_depth, best.trees)
+    model = trials[best] if best.trees == max(tree_counts) else grow(best.max_depth, best.trees)
 
     test_rows, mean_rmse = test.agg(F.count("*"), metrics.rmse(LABEL, F.lit(model.train_means[LABEL]))).first()
     shared = {"train_rows": model.train_rows, "test_rows": test_rows, "mean_rmse": mean_rmse}

@@ -68,6 +68,13 @@ def test_unscreened_bad_figures_are_an_error(spark, rate, volume, problem):
         allocate(spark.createDataFrame([("A", rate, volume)], SCHEMA)).collect()
 
 
+def test_a_ticker_may_be_in_two_books_but_not_twice_in_one(spark):
+    candidates = spark.createDataFrame([(1, *BANKS[0]), (2, *BANKS[0])], f"book int, {SCHEMA}")
+    assert allocate(candidates, ["book"]).count() == 2
+    with pytest.raises(ValueError, match="C is in one book more than once"):
+        allocate(candidates)
+
+
 @pytest.mark.parametrize("setting", [{"total_inventory": -1}, {"total_inventory": 0.5}, {"cap_fraction": float("nan")}])
 def test_bad_limits_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):

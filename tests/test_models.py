@@ -17,6 +17,7 @@ from lendspark.operators.model import TreeSettings, fit
 from lendspark.plans import features, models, steps
 from lendspark.plans.features_sql import LATEST_FEATURE_SNAPSHOT, NEXT_DAY_TRAINING_SET, POSITIONAL_SPLIT
 from lendspark.plans.inputs_sql import LATEST_LIQUIDITY
+from lendspark.plans.training import ModelSpec
 from lendspark.sources.models import load_model
 from lendspark.sources.store import Store
 from tests.support import assert_matches_sql, day, deliver, moment, sql_rows, table_rows
@@ -91,6 +92,16 @@ def test_predictions_train_a_model_only_if_there_is_none(spark, awkward_data, tm
     assert_matches_sql(first.drop("predicted_rate", "rate_rank"), awkward_data, figures)
 
 
+def test_the_default_model_folder_changes_with_the_data_label_or_settings(spark, tmp_path):
+    data = deliver(tmp_path, "rate_history", [("A", day(0), 0.1, moment())])
+    folder = ModelSpec(spark, data).folder
+    assert ModelSpec(spark, data).folder == folder
+    assert ModelSpec(spark, data, settings=QUICK).folder != folder
+    assert ModelSpec(spark, data, label="next_rate").folder != folder
+    deliver(data, "rate_history", [("A", day(1), 0.1, moment())])
+    assert ModelSpec(spark, data).folder != folder
+
+
 def test_the_next_day_model_beats_the_mean_on_later_dates(spark, medium_data, tmp_path):
     labelled = sql_rows(medium_data, NEXT_DAY_TRAINING_SET)
     train_mean = fmean(row["next_rate"] for row in labelled if row["split"] == "train")
