@@ -22,6 +22,14 @@ class FileSystem:
         """Whether the path is one file rather than a folder."""
         return self._files.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The length of a file in bytes."""
+        return self._files.getFileStatus(self._path(path)).getLen()
+
+    def address(self, path: str) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(path))
