@@ -38,12 +38,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_atomically(self, path: str, text: str) -> None:
+    def create_atomically(self, path: str, content: str | bytes) -> None:
         """Write a small new file that appears whole or not at all."""
         draft = self._path(f"{path}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._path(path)):

@@ -1,13 +1,19 @@
 """The cluster as the jobs see it: its tasks, and the shared folder in which data outlives any executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendspark.sources.filesystem import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+LIBRARY_ARCHIVE = "lendspark-library.zip"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +37,21 @@ def fresh_folder(spark: SparkSession) -> str:
     return named_folder(spark, f"runs/{uuid.uuid4().hex}")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package even if only the submitting machine has it. Done once per session."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{fresh_folder(spark)}/{LIBRARY_ARCHIVE}"
+    files = FileSystem(spark, path)
+    files.create_atomically(path, content.getvalue())
+    context.addPyFile(files.address(path))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
