@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from lendspark.llm.decontamination import flag_contaminated
 from lendspark.llm.files import vocabulary_path
+from lendspark.llm.jaccard_join import JaccardJoin, JoinSettings
+from lendspark.llm.language import LanguageModel
 from lendspark.llm.mixing import cyclic_weights, plan_mix, word_count
 from lendspark.llm.quality import judge_quality
+from lendspark.llm.sampling import in_fold
 from lendspark.llm.sharding import assign_shards, write_shards
 from lendspark.llm.tables import read_table, read_texts
 from lendspark.llm.text import whole_text
+from lendspark.llm.token_counts import count_tokens
 from lendspark.llm.token_store import read_token_store, write_token_store
+from lendspark.llm.toxicity import ToxicityModel
+from lendspark.llm.warc import read_archives, write_archives
 from lendspark.workspace import fresh_folder, materialize
 
 STORE_TOKENIZER, END_ID = "word_bpe_49k.json", 1
+COUNT_TOKENIZER, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
 SHARDS = 64
 
 
@@ -36,6 +43,25 @@ def stored_tokens(docs: DataFrame, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's exact token count, and its longest prefix within 4,096 tokens."""
+    return count_tokens(read_texts(spark, data_dir), vocabulary_path(COUNT_TOKENIZER), TOKEN_LIMIT)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a network that never saw the third of them that is held out."""
+    held_out = in_fold(3, 1)
+    model = LanguageModel.fit(read_table(spark, data_dir, "documents").where(~held_out))
+    identified = model.identify(read_texts(spark, data_dir))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link at a similarity of 0.85 between their 4-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin.of(docs, JoinSettings(width=4, threshold=0.85)).components()
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents in 64 shards, and report where each one lies."""
     assigned = assign_shards(read_table(spark, data_dir, "documents"), range(SHARDS))
@@ -43,6 +69,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_shards(assigned, fresh_folder(spark)).select("row.doc_id", "shard", "slot", n_bytes)
 
 
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, and report each record as the salvage reader finds it."""
+    folder = fresh_folder(spark)
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = read_archives(spark, folder, payloads=False).where(F.col("problem").isNull())
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or with other numbers, names and units."""
     return flag_contaminated(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -53,3 +87,16 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     judged, _ = judge_quality(read_texts(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "p_good")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, from a model that never saw the fifth of them that is held out."""
+    score = toxicity_model(spark, data_dir).score().alias("score")
+    scored = read_texts(spark, data_dir).select("doc_id", in_fold(5, 0).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that a data folder's labels teach, apart from the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(5, 0))
+    return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)

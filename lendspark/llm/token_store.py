@@ -1,5 +1,6 @@
 """A corpus as token ids in seekable zstandard files, from which readers unpack only the documents they ask for."""
 
+import logging
 from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -20,14 +21,15 @@ from lendspark.llm.seekable import TokenFileReader, TokenFileWriter
 from lendspark.llm.text import whole_text
 from lendspark.operators.series import Series
 from lendspark.sources.filesystem import FileSystem
-from lendspark.workspace import shuffle_partitions
+from lendspark.workspace import ship_library, shuffle_partitions
 
+LOG = logging.getLogger(__name__)
 FILES = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 FILE_TOKENS = 2**27
 READ_TOKENS = 2**20
 # Shows whether a tokenizer gives a text the ids of its words, whatever the spacing between them.
-SPACING_PROBE = " It's  a\tTest,\n\n12 \x0b3.5 ́e\r\nΟΔΟΣ\x0c- 's x "
+SPACING_PROBE = " It's  a\tTest,\n\n12 \x0b3.5 \u0301e\r\nΟΔΟΣ\x0c- 's x "
 
 
 class Encoder:
@@ -74,6 +76,7 @@ def write_token_store(
     null ids come first. A file is closed once it has ``file_tokens`` tokens, and never splits a document.
     """
     spark = docs.sparkSession
+    ship_library(spark)
     folder = unused_folder(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
@@ -94,6 +97,7 @@ def write_token_store(
     ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     files = Series.of(ordered.mapInArrow(write, FILES), [], ["file"]).running(start=sum_before("n_tokens")).rows
     files.write.parquet(f"{folder}/{MANIFEST}")
+    LOG.info("wrote the token store %s", folder)
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
 
@@ -103,6 +107,7 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Collection[int]
     Returns doc_id, start (the tokens before it in the store), n_tokens, and ids as little-endian
     unsigned 32-bit integers. A frame that fails its checksum raises ``DamagedFile``.
     """
+    ship_library(spark)
     folder = FileSystem(spark, folder).address(folder)
     wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
 
