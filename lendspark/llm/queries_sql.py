@@ -22,7 +22,7 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 2, 2)), lambda start: array_to_string(words[start:start + 3], ' '))
+        list_transform(range(1, greatest(len(words) - 2, 2)), lambda i: array_to_string(words[i:i + 3], ' '))
     ) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (

@@ -66,4 +66,5 @@ def test_the_query_flags_just_the_documents_that_hold_an_item(spark, medium_data
     items = [row["text"].upper() for row in stored(medium_data, "benchmark")]
     documents = stored(medium_data, "documents")
     holders = {row["doc_id"] for row in documents if any(item in row["text"].upper() for item in items)}
-    assert holders and {row.doc_id for row in benchmark_leaks(spark, medium_data).collect() if row.contaminated} == holders
+    flagged = {row.doc_id for row in benchmark_leaks(spark, medium_data).collect() if row.contaminated}
+    assert holders and flagged == holders

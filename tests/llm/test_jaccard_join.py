@@ -20,6 +20,8 @@ from lendspark.llm.queries_sql import NEAR_DUPLICATES
 from lendspark.llm.shingles import shingle_sets
 from tests.llm.support import assert_equals_sql, corpus, prose, words_of
 
+PARTS = ["a", "A", "É", "\0", " ", "\n", "b" * 7, "c" * 33]
+
 
 def plain_shingles(text, width):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -28,7 +30,7 @@ def plain_shingles(text, width):
 
 def plain_links(sets, threshold):
     pairs = combinations(sorted(sets.items()), 2)
-    return {(high, low) for (low, one), (high, other) in pairs if one and len(one & other) >= threshold * len(one | other)}
+    return {(high, low) for (low, a), (high, b) in pairs if a and len(a & b) >= threshold * len(a | b)}
 
 
 def plain_components(nodes, links):
@@ -56,7 +58,7 @@ def drifting_copies():
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "É", "\0", " ", "\n", "b" * 7, "c" * 33])).map("".join), min_size=2))
+@given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=2))
 def test_hashed_shingles_overlap_as_the_words_do(texts):
     hashed = [set(each.tolist()) for each in shingle_sets(pa.array(["skipped", *texts])[1:], 3)]
     plain = [plain_shingles(text, 3) for text in texts]
@@ -80,7 +82,8 @@ def test_components_of_a_long_path_a_star_and_scattered_links(spark):
     links = [*zip(nodes[:500], nodes[1:501]), *((nodes[600], node) for node in nodes[600:1000])]
     links += [tuple(generator.sample(nodes[1000:], 2)) for _ in range(250)] * 2
     found = connected_components(spark.createDataFrame([*links, (None, 3)], "doc_id long, other_id long"))
-    assert sorted(found.collect()) == sorted(pair for pair in plain_components(nodes, links).items() if pair[0] != pair[1])
+    expected = plain_components(nodes, links)
+    assert sorted(found.collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
 @pytest.mark.parametrize("tile_sets", [512, 3], ids=["whole cells", "tiles"])

@@ -26,7 +26,7 @@ def plain_counts(text):
 
 def test_counts_of_odd_texts(spark):
     phrase = prose(1, 11)
-    texts = [None, "", " \n\n \n", "a " * 9, "x\r\nx\nx\r\n \n \n😀 é <|>", f"{phrase} {prose(2, 90)}\n{phrase}"]
+    texts = [None, "", " \n\n \n", "a " * 9, "x\r\nx\nx\r\n \n \n😀\u00a0é <|>", f"{phrase} {prose(2, 90)}\n{phrase}"]
     texts += [prose(3, 60_000), "again " * 60_000, prose(4, 19), prose(4, 20), prose(4, 20)]
     rows = [*enumerate(texts), (None, "no id"), (8, texts[8])]
     judged, _ = judge_quality(corpus(spark, rows))

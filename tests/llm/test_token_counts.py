@@ -15,6 +15,7 @@ from lendspark.llm.token_counts import PrefixCounter, count_tokens, longest_pref
 from tests.llm.support import corpus, prose, stored
 
 PARTS = ["inter", "nation", "al", "a", "aaaa", " ", "     ", "▁", "\n", ";\r", "\x00", "==", "é", "你好", "🦩", "<s>", "7"]
+TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=4), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def counter():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=4), max_size=25).map("".join), min_size=1, max_size=3))
+@given(st.lists(TEXTS, min_size=1, max_size=3))
 def test_every_prefix_is_exact(library, counter, texts):
     expected = [[len(library.encode(text[:end])) for end in range(len(text) + 1)] for text in texts]
     assert counter.tables(pa.array(["skipped", *texts])[1:]).to_pylist() == expected

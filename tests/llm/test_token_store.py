@@ -20,7 +20,7 @@ from lendspark.llm.seekable import DamagedFile, TokenFileReader, TokenFileWriter
 from lendspark.llm.token_store import Encoder, read_token_store, write_token_store
 from tests.llm.support import corpus, prose, stored
 
-PARTS = ["a", "It", "'s", " ", "\n", "\x0b", "\x1c", " ", "́", "é", "Σ", "İ", "12", "!", "😀", "<|endoftext|>"]
+PARTS = ["a", "It", "'s", " ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "é", "Σ", "İ", "12", "!", "😀", "<|endoftext|>"]
 DOCUMENTS = {5: [7, 8, 9] * 40, None: [1], -2: [65_535, 1]}
 
 
@@ -89,7 +89,8 @@ def test_odd_rows_round_trip_through_several_files(spark, tmp_path):
         expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert sorted(read_token_store(spark, folder).collect(), key=lambda row: row.start) == expected
-    assert sorted(read_token_store(spark, folder, [4, 33, 99]).collect()) == [row for row in expected if row[0] in (4, 33)]
+    requested = read_token_store(spark, folder, [4, 33, 99])
+    assert sorted(requested.collect()) == [row for row in expected if row[0] in (4, 33)]
     with pytest.raises(FileExistsError):
         write_token_store(corpus(spark, rows), folder, path, 1)
 
