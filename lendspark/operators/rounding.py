@@ -1,65 +1,85 @@
-"""Rounding fractional loans to whole shares without losing income: pipage rounding (Ageev and Sviridenko, 2004)."""
+"""Rounding fractional loans to whole shares without losing income, by Euler partitions (Gabow, 1976).
 
-from collections import defaultdict
+Fractions are written in binary and cleared from the last digit on. At each digit, the loans that have
+it set are paired up within every book and within every ticker. The pairs chain into paths and
+cycles, along which loans go up and down in turn, so a pair's total stays as it is. Of a chain's two
+alternating *teams*, the one that earns more goes up. A loan is left unpaired only where a total is odd,
+and an odd total has room for one more.
 
-import pandas as pd
-from pyspark.sql import DataFrame
+Teams find their name by pointer doubling, so a chain of any length is spread over all tasks.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.operators.series import number_rows
+from lendspark.operators.skew import Groups
+from lendspark.workspace import as_table, materialize
+
+KEYS = ["book_id", "ticker"]
+# A fraction that floating-point error left just below a binary digit still counts as reaching it.
+NEARLY = 1e-6
 
-LOANS_PER_GROUP = 5_000
-NEARLY_WHOLE = 1e-6
 
+def binary_fraction(shares: Column, digits: int) -> Column:
+    """The fractional part in whole units of ``2 ** -digits``, rounded down."""
+    return F.floor(shares % 1 * 2**digits + NEARLY)
 
-def round_together(loans: DataFrame) -> DataFrame:
+
+def round_together(loans: DataFrame, digits: int) -> DataFrame:
     """Round each loan's ``shares`` up or down, so that every book's and ticker's total is rounded likewise.
 
-    Fractions are traded within groups of at most ``LOANS_PER_GROUP`` loans. A total that spans
-    several groups may be off by a share for each.
+    Only the first ``digits`` binary digits of a fraction count. The income of those is not lowered.
     """
+    fractions = loans.select(*KEYS, "predicted_rate", binary_fraction(F.col("shares"), digits).alias("units"))
+    open_loans = materialize(number_rows(fractions.where(F.col("units") > 0), [], KEYS, "loan"))
+    for _ in range(digits):
+        rising = _rising(open_loans.where(F.col("units") % 2 == 1))
+        halved = F.shiftright(F.col("units") + F.coalesce("rise", F.lit(0)), 1)
+        open_loans = as_table(open_loans.join(rising, "loan", "left").withColumn("units", halved).drop("rise"))
+    whole = F.floor("shares") + F.coalesce("units", F.lit(0))
+    return loans.join(open_loans.select(*KEYS, "units"), KEYS, "left").withColumn("shares", whole).drop("units")
+
+
+def _rising(odd: DataFrame) -> DataFrame:
+    """The loans whose team earns more than its rival, or has none."""
+    paired = materialize(_with_partner(_with_partner(odd, "book_id", "book_partner"), "ticker", "ticker_partner"))
+    teams = _teams(paired)
+    rivals = teams.toDF("partner", "rival")
+    members = paired.withColumn("partner", F.coalesce("book_partner", "ticker_partner", "loan"))
+    members = materialize(members.join(teams, "loan").join(rivals, "partner"))
+    incomes = materialize(members.groupBy("team", "rival").agg(F.sum("predicted_rate").alias("income")))
+    against = incomes.select(F.col("team").alias("rival"), F.col("income").alias("rival_income"))
+    income, rival_income = F.col("income"), F.col("rival_income")
+    wins = (income > rival_income) | ((income == rival_income) & (F.col("team") <= F.col("rival")))
+    winners = incomes.join(against, "rival").where(wins).select("team", F.lit(1).alias("rise"))
+    return Groups.measure(members, ["team"]).lookup(members, winners, "inner").select("loan", "rise")
+
+
+def _with_partner(loans: DataFrame, party: str, name: str) -> DataFrame:
+    """Pair each book's or ticker's loans in order. An odd one out gets null."""
+    pair = Window.partitionBy(party, F.shiftright(F.col("place") - 1, 1))
+    other = F.nullif(F.sum("loan").over(pair) - F.col("loan"), F.lit(0))
+    return number_rows(loans, [party], ["loan"], "place").withColumn(name, other).drop("place")
+
 
-    def settle(group: pd.DataFrame) -> pd.DataFrame:
-        """Shift fractions along alternating trails of loans, in the direction that pays, until all are 0 or 1."""
-        ends = [{("book", book), ("ticker", ticker)} for book, ticker in zip(group.book_id, group.ticker)]
-        parts, rates = list(group.fraction), list(group.predicted_rate)
-        unsettled = defaultdict(set)
-        for loan, parties in enumerate(ends):
-            for party in parties:
-                unsettled[party].add(loan)
-
-        def walk(party: tuple) -> tuple[list[int], tuple]:
-            """Follow unsettled loans to a dead end, or until they close a cycle, which is then all that is kept."""
-            trail, visited = [], {}
-            while party not in visited:
-                visited[party] = len(trail)
-                loan = min(unsettled[party].difference(trail[-1:]), default=None)
-                if loan is None:
-                    return trail, party
-                trail.append(loan)
-                (party,) = ends[loan] - {party}
-            return trail[visited[party] :], party
-
-        for origin in sorted(unsettled):
-            while unsettled[origin]:
-                trail, _ = walk(walk(origin)[1])
-                lose, gain = sorted((trail[::2], trail[1::2]), key=lambda side: sum(rates[loan] for loan in side))
-                shift = min([1 - parts[loan] for loan in gain] + [parts[loan] for loan in lose])
-                for loan, change in [(loan, shift) for loan in gain] + [(loan, -shift) for loan in lose]:
-                    parts[loan] += change
-                    if not NEARLY_WHOLE < parts[loan] < 1 - NEARLY_WHOLE:
-                        for party in ends[loan]:
-                            unsettled[party].remove(loan)
-        return group[["book_id", "ticker"]].assign(extra=[round(part) for part in parts])
-
-    keys = ["book_id", "ticker"]
-    fractions = loans.select(*keys, "predicted_rate", (F.col("shares") % 1).alias("fraction"))
-    is_open = F.col("fraction").between(NEARLY_WHOLE, 1 - NEARLY_WHOLE)
-    open_loans = number_rows(fractions.where(is_open), [], keys, "place")
-    extras = (
-        open_loans.withColumn("group", F.ceil(F.col("place") / LOANS_PER_GROUP))
-        .groupBy("group")
-        .applyInPandas(lambda group: settle(group.sort_values("place")), "book_id long, ticker string, extra long")
-    )
-    whole = F.coalesce(F.floor("shares") + F.col("extra"), F.floor(F.col("shares") + 0.5))
-    return loans.join(extras, keys, "left").withColumn("shares", whole).drop("extra")
+def _teams(paired: DataFrame) -> DataFrame:
+    """Each loan's ``team``: the smallest loan of it on a cycle, and minus its last loan on a path."""
+    second_steps = paired.select(F.col("book_partner").alias("loan"), F.col("ticker_partner").alias("next")).dropna()
+    name = F.when(F.col("next").isNull(), -F.col("loan")).otherwise(F.col("loan"))
+    state = materialize(paired.join(second_steps, "loan", "left").select("loan", "next", name.alias("team")))
+    while True:
+        # A loan that has reached the end of its path looks at itself, so no key is looked at more than twice.
+        ahead = state.select("loan", "next", "team").toDF("target", "next_ahead", "team_ahead")
+        state = as_table(
+            state.withColumn("target", F.coalesce("next", "loan"))
+            .join(ahead, "target")
+            .select(
+                "loan",
+                F.col("next_ahead").alias("next"),
+                F.least("team", "team_ahead").alias("team"),
+                (F.col("team_ahead") < F.col("team")).alias("changed"),
+            )
+        )
+        if not state.agg(F.bool_or("changed")).first()[0]:
+            return state.select("loan", "team")

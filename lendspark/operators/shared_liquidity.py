@@ -11,7 +11,9 @@ Any prices also give an upper bound on the best possible income, by linear-progr
 the search does not guess when to stop: it ends when whole shares provably reach the target.
 """
 
+import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,14 @@ from lendspark.functions.numeric import total
 from lendspark.functions.running import running_sum
 from lendspark.operators.allocation import serve, with_caps
 from lendspark.operators.books import market_limit
-from lendspark.operators.rounding import round_together
+from lendspark.operators.rounding import binary_fraction, round_together
 from lendspark.operators.series import Series, descending
 from lendspark.operators.skew import Groups
-from lendspark.workspace import materialize
+from lendspark.workspace import as_table, materialize
 
 TARGET_SHARE = 0.99
-MAX_STEPS = 100
+# The search has stalled when so many steps close less than this share of what is left to the optimum.
+STALL_STEPS, STALL_GAIN = 30, 0.001
 # Demand goes from nothing to the cap over a price band of this share of the rate. A narrow band
 # settles easy cases in a few steps; widening it lets prices travel in hard ones.
 FIRST_BAND = 0.25
@@ -35,6 +38,10 @@ WIDEST_BAND = 1.0
 SMALLEST_RATE = 1e-100
 # Demand that fills a limit exactly must not count as over it through rounding.
 SLACK = 1e-9
+# The binary digits of a fraction that the slack leaves meaningful.
+MOST_DIGITS = 30
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -58,7 +65,11 @@ class _Side:
 
 
 def allocate_jointly(candidates: DataFrame, books: Groups, target_share: float = TARGET_SHARE) -> JointAllocation:
-    """Give screened candidates whole shares within all limits, worth at least ``target_share`` of the optimum."""
+    """Give screened candidates whole shares within all limits, worth at least ``target_share`` of the optimum.
+
+    Should the prices stall before that is proved, the result is the last allocation, with a warning.
+    It keeps every limit, and its income and bound say how close it is.
+    """
     capped = materialize(with_caps(candidates))
     tickers = Groups.measure(capped, ["ticker"])
     sides = (
@@ -73,24 +84,27 @@ def allocate_jointly(candidates: DataFrame, books: Groups, target_share: float =
     can_earn = (F.col("predicted_rate") > 0) & (F.col("room") > 0)
     state = offers.where(can_earn).withColumns({"shares": F.col("room") / 2, "book_price": F.lit(0.0)})
 
-    bound = float("inf")
-    for step in range(MAX_STEPS):
-        band = min(WIDEST_BAND, FIRST_BAND * BAND_GROWTH**step) * F.greatest("predicted_rate", F.lit(SMALLEST_RATE))
+    bound, width, gaps = float("inf"), FIRST_BAND, []
+    for step in count(1):
+        band = width * F.greatest("predicted_rate", F.lit(SMALLEST_RATE))
         state = materialize(_with_clearing_prices(state, sides[0], band))
-        state = materialize(_with_clearing_prices(state, sides[1], band).withColumn("shares", _demand(band)))
+        state = as_table(_with_clearing_prices(state, sides[1], band).withColumn("shares", _demand(band)))
         within_reach, step_bound = _income_range(state)
-        bound = min(bound, step_bound)
-        if within_reach < target_share * bound:
-            continue
-        for rounding in (_round_up, _round_without_loss):
-            granted = materialize(_enforce_limits(rounding(state, tickers), sides))
-            income = granted.agg(total(F.col("predicted_rate") * F.col("shares"))).first()[0]
+        bound, width = min(bound, step_bound), min(WIDEST_BAND, width * BAND_GROWTH)
+        gaps.append(max(bound - within_reach, SLACK * bound))
+        stalled = step > STALL_STEPS and not min(gaps) < (1 - STALL_GAIN) * min(gaps[:-STALL_STEPS])
+        if within_reach >= target_share * bound or stalled:
+            # A binary digit costs about as much as a step, and later steps need fewer. So the two take turns.
+            granted, income = _whole_shares(state, sides, target_share * bound, min(step + 1, MOST_DIGITS))
             if income >= target_share * bound:
-                rows = granted.unionByName(offers.where(~can_earn), allowMissingColumns=True)
-                shares = F.coalesce("shares", F.lit(0)).alias("allocation_shares")
-                rows = rows.select("book_id", "ticker", "predicted_rate", "cap_shares", shares)
-                return JointAllocation(rows, income, bound, step + 1)
-    raise RuntimeError(f"no allocation was proved to reach {target_share:.1%} of the optimum in {MAX_STEPS} steps")
+                break
+            if stalled:
+                log.warning("the search stalled at an income of %g, and no allocation exceeds %g", income, bound)
+                break
+    rows = granted.unionByName(offers.where(~can_earn), allowMissingColumns=True)
+    shares = F.coalesce("shares", F.lit(0)).alias("allocation_shares")
+    allocated = rows.select("book_id", "ticker", "predicted_rate", "cap_shares", shares)
+    return JointAllocation(allocated, income, bound, step)
 
 
 def _margin() -> Column:
@@ -135,15 +149,29 @@ def _income_range(state: DataFrame) -> tuple[float, float]:
     return tickers.unionByName(books, allowMissingColumns=True).agg(total("income"), total("bound")).first()
 
 
-def _round_up(state: DataFrame, tickers: Groups) -> DataFrame:
-    return state.withColumn("shares", F.ceil(F.col("shares") * (1 - 2 * SLACK)))
+def _whole_shares(state: DataFrame, sides: tuple[_Side, ...], goal: float, most_digits: int) -> tuple[DataFrame, float]:
+    """Whole shares within all limits, and their income.
+
+    Rounding up and cutting back reaches the ``goal`` unless books are so small that single shares
+    matter. Then the loans are rounded together, from as few digits of their fractions as reach it.
+    """
 
+    def within_limits(rounded: DataFrame) -> tuple[DataFrame, float]:
+        granted = materialize(_enforce_limits(rounded, sides))
+        return granted, granted.agg(total(F.col("predicted_rate") * shares)).first()[0]
 
-def _round_without_loss(state: DataFrame, tickers: Groups) -> DataFrame:
-    """For books so small that single shares matter."""
-    demand = state.groupBy("ticker").agg(F.sum("shares").alias("demand"))
+    shares = F.col("shares")
+    granted, income = within_limits(state.withColumn("shares", F.ceil(shares * (1 - 2 * SLACK))))
+    if income >= goal:
+        return granted, income
+    demand = state.groupBy("ticker").agg(F.sum(shares).alias("demand"))
     kept = F.least(F.try_divide("market_limit", "demand"), F.lit(1))
-    return round_together(tickers.lookup(state, demand, "inner").withColumn("shares", kept * F.col("shares")))
+    loans = materialize(sides[0].groups.lookup(state, demand, "inner").withColumn("shares", kept * shares))
+    choices = range(1, most_digits + 1)
+    shortened = (F.floor(shares) + binary_fraction(shares, digits) / 2**digits for digits in choices)
+    incomes = loans.agg(*(total(F.col("predicted_rate") * each) for each in shortened)).first()
+    enough = [digits for digits, reached in zip(choices, incomes) if reached >= goal]
+    return within_limits(round_together(loans, enough[0])) if enough else (granted, income)
 
 
 def _enforce_limits(rows: DataFrame, sides: tuple[_Side, ...]) -> DataFrame:

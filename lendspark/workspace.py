@@ -90,3 +90,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back. This is for state that a loop joins with itself.
+
+    A checkpoint inherits the estimated size of its plan. Every such join squares that number, and
+    after a few dozen the planner spends all its time multiplying. A table has its true size.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

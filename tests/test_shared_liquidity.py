@@ -3,9 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+from lendspark.operators import shared_liquidity
 from lendspark.operators.rounding import round_together
 from lendspark.plans.books import shared_liquidity_allocation
 from lendspark.plans.books_sql import CAPPED_CANDIDATES
+from lendspark.plans.inputs import usable_candidates
 from lendspark.sources.store import Store
 from tests.support import deliver, moment, sql_rows
 
@@ -93,13 +95,27 @@ def test_single_shares_at_equal_rates_are_all_placed(spark, tmp_path):
     assert sum(check_allocation(spark, write_books(tmp_path, 1, ring), tmp_path / "out").values()) == 7
 
 
+def test_thousands_of_one_share_books_are_rounded_together(spark, tmp_path):
+    offers = [(book, f"T{(book + step) % 3000}", 0.01) for book in range(3000) for step in (0, 701, 1499, 2311)]
+    rows = shared_liquidity_allocation(spark, write_books(tmp_path, 1, offers)).where("allocation_shares > 0").collect()
+    assert {row.allocation_shares for row in rows} == {1}
+    assert len({row.book_id for row in rows}) == len({row.ticker for row in rows}) == len(rows) >= 2970
+
+
+def test_a_stalled_search_ends_with_a_valid_allocation_and_says_so(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(shared_liquidity, "STALL_STEPS", 1)
+    data = write_books(tmp_path, 100, [(1, "A", 0.02)])
+    result = shared_liquidity.allocate_jointly(*usable_candidates(spark, data), target_share=1.5)
+    assert result.rows.first().allocation_shares == 100 and "stalled" in caplog.text
+
+
 def test_rounding_keeps_totals_within_a_share_and_loses_no_income(spark):
     chance = random.Random(2)
     loans = [
         (book, f"T{ticker}", chance.random(), chance.randrange(20) / 4) for book in range(15) for ticker in range(9)
     ]
     schema = "book_id long, ticker string, predicted_rate double, shares double"
-    rounded = round_together(spark.createDataFrame(loans, schema)).collect()
+    rounded = round_together(spark.createDataFrame(loans, schema), digits=2).collect()
     change = Counter()
     for (book, ticker, rate, before), row in zip(loans, sorted(rounded), strict=True):
         for party in (book, ticker, (book, ticker)):
