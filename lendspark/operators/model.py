@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions import metrics
 from lendspark.operators.features import FEATURES
+from lendspark.operators.quantiles import quantiles
 from lendspark.operators.series import descending, number_rows
 from lendspark.workspace import materialize, shuffle_partitions
 
@@ -30,8 +31,6 @@ BINS = [f"{name}_bin" for name in FEATURES]
 VECTOR = "feature_vector"
 WEIGHT = "cell_rows"
 PREDICTION = "predicted_rate"
-# Bin edges are placed from about this many rows. Every row then counts in the fit.
-ROWS_FOR_EDGES = 50_000
 # Below this many cells a boosting task costs more to start than to run.
 MIN_CELLS_PER_TASK = 40_000
 TREES_PER_CHECKPOINT = 10
@@ -128,11 +127,16 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
 
 def _bin_edges(training: DataFrame, count: int, bins: int) -> list[list[float]]:
-    """Quantiles of each feature, spaced closer in the tails, where equal shares of rows span the widest ranges."""
-    fractions = [(1 - math.cos(math.pi * edge / bins)) / 2 for edge in range(1, bins)]
-    sample = training.where(F.abs(F.xxhash64("ticker", "rate_date") / 2.0**63) <= ROWS_FOR_EDGES / count)
-    quantiles = sample.agg(*(F.percentile(name, fractions) for name in FEATURES)).first()
-    return [sorted({-math.inf, *filter(math.isfinite, edges), math.inf}) for edges in quantiles]
+    """Quantiles of each feature over all rows, in single precision.
+
+    They are spaced closer in the tails, where equal shares of rows span the widest ranges.
+    """
+
+    def band(share: Column) -> Column:
+        return F.least(F.floor(F.acos(1 - 2 * share) * bins / math.pi), F.lit(bins - 1))
+
+    edges = quantiles(training.select(*(F.col(name).cast("float") for name in FEATURES)), count, band)
+    return [[-math.inf, *(list(filter(math.isfinite, edges[name])) or [0.0]), math.inf] for name in FEATURES]
 
 
 def _cells(binned: DataFrame, label: str, tasks: int) -> DataFrame:
