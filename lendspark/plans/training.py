@@ -16,7 +16,8 @@ from lendspark.operators.model import RateModel, TreeSettings, accuracy, fit, sc
 from lendspark.plans.inputs import latest_feature_rows, recorded_rates
 from lendspark.publishing import report
 from lendspark.sources.filesystem import fingerprint
-from lendspark.sources.models import MODEL, load_model, save_model
+from lendspark.sources.models import MODEL, load_model, model_store, save_model
+from lendspark.sources.paths import current_path
 from lendspark.sources.store import Store
 from lendspark.sources.tables import table_path
 from lendspark.workspace import materialize, named_folder
@@ -60,12 +61,13 @@ class ModelSpec:
         """The root of the model's store."""
         if self.model_dir:
             return self.model_dir
-        data = fingerprint(self.spark, self.rates_path or table_path(self.data_dir, "rate_history"))
+        rates = current_path(self.spark, self.rates_path or table_path(self.data_dir, "rate_history"))
+        data = fingerprint(self.spark, rates)
         return named_folder(self.spark, "models/" + "-".join(map(str, (self.label, *astuple(self.settings), data))))
 
     def store(self) -> Store:
         """The model's store, as last committed."""
-        return Store(self.spark, self.folder)
+        return model_store(self.spark, self.folder)
 
     def split_rows(self) -> DataFrame:
         """The labelled feature rows with their ``split``: by position, or for the next-day model by date."""
@@ -83,7 +85,7 @@ class ModelSpec:
         """The saved model, which is trained and saved first only if it is absent."""
         if MODEL not in self.store():
             self.train(rows)
-        return load_model(self.store())
+        return load_model(self.store(), self.label)
 
     def score_latest(self) -> DataFrame:
         """The saved model's ``predicted_rate`` for each ticker on the latest feature date."""

@@ -1,5 +1,8 @@
 """Small file operations through Hadoop, so that any storage the cluster can reach will do."""
 
+from collections.abc import Iterable
+from typing import Any
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,25 @@ class FileSystem:
         return self._files.isFile(self._path(path))
 
     def size(self, path: str) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
+    def first_data_file(self, pattern: str) -> str | None:
+        """One file that Spark would read for a path or pattern; None if its folders hold none."""
+
+        def search(statuses: Iterable[Any]) -> str | None:
+            for status in statuses:
+                if status.isFile():
+                    return status.getPath().toString()
+                children = self._files.listStatus(status.getPath())
+                if found := search(each for each in children if not each.getPath().getName().startswith(("_", "."))):
+                    return found
+            return None
+
+        matches = self._files.globStatus(self._path(pattern))
+        if not matches:
+            raise FileNotFoundError(f"nothing lies at {pattern}")
+        return search(matches)
 
     def address(self, path: str) -> str:
         """The path with its scheme and host, so that it means the same on every machine."""

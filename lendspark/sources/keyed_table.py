@@ -11,8 +11,10 @@ from lendspark.operators.versions import latest
 from lendspark.sources.store import Store
 
 REVISION = "_revision"
-# A partition is rewritten as one folder once upserts have left it with more than this many.
+# A partition's newer folders are merged once upserts have left it with more than this many.
 MAX_FOLDERS = 8
+# A change to at most this many keys is looked up by a filter that reaches the files. A larger one scans its partitions.
+MAX_FILTER_KEYS = 500
 
 
 @dataclass(frozen=True)
@@ -27,14 +29,23 @@ class KeyedTable:
     """An upsert appends its rows; ``resolve`` picks each key's winner when the table is read or compacted.
 
     ``resolve`` must give the same answer however its input was batched or repeated, which makes
-    upserts safe to replay. All versions of a key must fall in the same ``partition``.
+    upserts safe to replay. All versions of a key must fall in the same ``partition``. ``sort_by`` may
+    name an integer part of the key, by which ``touched_by`` then finds its rows within the files.
     """
 
-    def __init__(self, store: Store, name: str, partition: Column, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        partition: Column,
+        resolve: Callable[[DataFrame], DataFrame],
+        sort_by: str | None = None,
+    ) -> None:
         self.store = store
         self.name = name
         self.partition = partition
         self.resolve = resolve
+        self.sort_by = sort_by
 
     def upsert(self, rows: DataFrame) -> Change:
         """Insert new keys and update known ones."""
@@ -50,18 +61,35 @@ class KeyedTable:
         if not self._crowded(1) & change.partitions:
             return changed
         rows = self.read(change.partitions).withColumns(derived_keys)
+        if self.sort_by in keys:
+            values = [value for (value,) in changed.select(self.sort_by).distinct().take(MAX_FILTER_KEYS + 1)]
+            if len(values) <= MAX_FILTER_KEYS:
+                # Parquet skips pages for each of several equalities, but only outside the whole range of a long list.
+                rows = rows.where(" OR ".join(f"{self.sort_by} = {value:d}" for value in values))
         return restrict(rows, changed.select(*keys, *derived_keys))
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions with more than ``max_folders`` folders, keeping current rows only."""
-        if crowded := self._crowded(max_folders):
-            self.store.append(self.name, self._current(crowded), self.partition, replacing=crowded)
+    def compact(self) -> None:
+        """Rewrite each partition that has several folders as one, keeping current rows only."""
+        folders = self.store.folders(self.name)
+        self._merge({folder for key in self._crowded(1) for folder in folders[key]})
 
     def _append(self, rows: DataFrame) -> Change:
-        self.compact(MAX_FOLDERS)
-        written = self.store.append(self.name, rows, self.partition)
+        folders = self.store.folders(self.name)
+        self._merge({folder for key in self._crowded(MAX_FOLDERS) for folder in self._newer(folders[key])})
+        written = self.store.append(self.name, rows, self.partition, sort_by=self.sort_by)
         return Change(self.store.read_folders(self.name, written.values()), frozenset(written))
 
+    def _newer(self, folders: Sequence[str]) -> Sequence[str]:
+        """The last two folders at least, but no early one that outweighs all after it: it would be copied in vain."""
+        sizes = [self.store.size(folder) for folder in folders]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), -2)
+        return folders[first:]
+
+    def _merge(self, folders: Collection[str]) -> None:
+        if folders:
+            rows = self.resolve(self.store.read_folders(self.name, folders))
+            self.store.append(self.name, rows, self.partition, replacing=folders, sort_by=self.sort_by)
+
     def _crowded(self, max_folders: int) -> set[str]:
         return {key for key, folders in self.store.folders(self.name).items() if len(folders) > max_folders}
 

@@ -1,9 +1,11 @@
 """Saved rate models: an MLlib pipeline folder, committed together with its description."""
 
 import logging
+import re
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
 from lendspark.operators.features import FEATURES
 from lendspark.operators.model import RateModel, TreeSettings
@@ -15,8 +17,9 @@ log = logging.getLogger(__name__)
 
 
 def save_model(store: Store, model: RateModel | None) -> None:
-    """Replace the store's model, inside a transaction. A fit that had no rows leaves it as it is."""
+    """Replace the store's model, inside a transaction. A fit that had no rows leaves it without one."""
     if model is None:
+        store.drop(MODEL)
         return
     store.write_files(MODEL, model.pipeline.save)
     log.info("saving a model of %s in %s", model.label, store.root)
@@ -29,11 +32,20 @@ def save_model(store: Store, model: RateModel | None) -> None:
     }
 
 
-def load_model(store: Store) -> RateModel | None:
-    """The store's model, from storage alone; None if it has none."""
+def model_store(spark: SparkSession, path: str) -> Store:
+    """The store at a path, or the one in which the path is a model's folder, as a job reports it."""
+    enclosing = Store(spark, re.sub(rf"/{MODEL}/[0-9]+-[0-9a-f]{{8}}/?\Z", "", path))
+    return enclosing if enclosing.revision else Store(spark, path)
+
+
+def load_model(store: Store, label: str | None = None) -> RateModel | None:
+    """The store's model, from storage alone; None if it has none. One of other features or another label is refused."""
     if MODEL not in store:
         return None
     saved = store.notes[MODEL]
+    if saved["features"] != list(FEATURES) or label not in (None, saved["label"]):
+        found, wanted = f"{saved['label']} from {saved['features']}", f"{label or saved['label']} from {list(FEATURES)}"
+        raise ValueError(f"the model in {store.root} predicts {found}, not {wanted}")
     pipeline = PipelineModel.load(store.path(MODEL))
     settings = TreeSettings(**saved["settings"])
     return RateModel(pipeline, saved["label"], settings, saved["train_rows"], saved["train_means"])

@@ -30,6 +30,7 @@ PARTITION = "part"
 UNPARTITIONED = ""
 # A reader of a running stream's tables has this many commits to finish before its files may go.
 KEPT_COMMITS = 40
+SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
 
 
 class Store:
@@ -66,6 +67,10 @@ class Store:
             for partition, folders in self._state["folders"].get(name, {}).items()
         }
 
+    def size(self, folder: str) -> int:
+        """The bytes in one of the store's folders."""
+        return self._files.size(folder)
+
     def path(self, name: str) -> str:
         """The current folder of an unpartitioned output."""
         self._require(name)
@@ -110,19 +115,30 @@ class Store:
         self._state["folders"][name] = {UNPARTITIONED: [folder]}
         return self.path(name)
 
-    def append(self, name: str, rows: DataFrame, partition: Column, replacing: Collection[str] = ()) -> dict[str, str]:
-        """Add rows to a table partitioned by an integer, dropping the old folders of ``replacing``.
+    def drop(self, name: str) -> None:
+        """Take an output, and the note of the same name, out of the store. Its files stay where they are."""
+        for section in ("folders", "schemas", "notes"):
+            self._state[section].pop(name, None)
+
+    def append(
+        self, name: str, rows: DataFrame, partition: Column, replacing: Collection[str] = (), sort_by: str | None = None
+    ) -> dict[str, str]:
+        """Add rows to a table partitioned by an integer, in place of the folders in ``replacing``.
 
-        Returns the new folder of each partition that received rows.
+        Files sorted by a column get small pages, so that a filter on it reads little else. Returns
+        the new folder of each partition that received rows.
         """
         folder = self._new_folder(name)
         # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
         placed = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
-        placed.write.partitionBy(PARTITION).parquet(f"{self.root}/{folder}")
+        writer = placed.write
+        if sort_by:
+            writer = placed.sortWithinPartitions(PARTITION, sort_by).write.options(**SMALL_PAGES)
+        writer.partitionBy(PARTITION).parquet(f"{self.root}/{folder}")
         self._state["schemas"][name] = rows.schema.jsonValue()
         partitions = self._state["folders"].setdefault(name, {})
-        for key in replacing:
-            del partitions[key]
+        for key, folders in partitions.items():
+            partitions[key] = [kept for kept in folders if f"{self.root}/{kept}" not in replacing]
         written = {}
         for child in self._files.names(f"{self.root}/{folder}"):
             column, _, key = child.partition("=")
