@@ -34,15 +34,21 @@ LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": p
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Shingles have ``width`` words. A tile holds about ``tile_tokens`` tokens or ``tile_sets`` sets at most."""
+    """Shingles have ``width`` words. The other sizes bound what a task holds at once, and change no result.
+
+    A tile has about ``tile_tokens`` tokens or ``tile_sets`` sets at most. A batch has ``batch_bytes`` of
+    text and takes some 25 times that in memory. Batches exchange one row with each other, so raise
+    their size with the corpus until there are far fewer of them than each has words.
+    """
 
     width: int = 5
     threshold: float = 0.8
     tile_tokens: int = 2**20
     tile_sets: int = 512
+    batch_bytes: int = 8 * 2**20
 
     def __post_init__(self) -> None:
-        if min(self.width, self.tile_tokens, self.tile_sets) < 1 or not 0 < self.ratio <= 1:
+        if min(self.width, self.tile_tokens, self.tile_sets, self.batch_bytes) < 1 or not 0 < self.ratio <= 1:
             raise ValueError("widths and sizes must be positive, and the threshold above 0 and at most 1")
 
     @property
@@ -67,7 +73,7 @@ class JaccardJoin:
     def of(cls, docs: DataFrame, settings: JoinSettings = JoinSettings()) -> JaccardJoin:
         """Order the shingle sets of ``docs`` (doc_id, text) and find the equal ones."""
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        sets = materialize(ordered_sets(texts, settings.width, settings.ratio))
+        sets = materialize(ordered_sets(texts, settings.width, settings.ratio, settings.batch_bytes))
         holders = sets.where(F.col("fingerprint").isNotNull()).select("doc_id", "fingerprint")
         twins = _with_group_totals(holders, ["fingerprint"], F.min("doc_id").alias("copy_of"))
         return cls(settings, sets, materialize(twins.where(F.col("copy_of") < F.col("doc_id")).drop("fingerprint")))

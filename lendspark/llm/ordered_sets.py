@@ -1,10 +1,10 @@
 """Shingle sets in one global order, rarest shingle first, and the prefixes through which similar ones meet.
 
-Frequencies come from the whole corpus, yet no shuffle carries a row per shingle. Documents are dealt
-into batches. Each batch sends its counts as packed arrays to the buckets that own the shingles, and
-hears back only of those that occur more than once. A shingle that a third of the corpus holds is
-thus one entry per batch. Counting goes by a shortened hash: a rare collision makes a shingle seem
-more frequent, which changes the order but never the result of a join.
+Frequencies come from the whole corpus. Documents are dealt into batches of bounded size. Each batch
+sends its counts as packed arrays to the buckets that own the shingles, and hears back only of those
+that occur more than once. A shingle that a third of the corpus holds is thus one entry per batch.
+Counting goes by a shortened hash: a rare collision makes a shingle seem more frequent, which changes
+the order but never the result of a join.
 """
 
 import math
@@ -23,7 +23,7 @@ from lendspark.llm.batches import bounded_slices, offsets_of
 from lendspark.llm.shingles import HASH_BITS, shingle_sets
 from lendspark.workspace import ship_library, shuffle_partitions
 
-BATCH_BYTES = 8 * 2**20
+HASHED_AT_ONCE = 2**19
 ROW_BYTES = 200
 COUNTS = pa.schema({"sender": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 SETS = pa.schema(
@@ -39,7 +39,7 @@ SETS = pa.schema(
 )
 
 
-def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, batch_bytes: int) -> DataFrame:
     """One row per row of ``texts`` (doc_id, text that is not null), with the size of its shingle set.
 
     A set that could link to another has a fingerprint and its ``tokens``: the shingles that are not its
@@ -48,7 +48,8 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
     """
     ship_library(texts.sparkSession)
     weight = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    parts = max(shuffle_partitions(texts.sparkSession), math.ceil(weight / BATCH_BYTES))
+    tasks = shuffle_partitions(texts.sparkSession)
+    parts = tasks * max(1, math.ceil(weight / batch_bytes / tasks))
 
     def count_batch(batch: pa.Table) -> pa.Table:
         keys, counts = np.unique(_keys(np.concatenate(_sets(batch, width)), parts), return_counts=True)
@@ -64,14 +65,14 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
         return _described(batch["doc_id"].to_pylist(), by_document, threshold)
 
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
-    batches = texts.withColumn("batch", batch).repartitionById(parts, "batch").groupBy("batch")
-    sent = batches.applyInArrow(count_batch, spark_schema(COUNTS)).repartitionById(parts, "bucket")
-    replies = sent.groupBy("bucket").applyInArrow(_total_bucket, spark_schema(COUNTS)).repartitionById(parts, "sender")
+    batches = texts.withColumn("batch", batch).repartitionById(tasks, "batch").groupBy("batch")
+    sent = batches.applyInArrow(count_batch, spark_schema(COUNTS)).repartitionById(tasks, "bucket")
+    replies = sent.groupBy("bucket").applyInArrow(_total_bucket, spark_schema(COUNTS)).repartitionById(tasks, "sender")
     return batches.cogroup(replies.groupBy("sender")).applyInArrow(order_batch, spark_schema(SETS))
 
 
 def _sets(batch: pa.Table, width: int) -> list[np.ndarray]:
-    slices = bounded_slices(batch.to_batches(), limit=BATCH_BYTES // 16)
+    slices = bounded_slices(batch.to_batches(), limit=HASHED_AT_ONCE)
     return [each for part in slices for each in shingle_sets(part["text"], width)]
 
 
