@@ -13,11 +13,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.plans.catalog import JOBS
+from lendspark.plans.catalog import CHAINED_JOBS, JOBS
 from lendspark.session import build_session
 from lendspark.sources.store import Store
 
 SHOW = "show"
+COMMANDS = JOBS | CHAINED_JOBS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("lendspark").setLevel(logging.INFO)
     spark = build_session(options["master"])
     if options["job"] != SHOW:
-        run_job(spark, JOBS[options["job"]], options)
+        run_job(spark, COMMANDS[options["job"]], options)
     store = Store(spark, options["output_dir"])
     outputs = {name: [path for paths in store.folders(name).values() for path in paths] for name in store}
     print(json.dumps({"outputs": outputs, "reports": store.notes.get("reports", {})}, indent=2))
@@ -41,10 +42,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendspark", description="Borrow-rate forecasting and inventory allocation.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     commands.add_parser(SHOW, parents=[common], help="Print the current outputs and reports of an output folder.")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=inspect.getdoc(job))
-        command.add_argument("--data-dir", default=".", help="the folder that holds the input tables")
+        if name in JOBS:
+            command.add_argument("--data-dir", default=".", help="the folder that holds the input tables")
         for option, default in _keyword_defaults(job).items():
             fields = dataclasses.asdict(default) if dataclasses.is_dataclass(default) else {option: default}
             for field, value in fields.items():
@@ -56,7 +58,7 @@ def run_job(spark: SparkSession, job: Callable[..., DataFrame], options: dict[st
     """Call a job. What it returns is stored as ``result``, unless the job has stored it already."""
     keywords = {name: _argument(name, default, options) for name, default in _keyword_defaults(job).items()}
     if "output_dir" in inspect.signature(job).parameters:
-        job(spark, options["data_dir"], options["output_dir"], **keywords)
+        job(spark, *(options[folder] for folder in ("data_dir", "output_dir") if folder in options), **keywords)
     else:
         result = job(spark, options["data_dir"], **keywords)
         with Store(spark, options["output_dir"]).transaction() as store:
@@ -71,8 +73,8 @@ def _keyword_defaults(job: Callable[..., DataFrame]) -> dict[str, Any]:
 def _option_like(default: Any) -> dict[str, Any]:
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction, "default": default}
-    if default is None:
-        return {"metavar": "PATH"}
+    if default is None or default is inspect.Parameter.empty:
+        return {"metavar": "PATH", "required": default is not None}
     return {"type": type(default), "default": default, "help": "default: %(default)s"}
 
 

@@ -133,6 +133,19 @@ def filled_closes(bars: DataFrame, calendar: Calendar, start: Column | int | Non
     return stretched.select("ticker", "bar_date", "position", F.col("filled_close").alias("close_price"))
 
 
+def condense_history(bars: DataFrame, calendar: Calendar, start: int) -> DataFrame:
+    """The bars from position ``start`` on, and per ticker one just before it that has the last of its older closes."""
+    is_recent = F.col("own_date") >= calendar.date(start)
+    return (
+        bars.withColumnRenamed("bar_date", "own_date")
+        .groupBy("ticker", F.greatest("own_date", calendar.date(start - 1)).alias("bar_date"))
+        .agg(
+            last_known("close_price", "own_date").alias("close_price"),
+            F.max(F.when(is_recent, F.col("volume"))).alias("volume"),
+        )
+    )
+
+
 def trim_history(bars: DataFrame, calendar: Calendar, start: int, keep_whole: DataFrame | None = None) -> DataFrame:
     """Spare the shuffle the bars that cannot affect a filled close from position ``start`` on.
 

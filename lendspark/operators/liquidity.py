@@ -1,9 +1,11 @@
 """Average daily volume, taken over market dates rather than a ticker's own bars."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.operators.calendar import Calendar, along_calendar
+from lendspark.operators.skew import Groups
+from lendspark.workspace import materialize
 
 VOLUME_DATES = 20
 
@@ -24,6 +26,16 @@ def latest_liquidity(bars: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def volumes_by_market(bars: DataFrame, market: str) -> DataFrame:
+    """Each ticker's ``avg_daily_volume`` where the column ``market`` divides the bars into markets with own dates."""
+    volumes = materialize(bars.select(market, "ticker", "bar_date", "volume"))
+    age = F.row_number().over(Window.partitionBy(market).orderBy(F.desc("bar_date")))
+    dates = volumes.select(market, "bar_date").distinct().withColumn("age", age)
+    last_dates = dates.where(F.col("age") <= VOLUME_DATES)
+    recent = Groups.measure(volumes, [market, "bar_date"]).lookup(volumes, last_dates, "left_semi")
+    return recent.groupBy(market, "ticker").agg(F.avg("volume").alias("avg_daily_volume"))
+
+
 def on_last_dates(bars: DataFrame, calendar: Calendar, dates: int) -> DataFrame:
     """The bars on the calendar's last ``dates`` dates."""
     return bars.where(F.col("bar_date") >= calendar.date(calendar.start_of_last(dates)))

@@ -16,6 +16,7 @@ from lendspark.operators.skew import Groups
 DEFAULT_PERIOD_MONTHS = 12
 # Longer than any history, yet short enough for date arithmetic not to overflow.
 LONGEST_PERIOD_MONTHS = 12 * 100_000
+DAILY = "1d"
 INTERVAL_UNITS = {"1wk": "week", "1mo": "month"}
 
 
@@ -86,6 +87,20 @@ def resample_daily(bars: DataFrame, intervals: Sequence[str] = tuple(INTERVAL_UN
     return labelled.groupBy("bar_interval", "ticker", "period_start").agg(*_period_bar("bar_date"))
 
 
+def at_interval(bars: DataFrame, interval: str) -> DataFrame:
+    """Daily bars as they are (``1d``), or one per week (``1wk``) or month (``1mo``), dated by its first day.
+
+    Every column besides bar_date, close_price and volume identifies the series.
+    """
+    if interval == DAILY:
+        return bars
+    if interval not in INTERVAL_UNITS:
+        raise ValueError(f"the interval must be one of {', '.join([DAILY, *INTERVAL_UNITS])}, not {interval}")
+    series = bars.drop("bar_date", "close_price", "volume").columns
+    periods = bars.withColumnRenamed("bar_date", "day").withColumn("bar_date", F.trunc("day", INTERVAL_UNITS[interval]))
+    return periods.groupBy(*series, "bar_date").agg(*_period_bar("day")).select(*bars.columns)
+
+
 def resample_live(bars: DataFrame, minutes: Sequence[int] = (5, 60)) -> DataFrame:
     """Regular bars of each length in ``minutes`` from irregular intraday ones, the longer built from the shorter."""
 
@@ -108,6 +123,11 @@ def day_bars(live_bars: DataFrame) -> DataFrame:
     return by_day.agg(*_period_bar("bar_ts"), F.max("bar_ts").alias("last_ts"))
 
 
+def merge_bars(parts: DataFrame, *keys: str) -> DataFrame:
+    """One bar per key from shorter ones, each of which sums up some ``bars`` through its ``last_ts``."""
+    return parts.groupBy(*keys).agg(*_period_bar("last_ts", F.sum("bars")), F.max("last_ts").alias("last_ts"))
+
+
 def _period_bar(time: str, bars: Column | None = None) -> list[Column]:
     return [
         last_known("close_price", time).alias("close_price"),

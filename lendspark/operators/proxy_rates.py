@@ -75,12 +75,17 @@ def daily_rates(market: DataFrame, calendar: Calendar, noise: Noise = Noise()) -
     )
 
 
-def file_rates(rows: DataFrame, noise: Noise = Noise()) -> DataFrame:
-    """Noisy rates within each market file. Series run in line order; ``row_no`` is by ticker and date."""
-    closes = materialize(rows.select("file_id", "ticker", "line_no", "bar_date", "close_price"))
+def file_rates(
+    rows: DataFrame, noise: Noise = Noise(), keep: Sequence[str] = (), edition: str | None = None
+) -> DataFrame:
+    """Noisy rates within each market file. Series run in line order; ``row_no`` is by ticker and date.
+
+    Files that share an id get independent noise if they are of different editions.
+    """
+    closes = materialize(rows.select("file_id", "ticker", "line_no", "bar_date", "close_price", *keep))
     files = Groups.measure(closes, ["file_id"])
     series = Series.of(closes, files.subdivide(closes, "ticker"), ["line_no"])
-    rates = with_base_rates(series).select("file_id", "ticker", "line_no", "bar_date", "base_rate")
+    rates = with_base_rates(series).select("file_id", "ticker", "line_no", "bar_date", "base_rate", *keep)
     return number_rows(rates, files, ["ticker", "bar_date", "line_no"], "row_no").select(
         "file_id",
         "ticker",
@@ -88,7 +93,8 @@ def file_rates(rows: DataFrame, noise: Noise = Noise()) -> DataFrame:
         "bar_date",
         "row_no",
         "base_rate",
-        (F.col("base_rate") + noise.draw("file_id", "line_no", "ticker")).alias("borrow_rate"),
+        (F.col("base_rate") + noise.draw("file_id", "line_no", "ticker", F.lit(edition))).alias("borrow_rate"),
+        *keep,
     )
 
 
@@ -132,17 +138,14 @@ def affected_rates(bars: DataFrame, calendar: Calendar, changed_from: DataFrame)
     return rates.where(F.col("position") >= F.col("first_changed")).select("ticker", "bar_date", "base_rate")
 
 
-def baseline_forecast(bars: DataFrame, calendar: Calendar, condensed: DataFrame | None = None) -> DataFrame:
+def baseline_forecast(bars: DataFrame, calendar: Calendar, condensed: DataFrame) -> DataFrame:
     """Take each ticker's latest noise-free proxy rate as its forecast.
 
     The tickers and the date are those that a model would score: the latest date on which any
     ticker has a full feature window of rates. That is nearly always the last date, which needs
-    the last ``BASELINE_DATES`` dates, and older bars only of tickers without a close on the first
-    of them. ``condensed`` may stand in for ``bars`` in that step.
+    only ``condensed``: bars that give the same filled closes on the last ``BASELINE_DATES`` dates.
     """
-    start = calendar.start_of_last(BASELINE_DATES)
-    needed = trim_history(bars if condensed is None else condensed, calendar, start)
-    latest = materialize(_scorable(filled_closes(needed, calendar, start)))
+    latest = materialize(_scorable(filled_closes(condensed, calendar, calendar.start_of_last(BASELINE_DATES))))
     return on_latest_date(_scorable(filled_closes(bars, calendar))) if latest.isEmpty() else latest
 
 

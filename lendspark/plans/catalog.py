@@ -1,12 +1,14 @@
 """All jobs by name."""
 
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from lendspark.plans import (
     backtests,
     books,
+    chain,
     desk,
     features,
     files,
@@ -19,12 +21,18 @@ from lendspark.plans import (
     trades,
 )
 
-MODULES = (files, market, rates, features, models, desk, books, trades, scenarios, backtests, streams, steps)
 
-# Every public function that one of these modules defines is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in MODULES
-    for name, member in vars(module).items()
-    if not name.startswith("_") and getattr(member, "__module__", None) == module.__name__
-}
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if not name.startswith("_") and getattr(member, "__module__", None) == module.__name__
+    }
+
+
+# The jobs that read a data folder, and those that read only what earlier jobs wrote.
+JOBS = _public_functions(
+    files, market, rates, features, models, desk, books, trades, scenarios, backtests, streams, steps
+)
+CHAINED_JOBS = _public_functions(chain)

@@ -15,14 +15,16 @@ from lendspark.operators.liquidity import with_latest_liquidity, with_trailing_v
 from lendspark.operators.model import TreeSettings, score
 from lendspark.operators.skew import Groups
 from lendspark.operators.versions import current_rates
+from lendspark.plans import chain, files
 from lendspark.plans.inputs import baseline_predictions, daily_market, rate_loads
 from lendspark.plans.training import NEXT_DAY, SAME_DAY, ModelSpec, train_and_save
-from lendspark.publishing import publish_allocations, publish_market_and_rates, quarantine
+from lendspark.publishing import publish_allocations, publish_market_and_rates, quarantine, report
 from lendspark.sources.filesystem import fingerprint
 from lendspark.sources.models import load_model
+from lendspark.sources.paths import current_path
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table, table_path
-from lendspark.workspace import materialize
+from lendspark.workspace import fresh_folder, materialize
 
 ALLOCATION_COLUMNS = ("ticker", "rate_date", "predicted_rate", "avg_daily_volume", "allocation_shares")
 
@@ -114,10 +116,11 @@ def bars_to_allocations(
 
     def score_and_allocate() -> None:
         rates, market = stored_rates(), store.read("market")
-        scored = score(load_model(store), latest_features(rates, Calendar.of(rates, "rate_date"))).drop(*FEATURES)
+        snapshot = latest_features(rates, Calendar.of(rates, "rate_date"))
+        scored = score(load_model(store, SAME_DAY), snapshot).drop(*FEATURES)
         publish_allocations(store, with_latest_liquidity(scored, market, Calendar.of(market, "bar_date")), limits)
 
-    recipe = [fingerprint(spark, market_path or table_path(data_dir, "daily_bars"))]
+    recipe = [fingerprint(spark, current_path(spark, market_path or table_path(data_dir, "daily_bars")))]
     for stage, options in ((load, noise), (train, settings), (score_and_allocate, limits)):
         recipe = [*recipe, *astuple(options)]
         if store.notes.get("completed_for", [])[: len(recipe)] != recipe:
@@ -129,6 +132,38 @@ def bars_to_allocations(
     )
 
 
+def requests_to_allocations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    noise: Noise = Noise(),
+    settings: TreeSettings = TreeSettings(),
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Run fetch, rate job, trainer and allocator on each other's files, ending in one allocation file per request.
+
+    Each job has an output folder of its own under this one, and the report ``paths`` lists what they handed on.
+    """
+    root = output_dir or fresh_folder(spark)
+    fetch, rates, model, book = (f"{root}/{job}" for job in ("fetch", "rate_job", "trainer", "allocator"))
+    files.market_data_export(spark, data_dir, fetch)
+    paths = {"market_path": Store(spark, fetch).path("market_csv")}
+    derived = chain.derive_request_rates(spark, rates, **paths, noise=noise)
+    paths["rates_path"] = Store(spark, rates).path("rates_csv")
+    chain.train_on_rate_files(spark, model, rates_path=paths["rates_path"], settings=settings)
+    allocations = chain.allocate_requests(spark, book, **paths, model_dir=model, limits=limits)
+
+    keys = ["request_id", "ticker", "rate_date"]
+    base_rates = derived.withColumnRenamed("bar_date", "rate_date").select(*keys, "base_rate")
+    figures = ["base_rate", "borrow_rate", "predicted_rate", "avg_daily_volume", "allocation_shares"]
+    with Store(spark, root).transaction() as store:
+        allocations_csv = Store(spark, book).path("allocations_csv")
+        report(store, "paths", {**paths, "model_dir": model, "allocations_csv": allocations_csv})
+        report(store, "held_out_accuracy", Store(spark, model).notes["reports"]["held_out_accuracy"])
+        return store.write("allocations", allocations.join(base_rates, keys).select(*keys, *figures))
+
+
 def allocation_backtest(spark: SparkSession, data_dir: str, *, limits: Limits = Limits()) -> DataFrame:
     """Replay the daily allocation on the recorded rates, and compare expected income with what the next date paid."""
     return replay.daily_income(*_replayed_loans(spark, data_dir, limits))

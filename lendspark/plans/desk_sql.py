@@ -1,7 +1,16 @@
 """The results of the model-free daily jobs and replays in DuckDB's SQL."""
 
 from lendspark.plans.books_sql import FILL_BY_RATE
-from lendspark.plans.inputs_sql import CURRENT_RATES, DAILY_INDICATORS, LATEST_LIQUIDITY, RATE_DATES, TRAILING_VOLUMES
+from lendspark.plans.files_sql import MARKET_DATA_EXPORT
+from lendspark.plans.inputs_sql import (
+    CURRENT_RATES,
+    DAILY_INDICATORS,
+    LATEST_LIQUIDITY,
+    NOISE,
+    RATE_DATES,
+    TRAILING_VOLUMES,
+    WITH_INDICATORS,
+)
 
 STANDARD_LIMITS = "1000000 AS budget, least(200000, floor(0.05e0 * avg_daily_volume))::BIGINT AS cap_shares"
 
@@ -46,3 +55,18 @@ SELECT rate_date, ticker, coalesce(held, 0) AS shares_before, coalesce(allocatio
        shares_after - shares_before AS share_change
 FROM loans FULL JOIN carried USING (rate_date, ticker) WHERE share_change <> 0
 """
+
+REQUEST_SERIES = "PARTITION BY request_id, ticker ORDER BY bar_date"
+
+# The rows that are scored and allocated for each fetch request, without the columns that depend on the model.
+REQUEST_SNAPSHOTS = f"""
+WITH scorable AS (
+    SELECT request_id, ticker, bar_date AS rate_date, base_rate, 1 + row_number() OVER w AS line_no,
+           avg(volume::DOUBLE) OVER (w ROWS 19 PRECEDING) AS avg_daily_volume
+    FROM ({WITH_INDICATORS.format(closes=MARKET_DATA_EXPORT, series=REQUEST_SERIES)})
+    WINDOW w AS ({REQUEST_SERIES}) QUALIFY count(base_rate) OVER (w ROWS 9 PRECEDING) = 10
+)
+SELECT request_id, ticker, rate_date, base_rate,
+       base_rate + {NOISE.format(key="request_id, line_no, ticker")} AS borrow_rate, avg_daily_volume
+FROM scorable QUALIFY rate_date = max(rate_date) OVER (PARTITION BY request_id) AND avg_daily_volume >= 0
+"""

@@ -4,14 +4,17 @@ A job that reads files takes them from the folder ``csv_dir``, and then also sto
 each ``file_id`` as ``files``. Without that folder it takes them from the archive table.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import finite
 from lendspark.functions.proxy import Noise
+from lendspark.operators.market import DAILY, INTERVAL_UNITS
 from lendspark.operators.proxy_rates import file_rates
 from lendspark.plans.inputs import requests_and_bars
-from lendspark.publishing import quarantine, report_reasons
+from lendspark.publishing import publish_market_files, publish_request_rates, quarantine, report_reasons
 from lendspark.sources import market_csv, rate_csv
 from lendspark.sources.csv_lines import CsvFiles, file_paths, unpack_archive
 from lendspark.sources.store import Store
@@ -19,16 +22,37 @@ from lendspark.sources.tables import read_table
 from lendspark.workspace import fresh_folder, materialize
 
 
-def market_data_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def market_data_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, interval: str = DAILY
+) -> DataFrame:
     """Write one wide market CSV per fetch request, for its tickers and trailing period.
 
     Stores ``market_csv``, and returns the files' cells as read back. A request that matches no
-    bar gets no file; a ticker without bars keeps empty columns.
+    bar gets no file; a ticker without bars keeps empty columns. The ``interval`` makes a line a
+    day (``1d``), a week (``1wk``) or a month (``1mo``).
     """
-    lines = market_csv.market_lines(*requests_and_bars(spark, data_dir))
     with Store(spark, output_dir).transaction() as store:
-        folder = store.write_files("market_csv", lambda path: market_csv.write_market_files(lines, path))
-    return market_csv.read_exported_files(spark, folder)
+        folder = publish_market_files(store, *requests_and_bars(spark, data_dir), interval)
+    return market_csv.read_exported_files(spark, folder).drop("line_no")
+
+
+def interval_market_and_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, noise: Noise = Noise()
+) -> DataFrame:
+    """Write each fetch request's weekly and monthly market file, and derive proxy borrow rates from those files.
+
+    Stores ``market_csv_1wk``, ``rates_1wk`` and ``rates_csv_1wk``, and the same for ``1mo``, in one commit.
+    """
+    requests, bars = requests_and_bars(spark, data_dir)
+    bars, results = materialize(bars), []
+    with Store(spark, output_dir).transaction() as store:
+        for interval in INTERVAL_UNITS:
+            folder = publish_market_files(store, requests, bars, interval, f"market_csv_{interval}")
+            rates = publish_request_rates(store, folder, noise, edition=interval)
+            results.append(rates.withColumns({"bar_interval": F.lit(interval), "period_start": F.col("bar_date")}))
+    return reduce(DataFrame.unionByName, results).select(
+        "request_id", "bar_interval", "ticker", "period_start", "close_price", "volume", "base_rate", "borrow_rate"
+    )
 
 
 def market_files_import(

@@ -104,3 +104,20 @@ FROM (SELECT DISTINCT request_id, bar_date FROM kept)
 JOIN layout USING (request_id)
 LEFT JOIN kept USING (request_id, ticker, bar_date)
 """
+
+INTERVAL_CELLS = f"""
+SELECT request_id, bar_interval, ticker,
+       date_trunc(if(bar_interval = '1wk', 'week', 'month'), bar_date)::DATE AS period_start,
+       arg_max(close_price, bar_date) AS close_price, sum(volume)::BIGINT AS volume,
+       1 + row_number() OVER (PARTITION BY request_id, bar_interval, ticker ORDER BY period_start) AS line_no
+FROM (SELECT *, unnest(['1wk', '1mo']) AS bar_interval FROM ({MARKET_DATA_EXPORT}))
+GROUP BY request_id, bar_interval, ticker, period_start
+"""
+
+INTERVAL_SERIES = "PARTITION BY request_id, bar_interval, ticker ORDER BY period_start"
+
+INTERVAL_MARKET_AND_RATES = f"""
+SELECT request_id, bar_interval, ticker, period_start, close_price, volume, base_rate,
+       base_rate + {NOISE.format(key="request_id, line_no, ticker, bar_interval")} AS borrow_rate
+FROM ({WITH_INDICATORS.format(closes=INTERVAL_CELLS, series=INTERVAL_SERIES)})
+"""

@@ -4,51 +4,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.operators.books import accepted, screen
-from lendspark.operators.calendar import Calendar
+from lendspark.operators.calendar import Calendar, condense_history
 from lendspark.operators.features import latest_features
-from lendspark.operators.liquidity import with_latest_liquidity
-from lendspark.operators.market import requested_bars, resolve_requests
-from lendspark.operators.proxy_rates import baseline_forecast
-from lendspark.operators.skew import Groups
+from lendspark.operators.liquidity import VOLUME_DATES, with_latest_liquidity
+from lendspark.operators.market import requested_bars, resolve_requests, within_period
+from lendspark.operators.proxy_rates import BASELINE_DATES, baseline_forecast
+from lendspark.operators.skew import Groups, narrow
 from lendspark.operators.versions import current_candidates, current_daily_bars, current_rates, latest
 from lendspark.sources.csv_lines import CsvFiles
-from lendspark.sources.market_csv import market_rows
+from lendspark.sources.market_csv import market_rows, require_layout
+from lendspark.sources.paths import InputPath
 from lendspark.sources.rate_csv import read_rates_csv
-from lendspark.sources.tables import read_table, read_table_at, table_path
+from lendspark.sources.tables import SCHEMAS, read_columns, read_table
 from lendspark.workspace import materialize
 
-CSV_SUFFIX = ".csv"
+# What a table of bars may lack when it is given by its path, as the loader's ``market`` does.
+OPTIONAL_BAR_COLUMNS = ("open_price", "high_price", "low_price", "fetched_at")
 
 
 def daily_market(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[DataFrame, Calendar]:
     """Current daily bars and their calendar.
 
-    ``path`` replaces the data folder's table with another one, or with a wide market ``.csv``.
+    ``path`` replaces the data folder's table with another one, with the loader's ``market``, or with wide CSV files.
     """
-    if path and path.endswith(CSV_SUFFIX):
-        rows = market_rows(CsvFiles.from_folder(spark, path))
+    if not path:
+        deliveries = read_table(spark, data_dir, "daily_bars")
+    elif (given := InputPath.of(spark, path)).is_csv:
+        require_layout(spark, given.path)
+        rows = market_rows(CsvFiles.from_folder(spark, given.path))
         bars = materialize(latest(rows, ["ticker", "bar_date"], "file_id", "line_no"))
         return bars, Calendar.of(bars, "bar_date")
-    deliveries = read_table_at(spark, path or table_path(data_dir, "daily_bars"), "daily_bars")
+    else:
+        stored = read_columns(spark, given.path, SCHEMAS["daily_bars"], OPTIONAL_BAR_COLUMNS)
+        deliveries = _with_version(stored, "fetched_at")
     return current_daily_bars(deliveries), Calendar.of(deliveries, "bar_date")
 
 
 def requests_and_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The fetch requests with their defaults filled in, and the current bars that each asks for."""
-    bars, calendar = daily_market(spark, data_dir)
+    """The fetch requests with their defaults filled in, and the current bars that each asks for.
+
+    The longest period reaches the scan as a constant date, and other tickers are dropped before the first shuffle.
+    """
+    deliveries = read_table(spark, data_dir, "daily_bars")
+    last_date = Calendar.of(deliveries, "bar_date").last_date()
     requests = resolve_requests(read_table(spark, data_dir, "fetch_requests"), read_table(spark, data_dir, "watchlist"))
-    return requests, requested_bars(requests, bars, calendar.last_date())
+    longest = requests.agg(F.max("period_months")).first()[0] or 0
+    tickers = requests.select(F.explode("tickers").alias("ticker")).distinct()
+    wanted = narrow(deliveries.where(within_period(last_date, longest)), tickers)
+    return requests, requested_bars(requests, current_daily_bars(wanted), last_date)
 
 
 def rate_loads(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every load of a recorded rate.
 
-    ``path`` replaces the data folder's table with another one, or with a long rate ``.csv``, which counts as one load.
+    ``path`` replaces the data folder's table with another one, with the loader's ``rates``, or with long CSV files.
     """
-    if path and path.endswith(CSV_SUFFIX):
-        rates = read_rates_csv(spark, path).withColumnRenamed("bar_date", "rate_date")
-        return rates.withColumn("loaded_at", F.timestamp_seconds(F.lit(0)))
-    return read_table_at(spark, path or table_path(data_dir, "rate_history"), "rate_history")
+    if not path:
+        return read_table(spark, data_dir, "rate_history")
+    given = InputPath.of(spark, path)
+    if given.is_csv:
+        rates = read_rates_csv(spark, given.path, line_breaks_in_cells=given.is_spark_output)
+    else:
+        stored = spark.read.parquet(given.path).columns
+        if separators := {"request_id", "file_id"}.intersection(stored):
+            raise ValueError(f"{path} holds separate series for each {separators.pop()}")
+        date = "bar_date" if "bar_date" in stored and "rate_date" not in stored else "rate_date"
+        rates = read_columns(spark, given.path, SCHEMAS["rate_history"].replace("rate_date", date), ["loaded_at"])
+    return _with_version(rates.withColumnRenamed("bar_date", "rate_date"), "loaded_at")
 
 
 def recorded_rates(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -65,7 +87,8 @@ def latest_feature_rows(spark: SparkSession, data_dir: str, path: str | None = N
 def baseline_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The model-free forecast from the daily bars, with each ticker's last close and average volume."""
     bars, calendar = daily_market(spark, data_dir, path)
-    return with_latest_liquidity(baseline_forecast(bars, calendar), bars, calendar)
+    recent = materialize(condense_history(bars, calendar, calendar.start_of_last(max(BASELINE_DATES, VOLUME_DATES))))
+    return with_latest_liquidity(baseline_forecast(bars, calendar, recent), recent, calendar)
 
 
 def screened_candidates(spark: SparkSession, data_dir: str, *ignored: str) -> tuple[DataFrame, Groups]:
@@ -79,3 +102,8 @@ def usable_candidates(spark: SparkSession, data_dir: str, *ignored: str) -> tupl
     """The candidates that pass screening, with their books' settings; and the books' sizes."""
     screened, sizes = screened_candidates(spark, data_dir, *ignored)
     return accepted(screened), sizes
+
+
+def _with_version(rows: DataFrame, version: str) -> DataFrame:
+    """A table that does not say when its rows were delivered counts as one delivery."""
+    return rows if version in rows.columns else rows.withColumn(version, F.timestamp_seconds(F.lit(0)))

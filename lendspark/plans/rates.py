@@ -7,7 +7,7 @@ from lendspark.functions.dates import SECONDS_PER_DAY, instant, month_number
 from lendspark.functions.proxy import Noise
 from lendspark.operators import proxy_rates, rate_analysis
 from lendspark.operators.calendar import Calendar
-from lendspark.operators.market import DEFAULT_PERIOD_MONTHS
+from lendspark.operators.market import DAILY, DEFAULT_PERIOD_MONTHS
 from lendspark.operators.point_in_time import rates_as_known
 from lendspark.operators.versions import current_daily_bars, current_rates
 from lendspark.plans.inputs import daily_market, rate_loads, recorded_rates
@@ -26,11 +26,16 @@ def load_market_and_rates(
     *,
     market_path: str | None = None,
     period_months: int = DEFAULT_PERIOD_MONTHS,
+    interval: str = DAILY,
     noise: Noise = Noise(),
 ) -> DataFrame:
-    """Store the last year's closes and volumes as ``market``, and their proxy rates as ``rates`` and ``rates_csv``."""
+    """Store the last year's closes and volumes as ``market``, and their proxy rates as ``rates`` and ``rates_csv``.
+
+    With an ``interval`` of ``1wk`` or ``1mo``, the bars and the rate's windows count weeks or months.
+    """
+    bars, calendar = daily_market(spark, data_dir, market_path)
     with Store(spark, output_dir).transaction() as store:
-        return publish_market_and_rates(store, *daily_market(spark, data_dir, market_path), noise, period_months)
+        return publish_market_and_rates(store, bars, calendar, noise, period_months, interval)
 
 
 def borrow_rates_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

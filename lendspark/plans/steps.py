@@ -191,7 +191,7 @@ def liquidity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the forecasts, highest rate first."""
-    return model.rank_predictions(proxy_rates.baseline_forecast(*daily_market(spark, data_dir))).drop("rate_date")
+    return model.rank_predictions(baseline_predictions(spark, data_dir).select("ticker", "predicted_rate"))
 
 
 def rank_allocations(spark: SparkSession, data_dir: str) -> DataFrame:

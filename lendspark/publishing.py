@@ -4,6 +4,7 @@ Call these inside a store's transaction. Reports go to the log and into the stor
 """
 
 import logging
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from lendspark.functions.limits import Limits
 from lendspark.functions.proxy import Noise
 from lendspark.operators.allocation import allocate, has_usable_volume
 from lendspark.operators.calendar import Calendar
-from lendspark.operators.market import DEFAULT_PERIOD_MONTHS, within_period
-from lendspark.operators.proxy_rates import daily_rates
+from lendspark.operators.market import DAILY, DEFAULT_PERIOD_MONTHS, at_interval, within_period
+from lendspark.operators.proxy_rates import daily_rates, file_rates
+from lendspark.sources.market_csv import REQUEST, market_lines, read_exported_files, write_market_files
 from lendspark.sources.rate_csv import verify_rates_csv, write_allocations_csv, write_rates_csv
 from lendspark.sources.store import Store
 from lendspark.workspace import materialize
@@ -23,30 +25,57 @@ log = logging.getLogger(__name__)
 
 
 def publish_market_and_rates(
-    store: Store, bars: DataFrame, calendar: Calendar, noise: Noise, period_months: int = DEFAULT_PERIOD_MONTHS
+    store: Store,
+    bars: DataFrame,
+    calendar: Calendar,
+    noise: Noise,
+    period_months: int = DEFAULT_PERIOD_MONTHS,
+    interval: str = DAILY,
 ) -> DataFrame:
     """Store a trailing period of current bars as ``market``, and their proxy rates as ``rates`` and ``rates_csv``.
 
     The CSV is read back and checked before it can be committed.
     """
     kept = bars.where(within_period(calendar.last_date(), period_months))
-    market = store.write("market", kept.select("ticker", "bar_date", "close_price", "volume"))
+    market = store.write("market", at_interval(kept.select("ticker", "bar_date", "close_price", "volume"), interval))
     rates = store.write("rates", daily_rates(market, Calendar.of(market, "bar_date"), noise))
     verify_rates_csv(rates, store.write_files("rates_csv", lambda path: write_rates_csv(rates, path)))
     return rates
 
 
-def publish_allocations(store: Store, predictions: DataFrame, limits: Limits) -> DataFrame:
-    """Allocate one book, and store it as ``allocations`` and ``allocations_csv``.
+def publish_market_files(
+    store: Store, requests: DataFrame, bars: DataFrame, interval: str, name: str = "market_csv"
+) -> str:
+    """Store one wide file for each request's bars, and return their folder."""
+    lines = market_lines(requests, at_interval(bars, interval))
+    return store.write_files(name, lambda path: write_market_files(lines, path))
+
+
+def publish_request_rates(store: Store, market_folder: str, noise: Noise, edition: str | None = None) -> DataFrame:
+    """Store the proxy rates of each request's market file, beside its cells as ``rates`` and alone as ``rates_csv``.
+
+    An ``edition`` is appended to both names, so that one store can hold several sets.
+    """
+    suffix = f"_{edition}" if edition else ""
+    cells = read_exported_files(store.spark, market_folder).withColumnRenamed(REQUEST, "file_id")
+    rates = file_rates(cells.withColumn("cells", F.struct("close_price", "volume")), noise, ["cells"], edition)
+    columns = F.col("file_id").alias(REQUEST), "ticker", "bar_date", "row_no", "cells.*", "base_rate", "borrow_rate"
+    stored = store.write(f"rates{suffix}", rates.select(*columns))
+    store.write_files(f"rates_csv{suffix}", lambda path: write_rates_csv(stored, path, per=[REQUEST]))
+    return stored
+
+
+def publish_allocations(store: Store, predictions: DataFrame, limits: Limits, books: Sequence[str] = ()) -> DataFrame:
+    """Allocate one book, or one per value of ``books``, and store that as ``allocations`` and ``allocations_csv``.
 
     Tickers without a usable average volume cannot be given a limit, and go to ``dropped_tickers``.
     """
     predictions = materialize(predictions)
     reason = F.when(F.col("avg_daily_volume").isNull(), "no_volume").otherwise("negative_volume")
     quarantine(store, "dropped_tickers", predictions.where(~has_usable_volume()).withColumn("reason", reason))
-    ranked = allocate(predictions.where(has_usable_volume()), limits=limits, ranked=True)
+    ranked = allocate(predictions.where(has_usable_volume()), books, limits, ranked=True)
     allocations = store.write("allocations", ranked)
-    store.write_files("allocations_csv", lambda path: write_allocations_csv(allocations, path))
+    store.write_files("allocations_csv", lambda path: write_allocations_csv(allocations, path, books))
     return allocations
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import finite
 from lendspark.functions.rolling import so_far
+from lendspark.sources.paths import current_path
 from lendspark.sources.tables import arriving_files
 from lendspark.workspace import listing_in_batches, spread
 
@@ -54,7 +55,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
 
 def file_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` behind each ``file_id`` in a folder."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(current_path(spark, folder), "binaryFile", recursiveFileLookup=True)
     return files.select(_file_id(), "path")
 
 
@@ -78,16 +79,16 @@ class CsvFiles:
     pieces: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, id_folder: str = "file_id") -> CsvFiles:
+    def from_folder(cls, spark: SparkSession, folder: str) -> CsvFiles:
         """The files under a path, except those of zero bytes, which Spark does not read.
 
-        A file alone in ``<id_folder>=<id>/`` has that id, and any other a hash of its path.
+        A file alone in ``file_id=<id>/`` or ``request_id=<id>/`` has that id, and any other a hash of its path.
         """
         with listing_in_batches(spark):
-            text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+            text = spark.read.text(current_path(spark, folder), lineSep="\n", recursiveFileLookup=True)
         # A piece is one input split, within which the generated ids follow the order of the lines.
         scanned = text.select(
-            _file_id(id_folder),
+            _file_id(),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("arrival"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
@@ -155,9 +156,9 @@ class CsvFiles:
         )
 
 
-def _file_id(id_folder: str = "file_id") -> Column:
+def _file_id() -> Column:
     path = F.col("_metadata.file_path")
-    named_id = F.regexp_extract(path, rf"/{id_folder}=(-?[0-9]+)/[^/]*\z", 1)
+    named_id = F.regexp_extract(path, r"/(?:file|request)_id=(-?[0-9]+)/[^/]*\z", 1)
     return F.coalesce(F.nullif(named_id, F.lit("")).try_cast("long"), F.xxhash64(path)).alias("file_id")
 
 

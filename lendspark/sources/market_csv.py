@@ -11,8 +11,10 @@ from lendspark.workspace import materialize, spread
 
 CLOSE_SUFFIX = "_Close"
 VOLUME_SUFFIX = "_Volume"
-# Cells are never quoted, so an exported header percent-encodes what would break its layout.
-HEADER_ESCAPES = {"%": "%25", ",": "%2C", ";": "%3B", '"': "%22", "\r": "%0D", "\n": "%0A"}
+REQUEST = "request_id"
+# Cells are never quoted, so an exported header percent-encodes what would break its layout, and
+# a percent sign only where it would read as one of these codes.
+HEADER_ESCAPES = {"%": "%25", ",": "%2C", "\r": "%0D", "\n": "%0A"}
 
 
 def market_rows(files: CsvFiles, keep: Sequence[str] = ()) -> DataFrame:
@@ -28,6 +30,17 @@ def market_rows(files: CsvFiles, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def require_layout(spark: SparkSession, path: str) -> None:
+    """Fail unless every file under a path has distinct columns, among them ``Date``, a close and a volume."""
+
+    def lacks(suffix: str) -> Column:
+        return F.when(~F.exists("names", lambda name: name.endswith(suffix)), f"no{suffix.lower()}_column")
+
+    fault = F.coalesce("file_fault", lacks(CLOSE_SUFFIX), lacks(VOLUME_SUFFIX))
+    if found := CsvFiles.from_folder(spark, path).headers().agg(F.min(fault)).first()[0]:
+        raise ValueError(f"{path} holds a file that is not a wide market file: {found}")
+
+
 def market_faults(files: CsvFiles) -> DataFrame:
     """Every unusable file, at line 1, and every suspect line, each with the first reason that applies."""
     bad_files = files.headers().select(
@@ -72,21 +85,22 @@ def market_lines(columns: DataFrame, bars: DataFrame) -> DataFrame:
 
 def write_market_files(lines: DataFrame, folder: str) -> None:
     """Write ``market_lines`` as one file per request, under ``folder/request_id=<id>``."""
-    # Each line goes out as one cell. It holds no semicolon or quote, so the writer leaves it as it is.
+    # Each line goes out as one cell. It never holds this separator, so the writer leaves it as it is.
     (
         spread(lines, "request_id")
         .sortWithinPartitions("request_id", F.col("bar_date").asc_nulls_first())
         .drop("bar_date")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("request_id")
-        .csv(folder, sep=";")
+        .csv(folder, sep="\r", lineSep="\n", escapeQuotes=False)
     )
 
 
 def read_exported_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of the files that ``write_market_files`` wrote, with each ticker's column numbers."""
-    return _ticker_cells(CsvFiles.from_folder(spark, folder, id_folder="request_id")).select(
-        F.col("file_id").alias("request_id"),
+    """The cells of the files that ``write_market_files`` wrote, with their line and column numbers."""
+    return _ticker_cells(CsvFiles.from_folder(spark, folder)).select(
+        F.col("file_id").alias(REQUEST),
+        "line_no",
         F.col("date").alias("bar_date"),
         _unescape(F.col("ticker")).alias("ticker"),
         "close_column",
@@ -147,8 +161,9 @@ def _suffixed(names: Column, suffix: str) -> Column:
 
 
 def _escape(ticker: Column) -> Column:
+    before_code = f"(?={'|'.join(code[1:] for code in HEADER_ESCAPES.values())})"
     for plain, code in HEADER_ESCAPES.items():
-        ticker = F.replace(ticker, F.lit(plain), F.lit(code))
+        ticker = F.regexp_replace(ticker, plain + before_code * (plain == "%"), code)
     return ticker
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.sources.csv_lines import CsvFiles, cell, column_number, parse_number
-from lendspark.workspace import shuffle_partitions
+from lendspark.workspace import shuffle_partitions, spread
 
 # The columns of the two files, with their header names.
 RATE_HEADER = {"bar_date": "Date", "ticker": "Ticker", "borrow_rate": "SyntheticBorrowRate"}
@@ -24,17 +24,24 @@ def write_rates_csv(rates: DataFrame, folder: str, per: Sequence[str] = ()) -> N
     _write_sorted(rates, RATE_HEADER, "row_no", folder, per)
 
 
-def write_allocations_csv(allocations: DataFrame, folder: str) -> None:
-    """Write ranked allocations, largest first."""
-    _write_sorted(allocations, ALLOCATION_HEADER, "allocation_rank", folder)
+def write_allocations_csv(allocations: DataFrame, folder: str, per: Sequence[str] = ()) -> None:
+    """Write ranked allocations, largest first; with ``per``, as one file in a subfolder for each value of those."""
+    if per:
+        ordered = spread(allocations, *per).sortWithinPartitions(*per, "allocation_rank")
+        _write(ordered, ALLOCATION_HEADER, folder, per)
+    else:
+        _write_sorted(allocations, ALLOCATION_HEADER, "allocation_rank", folder)
 
 
-def read_rates_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = False) -> DataFrame:
-    """Rate files in the standard column order. An empty rate is null and a malformed line is an error.
+def read_rates_csv(
+    spark: SparkSession, path: str, line_breaks_in_cells: bool = False, per: Sequence[str] = ()
+) -> DataFrame:
+    """Rate files in the standard column order. An empty rate is null; another header or a malformed line is an error.
 
     Allowing line breaks in cells stops Spark from splitting a file, which suits part files only.
+    ``per`` names the integer columns that the subfolders stand for.
     """
-    return _read(spark, path, RATE_SCHEMA, RATE_HEADER, line_breaks_in_cells)
+    return _read(spark, path, RATE_SCHEMA, RATE_HEADER, line_breaks_in_cells, per)
 
 
 def verify_rates_csv(rates: DataFrame, folder: str) -> None:
@@ -79,15 +86,27 @@ def _write_sorted(rows: DataFrame, header: Mapping[str, str], order: str, folder
         ordered = rows.repartitionByRange(tasks, *per, order).sortWithinPartitions(*per, order)
     else:
         ordered = rows.orderBy(order)
+    _write(ordered, header, folder, per)
+
+
+def _write(ordered: DataFrame, header: Mapping[str, str], folder: str, per: Sequence[str]) -> None:
     named = ordered.select(*per, *(F.col(column).alias(name) for column, name in header.items()))
     named.write.options(**DIALECT).partitionBy(*per).csv(folder)
 
 
 def _read(
-    spark: SparkSession, path: str, schema: str, header: Mapping[str, str], line_breaks_in_cells: bool
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    header: Mapping[str, str],
+    line_breaks_in_cells: bool,
+    per: Sequence[str] = (),
 ) -> DataFrame:
+    schema = ", ".join([schema, *(f"{name} bigint" for name in per)])
     reader = spark.read.schema(schema).options(**DIALECT, mode="FAILFAST", enforceSchema=False)
     if line_breaks_in_cells:
         reader = reader.options(multiLine=True, lineSep="\n")
-    rows = reader.csv(path).select(*(F.col(name).alias(column) for column, name in header.items()))
-    return rows.fillna({"ticker": ""})
+    rows = reader.csv(path)
+    if unexpected := set(rows.columns) - {*header.values(), *per}:
+        raise ValueError(f"{path} holds separate files for each {', '.join(unexpected)}; name one of its subfolders")
+    return rows.select(*per, *(F.col(name).alias(column) for column, name in header.items())).fillna({"ticker": ""})

@@ -1,6 +1,7 @@
 """The desk's input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -40,12 +41,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of a data folder."""
-    return read_table_at(spark, table_path(data_dir, name), name)
+    return read_columns(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One input table from any path, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def read_columns(spark: SparkSession, path: str, schema: str, optional: Collection[str] = ()) -> DataFrame:
+    """Parquet with a declared schema. A missing column is an error, or left out if it is ``optional``.
+
+    Left alone, Spark would fill it with nulls, and a job would quietly find nothing to do. Volumes
+    may be doubles, as those that came from a CSV file are.
+    """
+    stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
+    kinds = dict(map(str.split, schema.split(", ")))
+    if missing := [name for name in kinds if name not in stored and name not in optional]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if "volume" in kinds and stored.get("volume") == "double":
+        kinds["volume"] = "double"
+    return spark.read.schema(", ".join(f"{name} {kinds[name]}" for name in kinds if name in stored)).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Helpers for building small input tables and for comparing results."""
 
 import math
+import re
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 from importlib.util import find_spec
@@ -50,6 +52,35 @@ def deliver(folder, name, rows):
     return str(folder)
 
 
+def deliver_bars(folder, bars):
+    """Add daily bars, given as ticker, day number, close, volume and optionally the day of fetching."""
+    rows = [
+        (ticker, day(number), None, None, None, close, volume, moment(*fetched))
+        for ticker, number, close, volume, *fetched in bars
+    ]
+    return deliver(folder, "daily_bars", rows)
+
+
+@contextmanager
+def rows_scanned(spark):
+    """Yields a list that, after the block, has the number of rows that each Parquet scan in it produced."""
+    history, counts = spark._jsparkSession.sharedState().statusStore(), []
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = last_execution()
+    yield counts
+    for execution in range(before + 1, last_execution() + 1):
+        values = dict(re.findall(r"^(\d+) -> ([\d,]+)$", history.executionMetrics(execution).mkString("\n"), re.M))
+        for node in as_java(history.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet"):
+                metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
+                counts += [int(values[metric].replace(",", ""))] if metric in values else []
+
+
 def table_rows(folder, name):
     """An input table's rows as dicts."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()

@@ -1,13 +1,13 @@
 """The command line."""
 
 import json
-import shutil
 from pathlib import Path
 
 import pytest
 
 from lendspark.cli import build_parser, main
 from lendspark.plans.catalog import JOBS
+from lendspark.workspace import configured
 from tests.support import day, file_lines
 
 
@@ -31,16 +31,21 @@ def test_a_report_is_stored_and_can_be_found_again(spark, run, small_data, tmp_p
     assert run("show", "--output-dir", tmp_path) == printed
 
 
-def test_from_one_wide_csv_to_the_allocation_file(run, tmp_path):
-    market, rates = tmp_path / "market.csv", tmp_path / "rates.csv"
+def test_from_one_wide_csv_to_the_allocation_file_on_the_printed_paths(spark, run, tmp_path):
+    market = tmp_path / "market.csv"
     lines = [f"{day(number)},{1.05**number},{0.95**number},4000.0,900" for number in range(60)]
     market.write_text("\n".join(["Date,UP_Close,DOWN_Close,UP_Volume,DOWN_Volume", *lines]))
-    derived = run("load_market_and_rates", "--market-path", market, "--output-dir", tmp_path / "rates")
-    shutil.copy(next(Path(*derived["outputs"]["rates_csv"]).glob("part-*")), rates)
-
-    allocated = run(
-        *("forecast_and_allocate", "--market-path", market, "--rates-path", rates, "--model-dir", tmp_path / "model"),
-        *("--output-dir", tmp_path / "out", "--trees", 2, "--total-inventory", 500),
-    )
-    loans = [line.split(",")[::2] for line in file_lines(*allocated["outputs"]["allocations_csv"])]
-    assert loans == [["Ticker", "AllocationShares"], ["UP", "100"], ["DOWN", "0"]]
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": 25}):
+        loaded = run("load_market_and_rates", "--market-path", market, "--output-dir", tmp_path / "loader")["outputs"]
+    assert len(list(Path(*loaded["rates_csv"]).glob("part-*"))) > 2
+    trained = run("train_on_rate_files", "--rates-path", *loaded["rates_csv"], "--trees", 2, "--output-dir", tmp_path)
+
+    inputs = ("--market-path", *loaded["market"], "--model-dir", *trained["outputs"]["model"], "--total-inventory", 500)
+    for job, rates, subfolder in [
+        ("forecast_and_allocate", "rates", ""),
+        ("forecast_and_allocate", "rates_csv", ""),
+        ("allocate_requests", "rates_csv", "request_id=0"),
+    ]:
+        allocated = run(job, *inputs, "--rates-path", *loaded[rates], "--output-dir", tmp_path / job)["outputs"]
+        loans = [line.split(",")[::2] for line in file_lines(Path(*allocated["allocations_csv"], subfolder))]
+        assert loans == [["Ticker", "AllocationShares"], ["UP", "100"], ["DOWN", "0"]]

@@ -1,5 +1,6 @@
 """The jobs that allocate from a model: given their own predictions, the shares follow exactly."""
 
+import csv
 from collections import defaultdict
 
 import pytest
@@ -8,11 +9,23 @@ from lendspark.functions.limits import Limits
 from lendspark.operators.model import TreeSettings
 from lendspark.plans import desk, models
 from lendspark.plans.books_sql import BOOK_SETTINGS
+from lendspark.plans.desk_sql import REQUEST_SNAPSHOTS
 from lendspark.plans.features_sql import NEXT_DAY_TRAINING_SET
 from lendspark.plans.inputs_sql import TRAILING_VOLUMES
 from lendspark.plans.rates_sql import LOAD_MARKET_AND_RATES
 from lendspark.sources.store import Store
-from tests.support import Stopped, assert_matches_sql, fill_by_rate, sql_rows, stop_at_commit, table_rows
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    day,
+    deliver,
+    deliver_bars,
+    file_lines,
+    fill_by_rate,
+    sql_rows,
+    stop_at_commit,
+    table_rows,
+)
 
 QUICK = TreeSettings(trees=4, learning_rate=0.5)
 
@@ -71,6 +84,34 @@ def test_all_stages_resume_after_a_stop_and_rerun_only_what_changed(spark, small
     assert [name for name, path in folders().items() if path != finished[name]] == ["allocations"]
 
 
+@pytest.mark.parametrize("tables", ["small_data", "awkward_data"])
+def test_each_request_is_scored_and_allocated_on_its_own(spark, request, tables, tmp_path):
+    data, output = request.getfixturevalue(tables), str(tmp_path / "out")
+    result = desk.requests_to_allocations(spark, data, output, settings=QUICK)
+    assert_matches_sql(result.drop("predicted_rate", "allocation_shares"), data, REQUEST_SNAPSHOTS)
+    by_request, reports = defaultdict(list), Store(spark, output).notes["reports"]
+    for row in result.collect():
+        by_request[row.request_id].append(row)
+    assert by_request and reports["held_out_accuracy"]["rmse"] > 0
+    for request_id, rows in by_request.items():
+        expected = fill_by_rate([(row.ticker, row.predicted_rate, row.avg_daily_volume) for row in rows])
+        assert {row.ticker: row.allocation_shares for row in rows} == expected
+        header, *lines = csv.reader(file_lines(f"{reports['paths']['allocations_csv']}/request_id={request_id}"))
+        assert header == ["Ticker", "PredictedBorrowRate", "AllocationShares"]
+        assert [int(shares) for *_, shares in lines] == sorted(expected.values(), reverse=True)
+
+
+def test_a_rerun_of_the_chain_sees_no_earlier_file_or_model(spark, tmp_path):
+    def allocated_requests(request_id, dates):
+        data = deliver_bars(tmp_path / str(request_id), [("A", number, 1.1**number, 10**7) for number in range(dates)])
+        deliver(deliver(data, "watchlist", [("A",)]), "fetch_requests", [(request_id, None, None)])
+        result = desk.requests_to_allocations(spark, data, str(tmp_path / "out"), settings=TreeSettings(trees=1))
+        return [(row.request_id, row.rate_date) for row in result.collect()]
+
+    assert allocated_requests(-1, dates=30) == [(-1, day(29))]
+    assert allocated_requests(2, dates=20) == []
+
+
 def test_foresight_earns_at_least_as_much_as_the_model(spark, awkward_data, tmp_path):
     output, model_dir = str(tmp_path / "out"), str(tmp_path / "model")
     backtest = desk.model_allocation_backtest(spark, awkward_data, output, model_dir=model_dir, settings=QUICK)

@@ -6,7 +6,7 @@ import pytest
 
 from lendspark.operators.market import backfill
 from lendspark.operators.versions import newest_file_rows
-from lendspark.plans import files, steps
+from lendspark.plans import chain, desk, features, files, steps
 from lendspark.plans.market import market_backfill_merge
 from lendspark.plans.rates import load_market_and_rates
 from lendspark.sources.csv_lines import CsvFiles
@@ -15,7 +15,7 @@ from lendspark.sources.rate_csv import verify_rates_csv
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table
 from lendspark.workspace import configured
-from tests.support import assert_same_rows, day, deliver, file_lines, moment
+from tests.support import assert_same_rows, day, deliver, deliver_bars, file_lines, moment
 
 
 @pytest.fixture
@@ -43,6 +43,52 @@ def test_export_writes_one_wide_file_per_request_that_has_bars(spark, tiny_marke
     ]
 
 
+def test_an_export_is_imported_unchanged_before_and_after_a_rerun(spark, tmp_path):
+    def export_and_import():
+        assert {row.ticker for row in files.market_data_export(spark, data, f"{tmp_path}/out").collect()} == tickers
+        return sorted(files.market_files_import(spark, "", csv_dir=f"{tmp_path}/out/market_csv").collect())
+
+    plain = {"A%B", "C;D", 'E"F', " G\\", "#"}
+    tickers = plain | {"H,I", "H%2CI", "J\nK"}
+    deliver_bars(tmp_path, [(ticker, 0, 1.0, 1) for ticker in tickers])
+    data = deliver(deliver(tmp_path, "watchlist", []), "fetch_requests", [(7, sorted(tickers), 1)])
+    imported = export_and_import()
+    assert {row.ticker for row in imported} == plain | {"H%2CI", "H%252CI", "J%0AK"}
+    assert export_and_import() == imported
+
+
+def test_weekly_rates_count_weeks(spark, tmp_path):
+    # Day 5 is a Monday. Wednesdays rise by a tenth each week, and the closes around them must not count.
+    week = [(5, 1.0, 7), (7, 100.0, -2), (8, None, None)]
+    bars = [("A", 7 * n + date, close and close * 1.1**n, volume) for n in range(11) for date, close, volume in week]
+    deliver(deliver_bars(tmp_path, bars), "watchlist", [("A",)])
+    data = deliver(tmp_path, "fetch_requests", [(1, None, None)])
+    rates = [(day(5 + 7 * n), 0.03 * (1.1**5 - 1) if n == 10 else None) for n in range(11)]
+    loaded = load_market_and_rates(spark, data, interval="1wk")
+    assert_same_rows(loaded.select("bar_date", "base_rate").collect(), rates)
+
+    both = files.interval_market_and_rates(spark, data, f"{tmp_path}/out")
+    assert_same_rows(both.where("bar_interval = '1wk'").select("period_start", "base_rate").collect(), rates)
+    months = both.where("bar_interval = '1mo'").select("period_start", "close_price", "volume").collect()
+    assert_same_rows(months, [(day(0), 133.1, 20), (day(31), 100 * 1.1**7, 20), (day(59), 100 * 1.1**10, 15)])
+    weekly_file = f"{Store(spark, f'{tmp_path}/out').path('market_csv_1wk')}/request_id=1"
+    assert file_lines(weekly_file)[:2] == ["Date,A_Close,A_Volume", "2025-01-06,100.0,5"]
+    with pytest.raises(ValueError, match="1d, 1wk, 1mo"):
+        files.market_data_export(spark, data, interval="1h")
+
+
+def test_an_input_without_a_required_column_is_an_error(spark, small_data, tmp_path):
+    (tmp_path / "closes.csv").write_text("Date,A_Close\n2025-01-01,1\n")
+    with pytest.raises(ValueError, match="no_volume_column"):
+        desk.baseline_forecast_and_allocate(spark, "", market_path=f"{tmp_path}/closes.csv")
+    with pytest.raises(ValueError, match="lacks the columns bar_date, close_price, volume"):
+        desk.baseline_forecast_and_allocate(spark, "", market_path=f"{small_data}/rate_history.parquet")
+    with pytest.raises(ValueError, match="lacks the columns borrow_rate"):
+        chain.train_on_rate_files(spark, f"{tmp_path}/model", rates_path=f"{small_data}/daily_bars.parquet")
+    with pytest.raises(Exception, match="CSV header"):
+        features.rate_features(spark, "", rates_path=f"{tmp_path}/closes.csv").collect()
+
+
 def test_the_wide_table_has_closes_then_volumes(spark, tiny_market):
     wide = to_wide(steps.field_project(spark, tiny_market), ["NONE", "BRK.B", "A_B"])
     assert wide.columns == "Date A_B_Close BRK.B_Close NONE_Close A_B_Volume BRK.B_Volume NONE_Volume".split()

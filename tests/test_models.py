@@ -14,13 +14,13 @@ from pyspark.ml.feature import SQLTransformer
 from lendspark.operators.explain import permutation_importance, shapley_contributions
 from lendspark.operators.features import FEATURES, part
 from lendspark.operators.model import TreeSettings, fit
-from lendspark.plans import features, models, steps
+from lendspark.plans import desk, features, models, steps
 from lendspark.plans.features_sql import LATEST_FEATURE_SNAPSHOT, NEXT_DAY_TRAINING_SET, POSITIONAL_SPLIT
 from lendspark.plans.inputs_sql import LATEST_LIQUIDITY
 from lendspark.plans.training import ModelSpec
 from lendspark.sources.models import load_model
 from lendspark.sources.store import Store
-from tests.support import assert_matches_sql, day, deliver, moment, sql_rows, table_rows
+from tests.support import assert_matches_sql, day, deliver, deliver_bars, moment, sql_rows, table_rows
 
 QUICK = TreeSettings(trees=6, learning_rate=0.5)
 
@@ -67,6 +67,23 @@ def test_neither_held_out_rows_nor_row_order_affect_the_model(spark, small_data,
     assert predictions[0] == predictions[1]
 
 
+def test_bin_edges_are_exact_quantiles_of_all_rows(spark):
+    count, settings = 120_001, TreeSettings(trees=1, bins=8)
+    rows = spark.range(1, count + 1).selectExpr(*(f"double(id) AS {name}" for name in (*FEATURES, "label")))
+    ranks = [math.ceil(count * (1 - math.cos(math.pi * edge / 8)) / 2) for edge in range(1, 8)]
+    assert fit(rows, "label", settings).pipeline.stages[0].getSplitsArray() == [[-math.inf, *ranks, math.inf]] * 5
+
+
+def test_a_run_that_trains_nothing_leaves_no_earlier_model_behind(spark, small_data, tmp_path):
+    output, one_tree = str(tmp_path / "out"), TreeSettings(trees=1)
+    assert desk.bars_to_allocations(spark, small_data, output, settings=one_tree).count() > 0
+    with pytest.raises(ValueError, match="predicts borrow_rate .*, not next_rate"):
+        desk.model_allocation_backtest(spark, small_data, model_dir=output)
+    too_short = deliver_bars(tmp_path, [("A", number, 1.1**number, 10**7) for number in range(20)])
+    assert desk.bars_to_allocations(spark, too_short, output, settings=one_tree).collect() == []
+    assert load_model(Store(spark, output)) is None
+
+
 def test_storage_changes_no_prediction(spark, awkward_data, tmp_path):
     model = {"model_dir": str(tmp_path), "settings": QUICK}
     scored = models.score_rate_history(spark, awkward_data, **model)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from lendspark.plans.catalog import JOBS
+from lendspark.plans.inputs import requests_and_bars
+from tests.support import deliver, deliver_bars, rows_scanned
 
 # Per job: how often its final plan scans an input table, and how often it shuffles.
 SCANS_AND_SHUFFLES = {
@@ -54,3 +56,21 @@ def test_only_the_needed_columns_are_read(plan_of):
 @pytest.mark.parametrize("name", ["avg_daily_volume", "daily_intraday_reconcile"])
 def test_recent_dates_are_selected_in_the_file_scan(plan_of, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(bar_date,2025-", plan_of(name))
+
+
+def test_the_baseline_allocation_reads_the_calendar_and_the_bars_once_each(spark, small_data):
+    with rows_scanned(spark) as scans:
+        JOBS["baseline_forecast_and_allocate"](spark, small_data)
+    deliveries = spark.read.parquet(f"{small_data}/daily_bars.parquet")
+    tickers = deliveries.select("ticker").distinct().count()
+    assert [rows for rows in scans if rows > 2 * tickers] == [deliveries.count()] * 2
+
+
+def test_a_small_request_shuffles_only_its_own_bars(spark, tmp_path, capsys):
+    deliver_bars(tmp_path, [(f"T{ticker}", number, 1.0, 1) for ticker in range(20) for number in range(90)])
+    data = deliver(deliver(tmp_path, "watchlist", []), "fetch_requests", [(1, ["T3"], 1)])
+    _, bars = requests_and_bars(spark, data)
+    bars.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*GreaterThan\(bar_date,2025-02-28\)", plan)
+    assert plan.index("Join type: LeftSemi") < re.search(r"hashpartitioning\(ticker#\d+, bar_date", plan).start()
