@@ -1,6 +1,6 @@
 """Handlers that keep allocations current: from the model, from the bars alone, and per book."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.dates import month_number
@@ -8,31 +8,33 @@ from lendspark.functions.limits import Limits
 from lendspark.functions.numeric import last_known
 from lendspark.operators import books
 from lendspark.operators.allocation import allocate
-from lendspark.operators.calendar import Calendar
-from lendspark.operators.features import FEATURES, latest_features
-from lendspark.operators.liquidity import with_latest_liquidity
+from lendspark.operators.calendar import Calendar, trim_history
+from lendspark.operators.features import FEATURE_ROWS, FEATURES, RECENT_DATES, feature_rows, on_latest_date
+from lendspark.operators.liquidity import VOLUME_DATES, with_latest_liquidity
 from lendspark.operators.model import Scorer, rank_predictions, score
 from lendspark.operators.proxy_rates import BASELINE_DATES, baseline_forecast
 from lendspark.operators.skew import Groups
-from lendspark.operators.versions import current_candidates, current_daily_bars
+from lendspark.operators.versions import current_candidates, current_daily_bars, latest_rate_loads
 from lendspark.publishing import publish_allocations, report_reasons
 from lendspark.sources.keyed_table import Change, DerivedTable, KeyedTable
 from lendspark.sources.store import Store
 from lendspark.streaming.features import rates_table
 from lendspark.workspace import materialize
 
-BOOK_BUCKETS = 16
+# A store keeps the number of buckets that it was created with.
+BOOK_BUCKETS = "spark.lendspark.bookBuckets"
+DEFAULT_BOOK_BUCKETS = 16
 
 
 def refresh_model_allocations(store: Store, batch: DataFrame, model: Scorer | None, limits: Limits) -> None:
     """Take in a batch of stacked rates and bars, and replace ``predictions`` and the allocation together."""
     rates, bars = rates_table(store), _bars_table(store)
     loads = batch.dropna(subset="rate_date").select("ticker", "rate_date", "borrow_rate", "loaded_at")
-    rate_dates = _extend_calendar(store, rates.upsert(loads), "rate_date")
+    snapshot = _latest_features(rates, rates.upsert(loads))
     bar_dates = _extend_calendar(store, bars.upsert(batch.dropna(subset="bar_date")), "bar_date")
 
-    scored = score(model, latest_features(rates.read().drop("loaded_at"), rate_dates)).drop(*FEATURES)
-    predictions = store.write("predictions", rank_predictions(with_latest_liquidity(scored, bars.read(), bar_dates)))
+    scored, recent_bars = score(model, snapshot).drop(*FEATURES), _last_months(bars, bar_dates, VOLUME_DATES)
+    predictions = store.write("predictions", rank_predictions(with_latest_liquidity(scored, recent_bars, bar_dates)))
     publish_allocations(store, predictions, limits)
 
 
@@ -51,22 +53,24 @@ def refresh_baseline_allocations(store: Store, deliveries: DataFrame, limits: Li
     last_close = last_known("close_price", "bar_date").alias("close_price")
     month_closes.upsert(touched.groupBy("ticker", "month").agg(last_close))
 
-    boundary = F.trunc(calendar.date(calendar.start_of_last(BASELINE_DATES)), "month")
-    older = month_closes.read().where(F.col("month") < boundary).withColumnRenamed("month", "bar_date")
-    condensed = bars.read().where(F.col("bar_date") >= boundary).unionByName(older, allowMissingColumns=True)
-    forecast = baseline_forecast(bars.read(), calendar, condensed)
-    publish_allocations(store, with_latest_liquidity(forecast, bars.read(), calendar), limits)
+    start = calendar.start_of_last(BASELINE_DATES)
+    older = month_closes.read().where(F.col("month") < F.trunc(calendar.date(start), "month"))
+    recent = _last_months(bars, calendar, BASELINE_DATES)
+    condensed = recent.unionByName(older.withColumnRenamed("month", "bar_date"), allowMissingColumns=True)
+    forecast = baseline_forecast(bars.read(), calendar, trim_history(condensed, calendar, start))
+    predictions = with_latest_liquidity(forecast, _last_months(bars, calendar, VOLUME_DATES), calendar)
+    publish_allocations(store, predictions, limits)
 
 
 def book_allocations_table(store: Store) -> DerivedTable:
     """Every current candidate, with either its ``allocation_shares`` or the ``reason`` why it has none."""
-    return DerivedTable(store, "allocations", _book_bucket(), ["book_id", "ticker"])
+    return DerivedTable(store, "allocations", _book_bucket(store), ["book_id", "ticker"])
 
 
 def reallocate_books(store: Store, submissions: DataFrame, settings: DataFrame) -> None:
     """Take in a batch of submissions, and allocate the books that it touches afresh."""
-    candidates = KeyedTable(store, "candidates", _book_bucket(), current_candidates)
-    touched = candidates.touched_by(candidates.upsert(submissions.drop("last_close")), "book_id")
+    candidates = KeyedTable(store, "candidates", _book_bucket(store), current_candidates, sort_by="book_id")
+    touched = materialize(candidates.touched_by(candidates.upsert(submissions.drop("last_close")), "book_id"))
     sizes = Groups.measure(touched, ["book_id"])
     screened = materialize(books.screen(touched, settings, sizes))
     decided = allocate(books.accepted(screened), sizes).unionByName(books.rejected(screened), allowMissingColumns=True)
@@ -76,8 +80,34 @@ def reallocate_books(store: Store, submissions: DataFrame, settings: DataFrame)
     report_reasons(store, "dropped_candidates", books.rejected(screened))
 
 
-def _book_bucket() -> Column:
-    return F.pmod(F.xxhash64("book_id"), F.lit(BOOK_BUCKETS))
+def _book_bucket(store: Store) -> Column:
+    configured = int(store.spark.conf.get(BOOK_BUCKETS, str(DEFAULT_BOOK_BUCKETS)))
+    return F.pmod(F.xxhash64("book_id"), F.lit(store.notes.setdefault("book_buckets", configured)))
+
+
+def _latest_features(rates: KeyedTable, change: Change) -> DataFrame:
+    """The feature rows on the latest date that has any.
+
+    ``rate_tails`` keeps each ticker's last rates, which give all features of the last several dates.
+    The history is read only while no ticker has any on those.
+    """
+    store = rates.store
+    calendar = _extend_calendar(store, change, "rate_date")
+    if "rate_tails" in store:
+        known = latest_rate_loads(store.read("rate_tails").unionByName(change.rows))
+    else:
+        known = rates.read()
+    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("rate_date")))
+    tails = store.write("rate_tails", known.withColumn("age", age).where(F.col("age") <= RECENT_DATES).drop("age"))
+    first_covered = calendar.date(calendar.start_of_last(RECENT_DATES - FEATURE_ROWS + 1))
+    snapshot = on_latest_date(feature_rows(tails.drop("loaded_at")).where(F.col("rate_date") >= first_covered))
+    return on_latest_date(feature_rows(rates.read().drop("loaded_at"))) if snapshot.isEmpty() else snapshot
+
+
+def _last_months(table: KeyedTable, calendar: Calendar, dates: int) -> DataFrame:
+    """Of a table partitioned by month, the months that hold the last ``dates`` dates. No other is opened."""
+    last_dates = Calendar(calendar.days[-dates:]).table(table.store.spark, "date")
+    return table.read({str(month) for (month,) in last_dates.select(month_number("date")).collect()})
 
 
 def _bars_table(store: Store) -> KeyedTable:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.dates import utc_date
+from lendspark.functions.dates import period_start, utc_date
 from lendspark.functions.rolling import forward_fill
-from lendspark.operators.market import day_bars
+from lendspark.operators.market import merge_bars
 from lendspark.operators.proxy_rates import RATE_LOOKBACK, with_indicators
 from lendspark.operators.skew import Groups, restrict
 from lendspark.operators.versions import current_live_bars
@@ -22,10 +22,21 @@ def day_bars_table(store: Store) -> DerivedTable:
 
 
 def update_day_bars(store: Store, deliveries: DataFrame) -> None:
-    """Rebuild the day bars that a batch touches, so that a correction replaces a volume instead of adding to it."""
-    bars = _live_bars_table(store)
-    touched = bars.touched_by(bars.upsert(deliveries), "ticker", day=utc_date("bar_ts"))
-    day_bars_table(store).upsert(day_bars(touched))
+    """Rebuild the day bars that a batch touches, so that a correction replaces a volume instead of adding to it.
+
+    A day is merged from stored ``hour_bars``, so a poll reads only the hours that it touches.
+    """
+    hour = period_start("bar_ts", 60)
+    bars = KeyedTable(store, "bars_by_hour", F.unix_seconds(hour), current_live_bars)
+    if "live_bars" in store:
+        # A store that kept its bars by day hands them over once.
+        deliveries = deliveries.unionByName(_live_bars_table(store).read())
+        store.drop("live_bars")
+    touched = bars.touched_by(bars.upsert(deliveries), "ticker", hour=hour)
+    singles = touched.withColumns({"bar_date": utc_date("hour"), "bars": F.lit(1), "last_ts": F.col("bar_ts")})
+    hours = DerivedTable(store, "hour_bars", F.unix_date("bar_date"), ["ticker", "bar_date", "hour"])
+    their_days = hours.touched_by(hours.upsert(merge_bars(singles, *hours.keys)), "ticker", "bar_date")
+    day_bars_table(store).upsert(merge_bars(their_days, "ticker", "bar_date"))
 
 
 def update_live_rates(store: Store, deliveries: DataFrame) -> None:
