@@ -68,10 +68,13 @@ def market_limit() -> Column:
 
 
 def crowding(allocations: DataFrame) -> DataFrame:
-    """Per funded ticker, the books' combined shares and by how much they exceed the market's limit."""
+    """Per funded ticker, the books' combined shares and by how much they exceed the market's limit.
+
+    A total beyond 64 bits stops at the largest long.
+    """
     combined = allocations.groupBy("ticker").agg(
         F.count_if(F.col("allocation_shares") > 0).alias("funding_books"),
-        F.sum("allocation_shares").alias("total_shares"),
+        F.coalesce(F.try_sum("allocation_shares"), F.lit(LARGEST_LONG)).alias("total_shares"),
         market_limit(),
     )
     excess = F.greatest(F.col("total_shares") - F.col("market_limit"), F.lit(0))

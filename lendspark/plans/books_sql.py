@@ -91,7 +91,8 @@ GROUP BY ALL
 """
 
 TICKER_CROWDING = f"""
-SELECT ticker, count(*) FILTER (allocation_shares > 0) AS funding_books, sum(allocation_shares)::BIGINT AS total_shares,
+SELECT ticker, count(*) FILTER (allocation_shares > 0) AS funding_books,
+       least(sum(allocation_shares), 9223372036854775807)::BIGINT AS total_shares,
        {WHOLE_SHARES.format(amount="0.05e0 * max(avg_daily_volume)")} AS market_limit,
        greatest(total_shares - market_limit, 0) AS excess_shares
 FROM ({BOOK_ALLOCATIONS}) GROUP BY ticker HAVING funding_books > 0
