@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.operators import features, rate_analysis
+from lendspark.operators import drift, features, rate_analysis
 from lendspark.plans.inputs import latest_feature_rows, recorded_rates
 
 
@@ -27,6 +27,15 @@ def next_day_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.split_by_date(features.next_day_rows(recorded_rates(spark, data_dir)))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each date's features lie from the next-day model's training rows, to see when to retrain it.
+
+    ``drift`` is the Kolmogorov-Smirnov distance to within 0.002: 0 for equal distributions, 1 for disjoint ones.
+    """
+    baseline = features.part(next_day_training_set(spark, data_dir), "train")
+    return drift.daily_drift(rate_features(spark, data_dir), baseline)
+
+
 def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the forecast that tomorrow's rate is today's, overall and per ticker."""
     return rate_analysis.naive_forecast_errors(rate_features(spark, data_dir))

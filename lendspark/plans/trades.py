@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.operators import trades
+from lendspark.operators import portfolio, trades
 from lendspark.operators.versions import current_daily_bars
 from lendspark.plans.inputs import daily_market
 from lendspark.sources.tables import read_table
@@ -24,6 +24,14 @@ def account_diversification(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.diversification(read_table(spark, data_dir, "trade_plans"))
 
 
+def planned_portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each account's plans as one portfolio through past daily returns, for its volatility and tail losses.
+
+    The tail is the worst day in twenty: ``value_at_risk`` is its mildest loss and ``expected_shortfall`` its mean loss.
+    """
+    return portfolio.historical_risk(read_table(spark, data_dir, "trade_plans"), *daily_market(spark, data_dir))
+
+
 def trade_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the pre-trade checks on every plan: trend, stop, capital, and a reward of at least twice the risk."""
     return trades.checklist(read_table(spark, data_dir, "trade_plans"), *daily_market(spark, data_dir))

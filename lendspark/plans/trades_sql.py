@@ -1,7 +1,7 @@
 """The results of the trade jobs in DuckDB's SQL."""
 
 from lendspark.plans.backtests_sql import SMA_BACKTEST
-from lendspark.plans.inputs_sql import CURRENT_BARS, CURRENT_LIVE_BARS, TRAILING_VOLUMES
+from lendspark.plans.inputs_sql import CURRENT_BARS, CURRENT_LIVE_BARS, DAILY_INDICATORS, TRAILING_VOLUMES
 
 SIZED_PLANS = """
 WITH cleaned AS (
@@ -44,6 +44,24 @@ SELECT account_id, count(*) AS tickers, sum(worth) AS planned_value, max(share)
 FROM holdings GROUP BY account_id
 """
 
+PLANNED_PORTFOLIO_RISK = f"""
+WITH profits AS (
+    SELECT account_id, count(*) AS plans, sum(trade_shares * entry) AS worth,
+           if(bar_date > (SELECT min(bar_date) FROM daily_bars),
+              sum(trade_shares * entry * coalesce(daily_return, 0)), NULL) AS profit
+    FROM ({SIZED_PLANS}) JOIN ({DAILY_INDICATORS}) USING (ticker)
+    WHERE account_id IS NOT NULL AND isfinite(trade_shares * entry) GROUP BY account_id, bar_date
+),
+ranked AS (
+    SELECT *, row_number() OVER (w ORDER BY profit NULLS LAST) <= ceil(count(profit) OVER w / 20) AS in_tail
+    FROM profits WINDOW w AS (PARTITION BY account_id)
+)
+SELECT account_id, max(plans) AS plans, max(worth) AS portfolio_value, count(profit) AS days,
+       avg(profit) AS mean_profit, stddev_samp(profit) AS profit_sd,
+       -max(profit) FILTER (in_tail) AS value_at_risk, -avg(profit) FILTER (in_tail) AS expected_shortfall
+FROM ranked GROUP BY account_id
+"""
+
 TRADE_CHECKLIST = f"""
 SELECT trade_id, if(sma_long IS NULL, NULL, long_signal = 1) AS trend_is_up, stop < entry AS stop_is_below_entry,
        total_cost <= capital AS capital_suffices, risk_reward >= 2 AS reward_suffices,
