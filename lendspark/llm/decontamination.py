@@ -3,7 +3,8 @@
 Both sides are reduced to templates, in which "Tom walks 3 km" reads ``<name> walks <number> <unit>``.
 Windows of the templates are hash-joined. Windows that match at the same alignment form a run, and
 a run counts only if its slots are consistent: a value that the item repeats must be replaced by
-one value throughout, and different names must stay different.
+one value throughout, and different names must stay different. A window that is mostly placeholders,
+such as a heading or a row of figures, says too little as a template and counts only if it is verbatim.
 """
 
 from dataclasses import dataclass
@@ -156,7 +157,8 @@ def _consistent_runs(hits: DataFrame) -> DataFrame:
     positions = F.sequence("start", F.col("start") + F.col("width") - 1)
     aligned = F.arrays_zip(F.col("kinds").alias("kind"), "wanted", found.alias("found"))
     slots = F.filter(aligned, lambda token: token["kind"].isin(NAME, NUMBER, UNIT))
-    compared = hits.select(
+    is_verbatim = found == F.col("wanted")
+    compared = hits.where(is_verbatim | (2 * F.size(slots) <= F.col("width"))).select(
         "doc_id",
         "item_id",
         "item_tokens",
@@ -164,7 +166,7 @@ def _consistent_runs(hits: DataFrame) -> DataFrame:
         (F.col("doc_start") - F.col("start")).alias("shift"),
         slots.alias("slots"),
         positions.alias("covered"),
-        F.when(found == F.col("wanted"), positions).alias("copied"),
+        F.when(is_verbatim, positions).alias("copied"),
     )
     runs = compared.groupBy("doc_id", "item_id", "item_tokens", "shift").agg(
         F.min("doc_start").alias("first_token"),

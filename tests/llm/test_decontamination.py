@@ -17,6 +17,7 @@ QUESTION = "{0} walks {2} {3} to see {1} and then {4} rides another {5} {3} home
 ORIGINAL = QUESTION.format("Tom", "Ann", 3, "km", "Tom", 12, "Tom")
 SHORT = "which river flows through the city"
 BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (7, ORIGINAL), (2, SHORT), (3, None), (4, ""), (5, "yes or no")]
+BENCHMARK.append((6, "Continue: 2 3 5 7 11 13 17 19 23 29"))
 DOCUMENTS = {
     1: f"{prose(1, 40)} {ORIGINAL} {prose(2, 40)}",
     2: ORIGINAL.upper(),
@@ -24,6 +25,8 @@ DOCUMENTS = {
     4: QUESTION.format("Maria", "Li", "1,200.5", "miles", "Maria", "seven", "Maria"),
     5: f"{prose(3, 60_000)} {ORIGINAL}",
     6: f"ask {SHORT}, please",
+    7: "continue 2, 3, 5, 7, 11, 13, 17, 19, 23, 29",
+    9: "Pages 1 2 3 4 5 6 7 8 9 10",
     10: QUESTION.format("Maria", "Li", 4, "miles", "Omar", 9, "Zoe"),
     11: QUESTION.format("Maria", "Maria", 4, "miles", "Maria", 9, "Maria"),
     12: " ".join(ORIGINAL.split()[:9]),
@@ -42,7 +45,7 @@ def test_consistent_changes_are_caught_and_others_left_alone(spark, settings):
         result = by_id(flagged)
     assert len(result) == len(DOCUMENTS)
     found = {doc_id: (row.n_items, row.item_id, row.verbatim) for doc_id, row in result.items() if row.contaminated}
-    assert found == {**dict.fromkeys([1, 2, 3, 5], (2, 1, True)), 4: (2, 1, False), 6: (1, 2, True)}
+    assert found == {**dict.fromkeys([1, 2, 3, 5], (2, 1, True)), 4: (2, 1, False), 6: (1, 2, True), 7: (1, 6, True)}
 
 
 def test_a_leak_is_located_even_for_an_item_without_id(spark):
