@@ -46,13 +46,46 @@ class MixSettings:
 class Mix:
     """A planned mix.
 
-    ``quotas`` has source, shard, first_block and blocks. ``documents`` has each input row as the
+    ``quotas`` has source, target, shard, first_block and blocks. ``documents`` has each input row as the
     struct ``row``, with size, source_size, target, its start in the source's order, and what is taken of it.
     """
 
+    block_size: int
     quotas: DataFrame
     documents: DataFrame
 
+    def pieces(self) -> DataFrame:
+        """What each shard holds: ``row``, shard, epoch, and the part of the document from ``first`` of ``length``.
+
+        A document's copies and a shard's blocks are ranges of their source's stream. They meet in
+        lanes as long as the source's usual quota, so each is compared with a few others only.
+        """
+        lane_length = F.ceil(F.col("target") / ((self.quotas.agg(F.max("shard")).first()[0] or 0) + 1))
+
+        def lane(place: Column) -> Column:
+            return F.call_function("div", place, lane_length)
+
+        def in_lanes(ranges: DataFrame) -> DataFrame:
+            return ranges.withColumn("lane", F.explode(F.sequence(lane(F.col("begin")), lane(F.col("end") - 1))))
+
+        size, taken, epoch, begin = map(F.col, ("size", "taken", "epoch", "begin"))
+        copies = (
+            self.documents.where(taken > 0)
+            .select("*", F.posexplode(F.sequence(taken, F.lit(1), -size)).alias("epoch", "left"))
+            .withColumns({"key": _source_key(f"{ROW}.source"), "begin": epoch * F.col("source_size") + F.col("start")})
+            .withColumn("end", begin + F.least(size, "left"))
+        )
+        lots = self.quotas.where(F.col("blocks") > 0).withColumn("begin", F.col("first_block") * self.block_size)
+        lots = in_lanes(lots.withColumn("end", begin + F.col("blocks") * self.block_size))
+        lots = lots.select(_source_key().alias("key"), "lane", "shard", F.struct("begin", "end").alias("lot"))
+        low, high = F.greatest(begin, "lot.begin"), F.least("end", "lot.end")
+        return (
+            in_lanes(copies)
+            .join(lots, ["key", "lane"])
+            .where((low < high) & (lane(low) == F.col("lane")))
+            .select(ROW, "shard", "epoch", (low - begin).alias("first"), (high - low).alias("length"))
+        )
+
     def texts(self) -> DataFrame:
         """The input's rows, each as often as a mix by words takes it. A partly taken copy has its text cut."""
         size, taken = F.col("size"), F.col("taken")
@@ -110,14 +143,15 @@ def plan_mix(
     )
     source = F.when(F.col("key").startswith("0"), F.substr("key", F.lit(2))).alias("source")
     return Mix(
-        quotas.select(source, "shard", "first_block", "blocks"),
+        settings.block_size,
+        quotas.select(source, "target", "shard", "first_block", "blocks"),
         placed.select(ROW, "size", "source_size", "target", "start", _taken(settings).alias("taken")),
     )
 
 
-def _source_key() -> Column:
+def _source_key(source: str = "source") -> Column:
     """A key that is never null and sorts as the sources do, with null last."""
-    return F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1"))
+    return F.coalesce(F.concat(F.lit("0"), F.col(source)), F.lit("1"))
 
 
 def _targets(stretches: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
@@ -166,14 +200,16 @@ def _apportion(sources: DataFrame, settings: MixSettings) -> DataFrame:
     seat = F.col("seat")
     claims = bounds.withColumn("seat", F.explode(F.sequence("safe", "reach"))).select(
         "key",
+        "target",
         "shard",
         F.when(seat == F.col("safe"), F.col("safe")).otherwise(1).alias("seats"),
         F.when(seat == F.col("safe"), math.inf).otherwise(F.col("target") / (2 * seat - 1)).alias("quotient"),
     )
     ranked = Series.of(claims, ["shard"], [descending("quotient"), "key"]).running(filled=running_sum("seats")).rows
-    won = ranked.where(F.col("filled") <= house).groupBy("key", "shard").agg(F.sum("seats").alias("seats"))
+    seated = ranked.where(F.col("filled") <= house)
+    won = seated.groupBy("key", "target", "shard").agg(F.sum("seats").alias("seats"))
     earlier = F.lag("seats", 1, 0).over(Window.partitionBy("key").orderBy("shard"))
-    return won.select("key", "shard", earlier.alias("first_block"), (F.col("seats") - earlier).alias("blocks"))
+    return won.withColumns({"first_block": earlier, "blocks": F.col("seats") - earlier}).drop("seats")
 
 
 def _taken(settings: MixSettings) -> Column:

@@ -1,5 +1,6 @@
 """Mixing against a plain, seat-by-seat Sainte-Laguë count."""
 
+import math
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -46,6 +47,14 @@ def test_quotas_follow_the_highest_quotients_shard_by_shard(spark):
         assert sum(row.taken for row in documents if row.row.source == source) == min(4 * seats[source], 3 * size)
     assert_native(mix.documents)
 
+    by_document, by_shard = Counter(), Counter()
+    for piece in mix.pieces().collect():
+        assert 0 <= piece.first < piece.first + piece.length <= len(words_of(piece.row.text))
+        by_document[piece.row.doc_id] += piece.length
+        by_shard[piece.row.source, piece.shard] += piece.length
+    assert by_document == Counter({row.row.doc_id: row.taken for row in documents})
+    assert {key: math.ceil(length / 4) for key, length in by_shard.items()} == quotas
+
 
 def test_mixed_texts_hold_what_was_taken_and_keep_their_columns(spark):
     rows = [(1, prose(1, 30_000), "en", "big"), (None, "no  id\there", None, "small"), (3, None, None, "small")]
