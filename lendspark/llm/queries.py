@@ -1,4 +1,7 @@
-"""Each corpus operator applied with production settings to the whole tables of a data folder."""
+"""Each corpus operator applied with production settings to the whole tables of a data folder.
+
+Those that write files put them in ``files_dir``, or else in a new place in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +34,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("row.doc_id", "size", "source_size", "target", "taken", "row.source")
 
 
-def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Write all documents as token ids, and report each one's place and checksum as read from the files."""
-    return stored_tokens(read_table(spark, data_dir, "documents"), fresh_folder(spark))
+    return stored_tokens(read_table(spark, data_dir, "documents"), files_dir or fresh_folder(spark))
 
 
 def stored_tokens(docs: DataFrame, folder: str) -> DataFrame:
@@ -62,16 +65,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin.of(docs, JoinSettings(width=4, threshold=0.85)).components()
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Write the documents in 64 shards, and report where each one lies."""
     assigned = assign_shards(read_table(spark, data_dir, "documents"), range(SHARDS))
-    n_bytes = F.octet_length(whole_text("row.text")).cast("long").alias("n_bytes")
-    return write_shards(assigned, fresh_folder(spark)).select("row.doc_id", "shard", "slot", n_bytes)
+    n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
+    return write_shards(assigned, files_dir or fresh_folder(spark)).select("doc_id", "shard", n_bytes)
 
 
-def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_archives(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Write all pages to WARC archives, and report each record as the salvage reader finds it."""
-    folder = fresh_folder(spark)
+    folder = files_dir or fresh_folder(spark)
     write_archives(read_table(spark, data_dir, "pages"), folder)
     records = read_archives(spark, folder, payloads=False).where(F.col("problem").isNull())
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -35,20 +35,25 @@ def fill_table(shards: Collection[int], slots: int = SLOTS) -> list[int]:
 
 
 def assign_shards(docs: DataFrame, shards: Collection[int], key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
-    """Each row as the struct ``row``, with its slot and shard. Nothing is shuffled.
+    """Add each row's ``shard`` as the last column, with underscores after the name if that is taken.
 
-    Only ``key`` decides, so rows with equal keys stay together, and null is one key like any other.
+    Nothing is shuffled. Only ``key`` decides, so texts play no part, rows with equal keys stay
+    together, and null is one key like any other.
     """
     owners = F.posexplode(constants(fill_table(shards, slots), "int")).alias("slot", "shard")
     table = docs.sparkSession.range(1, numPartitions=1).select(owners)
     slotted = docs.select(packed_row(), F.pmod(F.xxhash64(key), F.lit(slots)).cast("int").alias("slot"))
-    return slotted.join(F.broadcast(table), "slot").select(ROW, "slot", "shard")
+    name = "shard"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return slotted.join(F.broadcast(table), "slot").select(f"{ROW}.*", F.col("shard").alias(name))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
     """Write the result of ``assign_shards`` to a new folder with one Parquet subfolder per shard, and read it back."""
+    shard = assigned.columns[-1]
     # Rebalancing gives a small shard one file and spreads a large one over several tasks.
-    assigned.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder, compression="zstd")
+    assigned.hint("rebalance", shard).write.partitionBy(shard).parquet(folder, compression="zstd")
     return assigned.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 

@@ -29,10 +29,11 @@ def test_odd_rows_come_back_from_their_shards(spark, tmp_path):
     docs = corpus(spark, [(1, "a"), (1, "a"), (None, None), (None, ""), (-5, prose(0, 50_000)), (2**63 - 1, "z")])
     assigned = assign_shards(docs, [3, 5, 8], slots=307)
     assert_native(assigned)
-    rows = write_shards(assigned, str(tmp_path / "shards")).collect()
-    assert Counter(row.row for row in rows) == Counter(docs.collect())
-    assert all(row.shard == fill_table([3, 5, 8], 307)[row.slot] for row in rows)
-    assert len({(row.row.doc_id, row.shard) for row in rows}) == 4
+    written = write_shards(assigned, str(tmp_path / "shards"))
+    assert written.columns == [*docs.columns, "shard_"]
+    assert Counter(row[:-1] for row in written.collect()) == Counter(map(tuple, docs.collect()))
+    placed = written.selectExpr("pmod(xxhash64(doc_id), 307)", "shard_").collect()
+    assert all(shard == fill_table([3, 5, 8], 307)[slot] for slot, shard in placed)
 
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):
