@@ -6,6 +6,7 @@ result is written to the shared folder and read again, so a lost executor repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendspark.llm.cli import main
 from lendspark.llm.decontamination import drop_contaminated
 from lendspark.llm.jaccard_join import keep_one_per_group
 from lendspark.llm.mixing import cyclic_weights, plan_mix
@@ -35,9 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs)).texts()
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row as token ids, repeats too, and return each one's place and checksum. The folder is logged."""
-    return stored_tokens(docs, fresh_folder(spark))
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Write every row as token ids, repeats too, and return each one's place and checksum in the files."""
+    return stored_tokens(docs, files_dir or fresh_folder(spark))
 
 
 STAGES = [
@@ -49,10 +50,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, and return the result of the last."""
+def run(spark: SparkSession, sf_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder, and return the result of the last.
+
+    The token files go to ``files_dir``, or else to a new place in the shared folder, which is logged.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        options = {"files_dir": files_dir} if stage is write_tokens else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main([run])
