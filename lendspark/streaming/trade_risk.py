@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.dates import month_number
+from lendspark.operators.calendar import Calendar
 from lendspark.operators.skew import restrict
 from lendspark.operators.trades import risk_totals, sized_plans
 from lendspark.sources.keyed_table import DerivedTable
@@ -33,11 +34,13 @@ def log_trades(store: Store, forms: DataFrame) -> None:
     """Append the trades that ``trade_log`` does not hold yet, and total their accounts' days again."""
     month = F.coalesce(month_number("plan_date"), F.lit(UNDATED))
     plans = sized_plans(forms, [*ACCOUNT_DAY, *LOGGED])
+    # A form that is sent twice has the same date both times, so only the batch's dates matter in the log.
+    months, days = plans.agg(F.collect_set(month.cast("string")), F.collect_set(F.unix_date("plan_date"))).first()
+    dates = Calendar(tuple(sorted(days)))
+    in_span = F.col("plan_date").between(dates.date(1), dates.last_date()) | F.col("plan_date").isNull()
     if "trade_log" in store:
-        # A form that is sent twice has the same date both times, so only the batch's months can hold it.
-        months = [str(number) for (number,) in plans.select(month).distinct().collect()]
-        plans = plans.join(store.read("trade_log", months), "trade_id", "left_anti")
-    written = store.append("trade_log", plans, month)
+        plans = plans.join(store.read("trade_log", months).where(in_span), "trade_id", "left_anti")
+    written = store.append("trade_log", plans, month, sort_by="plan_date")
     touched = store.read_folders("trade_log", written.values()).select(*ACCOUNT_DAY)
-    their_plans = restrict(store.read("trade_log", written), touched)
+    their_plans = restrict(store.read("trade_log", written).where(in_span), touched)
     risk_table(store).upsert(their_plans.groupBy(*ACCOUNT_DAY).agg(*risk_totals()))

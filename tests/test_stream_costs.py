@@ -7,7 +7,7 @@ from pyspark.ml.feature import SQLTransformer
 
 from lendspark.functions.limits import Limits
 from lendspark.sources.store import Store
-from lendspark.streaming import allocations, live_feed
+from lendspark.streaming import allocations, live_feed, trade_risk
 from lendspark.workspace import configured
 from tests.support import rows_scanned
 
@@ -48,7 +48,17 @@ def live_bars(spark, size):
     return live_feed.update_day_bars, first, later
 
 
-@pytest.mark.parametrize("feed", [book_submissions, rates_and_bars, live_bars])
+def trade_forms(spark, size):
+    """Forms on the first days of a month, then a few more on the last of those days, some of them repeats."""
+    figures = "capital risk_pct entry_price stop_price target_price commission slippage_pct".split()
+    columns = "id AS trade_id", "id % 50 AS account_id", "'A' AS ticker", "timestamp_seconds(id * 27) AS planned_at"
+    columns += "1L AS shares", *(f"1d AS {name}" for name in figures)
+    end = 6_400 * size - 10
+    first, later = spark.range(end), spark.range(end - 3, end + 3)
+    return trade_risk.log_trades, first.selectExpr(*columns), later.selectExpr(*columns)
+
+
+@pytest.mark.parametrize("feed", [book_submissions, rates_and_bars, live_bars, trade_forms])
 def test_a_small_batch_costs_what_it_changes(spark, tmp_path, feed):
     def cost(size):
         handle, first, later = feed(spark, size)
