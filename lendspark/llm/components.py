@@ -1,21 +1,21 @@
-"""Connected components of a graph of any size, by partition-aware contraction (after Park et al., PACC, 2016).
+"""Connected components of a graph of any size, by hooking and pointer jumping with contraction in each task.
 
-Nodes are hashed into buckets. In each pass a bucket takes the links that touch its nodes and replaces
-them by a flat tree: a node points to the smallest of its component in its own bucket, and that one to
-the smallest overall. So even a component with a third of all nodes stays spread over all buckets.
+A link points from its larger node to its smaller, the *parent*, and lies in the bucket that its node
+hashes to. In each pass a bucket looks up where its parents point, and replaces all that it then knows
+by stars. Links are never gathered by parent, and a bucket asks about each parent once, so a component
+with a third of all nodes stays spread over all buckets. The number of links never grows.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.workspace import materialize, ship_library, shuffle_partitions
+from lendspark.workspace import as_table, ship_library, shuffle_partitions
 
 BUCKET_LINKS = 2**20
-CONTRACTED = "node long, parent long, root long, unsettled boolean"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,48 +24,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns doc_id and component_id. Repeated links, loops and links with a null end change nothing.
     """
     ship_library(links.sparkSession)
-    edges = links.where(F.col("doc_id") != F.col("other_id")).select(
-        F.greatest("doc_id", "other_id").alias("node"), F.least("doc_id", "other_id").alias("parent")
-    )
-    edges = materialize(edges)
-    buckets = max(shuffle_partitions(links.sparkSession), math.ceil(edges.count() / BUCKET_LINKS))
-
-    def home(end: str) -> Column:
-        return F.pmod(F.xxhash64(end), F.lit(buckets)).alias(f"{end}_home")
-
+    ends = F.greatest("doc_id", "other_id").alias("node"), F.least("doc_id", "other_id").alias("parent")
+    edges = as_table(links.where(F.col("doc_id") != F.col("other_id")).select(*ends).distinct())
+    tasks = shuffle_partitions(links.sparkSession)
+    buckets = tasks * max(1, math.ceil(edges.count() / BUCKET_LINKS / tasks))
+    bucket = F.pmod(F.xxhash64("node"), F.lit(buckets)).cast("int").alias("bucket")
     while True:
-        placed = edges.select("node", "parent", home("node"), home("parent"))
-        copies = placed.withColumn("bucket", F.explode(F.array_distinct(F.array("node_home", "parent_home"))))
-        edges = materialize(copies.groupBy("bucket").applyInArrow(_contract, CONTRACTED))
-        if not edges.agg(F.bool_or("unsettled")).first()[0]:
-            return edges.where(F.col("root").isNotNull()).select("node", "root").toDF("doc_id", "component_id")
+        own = edges.select(bucket, "node", "parent", F.lit(True).alias("is_own"))
+        asked = own.select("bucket", F.col("parent").alias("node")).distinct()
+        answers = asked.join(edges.groupBy("node").agg(F.min("parent").alias("parent")), "node")
+        known = own.unionByName(answers.withColumn("is_own", F.lit(False))).repartitionById(tasks, "bucket")
+        edges = as_table(known.groupBy("bucket").applyInArrow(_contract, "node long, parent long, changed boolean"))
+        if not edges.agg(F.bool_or("changed")).first()[0]:
+            return edges.select("node", "parent").toDF("doc_id", "component_id")
 
 
 def _contract(links: pa.Table) -> pa.Table:
-    """One bucket's pass. It names the root of its own nodes, which is final once no bucket is unsettled."""
-    ids, firsts, ends = np.unique(
-        np.concatenate([links["node"], links["parent"]]), return_index=True, return_inverse=True
-    )
-    homes = np.concatenate([links["node_home"], links["parent_home"]])[firsts]
-    is_own = homes == links["bucket"][0].as_py()
-    child, parent = np.split(ends, 2)
-    nodes, roots = np.arange(len(ids)), _smallest_connected(len(ids), child, parent)
-
-    # Settled means that each own node has one parent at most, and none if another bucket points to it.
-    a_parent = nodes.copy()
-    a_parent[child] = parent
-    has_two_parents = is_own[child] & (a_parent[child] != parent)
-    is_relay = ~is_own[child] & (a_parent[parent] != parent)
-
-    _, smallest, clan = np.unique(roots * (homes.max() + 1) + homes, return_index=True, return_inverse=True)
-    new_parent = np.where(smallest[clan] == nodes, roots, smallest[clan])
-    contracted = {
-        "node": ids,
-        "parent": ids[new_parent],
-        "root": pa.array(ids[roots], mask=~is_own),
-        "unsettled": np.full(len(ids), (has_two_parents | is_relay).any()),
-    }
-    return pa.table(contracted).filter(roots != nodes)
+    """One bucket's links as stars, each marked if they were not stars already."""
+    ids, ends = np.unique(np.concatenate([links["node"], links["parent"]]), return_inverse=True)
+    (node, parent), is_own = np.split(ends, 2), links["is_own"].to_numpy()
+    roots = _smallest_connected(len(ids), node, parent)
+    # A node that was only looked up stays connected through its own bucket.
+    is_linked = roots != np.arange(len(ids))
+    is_linked[node[~is_own]] = False
+    is_linked[node[is_own]] = True
+    changed = np.full(len(ids), (roots[node] != parent).any())
+    return pa.table({"node": ids, "parent": ids[roots], "changed": changed}).filter(is_linked)
 
 
 def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
