@@ -27,9 +27,11 @@ from lendspark.llm.prefix_tree import Entry, self_join
 from lendspark.llm.tables import join_ids, packed_row, unpack_rows
 from lendspark.llm.text import whole_text
 from lendspark.operators.skew import Groups
-from lendspark.workspace import materialize, spread
+from lendspark.workspace import configured, materialize, spread
 
 LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
+# Otherwise the two shuffles of the whole corpus hold their disk until the JVM happens to collect its garbage.
+DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,8 @@ class JaccardJoin:
     def of(cls, docs: DataFrame, settings: JoinSettings = JoinSettings()) -> JaccardJoin:
         """Order the shingle sets of ``docs`` (doc_id, text) and find the equal ones."""
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        sets = materialize(ordered_sets(texts, settings.width, settings.ratio, settings.batch_bytes))
+        with configured(docs.sparkSession, DROP_FINISHED_SHUFFLES):
+            sets = materialize(ordered_sets(texts, settings.width, settings.ratio, settings.batch_bytes))
         holders = sets.where(F.col("fingerprint").isNotNull()).select("doc_id", "fingerprint")
         twins = _with_group_totals(holders, ["fingerprint"], F.min("doc_id").alias("copy_of"))
         return cls(settings, sets, materialize(twins.where(F.col("copy_of") < F.col("doc_id")).drop("fingerprint")))
