@@ -111,7 +111,10 @@ class ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` (text) that score below ``threshold``. Nothing is shuffled."""
+    """The rows of ``docs`` (text) that score below ``threshold``; one that ties with it goes. Nothing is shuffled.
+
+    Null and empty texts stay, and repeated rows share one fate.
+    """
     return docs.where(model.score() < threshold)
 
 

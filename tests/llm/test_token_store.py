@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lendspark.llm.batches import Memo
-from lendspark.llm.files import vocabulary_path
+from lendspark.llm.files import create_file, vocabulary_path
 from lendspark.llm.queries import STORE_TOKENIZER, token_files
 from lendspark.llm.seekable import DamagedFile, TokenFileReader, TokenFileWriter
 from lendspark.llm.token_store import Encoder, read_token_store, write_token_store
@@ -78,6 +78,17 @@ def test_a_damaged_frame_does_not_touch_the_others():
         reader.ids(0)
 
 
+def test_a_lost_task_leaves_no_file_and_a_retry_replaces_one(tmp_path):
+    with suppress(InterruptedError), create_file(tmp_path.as_uri(), "tokens") as stream:
+        stream.write(b"half")
+        raise InterruptedError
+    assert not (tmp_path / "tokens").exists()
+    for attempt in (b"first", b"second"):
+        with create_file(tmp_path.as_uri(), "tokens") as stream:
+            stream.write(attempt)
+    assert (tmp_path / "tokens").read_bytes() == b"second"
+
+
 def test_odd_rows_round_trip_through_several_files(spark, tmp_path):
     path, folder = vocabulary_path(STORE_TOKENIZER), str(tmp_path / "a store")
     rows = [(None, "no id"), (-3, ""), (1, None), (4, "twice"), (4, "twice"), (9, prose(9, 40_000))]
