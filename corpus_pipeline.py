@@ -2,6 +2,11 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. Each
 result is written to the shared folder and read again, so a lost executor repeats part of one stage at most.
+
+Every stage but the last passes on all columns, whatever their names, and takes texts of any length.
+An empty table stays empty. A null source is a source of its own, and a null language plays no part. A
+row without a doc_id can be dropped as toxic, but not as a duplicate or a leak. Of a repeated row the
+near-duplicate stage keeps one; the other stages treat each repeat alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
