@@ -94,8 +94,7 @@ def allocate_jointly(candidates: DataFrame, books: Groups, target_share: float =
         gaps.append(max(bound - within_reach, SLACK * bound))
         stalled = step > STALL_STEPS and not min(gaps) < (1 - STALL_GAIN) * min(gaps[:-STALL_STEPS])
         if within_reach >= target_share * bound or stalled:
-            # A binary digit costs about as much as a step, and later steps need fewer. So the two take turns.
-            granted, income = _whole_shares(state, sides, target_share * bound, min(step + 1, MOST_DIGITS))
+            granted, income = _whole_shares(state, sides, target_share * (within_reach if stalled else bound))
             if income >= target_share * bound:
                 break
             if stalled:
@@ -149,7 +148,7 @@ def _income_range(state: DataFrame) -> tuple[float, float]:
     return tickers.unionByName(books, allowMissingColumns=True).agg(total("income"), total("bound")).first()
 
 
-def _whole_shares(state: DataFrame, sides: tuple[_Side, ...], goal: float, most_digits: int) -> tuple[DataFrame, float]:
+def _whole_shares(state: DataFrame, sides: tuple[_Side, ...], goal: float) -> tuple[DataFrame, float]:
     """Whole shares within all limits, and their income.
 
     Rounding up and cutting back reaches the ``goal`` unless books are so small that single shares
@@ -167,7 +166,7 @@ def _whole_shares(state: DataFrame, sides: tuple[_Side, ...], goal: float, most_
     demand = state.groupBy("ticker").agg(F.sum(shares).alias("demand"))
     kept = F.least(F.try_divide("market_limit", "demand"), F.lit(1))
     loans = materialize(sides[0].groups.lookup(state, demand, "inner").withColumn("shares", kept * shares))
-    choices = range(1, most_digits + 1)
+    choices = range(1, MOST_DIGITS + 1)
     shortened = (F.floor(shares) + binary_fraction(shares, digits) / 2**digits for digits in choices)
     incomes = loans.agg(*(total(F.col("predicted_rate") * each) for each in shortened)).first()
     enough = [digits for digits, reached in zip(choices, incomes) if reached >= goal]
