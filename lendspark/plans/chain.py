@@ -10,20 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions.limits import Limits
-from lendspark.functions.numeric import finite
 from lendspark.functions.proxy import Noise
 from lendspark.operators.features import FEATURES, feature_rows, split_by_position
 from lendspark.operators.liquidity import volumes_by_market
 from lendspark.operators.model import TreeSettings, score
 from lendspark.operators.skew import Groups
 from lendspark.operators.versions import latest
-from lendspark.plans.inputs import daily_market, recorded_rates
+from lendspark.plans.inputs import bars_by_request, rates_by_request
 from lendspark.plans.training import SAME_DAY, train_and_save
 from lendspark.publishing import publish_allocations, publish_request_rates
-from lendspark.sources.market_csv import REQUEST, read_exported_files, require_layout
+from lendspark.sources.market_csv import REQUEST, require_layout
 from lendspark.sources.models import load_model, model_store
-from lendspark.sources.paths import InputPath
-from lendspark.sources.rate_csv import read_rates_csv
 from lendspark.sources.store import Store
 from lendspark.workspace import materialize
 
@@ -69,30 +66,18 @@ def allocate_requests(
     last_dates = last_rows.groupBy(REQUEST).agg(F.max("rate_date").alias("rate_date"))
     snapshots = Groups.measure(last_rows, [REQUEST]).lookup(last_rows, last_dates, "left_semi", also_on=["rate_date"])
     scored = _with_own_tickers(score(load_model(trained, SAME_DAY), snapshots).drop(*FEATURES))
-    predictions = scored.join(volumes_by_market(_bars(spark, market_path), REQUEST), [REQUEST, "ticker"], "left")
+    volumes = volumes_by_market(bars_by_request(spark, market_path), REQUEST)
+    predictions = scored.join(volumes, [REQUEST, "ticker"], "left")
     with Store(spark, output_dir).transaction() as store:
         return publish_allocations(store, predictions, limits, books=[REQUEST])
 
 
 def _feature_rows(spark: SparkSession, path: str) -> DataFrame:
     """Features of series whose ``ticker`` starts with the request, written so that it sorts as the number does."""
-    given = InputPath.of(spark, path)
-    if given.is_split_by(REQUEST):
-        rates = read_rates_csv(spark, given.path, per=[REQUEST], line_breaks_in_cells=True)
-        rates = rates.withColumnRenamed("bar_date", "rate_date")
-    else:
-        rates = recorded_rates(spark, "", path).withColumn(REQUEST, F.lit(0).cast("long"))
-    series = F.concat(F.lpad(F.hex(F.col(REQUEST).bitwiseXOR(-(2**63))), 16, "0"), "ticker").alias("ticker")
-    rate = finite("borrow_rate").alias("borrow_rate")
-    return feature_rows(rates.select(REQUEST, series, "rate_date", rate, F.col("ticker").alias("own_ticker")))
+    series = F.concat(F.lpad(F.hex(F.col(REQUEST).bitwiseXOR(-(2**63))), 16, "0"), "own_ticker")
+    rates = rates_by_request(spark, path).withColumnRenamed("ticker", "own_ticker")
+    return feature_rows(rates.withColumn("ticker", series))
 
 
 def _with_own_tickers(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ticker", F.col("own_ticker")).drop("own_ticker")
-
-
-def _bars(spark: SparkSession, path: str) -> DataFrame:
-    if not InputPath.of(spark, path).is_split_by(REQUEST):
-        return daily_market(spark, "", path)[0].withColumn(REQUEST, F.lit(0).cast("long"))
-    require_layout(spark, path)
-    return read_exported_files(spark, path)

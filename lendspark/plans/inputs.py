@@ -10,9 +10,9 @@ from lendspark.operators.liquidity import VOLUME_DATES, with_latest_liquidity
 from lendspark.operators.market import requested_bars, resolve_requests, within_period
 from lendspark.operators.proxy_rates import BASELINE_DATES, baseline_forecast
 from lendspark.operators.skew import Groups, narrow
-from lendspark.operators.versions import current_candidates, current_daily_bars, current_rates, latest
+from lendspark.operators.versions import current_candidates, current_daily_bars, current_rates, latest, null_non_finite
 from lendspark.sources.csv_lines import CsvFiles
-from lendspark.sources.market_csv import market_rows, require_layout
+from lendspark.sources.market_csv import REQUEST, market_rows, read_exported_files, require_layout
 from lendspark.sources.paths import InputPath
 from lendspark.sources.rate_csv import read_rates_csv
 from lendspark.sources.tables import SCHEMAS, read_columns, read_table
@@ -20,6 +20,8 @@ from lendspark.workspace import materialize
 
 # What a table of bars may lack when it is given by its path, as the loader's ``market`` does.
 OPTIONAL_BAR_COLUMNS = ("open_price", "high_price", "low_price", "fetched_at")
+# The columns by which the rate jobs keep the series of different market files apart.
+SEPARATORS = (REQUEST, "file_id")
 
 
 def daily_market(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[DataFrame, Calendar]:
@@ -66,7 +68,7 @@ def rate_loads(spark: SparkSession, data_dir: str, path: str | None = None) -> D
         rates = read_rates_csv(spark, given.path, line_breaks_in_cells=given.is_spark_output)
     else:
         stored = spark.read.parquet(given.path).columns
-        if separators := {"request_id", "file_id"}.intersection(stored):
+        if separators := set(SEPARATORS).intersection(stored):
             raise ValueError(f"{path} holds separate series for each {separators.pop()}")
         date = "bar_date" if "bar_date" in stored and "rate_date" not in stored else "rate_date"
         rates = read_columns(spark, given.path, SCHEMAS["rate_history"].replace("rate_date", date), ["loaded_at"])
@@ -78,6 +80,28 @@ def recorded_rates(spark: SparkSession, data_dir: str, path: str | None = None)
     return current_rates(rate_loads(spark, data_dir, path))
 
 
+def rates_by_request(spark: SparkSession, path: str) -> DataFrame:
+    """The rates that a rate job stored per request or market file; any others as those of request 0."""
+    given = InputPath.of(spark, path)
+    for name in SEPARATORS:
+        if given.is_csv and given.is_split_by(name):
+            rates = read_rates_csv(spark, given.path, line_breaks_in_cells=True, per=[name])
+        elif not given.is_csv and name in spark.read.parquet(given.path).columns:
+            rates = read_columns(spark, given.path, f"{name} bigint, ticker string, bar_date date, borrow_rate double")
+        else:
+            continue
+        return null_non_finite(rates.withColumnsRenamed({name: REQUEST, "bar_date": "rate_date"}))
+    return recorded_rates(spark, "", path).withColumn(REQUEST, F.lit(0).cast("long"))
+
+
+def bars_by_request(spark: SparkSession, path: str) -> DataFrame:
+    """The bars that the fetch job stored per request; any others as those of request 0."""
+    if not InputPath.of(spark, path).is_split_by(REQUEST):
+        return daily_market(spark, "", path)[0].withColumn(REQUEST, F.lit(0).cast("long"))
+    require_layout(spark, path)
+    return read_exported_files(spark, path)
+
+
 def latest_feature_rows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The feature rows of the recorded rates on the latest date that has any."""
     loads = rate_loads(spark, data_dir, path)

@@ -28,8 +28,9 @@ class InputPath:
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> InputPath:
         """Look at a path, which must exist."""
-        path = current_path(spark, path)
-        return cls(path, FileSystem(spark, path).first_data_file(path))
+        files = FileSystem(spark, path)
+        path = files.address(current_path(spark, path))
+        return cls(path, files.first_data_file(path))
 
     @property
     def is_csv(self) -> bool:
@@ -42,5 +43,5 @@ class InputPath:
         return self.example is None or self.example.rpartition("/")[2].startswith("part-")
 
     def is_split_by(self, column: str) -> bool:
-        """Whether its files, if any, lie in one ``<column>=<value>`` folder each."""
-        return self.example is None or f"/{column}=" in self.example
+        """Whether its files, if any, lie in one ``<column>=<value>`` subfolder each."""
+        return self.example is None or f"/{column}=" in self.example.removeprefix(self.path)

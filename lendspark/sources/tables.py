@@ -50,8 +50,9 @@ def read_columns(spark: SparkSession, path: str, schema: str, optional: Collecti
     Left alone, Spark would fill it with nulls, and a job would quietly find nothing to do. Volumes
     may be doubles, as those that came from a CSV file are.
     """
-    stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
     kinds = dict(map(str.split, schema.split(", ")))
+    has_files = FileSystem(spark, path).first_data_file(path) is not None
+    stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes} if has_files else kinds
     if missing := [name for name in kinds if name not in stored and name not in optional]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     if "volume" in kinds and stored.get("volume") == "double":

@@ -7,6 +7,7 @@ import pytest
 from lendspark.operators.market import backfill
 from lendspark.operators.versions import newest_file_rows
 from lendspark.plans import chain, desk, features, files, steps
+from lendspark.plans.inputs import rates_by_request
 from lendspark.plans.market import market_backfill_merge
 from lendspark.plans.rates import load_market_and_rates
 from lendspark.sources.csv_lines import CsvFiles
@@ -122,6 +123,20 @@ def test_each_market_file_gets_a_sorted_rate_file(spark, small_data, tmp_path):
         assert_rate_file(f"{folder}/file_id={file_id}", [row for row in rates if row.file_id == file_id])
 
 
+def test_rates_of_separate_files_are_read_apart_or_refused(spark, tmp_path):
+    text = "\n".join(["Date,A_Close", *(f"{day(number)},{number + 1}" for number in range(12))])
+    data = deliver(tmp_path, "market_files", [(4, moment(), text), (9, moment(), text)])
+    written = files.borrow_rates_from_files(spark, data, f"{tmp_path}/out")
+    expected = written.select("file_id", "bar_date", "borrow_rate").collect()
+    for output in ("rates", "rates_csv"):
+        rates = rates_by_request(spark, f"{tmp_path}/out/{output}")
+        assert_same_rows(rates.select("request_id", "rate_date", "borrow_rate").collect(), expected)
+        with pytest.raises(ValueError, match="for each file_id"):
+            features.rate_features(spark, "", rates_path=f"{tmp_path}/out/{output}")
+    one_file = f"{Store(spark, f'{tmp_path}/out').path('rates_csv')}/file_id=9"
+    assert rates_by_request(spark, one_file).groupBy("request_id").count().collect() == [(0, 12)]
+
+
 def test_the_loader_writes_a_sorted_rate_file_and_notices_a_wrong_one(spark, small_data, tmp_path):
     rates = load_market_and_rates(spark, small_data, str(tmp_path))
     store = Store(spark, str(tmp_path))
