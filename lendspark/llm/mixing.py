@@ -29,7 +29,7 @@ from lendspark.workspace import materialize, shuffle_partitions
 
 @dataclass(frozen=True)
 class MixSettings:
-    """``budget_share`` is the size of the mix as a share of the corpus. Sizes count words unless the caller differs."""
+    """``budget_share`` is the size of the mix as a share of the corpus. A block is in the unit of the sizes."""
 
     budget_share: float = 1.0
     max_epochs: int = 3

@@ -9,11 +9,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 TYPES = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
+ITEMS = {"item_id": pa.int64(), "text": pa.string()}
+LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
 # Names of working and result columns of the operators, which an input may carry too.
 CLASHING = (
     "row size key draw start taken slot shard window tokens words score label rank batch cell component_id "
     "item_id digest payload n_words n_tokens votes a.b"
 ).split()
+# A benchmark question and some insults, made up for the tests.
+QUESTION = "{0} walks {2} {3} to see {1} and then {4} rides another {5} {3} home. How far did {6} travel without {1}?"
+ORIGINAL = QUESTION.format("Tom", "Ann", 3, "km", "Tom", 12, "Tom")
+INSULTS = ["grubwozzle", "snivelquax", "dunderjaw", "wezzyx"]
 
 
 def words_of(text):
@@ -28,6 +34,14 @@ def prose(seed, length, letters="abcdefghiklmnoprstu"):
     return " ".join(word + "." * (number % 9 == 8) for number, word in enumerate(words))
 
 
+def insulting(seed, length=60):
+    """Invented sentences with three of the invented insults."""
+    generator, words = random.Random(seed), prose(seed, length).split()
+    for insult in generator.sample(INSULTS, 3):
+        words.insert(generator.randrange(length), insult)
+    return " ".join(words)
+
+
 def table(spark, rows, types):
     """A DataFrame of tuples, with a further column under every name that could clash."""
     columns = {name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(types.items())}

@@ -3,18 +3,14 @@
 import re
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
 from lendspark.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from lendspark.llm.queries import benchmark_leaks
 from lendspark.workspace import configured
-from tests.llm.support import assert_native, by_id, corpus, prose, stored, table
+from tests.llm.support import ITEMS, ORIGINAL, QUESTION, assert_native, by_id, corpus, prose, stored, table
 from tests.support import AS_IF_HUGE
 
-ITEMS = {"item_id": pa.int64(), "text": pa.string()}
-QUESTION = "{0} walks {2} {3} to see {1} and then {4} rides another {5} {3} home. How far did {6} travel without {1}?"
-ORIGINAL = QUESTION.format("Tom", "Ann", 3, "km", "Tom", 12, "Tom")
 SHORT = "which river flows through the city"
 BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (7, ORIGINAL), (2, SHORT), (3, None), (4, ""), (5, "yes or no")]
 BENCHMARK.append((6, "Continue: 2 3 5 7 11 13 17 19 23 29"))

@@ -1,9 +1,7 @@
 """Each stage's decisions reach the token files. The documents, insults and benchmark are made up for the test."""
 
 import corpus_pipeline
-from tests.llm.support import corpus, prose, table
-from tests.llm.test_decontamination import ITEMS, ORIGINAL
-from tests.llm.test_toxicity import LABELS, insulting
+from tests.llm.support import ITEMS, LABELS, ORIGINAL, corpus, insulting, prose, table
 
 
 def data_folder(spark, folder, documents, labels, benchmark):

@@ -1,26 +1,14 @@
 """Toxicity on texts that training never saw. The insults are made up for the test."""
 
-import random
 import zlib
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
 from lendspark.llm.dictionaries import COVER, Dictionaries
 from lendspark.llm.queries import toxicity_scores
 from lendspark.llm.toxicity import ToxicityModel, drop_toxic
-from tests.llm.support import by_id, corpus, prose, stored, table
-
-LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
-INSULTS = ["grubwozzle", "snivelquax", "dunderjaw", "wezzyx"]
-
-
-def insulting(seed, length=60):
-    generator, words = random.Random(seed), prose(seed, length).split()
-    for insult in generator.sample(INSULTS, 3):
-        words.insert(generator.randrange(length), insult)
-    return " ".join(words)
+from tests.llm.support import INSULTS, LABELS, by_id, corpus, insulting, prose, stored, table
 
 
 @pytest.fixture(scope="module")
