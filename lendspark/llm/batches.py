@@ -20,6 +20,7 @@ def bounded_slices(
         firsts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    release_memory()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,6 +36,11 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def release_memory() -> None:
+    """Return freed Arrow buffers to the system. A worker would otherwise hold its largest hash table for good."""
+    pa.default_memory_pool().release_unused()
+
+
 class Memo:
     """A function of short strings that is computed once per distinct string and then gathered in bulk.
 

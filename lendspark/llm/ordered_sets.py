@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema as spark_schema
 
-from lendspark.llm.batches import bounded_slices, offsets_of
+from lendspark.llm.batches import bounded_slices, offsets_of, release_memory
 from lendspark.llm.shingles import HASH_BITS, shingle_sets
 from lendspark.workspace import ship_library, shuffle_partitions
 
@@ -111,6 +111,7 @@ def _frequency_classes(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
     """0 for a shingle that occurs once, and one more for each doubling of its frequency."""
     _, buckets, shared, totals = _unpacked(replies)
     places = pc.index_in(keys, pa.array(buckets << 32 | shared)).fill_null(len(totals)).to_numpy()
+    release_memory()
     return np.frexp(np.append(totals, 1) - 1)[1].astype(np.int64)[places]
 
 

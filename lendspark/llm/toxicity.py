@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.batches import Memo, bounded_slices, utf8_bytes
+from lendspark.llm.batches import Memo, bounded_slices, release_memory, utf8_bytes
 from lendspark.llm.dictionaries import Dictionaries
 from lendspark.llm.sampling import Sample, labelled_sample
 from lendspark.llm.text import whole_text
@@ -63,7 +63,9 @@ class ToxicityModel:
         """
         marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
         sample = labelled_sample(docs, marked, settings.sample_rows, settings.sample_bytes, settings.seed)
-        return cls.from_sample(sample, settings)
+        model = cls.from_sample(sample, settings)
+        release_memory()
+        return model
 
     @classmethod
     def from_sample(cls, sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
