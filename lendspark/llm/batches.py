@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 6 * 2**20
-MEMO_BYTES = 12 * 2**20
+# With a slice's new words this stays under a million strings, at which Arrow's hash table grows fourfold.
+MEMO_BYTES = 7 * 2**20
 
 
 def bounded_slices(
