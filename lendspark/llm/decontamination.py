@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import constants, whole_range
+from lendspark.llm.sieve import sieve
 from lendspark.llm.tables import join_ids
 from lendspark.llm.text import matches, whole_text
 from lendspark.operators.skew import Groups, fits_broadcast
@@ -76,7 +77,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings =
     if fits_broadcast(items):
         hits = windows.join(F.broadcast(items), "window")
     else:
-        hits = Groups.measure(windows, ["window"]).lookup(windows, items, "inner")
+        # A corpus has a window per token, and together they are many times its size.
+        likely = materialize(sieve(windows, items, "window"))
+        hits = Groups.measure(likely, ["window"]).lookup(likely, items, "inner")
 
     def distinct_count(positions: str) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(positions))))
