@@ -17,7 +17,7 @@ from lendspark.operators.calendar import Calendar
 from lendspark.operators.market import DAILY, DEFAULT_PERIOD_MONTHS, at_interval, within_period
 from lendspark.operators.proxy_rates import daily_rates, file_rates
 from lendspark.sources.market_csv import REQUEST, market_lines, read_exported_files, write_market_files
-from lendspark.sources.rate_csv import verify_rates_csv, write_allocations_csv, write_rates_csv
+from lendspark.sources.rate_csv import write_allocations_csv, write_checked_rates_csv, write_rates_csv
 from lendspark.sources.store import Store
 from lendspark.workspace import materialize
 
@@ -39,7 +39,7 @@ def publish_market_and_rates(
     kept = bars.where(within_period(calendar.last_date(), period_months))
     market = store.write("market", at_interval(kept.select("ticker", "bar_date", "close_price", "volume"), interval))
     rates = store.write("rates", daily_rates(market, Calendar.of(market, "bar_date"), noise))
-    verify_rates_csv(rates, store.write_files("rates_csv", lambda path: write_rates_csv(rates, path)))
+    store.write_files("rates_csv", lambda path: write_checked_rates_csv(rates, path))
     return rates
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.sources.csv_lines import CsvFiles, cell, column_number, parse_number
@@ -24,6 +24,15 @@ def write_rates_csv(rates: DataFrame, folder: str, per: Sequence[str] = ()) -> N
     _write_sorted(rates, RATE_HEADER, "row_no", folder, per)
 
 
+def write_checked_rates_csv(rates: DataFrame, folder: str) -> dict[str, int | None]:
+    """Write rates in ``row_no`` order and verify the files. Returns the counts and checksum taken on the way."""
+    written = Observation()
+    # Observed below the sort, the rows would be counted again when it samples them for its ranges.
+    _write(rates.orderBy("row_no").observe(written, *_rate_checks()), RATE_HEADER, folder, ())
+    verify_rates_csv(rates.sparkSession, folder, written.get)
+    return written.get
+
+
 def write_allocations_csv(allocations: DataFrame, folder: str, per: Sequence[str] = ()) -> None:
     """Write ranked allocations, largest first; with ``per``, as one file in a subfolder for each value of those."""
     if per:
@@ -44,12 +53,10 @@ def read_rates_csv(
     return _read(spark, path, RATE_SCHEMA, RATE_HEADER, line_breaks_in_cells, per)
 
 
-def verify_rates_csv(rates: DataFrame, folder: str) -> None:
-    """Read written rate files back, and fail unless their row count and checksum are those of ``rates``."""
-    checks = [F.count("*"), F.count("borrow_rate"), F.bit_xor(F.xxhash64(*RATE_HEADER))]
-    read_back = read_rates_csv(rates.sparkSession, folder, line_breaks_in_cells=True)
-    expected, found = rates.agg(*checks).union(read_back.agg(*checks)).collect()
-    if expected != found:
+def verify_rates_csv(spark: SparkSession, folder: str, written: Mapping[str, int | None]) -> None:
+    """Read rate files back, and fail unless they have the counts and checksum that their writer returned."""
+    found = read_rates_csv(spark, folder, line_breaks_in_cells=True).agg(*_rate_checks()).first()
+    if found.asDict() != written:
         raise OSError(f"the rate files in {folder} do not hold the rates that were written")
 
 
@@ -79,6 +86,11 @@ def rejected_rate_files(files: CsvFiles) -> DataFrame:
     return files.headers().select("file_id", fault.alias("reason")).dropna()
 
 
+def _rate_checks() -> list[Column]:
+    checksum = F.bit_xor(F.xxhash64(*RATE_HEADER))
+    return [F.count("*").alias("rows"), F.count("borrow_rate").alias("rates"), checksum.alias("checksum")]
+
+
 def _write_sorted(rows: DataFrame, header: Mapping[str, str], order: str, folder: str, per: Sequence[str] = ()) -> None:
     """Large outputs come in several part files, which are in order when taken by name."""
     if per:

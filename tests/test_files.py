@@ -12,7 +12,7 @@ from lendspark.plans.market import market_backfill_merge
 from lendspark.plans.rates import load_market_and_rates
 from lendspark.sources.csv_lines import CsvFiles
 from lendspark.sources.market_csv import market_rows, to_wide
-from lendspark.sources.rate_csv import verify_rates_csv
+from lendspark.sources.rate_csv import verify_rates_csv, write_checked_rates_csv
 from lendspark.sources.store import Store
 from lendspark.sources.tables import read_table
 from lendspark.workspace import configured
@@ -142,8 +142,9 @@ def test_the_loader_writes_a_sorted_rate_file_and_notices_a_wrong_one(spark, sma
     store = Store(spark, str(tmp_path))
     assert store.read("market").columns == ["ticker", "bar_date", "close_price", "volume"]
     assert_rate_file(store.path("rates_csv"), rates.orderBy("row_no").collect())
+    other = write_checked_rates_csv(rates.withColumn("borrow_rate", rates.base_rate), f"{store.root}/other")
     with pytest.raises(OSError, match="do not hold the rates"):
-        verify_rates_csv(rates.withColumn("borrow_rate", rates.base_rate), store.path("rates_csv"))
+        verify_rates_csv(spark, store.path("rates_csv"), other)
 
 
 def test_skipped_rate_files_and_lines_are_counted(spark, awkward_data, tmp_path):
