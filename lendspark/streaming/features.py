@@ -1,6 +1,8 @@
 """The handler that keeps the stored feature table current as rates arrive."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.dates import month_number
@@ -47,24 +49,50 @@ def _months_in_reach(store: Store, changed: DataFrame) -> DataFrame:
     """Per changed ticker, the unbroken run of months that covers its changes and ``REACH`` rows on both sides.
 
     Rows may lie any distance apart, so the answer comes from ``coverage``: one bitmap of days per ticker and month.
+    It is read outwards from the batch's months until every ticker has enough rows or its whole history on each side.
     """
-    coverage = KeyedTable(store, "coverage", F.lit(0), _merge_bitmaps)
+    coverage = KeyedTable(store, "coverage", F.col("month"), _merge_bitmaps)
+    histories = KeyedTable(store, "histories", F.lit(0), _merge_spans)
+    # Both follow from the rates, so a store that lacks the one gets both anew.
+    if histories.name not in store:
+        store.drop(coverage.name)
+    unseen = changed if coverage.name in store else rates_table(store).read()
     day = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("rate_date"))
-    arrived = changed.select("ticker", month_number("rate_date").alias("month"), day.alias("days"))
-    touched = coverage.upsert(arrived).rows
-    spans = touched.groupBy("ticker").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-
-    side = F.when(F.col("month") < F.col("first"), -1).when(F.col("month") > F.col("last"), 1).otherwise(0)
-    outwards = so_far(Window.partitionBy("ticker", "side").orderBy(F.col("side") * F.col("month")))
-    rows_between = F.sum(F.bit_count("days")).over(outwards) - F.bit_count("days")
-    return (
-        coverage.read()
-        .join(spans, "ticker")
-        .withColumn("side", side)
-        .withColumn("rows_between", rows_between)
-        .where((F.col("side") == 0) | (F.col("rows_between") < REACH))
-        .select("ticker", "month")
-    )
+    touched = coverage.upsert(unseen.select("ticker", month_number("rate_date").alias("month"), day.alias("days")))
+    histories.upsert(_spans(touched.rows, F.col("month")))
+    whole = histories.read().select("ticker", F.struct("first", "last").alias("history"))
+    spans = _spans(changed, month_number("rate_date")).join(whole, "ticker")
+
+    month, side, rows = F.col("month"), F.col("side"), F.bit_count("days")
+    stored, months = set(map(int, store.folders(coverage.name))), set(map(int, touched.partitions))
+    for margin in (4**step for step in count()):
+        low, high = min(months, default=0) - margin, max(months, default=0) + margin
+        near = [str(number) for number in stored if low <= number <= high]
+        placed = coverage.read(near).join(spans, "ticker")
+        placed = placed.withColumn("side", (month > F.col("last")).cast("int") - (month < F.col("first")).cast("int"))
+        if len(near) == len(stored) or _short_of_rows(placed, low, high).isEmpty():
+            break
+    outwards = so_far(Window.partitionBy("ticker", "side").orderBy(side * month))
+    measured = placed.withColumn("rows_between", F.sum(rows).over(outwards) - rows)
+    return measured.where((side == 0) | (F.col("rows_between") < REACH)).select("ticker", "month")
+
+
+def _short_of_rows(placed: DataFrame, low: int, high: int) -> DataFrame:
+    """The tickers with under ``REACH`` rows on a side on which their history goes on beyond the months read."""
+
+    def is_short(side: int) -> Column:
+        return F.sum(F.when(F.col("side") == side, F.bit_count("days")).otherwise(0)) < REACH
+
+    before, after = is_short(-1) & (F.min("history.first") < low), is_short(1) & (F.max("history.last") > high)
+    return placed.groupBy("ticker").agg((before | after).alias("is_short")).where("is_short")
+
+
+def _spans(rows: DataFrame, month: Column) -> DataFrame:
+    return _merge_spans(rows.select("ticker", month.alias("first"), month.alias("last")))
+
+
+def _merge_spans(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("ticker").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def _merge_bitmaps(coverage: DataFrame) -> DataFrame:

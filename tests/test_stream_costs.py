@@ -7,7 +7,7 @@ from pyspark.ml.feature import SQLTransformer
 
 from lendspark.functions.limits import Limits
 from lendspark.sources.store import Store
-from lendspark.streaming import allocations, live_feed, trade_risk
+from lendspark.streaming import allocations, features, live_feed, trade_risk
 from lendspark.workspace import configured
 from tests.support import rows_scanned
 
@@ -40,6 +40,13 @@ def rates_and_bars(spark, size):
     return handle, rows(0, 3_000 * size, "id % 50"), rows(-50, 0, "-id")
 
 
+def rate_loads(spark, size):
+    """The same arrivals, for the stored feature table."""
+    _, *arrivals = rates_and_bars(spark, size)
+    columns = "ticker", "rate_date", "borrow_rate", "loaded_at"
+    return features.update_features, *(rows.select(*columns) for rows in arrivals)
+
+
 def live_bars(spark, size):
     """A bar a second since midnight, then one poll of corrections to the last few."""
     columns = "string(id % 20) AS ticker", "timestamp_seconds(id) AS bar_ts", "1d AS close_price", "5L AS volume"
@@ -58,7 +65,7 @@ def trade_forms(spark, size):
     return trade_risk.log_trades, first.selectExpr(*columns), later.selectExpr(*columns)
 
 
-@pytest.mark.parametrize("feed", [book_submissions, rates_and_bars, live_bars, trade_forms])
+@pytest.mark.parametrize("feed", [book_submissions, rates_and_bars, rate_loads, live_bars, trade_forms])
 def test_a_small_batch_costs_what_it_changes(spark, tmp_path, feed):
     def cost(size):
         handle, first, later = feed(spark, size)
