@@ -14,6 +14,9 @@ JOBS = [
     queries.benchmark_leaks,
     queries.quality_votes,
     queries.toxicity_scores,
+    queries.repaired_conversations,
+    queries.vector_codes,
+    queries.repeated_lines,
 ]
 
 if __name__ == "__main__":

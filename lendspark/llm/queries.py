@@ -3,24 +3,29 @@
 Those that write files put them in ``files_dir``, or else in a new place in the shared folder.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendspark.llm.conversations import Repair
 from lendspark.llm.decontamination import flag_contaminated
 from lendspark.llm.files import vocabulary_path
 from lendspark.llm.jaccard_join import JaccardJoin, JoinSettings
 from lendspark.llm.language import LanguageModel
+from lendspark.llm.line_dedup import LineSettings, apply_bitmaps, keep_bitmaps
 from lendspark.llm.mixing import cyclic_weights, plan_mix, word_count
 from lendspark.llm.quality import judge_quality
 from lendspark.llm.sampling import in_fold
 from lendspark.llm.sharding import assign_shards, write_shards
-from lendspark.llm.tables import read_table, read_texts
+from lendspark.llm.tables import join_measured, read_table, read_texts
 from lendspark.llm.text import whole_text
 from lendspark.llm.token_counts import count_tokens
 from lendspark.llm.token_store import read_token_store, write_token_store
 from lendspark.llm.toxicity import ToxicityModel
+from lendspark.llm.vector_codes import compress_vectors
 from lendspark.llm.warc import read_archives, write_archives
-from lendspark.workspace import fresh_folder, materialize
+from lendspark.workspace import as_table, fresh_folder, materialize
 
 STORE_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 COUNT_TOKENIZER, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
@@ -103,3 +108,27 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that a data folder's labels teach, apart from the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(5, 0))
     return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations after the cheapest edits that make user and assistant take turns."""
+    return Repair.of(read_table(spark, data_dir, "conversations")).repaired()
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a 16-byte code, with its squared error, that of its label, and a hash of the codebooks."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), carry=["vec_id", "label"])
+    # As a struct, the null label joins like any other.
+    codes = compressed.codes.select("row.vec_id", F.struct("row.label").alias("label"), "code", "error")
+    by_label = as_table(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    return join_measured(codes, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps when a line that three of them hold stays only in the one with the largest id."""
+    docs = read_texts(spark, data_dir)
+    applied = apply_bitmaps(docs, keep_bitmaps(docs, LineSettings(keep_largest_id=True)))
+    return applied.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

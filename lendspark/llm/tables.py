@@ -1,9 +1,11 @@
 """Reading the corpus tables, and carrying a table's own columns past an operator's working columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.operators.skew import fits_broadcast
+from lendspark.operators.skew import Groups, fits_broadcast
 from lendspark.sources.filesystem import FileSystem
 from lendspark.sources.tables import table_path
 from lendspark.workspace import materialize
@@ -36,6 +38,21 @@ def unpack_rows(rows: DataFrame) -> DataFrame:
     return rows.select(f"{ROW}.*")
 
 
+def with_text(rows: DataFrame, text: Column) -> Column:
+    """The struct ``row`` of ``rows`` with another text, and with that text's length if it has n_chars."""
+    fields, changed = rows.schema[ROW].dataType, F.col(ROW).withField("text", text)
+    if "n_chars" not in fields.names:
+        return changed
+    return changed.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
+
+
+def join_measured(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a stored table with few rows per key: by broadcast if it measures small, else with hot keys salted."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(on), how)
+    return Groups.measure(rows, on).lookup(rows, stored, how)
+
+
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join documents to a list of ``doc_id``. A list measured as small spares the texts a shuffle."""
     ids = materialize(ids.select("doc_id").distinct())

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
+SPACE_CHARACTERS = " \t\n\v\f\r"
 WORD = f"[^{SPACE}]+"
 
 

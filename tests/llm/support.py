@@ -14,7 +14,7 @@ LABELS = {"doc_id": pa.int64(), "toxic": pa.int32()}
 # Names of working and result columns of the operators, which an input may carry too.
 CLASHING = (
     "row size key draw start taken slot shard window tokens words score label rank batch cell component_id "
-    "item_id digest payload n_words n_tokens votes a.b"
+    "item_id digest payload n_words n_tokens votes a.b flips lines version position code error chunk fault copies epoch"
 ).split()
 # A benchmark question and some insults, made up for the tests.
 QUESTION = "{0} walks {2} {3} to see {1} and then {4} rides another {5} {3} home. How far did {6} travel without {1}?"
