@@ -1,6 +1,5 @@
 """Web pages in WARC archives: writing them without storing a payload twice, and reading what is intact."""
 
-import hashlib
 import logging
 import re
 import uuid
@@ -19,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lendspark.llm.batches import SLICE_BYTES, bounded_slices
 from lendspark.llm.files import MANIFEST, create_file, deal_files, open_file, unused_folder
 from lendspark.llm.text import whole_text
-from lendspark.llm.warc_records import BLANK_LINE, MAX_RECORD_BYTES, Gap, Record, gzip_record, parse_fields, salvage
+from lendspark.llm.warc_records import BLANK_LINE, Damage, Gap, Record, digest_of, gzip_record, parse_fields, salvage
 from lendspark.operators.skew import Groups
 from lendspark.workspace import materialize, ship_library
 
@@ -36,17 +35,24 @@ ENTRIES = pa.schema(
         "archive": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
+        "inner_offset": pa.int64(),
+        "inner_length": pa.int64(),
         "problem": pa.string(),
+        "verified": pa.bool_(),
         "record_type": pa.string(),
         "page_id": pa.int64(),
         "url": pa.string(),
         "refers_to": pa.int64(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
+        "payload_offset": pa.int64(),
         "payload": pa.binary(),
     }
 )
+PLACE = "archive", "offset", "length", "inner_offset", "inner_length"
 ENTRY_BYTES = 1_000
+# A Spark value ends at 2 GiB, so a payload beyond this size comes in several rows.
+PART_BYTES = 2**29
 
 
 def write_archives(
@@ -57,6 +63,8 @@ def write_archives(
     Of pages with the same payload of 100 bytes or more, that with the smallest page_id is a response and
     the others revisit it; if that row is repeated, each repeat is a response. Null html is an empty
     payload and a null url ``about:blank``. A page without an id may revisit, but is never referred to.
+    A page of any size is one record, and takes about five times its size in a task's memory. Further columns
+    are ignored, and an empty table gives no archives.
     """
     ship_library(pages.sparkSession)
     folder = unused_folder(pages.sparkSession, folder)
@@ -91,25 +99,27 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, payloads: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, folder: str, payloads: bool = True, strict: bool = False, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Every record and every gap of the ``.warc`` and ``.warc.gz`` files under a folder, whoever wrote them.
 
-    Each row has archive, offset and length. A gap names its ``problem`` and is also logged. A record has
-    record_type and url, and the size and SHA-256 of its payload; a revisit states those of the payload
-    that it stands for, if it can. page_id and refers_to are null unless ``write_archives`` wrote them.
+    Each row has archive, offset and length, and within a gzip member inner_offset and inner_length. A gap
+    names its ``problem`` and is also logged, or with ``strict`` fails the job. A record has record_type, url,
+    whether a checksum ``verified`` it, and the size and SHA-256 of its payload; a revisit states those of the
+    payload that it stands for, if it can. page_id and refers_to are null unless ``write_archives`` wrote them.
+
+    Records of any size are read. A payload above ``part_bytes`` takes several rows, each with its payload_offset.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for archive in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with open_file(archive) as file:
-                for entry in salvage(file, max_record_bytes):
-                    rows.append(_describe(archive, entry, payloads))
-                    size += ENTRY_BYTES + len(rows[-1].get("payload") or b"")
-                    if size >= SLICE_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, ENTRIES)
-                        rows, size = [], 0
+            for row in _archive_rows(archive, part_bytes if payloads else None, strict):
+                rows.append(row)
+                size += ENTRY_BYTES + len(row.get("payload", b""))
+                if size >= SLICE_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, ENTRIES)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, ENTRIES)
 
     ship_library(spark)
@@ -122,7 +132,7 @@ def salvage_archives(spark: SparkSession, folder: str, output: str) -> tuple[Dat
     entries = read_archives(spark, folder).withColumn("quarantined", F.col("problem").isNotNull())
     entries.write.partitionBy("quarantined").parquet(output)
     stored = spark.read.schema(entries.schema).parquet(output)
-    gaps = stored.where(F.col("quarantined")).select("archive", "offset", "length", "problem")
+    gaps = stored.where(F.col("quarantined")).select(*PLACE, "problem")
     return stored.where(~F.col("quarantined")).drop("quarantined", "problem"), gaps
 
 
@@ -147,29 +157,42 @@ def _record(page: dict[str, Any], date: str) -> bytes:
     return gzip_record({**fields, "WARC-Profile": SAME_PAYLOAD, **reference}, http.encode() + BLANK_LINE)
 
 
-def _describe(archive: str, entry: Record | Gap, with_payload: bool) -> dict[str, Any]:
-    place = {"archive": archive, "offset": entry.offset, "length": entry.length}
-    if isinstance(entry, Gap):
-        LOG.warning("quarantined %d bytes at %d of %s: %s", entry.length, entry.offset, archive, entry.problem)
-        return {**place, "problem": entry.problem}
-    fields, http, payload = entry.fields, b"", entry.block
-    if fields.get("content-type", "").startswith("application/http"):
-        http, _, payload = payload.partition(BLANK_LINE)
-    if fields["warc-type"] == "revisit":
+def _archive_rows(archive: str, part_bytes: int | None, strict: bool) -> Iterator[dict[str, Any]]:
+    with open_file(archive) as file:
+        for entry in salvage(file):
+            place = dict(zip(PLACE, (archive, entry.offset, entry.length, *(entry.inner or ()))))
+            if isinstance(entry, Gap):
+                if strict:
+                    raise Damage(f"{entry.problem} at {place}")
+                LOG.warning("quarantined a gap: %s at %s", entry.problem, place)
+                yield {**place, "problem": entry.problem}
+            else:
+                yield from ({**place, **row} for row in _record_rows(entry, part_bytes))
+
+
+def _record_rows(record: Record, part_bytes: int | None) -> Iterator[dict[str, Any]]:
+    fields, is_revisit = record.fields, record.fields["warc-type"] == "revisit"
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, payload = record.block.split() if is_http else (record.block.part(0, 0), record.block)
+    if is_revisit:
         stated = re.fullmatch("sha256:([0-9a-f]{64})", fields.get("warc-payload-digest", "").lower())
-        size, digest, payload = _integer(parse_fields(http).get("content-length")), stated and stated[1], None
+        size, digest = _integer(parse_fields(b"".join(http.pieces())).get("content-length")), stated and stated[1]
     else:
-        size, digest = len(payload), hashlib.sha256(payload).hexdigest()
-    return {
-        **place,
+        size, digest = payload.length, digest_of(payload, "sha256").hex()
+    row = {
+        "verified": record.verified,
         "record_type": fields["warc-type"],
         "page_id": _integer(fields.get("page-id")),
         "url": fields.get("warc-target-uri"),
         "refers_to": _integer(fields.get("refers-to-page-id")),
         "payload_bytes": size,
         "payload_digest": digest,
-        "payload": payload if with_payload else None,
     }
+    if is_revisit or part_bytes is None:
+        yield row
+        return
+    for first in range(0, max(size, 1), part_bytes):
+        yield {**row, "payload_offset": first, "payload": b"".join(payload.part(first, part_bytes).pieces())}
 
 
 def _integer(text: str | None) -> int | None:

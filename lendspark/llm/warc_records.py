@@ -1,53 +1,84 @@
 """WARC records (ISO 28500): writing one, and salvaging all that are intact from a damaged file.
 
-A file is a sequence of gzip members or of plain records. When one fails a check, the reader searches
-on from its second byte for the next member header or version line, and tries again there. Whatever
-lies between two good records is reported as one gap, so every byte of the file is accounted for.
+A file is a sequence of gzip members or of plain records, and so is the content of a member a sequence of
+plain records. When one fails a check, the reader searches on from its second byte for the next member
+header or version line, and tries again there. What lies between is reported as a gap, so every byte is
+accounted for. Everything is checked as a stream, so no size of record, member or file is too large.
 """
 
 import base64
 import gzip
 import hashlib
 import re
-import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
 
-GZIP_MAGIC = b"\x1f\x8b\x08"
+from lendspark.llm.byte_sources import GZIP_MAGIC, LONGEST_MATCH, FileSource, MemberSource, Source
+
+BLANK_LINE = b"\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
-BLANK_LINE = b"\r\n\r\n"
+# A header ends with a blank line. One that was cut off runs into the next record or into zeroed bytes.
+HEADER_END = re.compile(BLANK_LINE + b"|" + VERSION_LINE.pattern + b"|\0")
 # The fields that every record must have.
 MANDATORY = {"warc-record-id", "content-length", "warc-date", "warc-type"}
 DIGESTS = ("md5", "sha1", "sha256", "sha512")
-BLOCK_BYTES = 4 * 2**20
-STEP_BYTES = 8 * 2**10
-MAX_RECORD_BYTES = 256 * 2**20
+
+
+class Block(NamedTuple):
+    """A range of bytes that is read only when asked for. That is cheapest before the next record is taken."""
+
+    source: Source
+    offset: int
+    length: int
+
+    def pieces(self) -> Iterator[bytes]:
+        """The bytes in pieces of bounded size."""
+        return self.source.pieces(self.offset, self.length)
+
+    def part(self, first: int, length: int) -> "Block":
+        """A range within this one, as far as it reaches."""
+        first = min(first, self.length)
+        return Block(self.source, self.offset + first, min(length, self.length - first))
+
+    def split(self) -> tuple["Block", "Block"]:
+        """What stands before and after the first blank line."""
+        head = self.source.find(re.compile(BLANK_LINE), self.offset, self.offset + self.length) - self.offset
+        return self.part(0, head), self.part(head + len(BLANK_LINE), self.length)
 
 
 class Record(NamedTuple):
-    """An intact record, with the bytes of the file that hold it. Field names are in lower case."""
+    """An intact record. Field names are in lower case, and ``verified`` says that a checksum vouches for the block.
+
+    It lies at ``offset`` in the file. If that is a gzip member, ``inner`` is its offset and length in the content.
+    """
 
     offset: int
     length: int
     fields: dict[str, str]
-    block: bytes
+    block: Block
+    verified: bool
+    inner: tuple[int, int] | None = None
 
 
 class Gap(NamedTuple):
-    """Bytes from which no record could be read, with the check that failed first."""
+    """Bytes from which no record could be read, placed like a record, with the check that failed first."""
 
     offset: int
     length: int
     problem: str
+    inner: tuple[int, int] | None = None
 
 
 class Damage(ValueError):
     """A failed check; the message names it."""
 
 
+Found = tuple[Iterable[Record | Gap], int]
+
+
 def gzip_record(fields: Mapping[str, str | int | None], block: bytes, level: int = 3) -> bytes:
     """A record as a gzip member of its own, with its length and block digest. Fields without a value are left out."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
@@ -56,109 +87,91 @@ def gzip_record(fields: Mapping[str, str | int | None], block: bytes, level: int
     return gzip.compress(b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE]), level, mtime=0)
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
-    """The records and gaps of a file, in order. A record or member beyond ``max_record_bytes`` is a gap too."""
-    source, position, gap = _Source(file), 0, None
+def salvage(file: pa.NativeFile) -> Iterator[Record | Gap]:
+    """The records and gaps of a file, in order."""
+    return _scan(FileSource(file), _member_or_record_at, RECORD_START)
+
+
+def parse_fields(head: bytes) -> dict[str, str]:
+    """The named fields under the first line of a WARC or HTTP header."""
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def digest_of(block: Block, algorithm: str) -> bytes:
+    """The digest of a block of any size."""
+    digest = hashlib.new(algorithm)
+    for piece in block.pieces():
+        digest.update(piece)
+    return digest.digest()
+
+
+def _scan(source: Source, read_at: Callable[[Source, int], Found], starts: re.Pattern[bytes]) -> Iterator[Record | Gap]:
+    position, gap = 0, None
     while position < source.size:
+        source.pin(position)
         try:
-            records, end = _read_at(source, position, max_record_bytes)
+            entries, end = read_at(source, position)
         except Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
-            position = source.next_start(position + 1)
+            position = source.find(starts, position + 1)
             continue
         if gap:
             yield gap._replace(length=position - gap.offset)
-        yield from (Record(position, end - position, *record) for record in records)
+        yield from entries
         position, gap = end, None
     if gap:
         yield gap._replace(length=source.size - gap.offset)
 
 
-def parse_fields(head: bytes) -> dict[str, str]:
-    """The named fields under the first line of a WARC or HTTP header."""
-    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
-    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+def _member_or_record_at(file: Source, position: int) -> Found:
+    """The entries of whatever starts at a position, and where it ends."""
+    if file.read(position, len(GZIP_MAGIC)) != GZIP_MAGIC:
+        return _record_at(file, position)
+    member = MemberSource(file, position, b"WARC/", BLANK_LINE)
+    if member.problem:
+        member.cut(max(_trusted_bytes(member), member.intact))
+    if not member.size:
+        raise Damage(member.problem or "empty_member")
+    place = {"offset": position, "length": member.end - position}
+    return (entry._replace(**place, inner=entry[:2]) for entry in _scan(member, _record_at, VERSION_LINE)), member.end
 
 
-class _Source:
-    """A file read through one cached block, so that remote storage sees few and large requests."""
-
-    def __init__(self, file: pa.NativeFile) -> None:
-        self.size = file.size()
-        self._file, self._start, self._block = file, 0, b""
-
-    def read(self, offset: int, length: int) -> bytes:
-        end = min(offset + length, self.size)
-        if end <= offset:
-            return b""
-        if offset < self._start or end > self._start + len(self._block):
-            self._start, self._block = offset, self._file.read_at(max(end - offset, BLOCK_BYTES), offset)
-        return self._block[offset - self._start : end - self._start]
-
-    def next_start(self, position: int) -> int:
-        for offset in range(position, self.size, STEP_BYTES):
-            if found := RECORD_START.search(self.read(offset, STEP_BYTES + len("WARC/1.1\r\n"))):
-                return offset + found.start()
-        return self.size
-
-
-def _read_at(source: _Source, position: int, limit: int) -> tuple[list[tuple[dict[str, str], bytes]], int]:
-    """The fields and blocks of the member or plain record at a position, and where it ends."""
-    if source.read(position, len(GZIP_MAGIC)) != GZIP_MAGIC:
-        fields, block, end = _parse(source.read, position, limit)
-        return [(fields, block)], end
-    content, end = _inflate(source, position, limit)
-    records, place = [], 0
-    while place < len(content) or not records:
-        fields, block, place = _parse(lambda offset, length: content[offset : offset + length], place, limit)
-        records.append((fields, block))
-    return records, end
-
-
-def _inflate(source: _Source, position: int, limit: int) -> tuple[bytes, int]:
-    """The content of a gzip member, whose own checksum and length zlib verifies, and where it ends."""
-    inflater, content = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
-    while not inflater.eof:
-        packed = source.read(position, STEP_BYTES)
-        if not packed:
-            raise Damage("truncated_member")
-        try:
-            content += inflater.decompress(packed)
-        except zlib.error as error:
-            raise Damage("corrupt_member") from error
-        if len(content) > limit:
-            raise Damage("too_large")
-        position += len(packed)
-    return bytes(content), position - len(inflater.unused_data)
-
-
-def _parse(read: Callable[[int, int], bytes], position: int, limit: int) -> tuple[dict[str, str], bytes, int]:
-    """The fields and block of the plain record at a position, and where it ends."""
-    start = read(position, STEP_BYTES)
-    if not VERSION_LINE.match(start):
+def _trusted_bytes(member: MemberSource) -> int:
+    """Where the last good record of a damaged member ends.
+
+    A member's only record goes with it, because nothing but the member's checksum covers its header.
+    """
+    records = (entry[:2] for entry in _scan(member, _record_at, VERSION_LINE) if isinstance(entry, Record))
+    offset, length = max(records, default=(0, 0))
+    return offset + length if offset or VERSION_LINE.match(member.read(length, LONGEST_MATCH)) else 0
+
+
+def _record_at(source: Source, position: int) -> Found:
+    """The plain record at a position, and where it ends."""
+    if not VERSION_LINE.match(source.read(position, LONGEST_MATCH)):
         raise Damage("no_version_line")
-    head, blank, _ = (start if BLANK_LINE in start else read(position, BLOCK_BYTES)).partition(BLANK_LINE)
-    fields = parse_fields(head)
-    if not blank or not MANDATORY <= fields.keys() or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+    head_end = source.find(HEADER_END, position + 1)
+    if source.read(head_end, len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("bad_header")
-    # A header that was cut off runs on into that of the next record.
-    if VERSION_LINE.search(head, 1):
+    fields = parse_fields(source.read(position, head_end - position))
+    if not MANDATORY <= fields.keys() or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("bad_header")
-    first, length = position + len(head) + len(blank), int(fields["content-length"])
-    if length > limit:
-        raise Damage("too_large")
-    block = read(first, length)
-    if read(first + length, len(BLANK_LINE)) != BLANK_LINE:
+    block = Block(source, head_end + len(BLANK_LINE), int(fields["content-length"]))
+    end = block.offset + block.length + len(BLANK_LINE)
+    if source.read(end - len(BLANK_LINE), len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("bad_length")
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
-        raise Damage("bad_digest")
-    return fields, block, first + length + len(BLANK_LINE)
+    has_digest = _check_digest(block, fields.get("warc-block-digest", ""))
+    verified = has_digest or (isinstance(source, MemberSource) and end <= source.intact)
+    return [Record(position, end - position, fields, block, verified)], end
 
 
-def _has_digest(block: bytes, labelled: str) -> bool:
-    """Whether a block has a digest given in hex or base 32. One that is absent or of an unknown kind cannot fail."""
+def _check_digest(block: Block, labelled: str) -> bool:
+    """Check a digest given in hex or base 32, and say whether there was one of a known kind."""
     algorithm, _, value = labelled.lower().partition(":")
     if algorithm not in DIGESTS:
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+        return False
+    digest = digest_of(block, algorithm)
+    if value != digest.hex() and value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
+        raise Damage("bad_digest")
+    return True

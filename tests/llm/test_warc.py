@@ -4,15 +4,20 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
+from lendspark.llm import byte_sources
+from lendspark.llm.byte_sources import STEP_BYTES
 from lendspark.llm.queries import page_archives
 from lendspark.llm.queries_sql import PAGE_ARCHIVES
 from lendspark.llm.warc import read_archives, salvage_archives, write_archives
-from lendspark.llm.warc_records import STEP_BYTES, Gap, Record, gzip_record, salvage
+from lendspark.llm.warc_records import Gap, Record, gzip_record, salvage
 from tests.llm.support import assert_equals_sql, prose, table
 
 PAGES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
@@ -25,11 +30,11 @@ def records(zipped):
     return members if zipped else [gzip.decompress(member) for member in members]
 
 
-def salvaged(content, **options):
-    entries = list(salvage(pa.BufferReader(content), **options))
+def salvaged(content):
+    entries = list(salvage(pa.BufferReader(content)))
     spans = sorted({(entry.offset, entry.offset + entry.length) for entry in entries})
     assert [0, *(end for _, end in spans)] == [*(start for start, _ in spans), len(content)]
-    blocks = [entry.block for entry in entries if isinstance(entry, Record)]
+    blocks = [b"".join(entry.block.pieces()) for entry in entries if isinstance(entry, Record)]
     return blocks, [entry for entry in entries if isinstance(entry, Gap)]
 
 
@@ -57,10 +62,81 @@ def test_habits_of_other_writers():
     record += b"WARC-Block-Digest: sha1:" + digest + b"\r\n\r\nbody\r\n\r\n"
     assert salvaged(gzip.compress(record * 3)) == ([b"body"] * 3, [])
     assert salvaged(record.replace(b"body", b"bode"))[1][0].problem == "bad_digest"
-    assert salvaged(record, max_record_bytes=3)[1][0].problem == "too_large"
+    cut_anywhere = [gzip.compress((record * 3)[first : first + 50]) for first in range(0, 3 * len(record), 50)]
+    assert salvaged(b"".join(cut_anywhere)) == ([b"body"] * 3, [])
     assert salvaged(b"") == ([], [])
 
 
+@pytest.fixture(params=[byte_sources.BLOCK_BYTES, 700], ids=["held whole", "streamed"])
+def hundred(request, monkeypatch):
+    monkeypatch.setattr(byte_sources, "BLOCK_BYTES", request.param)
+    blocks = [prose(seed, 10 + seed * 3).encode() for seed in range(100)]
+    return blocks, [gzip.decompress(gzip_record(FIELDS, block)) for block in blocks]
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "problem"),
+    [
+        (b"sha256:", b"sha256:0", "bad_digest"),
+        (b"Length: ", b"Length: 7", "bad_length"),
+        (b"Length: ", b"Length: 7777777", "bad_length"),
+        (b"WARC-Date", b"\0\0", "bad_header"),
+        (b"WARC/", b"", "no_version_line"),
+    ],
+)
+def test_one_bad_record_in_a_member_leaves_the_others(hundred, old, new, problem):
+    blocks, plain = hundred
+    plain[40] = plain[40].replace(old, new)
+    found, gaps = salvaged(gzip.compress(b"".join(plain)))
+    assert found == blocks[:40] + blocks[41:]
+    assert [(gap.problem, gap.inner) for gap in gaps] == [(problem, (sum(map(len, plain[:40])), len(plain[40])))]
+
+
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+def test_a_damaged_member_gives_each_intact_record_once(hundred, level):
+    blocks, plain = hundred
+    member, later = gzip.compress(b"".join(plain), level), gzip_record(FIELDS, b"later")
+    for cut in (len(member) // 3, len(member) - 50, len(member) - 3):
+        readable = len(zlib.decompressobj(31).decompress(member[:cut]))
+        intact = [block for number, block in enumerate(blocks) if sum(map(len, plain[: number + 1])) <= readable]
+        found, gaps = salvaged(member[:cut] + later)
+        assert found == [*intact, b"later"] and len(gaps) == 1
+    found, gaps = salvaged(member[:-8] + bytes(8))
+    assert found == blocks and len(gaps) == 1
+
+
+def test_a_block_without_a_digest_is_verified_only_by_an_intact_member():
+    record = b"WARC/1.0\r\nWARC-Type: a\r\nWARC-Record-ID: b\r\nWARC-Date: c\r\nContent-Length: 1\r\n\r\nd\r\n\r\n"
+    member = gzip.compress(record * 2)
+    for content, verified in [(member, True), (member[:-1], False), (record * 2, False)]:
+        entries = salvage(pa.BufferReader(content))
+        assert [entry.verified for entry in entries if isinstance(entry, Record)] == [verified] * 2
+
+
+def test_a_huge_member_with_a_huge_record_is_read_in_little_memory():
+    def head(length):
+        return b"WARC/1.1\r\nWARC-Type: a\r\nWARC-Record-ID: b\r\nWARC-Date: c\r\nContent-Length: %d\r\n\r\n" % length
+
+    deflater, megabyte, lengths = zlib.compressobj(1, wbits=31), b"x" * 2**20, [1] * 20 + [300] + [1] * 20
+    parts = (part for length in lengths for part in (head(length * 2**20), *[megabyte] * length, b"\r\n\r\n"))
+    content = b"".join(map(deflater.compress, parts)) + deflater.flush()
+    tracemalloc.start()
+    sizes = [sum(map(len, entry.block.pieces())) for entry in salvage(pa.BufferReader(content))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [length * 2**20 for length in lengths] and peak < 64 * 2**20
+
+
+def test_a_page_beyond_256_megabytes_comes_back(spark, tmp_path):
+    sizes = {0: 5, 1: 257 * 2**20, 2: 5}
+    html = f"repeat('x', if(id = 1, {sizes[1]}, 5)) AS html"
+    pages = spark.range(3).selectExpr("id AS page_id", "repeat('u', 5000000) AS url", html)
+    write_archives(pages, str(tmp_path))
+    found = read_archives(spark, str(tmp_path), payloads=False, strict=True)
+    expected = [(page_id, size, hashlib.sha256(b"x" * size).hexdigest()) for page_id, size in sizes.items()]
+    assert sorted(found.select("page_id", "payload_bytes", "payload_digest").collect()) == expected
+
+
 def test_odd_pages_round_trip(spark, tmp_path):
     shared, small, long = "é" * 50, "x" * 99, prose(1, 100_000)
     pages = [(9, "http://a.example/\r\nWARC/1.1", shared), (4, None, shared), (4, None, shared), (None, "u", shared)]
@@ -83,6 +159,10 @@ def test_gaps_are_stored_beside_the_recovered_records(spark, tmp_path):
     recovered, gaps = salvage_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert [row.payload for row in recovered.orderBy("offset").collect()] == [BLOCKS[0], *BLOCKS[2:]]
     assert [(row.offset, row.length) for row in gaps.collect()] == [(len(first), 40)]
+    parts = read_archives(spark, str(tmp_path / "in"), part_bytes=3).where("offset = 0")
+    assert parts.select("payload_offset", "payload", "payload_bytes").collect() == [(0, b"fir", 5), (3, b"st", 5)]
+    with pytest.raises(PythonException, match="Damage"):
+        read_archives(spark, str(tmp_path / "in"), strict=True).collect()
 
 
 def test_an_empty_table_makes_no_records(spark, tmp_path):
