@@ -1,103 +1,51 @@
 """Finding benchmark items in a corpus, also when their numbers, names or units were changed.
 
-Both sides are reduced to templates, in which "Tom walks 3 km" reads ``<name> walks <number> <unit>``.
-Windows of the templates are hash-joined. Windows that match at the same alignment form a run, and
-a run counts only if its slots are consistent: a value that the item repeats must be replaced by
-one value throughout, and different names must stay different. A window that is mostly placeholders,
-such as a heading or a row of figures, says too little as a template and counts only if it is verbatim.
-"""
+1. Every text is read literally and as a template, and the windows of both are hash-joined with the probes of
+   the benchmark. A hit proposes an *alignment*: the place in the text at which some pattern would start.
+2. Only the texts with a hit are read again, and compared with the whole pattern at each alignment.
+3. A template match is scored by how consistently its slots were replaced, and what remains is added up.
 
-from dataclasses import dataclass
+Hits and comparisons grow with the corpus, not with the corpus times the benchmark, and texts without a hit
+are never shuffled. Everything runs in the JVM.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.numeric import constants, whole_range
+from lendspark.llm.benchmark_index import BenchmarkIndex, MatchSettings, pattern_id, span, with_windows
 from lendspark.llm.sieve import sieve
 from lendspark.llm.tables import join_ids
-from lendspark.llm.text import matches, whole_text
+from lendspark.llm.templates import NAME, NUMBER, UNIT, with_readings
+from lendspark.llm.text import whole_text
 from lendspark.operators.skew import Groups, fits_broadcast
-from lendspark.workspace import materialize
-
-# A word, a number with its separators, or a sign that stands for a unit. Other punctuation is ignored.
-TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,8}+|[%$€£](?:(?=\p{N})|(?<=\p{N}.))"
-# Units of length, mass, volume, time, speed and money. They count as such only after a number.
-UNITS = (
-    "mm|cm|m|km|(?:milli|centi|kilo)?met(?:er|re)s?|inch(?:es)?|ft|foot|feet|yards?|miles?"
-    "|mg|g|kg|(?:milli|kilo)?grams?|oz|ounces?|lbs?|pounds?|tons?"
-    "|ml|l|(?:milli)?lit(?:er|re)s?|cups?|gallons?"
-    "|ms|s|sec|seconds?|min|minutes?|h|hrs?|hours?|days?|weeks?|months?|years?|mph|kph"
-    "|cents?|dollars?|euros?|usd|eur|gbp|percent|degrees?"
-)
-# Numbers that questions usually spell out.
-NUMBER_WORDS = "two|three|four|five|six|seven|eight|nine|ten|eleven|twelve|twenty|thirty|forty|fifty|hundred"
-NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
-
-
-@dataclass(frozen=True)
-class MatchSettings:
-    """What counts as a leak.
-
-    Windows have ``window`` tokens; a shorter item is one window, and one under ``min_item_tokens``
-    is too common a phrase to identify anything. A verbatim leak covers ``min_tokens`` tokens or
-    ``min_coverage`` of its item. One with changed slots must reach both, or cover the whole item.
-    """
-
-    window: int = 8
-    min_item_tokens: int = 5
-    min_tokens: int = 13
-    min_coverage: float = 0.5
-
+from lendspark.workspace import as_table
 
-def template_of(tokens: Column) -> Column:
-    """The tokens in lower case, with a typed placeholder for each name, number and unit.
-
-    Any capitalised word may be a name, wherever it stands, so a passage has the same template in any context.
-    """
-    spaced = F.concat(F.lit(" "), F.array_join(tokens, " "))
-    named = F.lower(F.regexp_replace(spaced, r" \p{Lu}\p{Ll}[^ ]*+", f" {NAME}"))
-    numbered = F.regexp_replace(named, rf" (?:\p{{N}}[^ ]*+|(?:{NUMBER_WORDS})(?![^ ]))", f" {NUMBER}")
-    typed = F.regexp_replace(numbered, rf" (?:[%$€£]|(?<={NUMBER} )(?:{UNITS})(?![^ ]))", f" {UNIT}")
-    return F.split(F.ltrim(typed), " ")
+SENTENCE_END = r"[.!?:](?!\S)|[\n。！？：]"
+# How much it counts against a match if equal slots get different values. Numbers are often equal by chance.
+CONFLICT_WEIGHTS = {NAME: 1.0, UNIT: 0.5, NUMBER: 0.25}
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """The pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it leaks.
+    """The benchmark items (item_id, text) that each of ``docs`` (doc_id, text) leaks.
 
-    Returns doc_id, item_id, matched_tokens, coverage of the item, first_token in the document from 1,
-    and whether the leak is ``verbatim``, apart from case and punctuation. Null and empty texts match
-    nothing. Rows that share a doc_id, or lack one, are reported as one document; repeated items as one item.
-    """
-    items = materialize(_item_windows(benchmark, settings))
-    widths = [width for (width,) in items.select("width").distinct().collect()]
-    tokenized = _tokenized(docs.select("doc_id", whole_text().alias("text")))
-    windows = _windows(tokenized.withColumn("width", F.explode(constants(widths, "int")))).select(
-        "doc_id", "window", F.col("start").alias("doc_start"), F.slice("tokens", "start", "width").alias("found")
-    )
-    if fits_broadcast(items):
-        hits = windows.join(F.broadcast(items), "window")
-    else:
-        # A corpus has a window per token, and together they are many times its size.
-        likely = materialize(sieve(windows, items, "window"))
-        hits = Groups.measure(likely, ["window"]).lookup(likely, items, "inner")
-
-    def distinct_count(positions: str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(positions))))
+    Returns doc_id, item_id, n_items, matched_tokens, coverage of the item, first_token in the document from 1
+    (null for a lone phrase), and whether the leak is ``verbatim``, apart from case and punctuation. Items that
+    match alike share a row, which names the smallest id and counts them in n_items. Of the items with one
+    template, only the best covered are listed, and verbatim ones in preference.
 
-    pairs = (
-        _consistent_runs(hits)
-        .groupBy("doc_id", "item_id", "item_tokens")
-        .agg(
-            distinct_count("covered").alias("matched_tokens"),
-            distinct_count("copied").alias("copied_tokens"),
-            F.min("first_token").alias("first_token"),
-        )
-    )
-    matched, copied, length = F.col("matched_tokens"), F.col("copied_tokens"), F.col("item_tokens")
-    enough, share = F.lit(settings.min_tokens), length * settings.min_coverage
-    leaks = pairs.where((copied >= F.least(enough, share)) | (matched >= F.least(F.greatest(enough, share), length)))
-    coverage, verbatim = (matched / length).alias("coverage"), (copied == matched).alias("verbatim")
-    return leaks.select("doc_id", "item_id", "matched_tokens", coverage, "first_token", verbatim)
+    Texts and items of any length are read whole. Those without a token, such as null and empty ones, match
+    nothing. Rows that share a doc_id, or lack one, are reported as one document, and repeated items as one
+    item. Further columns are ignored, and if either table is empty so is the result.
+    """
+    index = BenchmarkIndex.of(benchmark, settings)
+    texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("text_hash"))
+    suspects = _lookup(texts, as_table(_alignments(texts, index.probes, settings)), "text_hash")
+    passages = _aligned_passages(with_readings(suspects, settings.common_words))
+    if not index.patterns.where(F.size("wanted") < settings.min_phrase_tokens).isEmpty():
+        passages = passages.unionByName(_lone_phrases(texts, settings), allowMissingColumns=True)
+    leaks = _sufficient(_compared(_lookup(as_table(passages), index.patterns, "pattern"), settings), settings)
+    in_family = Window.partitionBy("doc_id", "family").orderBy(F.desc("coverage"), F.desc("verbatim"))
+    return leaks.withColumn("rank", F.rank().over(in_family)).where(F.col("rank") == 1).drop("rank", "family")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
@@ -105,8 +53,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
 
     Of equally covered items the smallest id is shown. A row without a doc_id cannot be named and is not flagged.
     """
-    best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "verbatim"))
-    leaks = find_leaks(docs, benchmark, settings).groupBy("doc_id").agg(F.count("*").alias("n"), best.alias("best"))
+    best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "verbatim")).alias("best")
+    leaks = find_leaks(docs, benchmark, settings).groupBy("doc_id").agg(F.sum("n_items").alias("n"), best)
     return (
         docs.select("doc_id")
         .join(leaks, "doc_id", "left")
@@ -122,65 +70,106 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """The rows of ``docs`` that ``flag_contaminated`` does not flag."""
+    """The rows of ``docs`` that ``flag_contaminated`` does not flag, with all their columns."""
     return join_ids(docs, find_leaks(docs, benchmark, settings), "left_anti")
 
 
-def _tokenized(rows: DataFrame) -> DataFrame:
-    tokens = rows.withColumn("tokens", matches(F.col("text"), TOKEN)).drop("text")
-    return tokens.withColumn("template", template_of(F.col("tokens")))
-
-
-def _windows(tokenized: DataFrame) -> DataFrame:
-    starts = whole_range(F.lit(1), F.size("tokens") - F.col("width") + 1)
-    placed = tokenized.withColumn("start", F.explode(starts))
-    return placed.withColumn("window", F.xxhash64(F.slice("template", "start", "width")))
-
-
-def _item_windows(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """An item is read as written, in lower case and in capitals, since a copy in a single case shows no names."""
-    readings = F.explode(F.array(whole_text(), F.lower(whole_text()), F.upper(whole_text())))
-    items = _tokenized(benchmark.select("item_id", readings.alias("text")).distinct())
-    sized = items.withColumn("item_tokens", F.size("tokens")).where(F.col("item_tokens") >= settings.min_item_tokens)
-    windows = _windows(sized.withColumn("width", F.least("item_tokens", F.lit(settings.window))))
-    return windows.select(
-        "item_id",
-        "item_tokens",
-        "window",
-        "start",
-        "width",
-        F.slice("template", "start", "width").alias("kinds"),
-        F.transform(F.slice("tokens", "start", "width"), F.lower).alias("wanted"),
-    ).distinct()
-
-
-def _consistent_runs(hits: DataFrame) -> DataFrame:
-    """The item positions that each run covers and copies. The length of its item bounds a run."""
-    found = F.transform("found", F.lower)
-    positions = F.sequence("start", F.col("start") + F.col("width") - 1)
-    aligned = F.arrays_zip(F.col("kinds").alias("kind"), "wanted", found.alias("found"))
-    slots = F.filter(aligned, lambda token: token["kind"].isin(NAME, NUMBER, UNIT))
-    is_verbatim = found == F.col("wanted")
-    compared = hits.where(is_verbatim | (2 * F.size(slots) <= F.col("width"))).select(
-        "doc_id",
-        "item_id",
-        "item_tokens",
-        "doc_start",
-        (F.col("doc_start") - F.col("start")).alias("shift"),
-        slots.alias("slots"),
-        positions.alias("covered"),
-        F.when(is_verbatim, positions).alias("copied"),
-    )
-    runs = compared.groupBy("doc_id", "item_id", "item_tokens", "shift").agg(
-        F.min("doc_start").alias("first_token"),
-        *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("slots", "covered", "copied")),
-    )
+def _lookup(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Join on a hash that few of the rows find. Unless the stored table is small, the others are sieved out first."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key)
+    likely = as_table(sieve(rows, stored, key))
+    return Groups.measure(likely, [key]).lookup(likely, stored, "inner")
+
+
+def _reading() -> Column:
+    return F.when(F.col("is_template"), F.col("template")).otherwise(F.col("literal"))
+
+
+def _alignments(texts: DataFrame, probes: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Per distinct text with a hit, its proposed alignments. The length of the text bounds their number."""
+    shapes = probes.agg(F.to_json(F.collect_set(F.struct("is_template", "width")))).first()[0]
+    each_shape = F.inline(F.from_json(F.lit(shapes), "array<struct<is_template boolean, width int>>"))
+    shaped = with_readings(texts.drop("doc_id"), settings.common_words).select("*", each_shape)
+    windows = with_windows(shaped.withColumn("tokens", _reading()), "tokens")
+    hits = _lookup(windows.select("text_hash", "window", F.col("start").alias("found_at")), probes, "window")
+    alignment = F.struct("is_template", (F.col("found_at") - F.col("start")).alias("shift"), "length", "pattern")
+    return hits.groupBy("text_hash").agg(F.collect_set(alignment).alias("alignments"))
+
 
-    def determined_by(side: str, some_slots: Column) -> Column:
-        replacements = F.transform(some_slots, lambda slot: F.concat_ws(" ", slot["wanted"], slot["found"]))
-        return F.size(F.array_distinct(replacements)) == F.size(F.array_distinct(some_slots[side]))
+def _aligned_passages(suspects: DataFrame) -> DataFrame:
+    """For each alignment, the ``found`` tokens and their literal ``values``; null beyond the ends of the text."""
 
-    names = F.filter("slots", lambda slot: slot["kind"] == NAME)
-    consistent = determined_by("wanted", F.col("slots")) & determined_by("found", names)
-    # Verbatim windows stand on their own, whatever became of the slots around them.
-    return runs.withColumn("covered", F.when(consistent, F.col("covered")).otherwise(F.col("copied")))
+    def aligned(tokens: Column) -> Column:
+        return F.transform(span(F.col("shift"), F.col("length")), lambda position: F.get(tokens, position))
+
+    placed = suspects.select("doc_id", "literal", "template", F.inline("alignments"))
+    passages = placed.withColumns({"found": aligned(_reading()), "values": aligned(F.col("literal"))})
+    pattern = F.coalesce("pattern", pattern_id(F.col("is_template"), F.col("found"))).alias("pattern")
+    return passages.select("doc_id", pattern, "shift", "found", "values")
+
+
+def _lone_phrases(texts: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The sentences and lines that are short enough to be one of the shortest items."""
+    sentences = texts.select("doc_id", F.explode(F.split("text", SENTENCE_END)).alias("text"))
+    # Behind a generator the readings are worked out once; a plain filter would repeat that.
+    phrases = with_readings(sentences).select("doc_id", F.explode(F.array("literal")).alias("found"))
+    short = phrases.where(F.array_size("found") < settings.min_phrase_tokens)
+    return short.withColumn("pattern", pattern_id(F.lit(False), F.col("found")))
+
+
+def _compared(passages: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The passages whose slots are consistent, with the positions ``covered`` by windows equal to the pattern's."""
+    width = F.least(F.size("wanted"), F.lit(settings.window))
+
+    def agrees(start: Column) -> Column:
+        return F.slice("found", start + 1, width) == F.slice("wanted", start + 1, width)
+
+    def filled(slot: Column) -> Column:
+        return slot.withField("value", F.get("values", slot["position"])).dropFields("position")
+
+    starts = F.filter(F.sequence(F.lit(0), F.size("wanted") - width), agrees)
+    covered = F.array_distinct(F.flatten(F.transform(starts, lambda start: span(start, width))))
+    slots = F.transform(F.filter("slots", lambda slot: F.array_contains("covered", slot["position"])), filled)
+    compared = passages.withColumn("covered", F.explode(F.array(covered))).where(F.size("covered") > 0)
+    compared = compared.withColumn("filled", F.explode(F.array(slots)))
+    return compared.where(~F.col("is_template") | (_consistency(F.col("filled")) >= settings.min_consistency))
+
+
+def _consistency(slots: Column) -> Column:
+    """1, less for each kind the weighed share of replacements that split equal slots or merge different names."""
+
+    def conflicts(kind: str) -> Column:
+        replacements = F.array_distinct(F.filter(slots, lambda slot: slot["kind"] == kind))
+        sides = ("label", "value") if kind == NAME else ("label",)
+        surplus = sum(F.size(replacements) - F.size(F.array_distinct(replacements[side])) for side in sides)
+        return surplus / F.greatest(F.size(replacements), F.lit(1))
+
+    return 1 - sum(weight * conflicts(kind) for kind, weight in CONFLICT_WEIGHTS.items())
+
+
+def _sufficient(compared: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Unite what a document's alignments cover of each pattern, and keep the patterns of which that is enough."""
+
+    def distinct_count(positions: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(positions))))
+
+    def is_enough(count: Column, total: Column) -> Column:
+        goals = F.lit(settings.min_tokens), total * settings.min_coverage
+        return count >= F.when(is_template, F.least(F.greatest(*goals), total)).otherwise(F.least(*goals))
+
+    is_template, matched, length, own = map(F.col, ("is_template", "matched_tokens", "length", "own_tokens"))
+    sizes = F.size("wanted").alias("length"), F.size("own").alias("own_tokens")
+    totals = compared.groupBy("doc_id", "pattern", "is_template", "family", "item_id", "n_items", *sizes).agg(
+        distinct_count(F.col("covered")).alias("matched_tokens"),
+        distinct_count(F.array_intersect("covered", "own")).alias("matched_own"),
+        distinct_count(F.array_intersect("covered", "slots.position")).alias("matched_slots"),
+        F.min(F.col("shift") + F.array_min("covered") + 1).alias("first_token"),
+    )
+    leaks = totals.where(
+        is_enough(F.col("matched_own"), own)
+        & ((own >= settings.window) | is_enough(matched, length))
+        & (~is_template | (matched - F.col("matched_slots") >= settings.min_fixed_tokens))
+    )
+    coverage, verbatim = (matched / length).alias("coverage"), (~is_template).alias("verbatim")
+    return leaks.select("doc_id", "item_id", "n_items", matched, coverage, "first_token", verbatim, "family")

@@ -1,13 +1,16 @@
 """Leaks are found through changed case, numbers, names and units. The questions are made up for the test."""
 
+import random
 import re
 from collections import Counter
 
 import pytest
 
+from lendspark.llm.benchmark_index import BenchmarkIndex, MatchSettings
 from lendspark.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from lendspark.llm.queries import benchmark_leaks
 from lendspark.workspace import configured
+from tests.llm.plain_leaks import plain_leaks
 from tests.llm.support import ITEMS, ORIGINAL, QUESTION, assert_native, by_id, corpus, prose, stored, table
 from tests.support import AS_IF_HUGE
 
@@ -41,7 +44,78 @@ def test_consistent_changes_are_caught_and_others_left_alone(spark, settings):
         result = by_id(flagged)
     assert len(result) == len(DOCUMENTS)
     found = {doc_id: (row.n_items, row.item_id, row.verbatim) for doc_id, row in result.items() if row.contaminated}
-    assert found == {**dict.fromkeys([1, 2, 3, 5], (2, 1, True)), 4: (2, 1, False), 6: (1, 2, True), 7: (1, 6, True)}
+    short = {6: (1, 2, True), 7: (1, 6, True), 13: (1, 5, True)}
+    assert found == {**dict.fromkeys([1, 2, 3, 5], (2, 1, True)), 4: (2, 1, False), **short}
+
+
+def test_short_unspaced_and_arithmetic_items(spark):
+    fruit = "{} buys {} apples and {} pears at the market and asks how many pieces of fruit that makes in all."
+    cases = {
+        "What is the capital of France?": {
+            "Canberra is the capital of Australia, and it lies inland.": False,
+            "he asked: what is the capital of France?": True,
+            "What Is The Capital Of France": True,
+            "So what is the capital of Spain?": True,
+        },
+        "Sketch the flag of Peru": {"Lima, the flag of Chile": False, "now SKETCH the flag of Peru!": True},
+        fruit.format("Tom", 2, 2): {fruit.format("Tom", 3, 5): True, fruit.format("Eva", 7, 7): True},
+        "If x = 12 + 7 * 3 - 4 / 9, what is x?": {
+            "If x=5+8*6-2/11, what is x?": True,
+            "If x = 5 - 8 + 6 * 2 + 11, what is x?": False,
+        },
+        "name three noble gases": {"Please name three noble gases today.": True, "name three gases": False},
+        "小明有三个苹果，他吃了一个还剩几个？": {
+            "请看这道题小明有三个苹果，他吃了一个还剩几个？答案是二": True,
+            "小红喜欢苹果，也喜欢梨。": False,
+        },
+        "Define entropy.": {"Task one: define entropy. Then rest.": True, "We define entropy as disorder.": False},
+        "Straße und Maß": {"STRASSE UND MASS": True},
+    }
+    texts = [(text, item, leaks) for item, some in enumerate(cases.values()) for text, leaks in some.items()]
+    docs = corpus(spark, [(number, text) for number, (text, _, _) in enumerate(texts)])
+    found = find_leaks(docs, table(spark, list(enumerate(cases)), ITEMS)).collect()
+    assert {texts[row.doc_id][0]: row.item_id for row in found} == {text: item for text, item, leaks in texts if leaks}
+
+
+def test_a_shared_instruction_decides_nothing_and_multiplies_no_rows(spark):
+    instruction = "read the following question with care and then pick the one answer that fits it best"
+    questions = [prose(seed, 10) for seed in range(800)]
+    sums = [f"{instruction} what is {number} plus {number + 1}" for number in range(800)]
+    benchmark = table(spark, list(enumerate([f"{instruction} {each}" for each in questions] + sums)), ITEMS)
+    clean = [f"{instruction} {questions[seed].split()[0]} {prose(1_000 + seed, 30)}" for seed in range(800)]
+    leaked = [f"{instruction} {questions[5]}", questions[6], sums[7], f"{instruction} what is 5000 plus 2"]
+    found = find_leaks(corpus(spark, list(enumerate(leaked + clean))), benchmark)
+    assert sorted(row[:3] for row in found.collect()) == [(0, 5, 1), (1, 6, 1), (2, 807, 1), (3, 800, 800)]
+    probes = BenchmarkIndex.of(benchmark, MatchSettings()).probes
+    assert max(row[1] for row in probes.groupBy("window").count().collect()) <= MatchSettings().max_sharing
+
+
+def test_generated_cases_equal_a_plain_matcher(spark):
+    generator = random.Random(8)
+    pools = [["Tom", "Ann", "Eva", "Omar"], ["2", "3", "40", "seven"], ["km", "miles", "cups"], ["How", "If", "+"]]
+    pools += [prose(0, 30).replace(".", "").split()] * 7
+    opening = generator.choices(pools[-1], k=10)
+
+    def words(count):
+        return [generator.choice(generator.choice(pools)) for _ in range(count)]
+
+    def variant(item):
+        swaps = {old: new for pool in pools[:3] for old, new in zip(pool, generator.sample(pool, len(pool)))}
+        at_random = [next((generator.choice(pool) for pool in pools[:3] if word in pool), word) for word in item]
+        changed = generator.choice([list(item), [swaps.get(word, word) for word in item], at_random])
+        if generator.random() < 0.3:
+            changed.insert(generator.randrange(len(item)), "extra")
+        if generator.random() < 0.4:
+            changed = changed[generator.randrange(len(item)) :][: generator.randrange(7, 20)]
+        return " ".join(words(generator.randrange(4)) + changed + words(generator.randrange(4)))
+
+    items = [opening * (number % 3 == 0) + words(generator.choice([3, 6, 9, 14, 22, 35])) for number in range(30)]
+    texts = [" ".join(item) for item in [*items, opening]] + [variant(items[1] + items[2]) for _ in range(12)]
+    docs = [(number, variant(generator.choice(texts).split())) for number in range(400)]
+    found = find_leaks(corpus(spark, docs), table(spark, list(enumerate(texts)), ITEMS))
+    expected = plain_leaks(docs, list(enumerate(texts)))
+    assert sorted(found.select("doc_id", "item_id", "matched_tokens", "verbatim").collect()) == sorted(expected)
+    assert min(Counter(leak[3] for leak in expected).values()) > 30 and len({leak[0] for leak in expected}) < 350
 
 
 def test_a_leak_is_located_even_for_an_item_without_id(spark):
