@@ -8,6 +8,8 @@
    differently, which connects a large group of near copies with work in proportion to its size.
 4. What is still apart within such a cell is joined tile against tile. Members of the cell's largest
    component need no second look at each other, so no link is lost and no group is expanded into pairs.
+
+Cells and tiles overlap, but a pair is compared only where it meets first.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendspark.llm.components import connected_components
 from lendspark.llm.ordered_sets import ordered_sets
-from lendspark.llm.prefix_tree import Entry, self_join
-from lendspark.llm.tables import join_ids, packed_row, unpack_rows
+from lendspark.llm.tables import ROW, join_ids, packed_row, unpack_rows
 from lendspark.llm.text import whole_text
+from lendspark.llm.tiles import LINKS, join_tile
 from lendspark.operators.skew import Groups
 from lendspark.workspace import configured, materialize, spread
 
-LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
+DEALS = 2
+SEAT = "tile", "doc_id", "component", "early", "side", "dealt"
 # Otherwise the two shuffles of the whole corpus hold their disk until the JVM happens to collect its garbage.
 DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -39,8 +41,8 @@ class JoinSettings:
     """Shingles have ``width`` words. The other sizes bound what a task holds at once, and change no result.
 
     A tile has about ``tile_tokens`` tokens or ``tile_sets`` sets at most. A batch has ``batch_bytes`` of
-    text and takes some 25 times that in memory. Batches exchange one row with each other, so raise
-    their size with the corpus until there are far fewer of them than each has words.
+    text and takes some 25 times that in memory. It sends its shingle counts to at most ``fan_out`` others,
+    which pass them on if there are more batches than that.
     """
 
     width: int = 5
@@ -48,10 +50,13 @@ class JoinSettings:
     tile_tokens: int = 2**20
     tile_sets: int = 512
     batch_bytes: int = 8 * 2**20
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
         if min(self.width, self.tile_tokens, self.tile_sets, self.batch_bytes) < 1 or not 0 < self.ratio <= 1:
             raise ValueError("widths and sizes must be positive, and the threshold above 0 and at most 1")
+        if self.fan_out < 2:
+            raise ValueError("the fan-out must be at least 2")
 
     @property
     def ratio(self) -> Fraction:
@@ -64,7 +69,9 @@ class JaccardJoin:
     """The join of a corpus with itself.
 
     A null text or one without words has the empty set and links to nothing, nor does a row without a
-    doc_id. Rows that share a doc_id are taken for repeats of one document.
+    doc_id. Rows that share a doc_id are taken for repeats of one document. A similarity equal to the
+    threshold links. A text of any length is shingled whole, in one task, with some 25 times its size in memory.
+    Further columns are ignored, and an empty table gives empty results.
     """
 
     settings: JoinSettings
@@ -76,7 +83,8 @@ class JaccardJoin:
         """Order the shingle sets of ``docs`` (doc_id, text) and find the equal ones."""
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         with configured(docs.sparkSession, DROP_FINISHED_SHUFFLES):
-            sets = materialize(ordered_sets(texts, settings.width, settings.ratio, settings.batch_bytes))
+            sets = ordered_sets(texts, settings.width, settings.ratio, settings.batch_bytes, settings.fan_out)
+            sets = materialize(sets)
         holders = sets.where(F.col("fingerprint").isNotNull()).select("doc_id", "fingerprint")
         twins = _with_group_totals(holders, ["fingerprint"], F.min("doc_id").alias("copy_of"))
         return cls(settings, sets, materialize(twins.where(F.col("copy_of") < F.col("doc_id")).drop("fingerprint")))
@@ -87,25 +95,30 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different sets, each named by its smallest id: doc_id, other_id, similarity."""
-        members = self._cell_members().withColumns({"component": F.col("doc_id"), "settled": F.lit(False)})
-        return self._join_tiles(_across_tiles(members), spanning=False).distinct()
+        members = self._cell_members().withColumn("component", F.col("doc_id"))
+        tiles = _across_tiles(members.withColumns({"settled": F.lit(False), "dealt": F.array().cast("array<long>")}))
+        return self._join_tiles(tiles, members, spanning=False).distinct()
 
     def components(self) -> DataFrame:
         """Per input row: doc_id, n_shingles, and as component_id the smallest id that links reach."""
         members = self._cell_members()
         members = materialize(_with_group_totals(members, ["cell"], F.ceil(F.sum("load")).alias("tiles")))
-        deals = F.explode(F.sequence(F.lit(0), (F.col("tiles") > 1).cast("int")))
-        dealt = members.withColumn("deal", deals).select(
-            "doc_id",
-            F.col("doc_id").alias("component"),
-            F.struct("cell", "deal", _tile_number("tiles", "deal").alias("number")).alias("tile"),
+        members = members.withColumn("dealt", F.array(*(_block_number(F.col("tiles"), deal) for deal in range(DEALS))))
+        deals = F.posexplode(F.slice("dealt", 1, F.when(F.col("tiles") > 1, DEALS).otherwise(1)))
+        dealt = members.select("*", deals.alias("deal", "number")).withColumns(
+            {
+                "component": F.col("doc_id"),
+                "tile": F.struct("cell", "deal", "number"),
+                "side": F.lit(0),
+                "dealt": F.slice("dealt", 1, F.col("deal")),
+            }
         )
-        links = self._join_tiles(dealt, spanning=True).drop("similarity")
+        links = self._join_tiles(dealt, members, spanning=True).drop("similarity")
         found = connected_components(links.union(self._copy_links()))
 
         tiles = materialize(_across_tiles(_mark_settled(members.where(F.col("tiles") > 1), found)))
         if tiles.count():
-            more = materialize(self._join_tiles(tiles, spanning=True).drop("similarity"))
+            more = materialize(self._join_tiles(tiles, members, spanning=True).drop("similarity"))
             found = connected_components(more.union(found)) if more.count() else found
         return self.sets.join(found, "doc_id", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -129,30 +142,32 @@ class JaccardJoin:
         led = _with_group_totals(postings, ["token"], leader)
         return materialize(led.groupBy("cell", "doc_id", "load").agg(F.bool_or("early").alias("early")))
 
-    def _join_tiles(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """The links within each tile of ``tiles`` (tile, doc_id, component)."""
+    def _join_tiles(self, tiles: DataFrame, members: DataFrame, spanning: bool) -> DataFrame:
+        """The links within each of ``tiles``, less those that smaller cells of the ``members`` see to."""
         ratio = self.settings.ratio
 
-        def join_tile(tile: pa.Table) -> pa.Table:
-            lists = tile["tokens"].combine_chunks()
-            tokens = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths())[:-1])
-            entries = list(map(Entry, *(tile[name].to_pylist() for name in ("doc_id", "component", "size")), tokens))
-            links = (dict(zip(LINKS.names, link)) for link in self_join(entries, ratio, spanning))
-            return pa.Table.from_pylist(list(links), LINKS)
+        def join(tile: pa.Table) -> pa.Table:
+            return join_tile(tile, ratio, spanning)
 
         stored = self.sets.where(F.col("tokens").isNotNull()).select("doc_id", "size", "tokens")
-        filled = spread(stored.join(tiles, "doc_id"), "tile")
-        return filled.groupBy("tile").applyInArrow(join_tile, from_arrow_schema(LINKS))
+        cells = members.groupBy("doc_id").agg(F.collect_list(F.struct("cell", "early")).alias("cells"))
+        smaller = F.filter("cells", lambda place: place["cell"] < F.col("tile.cell")).alias("smaller_cells")
+        filled = tiles.join(cells, "doc_id").join(stored, "doc_id").select(*SEAT, "size", "tokens", smaller)
+        return spread(filled, "tile").groupBy("tile").applyInArrow(join, from_arrow_schema(LINKS))
 
 
 def keep_one_per_group(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Of each group of near duplicates in ``docs``, the row with the smallest doc_id, once even if it is repeated."""
+    """Of each group of near duplicates in ``docs``, the row with the smallest doc_id, with all its columns.
+
+    Of several rows with that id, the one whose text, and then whose other columns, sort first is kept.
+    """
     groups = materialize(JaccardJoin.of(docs, settings).components())
     kept = join_ids(docs, groups.where(F.col("component_id") < F.col("doc_id")), "left_anti")
     repeated = materialize(groups.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where(F.col("rows") > 1))
     if not repeated.count():
         return kept
-    once = join_ids(kept, repeated, "left_semi").select("doc_id", packed_row()).dropDuplicates(["doc_id"])
+    first = F.min_by(ROW, F.struct(f"{ROW}.text", F.to_json(ROW))).alias(ROW)
+    once = join_ids(kept, repeated, "left_semi").select("doc_id", packed_row()).groupBy("doc_id").agg(first)
     return join_ids(kept, repeated, "left_anti").union(unpack_rows(once))
 
 
@@ -162,8 +177,8 @@ def _with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> Dat
     return Groups.measure(rows, keys).lookup(rows, groups, "inner")
 
 
-def _tile_number(tiles: Column | str, *salts: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "cell", *salts), tiles)
+def _block_number(blocks: Column, deal: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "cell", F.lit(deal)), blocks)
 
 
 def _mark_settled(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -177,23 +192,22 @@ def _mark_settled(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _across_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which each early member meets every other of its cell, unless both are settled.
+    """Tiles in which any two members of a cell meet once, unless both are settled or neither is early.
 
-    They form two grids. One has the unsettled early members on its rows and all members on its columns,
-    the other the settled early members on its rows and the unsettled on its columns.
+    Those two marks are the bits of a member's *kind*. Each kind is cut into blocks, and a tile is a pair of
+    blocks, or one block alone, whose kinds have no bit in common.
     """
-
-    def role(settled_rows: Column | bool, is_row: bool) -> Column:
-        return F.struct(F.lit(settled_rows).alias("grid"), F.lit(is_row).alias("is_row"))
-
-    settled, is_row = F.col("settled"), F.col("is_row")
-    roles = [F.when(F.col("early"), role(settled, True)), role(False, False), F.when(~settled, role(True, False))]
-    each_role = F.inline(F.array_compact(F.array(*roles)))
-    placed = materialize(members.select("cell", "doc_id", "component", "load", each_role))
-    rows, columns = (F.ceil(F.sum(F.when(side, F.col("load")))) for side in (is_row, ~is_row))
-    sized = _with_group_totals(placed, ["cell", "grid"], rows.alias("rows"), columns.alias("columns"))
-    across = F.when(is_row, F.col("columns")).otherwise(F.col("rows"))
-    row = F.when(is_row, _tile_number("rows")).otherwise(F.col("other")).alias("row")
-    column = F.when(is_row, F.col("other")).otherwise(_tile_number("columns")).alias("column")
-    copied = sized.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), across - 1)))
-    return copied.select("doc_id", "component", F.struct("cell", "grid", row, column).alias("tile")).distinct()
+    kind, own, other = map(F.col, ("kind", "own", "other"))
+    kinds = materialize(members.withColumn("kind", 2 * F.col("settled").cast("int") + (~F.col("early")).cast("int")))
+    counts = F.array(*(F.ceil(F.sum(F.when(kind == each, F.col("load")))) for each in range(4)))
+    sized = _with_group_totals(kinds, ["cell"], counts.alias("blocks"))
+    facing = sized.select("*", F.posexplode("blocks").alias("other_kind", "count"))
+    facing = facing.where(kind.bitwiseAND(F.col("other_kind")) == 0)
+    paired = facing.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1))).withColumns(
+        {
+            "own": 4 * _block_number(F.col("blocks")[kind], DEALS) + kind,
+            "other": 4 * F.col("number") + F.col("other_kind"),
+        }
+    )
+    tile = F.struct("cell", F.least(own, other).alias("row"), F.greatest(own, other).alias("column"))
+    return paired.withColumns({"tile": tile, "side": F.signum(own - other).cast("int")}).select(*SEAT)

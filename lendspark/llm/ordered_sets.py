@@ -9,7 +9,6 @@ the order but never the result of a join.
 
 import math
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema as spark_schema
 
 from lendspark.llm.batches import bounded_slices, offsets_of, release_memory
+from lendspark.llm.count_exchange import PARCELS, Entries, Exchange
 from lendspark.llm.shingles import HASH_BITS, shingle_sets
 from lendspark.workspace import ship_library, shuffle_partitions
 
 HASHED_AT_ONCE = 2**19
 ROW_BYTES = 200
-COUNTS = pa.schema({"sender": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -39,7 +38,7 @@ SETS = pa.schema(
 )
 
 
-def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, batch_bytes: int) -> DataFrame:
+def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, batch_bytes: int, fan_out: int) -> DataFrame:
     """One row per row of ``texts`` (doc_id, text that is not null), with the size of its shingle set.
 
     A set that could link to another has a fingerprint and its ``tokens``: the shingles that are not its
@@ -49,26 +48,29 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, batch_bytes:
     ship_library(texts.sparkSession)
     weight = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     tasks = shuffle_partitions(texts.sparkSession)
-    parts = tasks * max(1, math.ceil(weight / batch_bytes / tasks))
+    exchange = Exchange.among(tasks * max(1, math.ceil(weight / batch_bytes / tasks)), fan_out)
+    parts = exchange.nodes
 
     def count_batch(batch: pa.Table) -> pa.Table:
         keys, counts = np.unique(_keys(np.concatenate(_sets(batch, width)), parts), return_counts=True)
-        sender = np.full(len(keys), batch["batch"][0].as_py())
-        return _packed(sender, keys >> 32, keys, counts)
+        return exchange.pack(batch["batch"][0].as_py(), Entries(keys >> 32, keys, counts))
+
+    def total_bucket(received: pa.Table) -> pa.Table:
+        return exchange.pack(received["node"][0].as_py(), _repeated(exchange.unpack(received)))
 
     def order_batch(batch: pa.Table, replies: pa.Table) -> pa.Table:
         batch = batch.sort_by("doc_id")
         sets = _sets(batch, width)
         hashes = np.concatenate(sets)
-        tokens = hashes | _frequency_classes(_keys(hashes, parts), replies) << HASH_BITS
+        tokens = hashes | _frequency_classes(_keys(hashes, parts), exchange.unpack(replies)) << HASH_BITS
         by_document = np.split(tokens, offsets_of([len(each) for each in sets])[1:-1])
         return _described(batch["doc_id"].to_pylist(), by_document, threshold)
 
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
     batches = texts.withColumn("batch", batch).repartitionById(tasks, "batch").groupBy("batch")
-    sent = batches.applyInArrow(count_batch, spark_schema(COUNTS)).repartitionById(tasks, "bucket")
-    replies = sent.groupBy("bucket").applyInArrow(_total_bucket, spark_schema(COUNTS)).repartitionById(tasks, "sender")
-    return batches.cogroup(replies.groupBy("sender")).applyInArrow(order_batch, spark_schema(SETS))
+    buckets = exchange.deliver(batches.applyInArrow(count_batch, PARCELS))
+    replies = exchange.deliver(buckets.applyInArrow(total_bucket, PARCELS))
+    return batches.cogroup(replies).applyInArrow(order_batch, spark_schema(SETS))
 
 
 def _sets(batch: pa.Table, width: int) -> list[np.ndarray]:
@@ -81,36 +83,18 @@ def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> 32) * buckets >> HASH_BITS - 32 << 32 | hashes & 0xFFFFFFFF
 
 
-def _packed(senders: np.ndarray, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row for each run of entries with the same sender and bucket."""
-    firsts = np.flatnonzero(np.diff(senders, prepend=-1) | np.diff(buckets, prepend=-1))
-    spans = list(pairwise([*firsts.tolist(), len(keys)]))
-    values = keys.astype("<u4"), np.minimum(counts, 2**31).astype("<u4")
-    packed = ([each[first:end].tobytes() for first, end in spans] for each in values)
-    return pa.table([senders[firsts], buckets[firsts], *packed], schema=COUNTS)
-
-
-def _unpacked(rows: pa.Table) -> list[np.ndarray]:
-    """The senders, buckets, keys and counts of all entries."""
-    keys, counts = (rows[name].to_pylist() for name in ("keys", "counts"))
-    lengths = np.array([len(each) // 4 for each in keys], np.int64)
-    places = [np.repeat(rows[name].to_numpy().astype(np.int64), lengths) for name in ("sender", "bucket")]
-    return places + [np.frombuffer(b"".join(each), "<u4") for each in (keys, counts)]
-
-
-def _total_bucket(sent: pa.Table) -> pa.Table:
-    """Tell each sender the totals of its shingles that occur more than once."""
-    senders, buckets, keys, counts = _unpacked(sent)
-    numbers = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(numbers, counts)[numbers]
+def _repeated(sent: Entries) -> Entries:
+    """For each sender, the totals of its shingles that occur more than once."""
+    numbers = np.unique(sent.keys, return_inverse=True)[1]
+    totals = np.bincount(numbers, sent.counts)[numbers]
     shared = totals > 1
-    return _packed(senders[shared], buckets[shared], keys[shared], totals[shared])
+    return Entries(sent.peers[shared], sent.keys[shared], np.minimum(totals[shared], 2**31))
 
 
-def _frequency_classes(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
+def _frequency_classes(keys: np.ndarray, replies: Entries) -> np.ndarray:
     """0 for a shingle that occurs once, and one more for each doubling of its frequency."""
-    _, buckets, shared, totals = _unpacked(replies)
-    places = pc.index_in(keys, pa.array(buckets << 32 | shared)).fill_null(len(totals)).to_numpy()
+    buckets, shared, totals = replies
+    places = pc.index_in(keys, pa.array(buckets.astype(np.int64) << 32 | shared)).fill_null(len(totals)).to_numpy()
     release_memory()
     return np.frexp(np.append(totals, 1) - 1)[1].astype(np.int64)[places]
 

@@ -1,123 +1,136 @@
-"""The Jaccard self-join of one task's sets, over a prefix tree.
+"""The Jaccard join of one task's sets, over a prefix tree.
 
-Sets are sorted in one global order, so similar sets start alike and share a path. A probe walks the
-tree carrying its overlap with the path so far, which is counted once for all the sets below. For a
-threshold ``p / q``, two sets link if ``(p + q) * overlap >= p * (size + size)``. A subtree is left as
-soon as the rest of the probe, or the rest of the best set below, is too short to reach that.
+Sets are sorted in one global order, so similar sets start alike and share a path. All probes walk the
+tree together, each carrying its overlap with the path so far, which is counted once for all the sets
+below. For a threshold ``p / q``, two sets link if ``(p + q) * overlap >= p * (size + size)``. A probe leaves
+a subtree as soon as its own rest, or the rest of the best set below, is too short to reach that.
+
+Probes are held as bitmaps over the task's tokens, so that one step counts 64 tokens for all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from lendspark.llm.batches import offsets_of
 
+# A long edge is walked in steps of about this many tokens times probes, with the bounds checked in between.
+STEP_CELLS = 2**18
 
-class Entry(NamedTuple):
-    """A set of ``size`` elements, of which ``tokens`` lists in order those that another set may have.
-
-    Entries of the same ``component`` are known to be connected.
-    """
-
-    doc_id: int
-    component: int
-    size: int
-    tokens: np.ndarray
-
-
-@dataclass(slots=True)
-class Node:
-    """A run of tokens, with bounds over the sets whose paths lead through it.
 
-    ``reach`` is their highest ``(p + q) * len(tokens) - p * size``, and ``component`` the one they share, if any.
-    """
+class Node(NamedTuple):
+    """The stored sets from ``first`` up to ``end``, which have their first ``depth`` tokens in common."""
 
-    tokens: np.ndarray
-    least_size: int
-    reach: int
-    component: int | None
-    children: dict[int, Node] = field(default_factory=dict)
-    ending: list[Entry] = field(default_factory=list)
+    first: int
+    end: int
+    depth: int
 
 
 class PrefixTree:
-    """Sets stored by their common prefixes. With ``spanning``, a probe skips the sets it is connected to already."""
-
-    def __init__(self, threshold: Fraction, spanning: bool) -> None:
-        self._per_size, self._per_overlap = threshold.numerator, threshold.numerator + threshold.denominator
-        self._spanning = spanning
-        self._top: dict[int, Node] = {}
-        self._merged_into: dict[int, int] = {}
-
-    def probe(self, entry: Entry) -> Iterator[tuple[Entry, int]]:
-        """The stored entries that link to ``entry``, each with its overlap."""
-        tokens, own_share = entry.tokens, self._per_size * entry.size
-        pending = [(node, 0, 0, 0) for node in self._top.values()]
-        while pending:
-            node, overlap, missed, passed = pending.pop()
-            most = overlap + len(tokens) - passed
-            if (
-                node.reach - self._per_overlap * missed < own_share
-                or self._per_overlap * most < own_share + self._per_size * node.least_size
-                or self._connected(node.component, entry.component)
-            ):
-                continue
-            places = tokens.searchsorted(node.tokens, side="right")
-            shared = np.count_nonzero(tokens[places - 1] == node.tokens)
-            overlap, missed, passed = overlap + shared, missed + len(places) - shared, int(places[-1])
-            for other in node.ending:
-                is_similar = self._per_overlap * overlap >= own_share + self._per_size * other.size
-                if is_similar and not self._connected(other.component, entry.component):
-                    if self._spanning:
-                        self._merged_into[self._find(entry.component)] = self._find(other.component)
-                    yield other, overlap
-            pending.extend((child, overlap, missed, passed) for child in node.children.values())
-
-    def insert(self, entry: Entry) -> None:
-        """Store an entry that has at least one token."""
-        reach = self._per_overlap * len(entry.tokens) - self._per_size * entry.size
-        children, rest = self._top, entry.tokens
-        while len(rest):
-            node = children.setdefault(int(rest[0]), Node(rest, entry.size, reach, entry.component))
-            length = min(len(rest), len(node.tokens))
-            common = int(np.append(rest[:length] != node.tokens[:length], True).argmax())
-            if common < len(node.tokens):
-                lower = replace(node, tokens=node.tokens[common:])
-                node.tokens, node.children, node.ending = node.tokens[:common], {int(lower.tokens[0]): lower}, []
-            node.least_size, node.reach = min(node.least_size, entry.size), max(node.reach, reach)
-            if not self._connected(node.component, entry.component):
-                node.component = None
-            children, rest = node.children, rest[common:]
-        node.ending.append(entry)
-
-    def _connected(self, component: int | None, other: int) -> bool:
-        return component is not None and self._find(component) == self._find(other)
-
-    def _find(self, component: int) -> int:
-        root = component
-        while root in self._merged_into:
-            root = self._merged_into[root]
-        if root != component:
-            self._merged_into[component] = root
-        return root
-
-
-def self_join(entries: Sequence[Entry], threshold: Fraction, spanning: bool) -> Iterator[tuple[int, int, float]]:
-    """Linked pairs as larger id, smaller id and similarity: all, or with ``spanning`` enough to connect the same."""
-    # A token that only one of these sets has adds to no overlap, and would only split their paths.
-    tokens = np.concatenate([entry.tokens for entry in entries])
-    _, numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    is_shared = np.split((counts > 1)[numbers], offsets_of([len(entry.tokens) for entry in entries])[1:-1])
-    tree = PrefixTree(threshold, spanning)
-    for entry, kept in zip(entries, is_shared):
-        entry = entry._replace(tokens=entry.tokens[kept])
-        if len(entry.tokens) >= threshold * entry.size:
-            for other, overlap in tree.probe(entry):
-                ids = entry.doc_id, other.doc_id
-                yield max(ids), min(ids), overlap / (entry.size + other.size - overlap)
-            tree.insert(entry)
+    """A path-compressed tree, laid out as its sets in sorted order with the prefix that each shares with the next."""
+
+    def __init__(self, sets: dict[int, np.ndarray]) -> None:
+        self.members = np.array(sorted(sets, key=lambda member: sets[member].astype(">u4").tobytes()))
+        self._paths = [sets[member] for member in self.members]
+        self._shared = [_common_prefix(*neighbours) for neighbours in pairwise(self._paths)]
+
+    def root(self) -> Node:
+        """The node above all sets."""
+        return Node(0, len(self._paths), 0)
+
+    def edge(self, node: Node) -> np.ndarray:
+        """The further tokens that all sets of a node have in common; none where the tree forks or ends."""
+        path = self._paths[node.first]
+        return path[node.depth : min(self._shared[node.first : node.end - 1], default=len(path))]
+
+    def children(self, node: Node) -> list[Node]:
+        """The branches at a fork. A set that ends there is a branch of its own."""
+        forks = (place + 1 for place in range(node.first, node.end - 1) if self._shared[place] == node.depth)
+        return [Node(first, end, node.depth) for first, end in pairwise([node.first, *forks, node.end])]
+
+
+class Bitmaps:
+    """Sets of small numbers, with one row for each 64 numbers and one column for each set."""
+
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(each) for each in sets])
+        self._bits = np.zeros((tokens.max() // 64 + 1, len(sets)), np.uint64)
+        np.add.at(self._bits.ravel(), (tokens >> 6) * len(sets) + owners, _bit_of(tokens))
+        self._from_word = np.cumsum(np.bitwise_count(self._bits)[::-1], axis=0, dtype=np.int32)[::-1]
+
+    def advance(self, probes: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many of an ascending run of tokens each probe has, and how many tokens after them."""
+        words = run >> 6
+        firsts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+        held = self._bits[words[firsts, None], probes]
+        shared = np.bitwise_count(held & np.add.reduceat(_bit_of(run), firsts)[:, None]).sum(axis=0, dtype=np.int64)
+        passed = np.bitwise_count(held[-1] << np.uint64(63 - run[-1] % 64))
+        return shared, self._from_word[words[-1], probes] - passed
+
+
+def join_sets(
+    sets: Sequence[np.ndarray], sizes: np.ndarray, wanted: np.ndarray, threshold: Fraction, groups: np.ndarray | None
+) -> Iterator[tuple[int, int, int]]:
+    """The linked pairs among those that ``wanted[stored, probe]`` marks: both their numbers, and their overlap.
+
+    A set has ``sizes`` elements, of which ``sets`` lists in order those that another may have. If ``groups`` says
+    which sets are known to be connected, only enough links are given to connect the same as all would.
+    """
+    per_size, per_overlap = threshold.numerator, threshold.numerator + threshold.denominator
+    sets = _renumbered(sets, wanted.any(axis=0) | wanted.any(axis=1))
+    needs = per_size * sizes
+    reach = per_overlap * np.array([len(each) for each in sets]) - needs
+    wanted = wanted & (reach[:, None] >= needs) & (reach >= needs[:, None])
+    if not wanted.any():
+        return
+    tree, bitmaps = PrefixTree({member: sets[member] for member in np.flatnonzero(wanted.any(axis=1))}), Bitmaps(sets)
+    groups = None if groups is None else groups.copy()
+    pending = [(tree.root(), np.arange(len(sets)), np.zeros(len(sets), np.int64))]
+    while pending:
+        node, probes, overlaps = pending.pop()
+        below = tree.members[node.first : node.end]
+        alive = wanted[below].any(axis=0)[probes]
+        if groups is not None and (groups[below] == groups[below[0]]).all():
+            alive &= groups[probes] != groups[below[0]]
+        probes, overlaps, edge, depth = probes[alive], overlaps[alive], tree.edge(node), node.depth
+        while len(edge) and len(probes):
+            step = STEP_CELLS // len(probes) + 1
+            run, edge = edge[:step], edge[step:]
+            shared, left = bitmaps.advance(probes, run)
+            overlaps, depth = overlaps + shared, depth + len(run)
+            by_probe = per_overlap * (overlaps + left) - needs[below].min()
+            by_tree = reach[below].max() - per_overlap * (depth - overlaps)
+            alive = np.minimum(by_probe, by_tree) >= needs[probes]
+            probes, overlaps = probes[alive], overlaps[alive]
+        if len(probes) and len(below) > 1:
+            pending.extend((child, probes, overlaps) for child in tree.children(node._replace(depth=depth)))
+        elif len(probes):
+            linked = np.flatnonzero(per_overlap * overlaps >= needs[probes] + needs[below[0]])
+            if groups is not None:
+                reached, firsts = np.unique(groups[probes[linked]], return_index=True)
+                groups[np.isin(groups, reached)], linked = groups[below[0]], linked[firsts]
+            yield from ((below[0], probe, overlap) for probe, overlap in zip(probes[linked], overlaps[linked]))
+
+
+def _renumbered(sets: Sequence[np.ndarray], is_needed: np.ndarray) -> list[np.ndarray]:
+    """Number the tokens from 0 in their order. One that only one set has adds to no overlap, and is left out."""
+    sets = [each if needed else each[:0] for each, needed in zip(sets, is_needed)]
+    _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared = (counts > 1)[places]
+    numbers = (np.cumsum(counts > 1) - 1)[places[is_shared]]
+    bounds = offsets_of(is_shared)[offsets_of([len(each) for each in sets])]
+    return [numbers[first:end] for first, end in pairwise(bounds.tolist())]
+
+
+def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
+    length = min(len(one), len(other))
+    return int(np.append(one[:length] != other[:length], True).argmax())
+
+
+def _bit_of(tokens: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (tokens & 63).astype(np.uint64)

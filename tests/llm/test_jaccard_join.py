@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lendspark.llm import jaccard_join, prefix_tree
 from lendspark.llm.components import connected_components
+from lendspark.llm.count_exchange import Entries, Exchange
 from lendspark.llm.jaccard_join import JaccardJoin, JoinSettings, keep_one_per_group
-from lendspark.llm.prefix_tree import Entry, self_join
+from lendspark.llm.prefix_tree import join_sets
 from lendspark.llm.queries import near_duplicates
 from lendspark.llm.queries_sql import NEAR_DUPLICATES
 from lendspark.llm.shingles import shingle_sets
+from lendspark.llm.tiles import own_pairs
+from lendspark.workspace import spread
 from tests.llm.support import assert_equals_sql, corpus, prose, words_of
 
 PARTS = ["a", "A", "É", "\0", " ", "\n", "b" * 7, "c" * 33]
@@ -66,14 +71,59 @@ def test_hashed_shingles_overlap_as_the_words_do(texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=25), st.integers(1, 10))
-def test_the_tree_finds_all_links_or_enough_to_connect(sets, tenths):
-    threshold = Fraction(tenths, 10)
-    entries = [Entry(number, number, len(each), np.array(sorted(each))) for number, each in enumerate(sets)]
-    expected, nodes = plain_links(dict(enumerate(sets)), threshold), range(len(sets))
-    assert sorted(link[:2] for link in self_join(entries, threshold, spanning=False)) == sorted(expected)
-    spanning = {link[:2] for link in self_join(entries, threshold, spanning=True)}
+@given(
+    st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=25),
+    st.integers(1, 10),
+    st.sampled_from([1, 23]),
+    st.sampled_from([50, prefix_tree.STEP_CELLS]),
+)
+def test_the_tree_finds_all_links_or_enough_to_connect(sets, tenths, repeat, step_cells):
+    threshold, nodes = Fraction(tenths, 10), np.arange(len(sets))
+    tokens = [np.flatnonzero(np.isin(range(10), list(each)).repeat(repeat)) for each in sets]
+
+    def links(groups):
+        with patch.object(prefix_tree, "STEP_CELLS", step_cells):
+            return list(join_sets(tokens, np.array(list(map(len, tokens))), nodes[:, None] > nodes, threshold, groups))
+
+    expected = plain_links(dict(enumerate(sets)), threshold)
+    assert sorted(links(None)) == sorted((a, b, repeat * len(sets[a] & sets[b])) for a, b in expected)
+    spanning = {link[:2] for link in links(nodes)}
     assert spanning <= expected and plain_components(nodes, spanning) == plain_components(nodes, expected)
+    assert len(spanning) < len(sets)
+
+
+@pytest.mark.parametrize(("nodes", "fan_out", "hops"), [(5, 8, 1), (60, 4, 3), (300, 20, 2)])
+def test_counts_reach_their_node_in_rows_that_grow_with_the_nodes(nodes, fan_out, hops):
+    exchange = Exchange.among(nodes, fan_out)
+    everyone = np.arange(exchange.nodes)
+    held = {node: Entries(everyone, everyone + 1_000 * node, everyone + 1) for node in everyone}
+    for hop in range(exchange.hops):
+        parcels = pa.concat_tables(exchange.pack(node, entries, hop) for node, entries in held.items()).combine_chunks()
+        assert len(parcels) <= fan_out * exchange.nodes
+        held = {node: exchange.unpack(parcels.filter(parcels["node"].to_numpy() == node)) for node in everyone}
+    assert exchange.hops == hops and exchange.nodes >= nodes
+    for node, entries in held.items():
+        assert sorted(zip(*entries)) == [(sender, node + 1_000 * sender, node + 1) for sender in everyone]
+
+
+def test_a_templated_family_is_exact_and_no_pair_is_compared_twice(spark):
+    generator, form = random.Random(2), prose(2, 200).split()
+
+    def filled_in():
+        return " ".join(word + generator.choice("xy") * (place % 20 == 5) for place, word in enumerate(form))
+
+    texts, tables = {doc_id: filled_in() for doc_id in range(150)}, []
+    with patch.object(jaccard_join, "spread", lambda rows, key: tables.append(rows) or spread(rows, key)):
+        found = JaccardJoin.of(corpus(spark, texts.items()), JoinSettings(4, 0.95, tile_sets=16)).components().collect()
+    sets = {doc_id: plain_shingles(text, 4) for doc_id, text in texts.items()}
+    expected = plain_components(sets, plain_links(sets, Fraction(95, 100)))
+    assert {row.doc_id: row.component_id for row in found} == expected and 10 < len(set(expected.values())) < 140
+    compared = Counter()
+    for seats in (rows.toArrow() for rows in tables):
+        names = np.array([str(tile) for tile in seats["tile"].to_pylist()])
+        for tile in (seats.filter(names == name) for name in set(names)):
+            compared.update(map(frozenset, tile["doc_id"].to_numpy()[np.argwhere(own_pairs(tile))]))
+    assert len(tables) == 2 and set(compared.values()) == {1}
 
 
 def test_components_of_a_long_path_a_star_and_scattered_links(spark):
@@ -86,12 +136,12 @@ def test_components_of_a_long_path_a_star_and_scattered_links(spark):
     assert sorted(found.collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-@pytest.mark.parametrize("tile_sets", [512, 3], ids=["whole cells", "tiles"])
-def test_groups_and_pairs_equal_a_comparison_of_all(spark, tile_sets):
+@pytest.mark.parametrize(("tile_sets", "fan_out"), [(512, 4096), (3, 3)], ids=["whole cells", "tiles and two hops"])
+def test_groups_and_pairs_equal_a_comparison_of_all(spark, tile_sets, fan_out):
     texts = drifting_copies()
     sets = {doc_id: plain_shingles(text, 4) for doc_id, text in texts.items()}
     links = plain_links(sets, Fraction(85, 100))
-    join = JaccardJoin.of(corpus(spark, texts.items()), JoinSettings(4, 0.85, tile_sets=tile_sets))
+    join = JaccardJoin.of(corpus(spark, texts.items()), JoinSettings(4, 0.85, tile_sets=tile_sets, fan_out=fan_out))
     components = plain_components(sets, links)
     assert sorted(join.components().collect()) == sorted((key, len(sets[key]), components[key]) for key in sets)
     first = plain_components(sets, plain_links(sets, 1))
@@ -104,7 +154,7 @@ def test_filtering_odd_rows(spark):
     long, words = prose(1, 50_000), prose(2, 24).split()
     kept = [(1, long), (3, "twice"), (None, "twice"), (None, None), (4, None), (5, ""), (6, " ".join(words))]
     # The last has 16 of the 20 shingles of document 6, which is exactly the threshold.
-    dropped = [(2, f"{long} more"), (3, "twice"), (7, " ".join(words[:20]))]
+    dropped = [(2, f"{long} more"), (3, "twice"), (3, "with another text"), (7, " ".join(words[:20]))]
     docs = corpus(spark, kept + dropped)
     result = keep_one_per_group(docs)
     assert result.dtypes == docs.dtypes
