@@ -1,17 +1,17 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lendspark.functions.numeric import constants
 from lendspark.llm.text import whole_text
 from lendspark.workspace import materialize
 
 MAX_LABELS = 1_000
-# One text may take at most this share of a sample's bytes, so that it cannot crowd out the others.
-LARGEST_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -31,26 +31,42 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     """Draw from ``docs`` (doc_id, text) about equally many texts per label of ``labels`` (doc_id, label).
 
     At most ``max_rows`` texts with ``max_bytes`` in all are collected, and a rare label leaves its share
-    to the others. Rows with a null id or label are not drawn. The draw does not depend on row order.
+    to the others. No text is too long to be drawn. Only if the drawn ones pass ``max_bytes`` are the longest
+    left out, and even then each label keeps a text, shortened if need be.
+
+    Rows with a null id or label are not drawn, and more than ``MAX_LABELS`` labels raise ``ValueError``.
+    The draw does not depend on row order.
     """
     known = labels.select("doc_id", "label").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     known = materialize(known)
-    counts = materialize(known.groupBy("label").count())
-    label_counts = dict(counts.take(MAX_LABELS + 1))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "label"), 11) / 2**53
+    counts = materialize(known.groupBy("label").agg(F.count("*").alias("count"), F.min(draw).alias("least")))
+    label_counts = dict(counts.select("label", "count").take(MAX_LABELS + 1))
     if len(label_counts) > MAX_LABELS:
         raise ValueError(f"a classifier can tell at most {MAX_LABELS} labels apart")
-    # A uniform draw times the label's count is about the row's rank within its label.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "label"), 11) / 2**53
-    ranked = known.join(F.broadcast(counts), "label").select("doc_id", "label", (draw * F.col("count")).alias("rank"))
+    # A uniform draw times the label's count is about the row's rank within its label. Each label's first leads.
+    rank = F.when(draw == F.col("least"), draw - 1).otherwise(draw * F.col("count"))
+    ranked = known.join(F.broadcast(counts), "label").select("doc_id", "label", rank.alias("rank"))
     chosen = F.broadcast(ranked.orderBy("rank", "doc_id").limit(max_rows))
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("size", F.octet_length("text"))
-    drawn = materialize(texts.where(F.col("size") <= max_bytes * LARGEST_SHARE).join(chosen, "doc_id"))
-
-    room, cutoff = max_bytes, float("inf")
-    for number, (rank, size) in enumerate(drawn.select("rank", "size").orderBy("rank").take(max_rows + 1)):
-        room -= size
-        if room < 0 or number == max_rows:
-            cutoff = rank
-            break
-    rows = sorted(drawn.where(F.col("rank") < cutoff).select("rank", "label", "text").collect())
-    return Sample(list(dict.fromkeys((label, text) for _, label, text in rows)), label_counts)
+    texts = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(chosen, "doc_id")
+    drawn = texts.groupBy("label", "text").agg(F.min("rank").alias("rank"))
+    drawn = materialize(drawn.withColumns({"size": F.length("text"), "key": F.xxhash64("label", "text")}))
+
+    listed = drawn.select("rank", "key", "label", "size").orderBy("rank", "key").take(max_rows)
+    allowed = _byte_allowances(listed, max_bytes)
+    by_key = F.map_from_arrays(constants(allowed, "long"), constants(allowed.values(), "int"))
+    cut = drawn.select("rank", "label", F.substring("text", 1, F.try_element_at(by_key, "key")).alias("text"))
+    rows = sorted(cut.dropna().collect())
+    return Sample([(label, text.decode(errors="ignore")) for _, label, text in rows], label_counts)
+
+
+def _byte_allowances(texts: Sequence[Row], max_bytes: int) -> dict[int, int]:
+    """How many bytes to take of which texts. Each label's shortest is served first, from an even share of the room."""
+    by_size = sorted(texts, key=lambda text: text.size)
+    shortest = {text.label: text for text in reversed(by_size) if text.size}
+    allowed = {text.key: min(text.size, max_bytes // len(shortest)) for text in shortest.values()}
+    room = max_bytes - sum(allowed.values())
+    for text in by_size:
+        if (missing := text.size - allowed.get(text.key, 0)) <= room:
+            allowed[text.key], room = text.size, room - missing
+    return allowed

@@ -1,5 +1,6 @@
-"""Gradients against finite differences, and accuracy on texts that training never saw."""
+"""The network against scalar arithmetic and finite differences, and accuracy on texts that training never saw."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -23,6 +24,56 @@ def model(spark):
     return LanguageModel.fit(corpus(spark, rows), LanguageSettings(steps=40))
 
 
+def plain_states(network, way, window):
+    """The states of one direction after each byte, worked out one number at a time."""
+    inputs, recurrent, hidden = network.inputs[way].tolist(), network.recurrent[way].tolist(), network.outputs.shape[2]
+    state = [0.0] * hidden
+    for byte in window:
+        seen = [math.sumprod(row, network.embedding[byte].tolist()) for row in inputs]
+        recalled = [math.sumprod(row, state) for row in recurrent]
+        gates = [1 / (1 + math.exp(-2 * (one + other))) for one, other in zip(seen, recalled)]
+        fresh = [math.tanh(seen[n] + gates[n - hidden] * recalled[n]) for n in range(2 * hidden, 3 * hidden)]
+        state = [update * old + (1 - update) * new for update, old, new in zip(gates, state, fresh)]
+        yield state
+
+
+def plain_prediction(model, text):
+    network, data, sums = model.network, text.lower().encode(), Counter()
+    for first in range(0, len(data), model.window):
+        window = data[first : first + model.window].ljust(model.window)
+        both_ways = zip(plain_states(network, 0, window), reversed(list(plain_states(network, 1, window[::-1]))))
+        for states in list(both_ways)[: len(data) - first]:
+            odds = [
+                math.exp(bias + sum(map(math.sumprod, network.outputs[:, label].tolist(), states)))
+                for label, (bias,) in enumerate(network.bias.tolist())
+            ]
+            sums.update({language: each / sum(odds) / len(data) for language, each in zip(model.languages, odds)})
+    return sums.most_common(1)[0]
+
+
+def test_predictions_equal_a_scalar_forward_pass_with_pooling(spark, model):
+    texts = ["a", "Ñ" * 32, prose(7, 40, ALPHABETS["south"]), prose(8, 30).upper(), f"{prose(9, 25)} 😀 ñ"]
+    result = by_id(model.identify(corpus(spark, list(enumerate(texts)))))
+    for doc_id, text in enumerate(texts):
+        language, score = plain_prediction(model, text)
+        assert result[doc_id][1:] == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_of_equally_likely_languages_the_first_wins(spark, model):
+    blind = model.network._replace(outputs=0 * model.network.outputs, bias=0 * model.network.bias)
+    undecided = LanguageModel(model.languages, blind, model.window)
+    assert undecided.identify(corpus(spark, [(1, "any word")])).first() == (1, "north", 0.5)
+
+
+@pytest.mark.parametrize("sample_bytes", [16 * 2**20, 50_000], ids=["within the bound", "beyond it"])
+def test_a_language_with_only_very_long_texts_is_learned(spark, sample_bytes):
+    rows = [(seed, prose(seed, 40, ALPHABETS["north"]), "north") for seed in range(10)]
+    rows += [(seed, prose(seed, 4_000, ALPHABETS["south"]) * 100, "south") for seed in (10, 11)]
+    learned = LanguageModel.fit(corpus(spark, rows), LanguageSettings(sample_bytes=sample_bytes, steps=40))
+    unseen = corpus(spark, [(seed, prose(seed, 30, letters)) for seed, letters in enumerate(ALPHABETS.values(), 20)])
+    assert [row.lang_pred for row in sorted(learned.identify(unseen).collect())] == list(ALPHABETS)
+
+
 def test_backpropagation_matches_finite_differences():
     generator = np.random.default_rng(0)
     network = Network(*(weights.astype(float) for weights in Network.random(3, 4, 5, generator)))

@@ -1,6 +1,8 @@
 """The lookup table is even and stable, and shards hold every row once."""
 
+import hashlib
 from collections import Counter
+from itertools import cycle, islice
 
 import pytest
 
@@ -9,6 +11,27 @@ from lendspark.llm.sharding import assign_shards, fill_table, write_shards
 from tests.llm.support import assert_native, corpus, prose, stored
 
 
+def plain_table(shards, slots):
+    """Write out every shard's whole preference list, and strike each claimed slot from all of them."""
+    wishes, owners = {}, {}
+    for shard in shards:
+        digest = hashlib.sha256(b"%d" % shard).hexdigest()
+        offset, skip = int(digest[:16], 16), 1 + int(digest[16:32], 16) % (slots - 1)
+        wishes[shard] = [(offset + rank * skip) % slots for rank in range(slots)]
+        assert sorted(wishes[shard]) == list(range(slots))
+    for shard in islice(cycle(sorted(shards)), slots):
+        claimed = wishes[shard][0]
+        owners[claimed] = shard
+        for wished in wishes.values():
+            wished.remove(claimed)
+    return [owners[slot] for slot in range(slots)]
+
+
+@pytest.mark.parametrize("shards, slots", [([0], 2), ([8, -3, 5], 307), (range(7), 7), (range(64), 1009)])
+def test_the_table_equals_one_filled_from_whole_preference_lists(shards, slots):
+    assert fill_table(shards, slots) == plain_table(shards, slots)
+
+
 def test_shards_own_equally_many_slots():
     owned = Counter(fill_table(range(10), 1009))
     assert set(owned) == set(range(10)) and set(owned.values()) == {100, 101}
@@ -33,7 +56,7 @@ def test_odd_rows_come_back_from_their_shards(spark, tmp_path):
     assert written.columns == [*docs.columns, "shard_"]
     assert Counter(row[:-1] for row in written.collect()) == Counter(map(tuple, docs.collect()))
     placed = written.selectExpr("pmod(xxhash64(doc_id), 307)", "shard_").collect()
-    assert all(shard == fill_table([3, 5, 8], 307)[slot] for slot, shard in placed)
+    assert all(shard == plain_table([3, 5, 8], 307)[slot] for slot, shard in placed)
 
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):
