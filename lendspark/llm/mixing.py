@@ -1,10 +1,7 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The mix is a parliament: its seats are blocks of equal size, and each source's target is its vote.
-
 1. Targets share the budget by weight, none above ``max_epochs`` times its source.
-2. Blocks go to the highest quotients ``target / (2 * seats + 1)``. A larger house never costs a
-   source a seat, so growing the house shard by shard gives every shard whole quotas of its own.
+2. Blocks of equal size go to the sources by highest quotients, which also gives every shard whole quotas.
 3. A source's documents are laid end to end in a seeded order, once per epoch, and cut into blocks.
    The shards draw their quotas from the front. So the seed selects the blocks, no document is
    repeated before all were used, and only one document per source is cut short.
@@ -12,20 +9,22 @@ The mix is a parliament: its seats are blocks of equal size, and each source's t
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendspark.functions.numeric import finite, whole_range
+from lendspark.functions.numeric import finite
 from lendspark.functions.rolling import so_far
 from lendspark.functions.running import running_sum
-from lendspark.llm.tables import ROW, packed_row, unpack_rows
+from lendspark.llm.apportionment import Shards, apportion
+from lendspark.llm.tables import ROW, packed_row, unpack_rows, with_text
 from lendspark.llm.text import WORD, count_matches, first_words, whole_text
 from lendspark.operators.series import Series, descending, number_rows
 from lendspark.workspace import materialize, shuffle_partitions
 
+STRETCH = ["key", "stretch"]
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -46,58 +45,47 @@ class MixSettings:
 class Mix:
     """A planned mix.
 
-    ``quotas`` has source, target, shard, first_block and blocks. ``documents`` has each input row as the
-    struct ``row``, with size, source_size, target, its start in the source's order, and what is taken of it.
+    ``sources`` has key, source_size, target and what is granted. ``documents`` has each input row as the struct
+    ``row``, with those figures of its source, its size, its start in the source's order, and what is taken of it.
     """
 
-    block_size: int
-    quotas: DataFrame
+    shards: Shards
+    sources: DataFrame
     documents: DataFrame
 
-    def pieces(self) -> DataFrame:
-        """What each shard holds: ``row``, shard, epoch, and the part of the document from ``first`` of ``length``.
-
-        A document's copies and a shard's blocks are ranges of their source's stream. They meet in
-        lanes as long as the source's usual quota, so each is compared with a few others only.
-        """
-        lane_length = F.ceil(F.col("target") / ((self.quotas.agg(F.max("shard")).first()[0] or 0) + 1))
-
-        def lane(place: Column) -> Column:
-            return F.call_function("div", place, lane_length)
-
-        def in_lanes(ranges: DataFrame) -> DataFrame:
-            return ranges.withColumn("lane", F.explode(F.sequence(lane(F.col("begin")), lane(F.col("end") - 1))))
-
-        size, taken, epoch, begin = map(F.col, ("size", "taken", "epoch", "begin"))
-        copies = (
-            self.documents.where(taken > 0)
-            .select("*", F.posexplode(F.sequence(taken, F.lit(1), -size)).alias("epoch", "left"))
-            .withColumns({"key": _source_key(f"{ROW}.source"), "begin": epoch * F.col("source_size") + F.col("start")})
-            .withColumn("end", begin + F.least(size, "left"))
-        )
-        lots = self.quotas.where(F.col("blocks") > 0).withColumn("begin", F.col("first_block") * self.block_size)
-        lots = in_lanes(lots.withColumn("end", begin + F.col("blocks") * self.block_size))
-        lots = lots.select(_source_key().alias("key"), "lane", "shard", F.struct("begin", "end").alias("lot"))
-        low, high = F.greatest(begin, "lot.begin"), F.least("end", "lot.end")
-        return (
-            in_lanes(copies)
-            .join(lots, ["key", "lane"])
-            .where((low < high) & (lane(low) == F.col("lane")))
-            .select(ROW, "shard", "epoch", (low - begin).alias("first"), (high - low).alias("length"))
+    def quotas(self) -> DataFrame:
+        """The blocks of each source in each shard where it has any: source, target, shard, first_block, blocks."""
+        shards, shard = self.shards, F.col("shard")
+        held = self.sources.where(F.col("granted") > 0)
+        return held.withColumn("shard", F.explode(shards.holding(F.lit(0), shards.blocks() - 1))).select(
+            F.when(F.col("key").startswith("0"), F.substr("key", F.lit(2))).alias("source"),
+            "target",
+            shard,
+            shards.first_block(shard).alias("first_block"),
+            (shards.first_block(shard + 1) - shards.first_block(shard)).alias("blocks"),
         )
 
+    def pieces(self) -> DataFrame:
+        """What each shard holds: ``row``, shard, epoch, and the part of the document from ``first`` of ``length``."""
+        shards, shard = self.shards, F.col("shard")
+        begin = F.col("epoch") * F.col("source_size") + F.col("start")
+        end = begin + F.least("size", "left")
+        low = F.greatest(begin, shards.first_block(shard) * shards.block_size)
+        high = F.least(end, shards.first_block(shard + 1) * shards.block_size)
+        reached = shards.holding(shards.block_at(begin), shards.block_at(end - 1))
+        cut = self._copies().withColumn("shard", F.explode(reached))
+        return cut.select(ROW, shard, "epoch", (low - begin).alias("first"), (high - low).alias("length"))
+
     def texts(self) -> DataFrame:
         """The input's rows, each as often as a mix by words takes it. A partly taken copy has its text cut."""
-        size, taken = F.col("size"), F.col("taken")
-        copies = self.documents.where(taken > 0).select(
-            ROW, "size", F.explode(F.sequence(taken, F.lit(1), -size)).alias("left")
-        )
-        text = first_words(F.col(ROW)["text"], F.col("left"))
-        shortened = F.col(ROW).withField("text", text)
-        fields = copies.schema[ROW].dataType
-        if "n_chars" in fields.names:
-            shortened = shortened.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
-        return unpack_rows(copies.select(F.when(F.col("left") < size, shortened).otherwise(F.col(ROW)).alias(ROW)))
+        copies, left = self._copies(), F.col("left")
+        shortened = with_text(copies, first_words(F.col(ROW)["text"], left))
+        return unpack_rows(copies.select(F.when(left < F.col("size"), shortened).otherwise(F.col(ROW)).alias(ROW)))
+
+    def _copies(self) -> DataFrame:
+        """A row per document and epoch, with how much is ``left`` to take."""
+        epochs = F.posexplode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("epoch", "left")
+        return self.documents.where(F.col("taken") > 0).select("*", epochs)
 
 
 def word_count() -> Column:
@@ -117,38 +105,63 @@ def plan_mix(
 ) -> Mix:
     """Plan the mix of ``docs`` (doc_id, source, and text unless ``size`` is given) to ``weights`` (source, weight).
 
-    Each source ends within about a block of its target. Null is a source like any other. A source
-    without a positive weight gives nothing, nor does an empty or null text. Repeated rows count as
-    separate documents, and equal quotients go to the source that sorts first.
+    Each source, and the whole mix, ends within a block of its target. Null is a source like any other. A
+    source without a positive weight gives nothing, nor does an empty or null text, and a text of any
+    length is counted whole. Repeated rows count as separate documents, and equal quotients go to the
+    source that sorts first. Further columns are passed on, and an empty table gives an empty mix.
+    """
+    rows = _drawn(docs, word_count() if size is None else size, settings).withColumn("epoch", F.lit(0))
+    stretches = materialize(_stretches(rows))
+    sources = materialize(apportion(_targets(stretches, weights, settings), settings.block_size))
+    placed = rows.join(stretches.join(sources, "key"), STRETCH).withColumn("start", _start())
+    documents = placed.select(ROW, "size", "source_size", "target", "granted", "start", _taken().alias("taken"))
+    return Mix(Shards.of(sources, settings.block_size, settings.blocks_per_shard), sources, documents)
+
+
+def deal_shards(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+    """Deal ``docs`` (doc_id, source, text) into shards that each have the sources in the proportions of the whole.
+
+    For the ``texts`` of a mix these are that mix's own shards, except that documents stay whole: each goes
+    where its first block does. Returns ``row``, shard, and a ``position`` by which the sources are evenly
+    interleaved. Rows with one doc_id lie an epoch apart, and a text without words goes with its successor.
     """
-    size = word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
+    copies = Window.partitionBy(*STRETCH, F.col(ROW)["doc_id"]).orderBy(F.desc("size"), "tie")
+    epoch = F.least(F.row_number().over(copies), F.lit(settings.max_epochs)) - 1
+    rows = _drawn(docs, word_count(), settings)
+    stretches = materialize(_stretches(rows.withColumn(ROW, F.struct(f"{ROW}.doc_id")).withColumn("epoch", epoch)))
+    sources = stretches.groupBy("key").agg(F.greatest(F.sum("stretch_size"), F.lit(1)).alias("granted"))
+    shards = Shards.of(sources, settings.block_size, settings.blocks_per_shard)
+    placed = rows.join(stretches.join(sources, "key"), STRETCH).withColumn("epoch", epoch).withColumn("start", _start())
+    shard = shards.shard_of(shards.block_at(F.least("start", F.col("granted") - 1)))
+    return placed.select(ROW, shard.alias("shard"), (F.col("start") / F.col("granted")).alias("position"))
+
+
+def _drawn(docs: DataFrame, size: Column, settings: MixSettings) -> DataFrame:
+    """Each row with its seeded draw, whose leading bits cut every source, however large, into stretches."""
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
-    # The leading bits of the draw cut every source, however large, into consecutive stretches.
-    stretch = F.shiftright(draw, 60 - shuffle_partitions(docs.sparkSession).bit_length())
-    rows = docs.select(
-        packed_row(), _source_key().alias("key"), size.alias("size"), draw.alias("draw"), stretch.alias("stretch")
-    )
-    stretches = materialize(rows.groupBy("key", "stretch").agg(F.sum("size").alias("stretch_size")))
-    sources = materialize(_targets(stretches, weights, settings))
-    quotas = _apportion(sources, settings)
-
-    granted = quotas.groupBy("key").agg((F.sum("blocks") * settings.block_size).alias("granted"))
-    through = F.sum("stretch_size").over(so_far(Window.partitionBy("key").orderBy("stretch")))
-    stretches = stretches.withColumn("offset", through - F.col("stretch_size")).join(
-        sources.join(granted, "key", "left").fillna({"granted": 0}), "key"
-    )
-    in_stretch = so_far(Window.partitionBy("key", "stretch").orderBy("draw", F.col(ROW)["doc_id"], "size"))
-    placed = rows.join(stretches, ["key", "stretch"]).withColumn(
-        "start", F.col("offset") + F.sum("size").over(in_stretch) - F.col("size")
-    )
-    source = F.when(F.col("key").startswith("0"), F.substr("key", F.lit(2))).alias("source")
-    return Mix(
-        settings.block_size,
-        quotas.select(source, "target", "shard", "first_block", "blocks"),
-        placed.select(ROW, "size", "source_size", "target", "start", _taken(settings).alias("taken")),
+    return docs.select(
+        packed_row(),
+        _source_key().alias("key"),
+        F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
+        draw.alias("draw"),
+        F.shiftright(draw, 60 - shuffle_partitions(docs.sparkSession).bit_length()).alias("stretch"),
+        F.xxhash64("text" if "text" in docs.columns else F.lit(0)).alias("tie"),
     )
 
 
+def _stretches(rows: DataFrame) -> DataFrame:
+    """Each stretch's size, and by epoch the ``offsets`` at which it lies in its source's stream."""
+    sizes = rows.groupBy(*STRETCH, "epoch").agg(F.sum("size").alias("size"))
+    offset = F.sum("size").over(so_far(Window.partitionBy("key").orderBy("epoch", "stretch"))) - F.col("size")
+    offsets = F.map_from_entries(F.collect_list(F.struct("epoch", "offset"))).alias("offsets")
+    return sizes.withColumn("offset", offset).groupBy(*STRETCH).agg(F.sum("size").alias("stretch_size"), offsets)
+
+
+def _start() -> Column:
+    in_stretch = Window.partitionBy(*STRETCH, "epoch").orderBy("draw", F.col(ROW)["doc_id"], "size", "tie")
+    return F.col("offsets")[F.col("epoch")] + F.sum("size").over(so_far(in_stretch)) - F.col("size")
+
+
 def _source_key(source: str = "source") -> Column:
     """A key that is never null and sorts as the sources do, with null last."""
     return F.coalesce(F.concat(F.lit("0"), F.col(source)), F.lit("1"))
@@ -177,45 +190,8 @@ def _targets(stretches: DataFrame, weights: DataFrame, settings: MixSettings) ->
     return by_room.rows.select("key", "source_size", F.least(ceiling.cast("double"), weight * level).alias("target"))
 
 
-def _apportion(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """The blocks of each source in each shard.
-
-    Rounding moves a source by at most half a seat. So the seats that it wins in a house smaller by
-    half a seat per source are safe, those that it loses in a house as much larger are out of reach,
-    and only the quotients between the two need ranking: about two per source.
-    """
-    voters = sources.where(F.col("target") > 0)
-    count, votes = voters.agg(F.count("*"), F.sum(F.col("target").cast("decimal(38, 6)")).cast("double")).first()
-    blocks = round((votes or 0) / settings.block_size)
-    shards = whole_range(F.lit(0).cast("long"), F.lit(math.ceil(blocks / settings.blocks_per_shard) - 1))
-    house = F.least((F.col("shard") + 1) * settings.blocks_per_shard, F.lit(blocks))
-
-    def rounded_share(margin: float) -> Column:
-        return F.greatest(F.floor(F.col("target") / (votes or 1) * (house + margin) + 0.5), F.lit(0))
-
-    bounds = voters.select("key", "target", F.explode(shards).alias("shard")).withColumns(
-        {"safe": rounded_share(-count / 2 - 1), "reach": rounded_share(count / 2 + 1)}
-    )
-    # A source's safe seats stand first as one claim; each contested seat is a claim of its own.
-    seat = F.col("seat")
-    claims = bounds.withColumn("seat", F.explode(F.sequence("safe", "reach"))).select(
-        "key",
-        "target",
-        "shard",
-        F.when(seat == F.col("safe"), F.col("safe")).otherwise(1).alias("seats"),
-        F.when(seat == F.col("safe"), math.inf).otherwise(F.col("target") / (2 * seat - 1)).alias("quotient"),
-    )
-    ranked = Series.of(claims, ["shard"], [descending("quotient"), "key"]).running(filled=running_sum("seats")).rows
-    seated = ranked.where(F.col("filled") <= house)
-    won = seated.groupBy("key", "target", "shard").agg(F.sum("seats").alias("seats"))
-    earlier = F.lag("seats", 1, 0).over(Window.partitionBy("key").orderBy("shard"))
-    return won.withColumns({"first_block": earlier, "blocks": F.col("seats") - earlier}).drop("seats")
-
-
-def _taken(settings: MixSettings) -> Column:
+def _taken() -> Column:
     """How much of a document lies in the granted blocks: all of it per full epoch, and its part of the last."""
-    length = F.greatest("source_size", F.lit(1))
-    granted = F.least("granted", F.col("source_size") * settings.max_epochs)
-    rest = granted % length
-    epochs = ((granted - rest) / length).cast("long")
-    return epochs * F.col("size") + F.least("size", F.greatest(rest - F.col("start"), F.lit(0)))
+    length, size = F.greatest("source_size", F.lit(1)), F.col("size")
+    epochs, rest = F.call_function("div", F.col("granted"), length), F.col("granted") % length
+    return epochs * size + F.least(size, F.greatest(rest - F.col("start"), F.lit(0)))

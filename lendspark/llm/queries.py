@@ -14,14 +14,14 @@ from lendspark.llm.files import vocabulary_path
 from lendspark.llm.jaccard_join import JaccardJoin, JoinSettings
 from lendspark.llm.language import LanguageModel
 from lendspark.llm.line_dedup import LineSettings, apply_bitmaps, keep_bitmaps
-from lendspark.llm.mixing import cyclic_weights, plan_mix, word_count
+from lendspark.llm.mixing import MixSettings, cyclic_weights, deal_shards, plan_mix, word_count
 from lendspark.llm.quality import judge_quality
 from lendspark.llm.sampling import in_fold
 from lendspark.llm.sharding import assign_shards, write_shards
 from lendspark.llm.tables import join_measured, read_table, read_texts
 from lendspark.llm.text import whole_text
 from lendspark.llm.token_counts import count_tokens
-from lendspark.llm.token_store import read_token_store, write_token_store
+from lendspark.llm.token_store import read_token_store, write_token_shards, write_token_store
 from lendspark.llm.toxicity import ToxicityModel
 from lendspark.llm.vector_codes import compress_vectors
 from lendspark.llm.warc import read_archives, write_archives
@@ -41,14 +41,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Write all documents as token ids, and report each one's place and checksum as read from the files."""
-    return stored_tokens(read_table(spark, data_dir, "documents"), files_dir or fresh_folder(spark))
+    folder = files_dir or fresh_folder(spark)
+    write_token_store(read_table(spark, data_dir, "documents"), folder, vocabulary_path(STORE_TOKENIZER), END_ID)
+    return _token_digests(spark, folder).drop("shard")
 
 
-def stored_tokens(docs: DataFrame, folder: str) -> DataFrame:
-    """Write a token store with the standard tokenizer, and digest every document that a reader finds in it."""
-    write_token_store(docs, folder, vocabulary_path(STORE_TOKENIZER), END_ID)
-    stored = read_token_store(docs.sparkSession, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+def sharded_tokens(docs: DataFrame, folder: str, settings: MixSettings = MixSettings()) -> DataFrame:
+    """Write a mix as token shards that each hold their quotas, and digest every document that a reader finds."""
+    write_token_shards(deal_shards(docs, settings), folder, vocabulary_path(STORE_TOKENIZER), END_ID)
+    return _token_digests(docs.sparkSession, folder)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +79,10 @@ def document_shards(spark: SparkSession, data_dir: str, files_dir: str | None =
 
 
 def page_archives(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
-    """Write all pages to WARC archives, and report each record as the salvage reader finds it."""
+    """Write all pages to WARC archives, and report each record as the salvage reader finds it. A gap is an error."""
     folder = files_dir or fresh_folder(spark)
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    records = read_archives(spark, folder, payloads=False).where(F.col("problem").isNull())
+    records = read_archives(spark, folder, payloads=False, strict=True)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -132,3 +133,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_texts(spark, data_dir)
     applied = apply_bitmaps(docs, keep_bitmaps(docs, LineSettings(keep_largest_id=True)))
     return applied.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    stored = read_token_store(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "shard")

@@ -3,8 +3,10 @@
 import logging
 from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby
+from operator import attrgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,30 @@ from lendspark.functions.running import sum_before
 from lendspark.llm.batches import Memo, bounded_slices, offsets_of
 from lendspark.llm.files import MANIFEST, create_file, deal_files, open_file, unused_folder
 from lendspark.llm.seekable import TokenFileReader, TokenFileWriter
+from lendspark.llm.tables import ROW
 from lendspark.llm.text import whole_text
 from lendspark.operators.series import Series
 from lendspark.sources.filesystem import FileSystem
 from lendspark.workspace import ship_library, shuffle_partitions
 
 LOG = logging.getLogger(__name__)
-FILES = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
-DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+FILES = "file string, shard long, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
+DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary, shard long"
+PLACE = ["shard", "doc_id"]
 FILE_TOKENS = 2**27
 READ_TOKENS = 2**20
 # Shows whether a tokenizer gives a text the ids of its words, whatever the spacing between them.
 SPACING_PROBE = " It's  a\tTest,\n\n12 \x0b3.5 \u0301e\r\nΟΔΟΣ\x0c- 's x "
 
 
+class Document(NamedTuple):
+    """An encoded document on its way into a file."""
+
+    shard: int
+    doc_id: int | None
+    ids: np.ndarray
+
+
 class Encoder:
     """Encodes batches of texts. If the tokenizer drops white space, each distinct word is encoded only once."""
 
@@ -74,38 +86,28 @@ def write_token_store(
     Every document ends with ``end_id``, which is all that a null or empty text has. Every row is
     written, repeated ones too; rows that share a doc_id follow in an order that their texts fix, and
     null ids come first. A file is closed once it has ``file_tokens`` tokens, and never splits a document.
+    So a text of any length is one frame. Further columns are ignored, and an empty table gives no files.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    folder = unused_folder(spark, folder)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    texts = docs.select(F.lit(0).alias("shard"), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return _write_store(texts, ["doc_id"], folder, tokenizer_path, end_id, file_tokens)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(definition.value), np.array([end_id], np.uint32)
-        width = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
-        documents = (
-            (doc_id, np.concatenate([ids, end]))
-            for batch in bounded_slices(batches)
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
-        )
-        for number, first in enumerate(documents):
-            name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.zst"
-            yield _write_file(folder, name, chain([first], documents), width, file_tokens)
 
-    order = ["doc_id", F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    files = Series.of(ordered.mapInArrow(write, FILES), [], ["file"]).running(start=sum_before("n_tokens")).rows
-    files.write.parquet(f"{folder}/{MANIFEST}")
-    LOG.info("wrote the token store %s", folder)
-    return spark.read.parquet(f"{folder}/{MANIFEST}")
+def write_token_shards(
+    dealt: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_tokens: int = FILE_TOKENS
+) -> DataFrame:
+    """Like ``write_token_store``, but in the order of ``dealt`` (row, shard, position). No file spans two shards."""
+    doc_id, text = F.col(ROW)["doc_id"].cast("long").alias("doc_id"), whole_text(f"{ROW}.text").alias("text")
+    texts = dealt.select("shard", "position", doc_id, text)
+    return _write_store(texts, ["shard", "position", "doc_id"], folder, tokenizer_path, end_id, file_tokens)
 
 
-def read_token_store(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
-    """All documents of a store, or those with the given ids; other frames and files are not read.
+def read_token_store(
+    spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None, shard: int | None = None
+) -> DataFrame:
+    """All documents of a store, or those with the given ids or in one shard; other frames and files are not read.
 
-    Returns doc_id, start (the tokens before it in the store), n_tokens, and ids as little-endian
-    unsigned 32-bit integers. A frame that fails its checksum raises ``DamagedFile``.
+    Returns doc_id, start (the tokens before it in the store), n_tokens, ids as little-endian
+    unsigned 32-bit integers, and shard. A frame that fails its checksum raises ``DamagedFile``.
     """
     ship_library(spark)
     folder = FileSystem(spark, folder).address(folder)
@@ -116,9 +118,40 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Collection[int]
             first, last = entry["first_doc_id"], entry["last_doc_id"]
             if wanted is None or (first is not None and ((first <= wanted) & (wanted <= last)).any()):
                 with open_file(f"{folder}/{entry['file']}") as file:
-                    yield from _read_file(TokenFileReader(file), entry["start"], wanted)
+                    for found in _read_file(TokenFileReader(file), entry["start"], wanted):
+                        yield found.append_column("shard", pa.repeat(entry["shard"], len(found)))
 
-    return deal_files(spark.read.parquet(f"{folder}/{MANIFEST}")).mapInArrow(read, DOCUMENTS)
+    files = spark.read.parquet(f"{folder}/{MANIFEST}")
+    return deal_files(files if shard is None else files.where(F.col("shard") == shard)).mapInArrow(read, DOCUMENTS)
+
+
+def _write_store(
+    texts: DataFrame, keys: list[str], folder: str, tokenizer_path: str, end_id: int, file_tokens: int
+) -> DataFrame:
+    spark = texts.sparkSession
+    ship_library(spark)
+    folder = unused_folder(spark, folder)
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = _encoder(definition.value), np.array([end_id], np.uint32)
+        width = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
+        documents = (
+            Document(shard, doc_id, np.concatenate([ids, end]))
+            for batch in bounded_slices(batches)
+            for shard, doc_id, ids in zip(*batch.select(PLACE).to_pydict().values(), encoder.encode(batch["text"]))
+        )
+        for shard, some in groupby(documents, attrgetter("shard")):
+            for number, first in enumerate(some):
+                name = f"tokens-{shard:09d}-{TaskContext.get().partitionId():07d}-{number:05d}.zst"
+                yield _write_file(folder, name, chain([first], some), width, file_tokens)
+
+    order = [*keys, F.xxhash64("text")]
+    ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    files = Series.of(ordered.mapInArrow(write, FILES), [], ["file"]).running(start=sum_before("n_tokens")).rows
+    files.write.parquet(f"{folder}/{MANIFEST}")
+    LOG.info("wrote the token store %s", folder)
+    return spark.read.parquet(f"{folder}/{MANIFEST}")
 
 
 @lru_cache(maxsize=1)
@@ -127,14 +160,12 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _write_file(
-    folder: str, name: str, documents: Iterator[tuple[int | None, np.ndarray]], width: int, file_tokens: int
-) -> pa.RecordBatch:
+def _write_file(folder: str, name: str, documents: Iterator[Document], width: int, file_tokens: int) -> pa.RecordBatch:
     """Write documents until the file is full, and return its row of the manifest."""
     doc_ids, tokens = [], 0
     with create_file(folder, name) as stream:
         writer = TokenFileWriter(stream, width)
-        for doc_id, ids in documents:
+        for shard, doc_id, ids in documents:
             writer.add(doc_id, ids)
             doc_ids.append(doc_id)
             tokens += len(ids)
@@ -142,8 +173,8 @@ def _write_file(
                 break
         writer.finish()
     span = pc.min_max(pa.array(doc_ids, pa.int64()))
-    columns = [[name], [span["min"]], [span["max"]], [len(doc_ids)], [tokens]]
-    return pa.record_batch(columns, ["file", "first_doc_id", "last_doc_id", "n_documents", "n_tokens"])
+    columns = [[name], [shard], [span["min"]], [span["max"]], [len(doc_ids)], [tokens]]
+    return pa.record_batch(columns, ["file", "shard", "first_doc_id", "last_doc_id", "n_documents", "n_tokens"])
 
 
 def _read_file(reader: TokenFileReader, start: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:

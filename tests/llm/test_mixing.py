@@ -1,13 +1,16 @@
 """Mixing against a plain, seat-by-seat Sainte-Laguë count."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lendspark.llm.mixing import MixSettings, cyclic_weights, plan_mix
+from lendspark.llm.apportionment import apportion
+from lendspark.llm.mixing import MixSettings, cyclic_weights, deal_shards, plan_mix
 from lendspark.llm.queries import source_mix
 from lendspark.workspace import configured
 from tests.llm.support import assert_native, corpus, prose, stored, table, words_of
@@ -26,34 +29,84 @@ def reshared_targets(sizes, weights):
         full |= over
 
 
-def test_quotas_follow_the_highest_quotients_shard_by_shard(spark):
+def seat_by_seat(targets, block):
+    """What each source is granted if the best next block is seated for as long as that brings the total closer."""
+    held, budget = dict.fromkeys(targets, 0), round(sum(targets.values()))
+    while offers := {key: size for key in held if (size := min(block, math.ceil(targets[key]) - held[key]))}:
+        fills = {key: held[key] + block <= targets[key] for key in offers}
+        winner = max(offers, key=lambda key: (fills[key], targets[key] / (2 * held[key] + offers[key])))
+        if 2 * sum(held.values()) + offers[winner] >= 2 * budget:
+            break
+        held[winner] += offers[winner]
+    return held
+
+
+def dealt_quotas(granted, block, blocks_per_shard):
+    """The blocks per source and shard if a new shard opens whenever the highest quotient falls to the next divisor."""
+    votes = {key: math.ceil(size / block) for key, size in granted.items()}
+    count, shard, seats, quotas = math.ceil(sum(votes.values()) / blocks_per_shard), 0, Counter(), Counter()
+    for _ in range(sum(votes.values())):
+        quotients = {key: Fraction(votes[key], 2 * seats[key] + 1) for key in votes}
+        winner = max(quotients, key=quotients.get)
+        while quotients[winner] <= Fraction(count, 2 * (shard + 1)):
+            shard += 1
+        seats[winner] += 1
+        quotas[winner, shard] += 1
+    assert all(abs(quotas[key, shard] - votes[key] / count) < 1 for key in votes for shard in range(count))
+    return quotas
+
+
+def test_short_blocks_and_equal_quotients_are_seated_one_by_one(spark, as_if_huge):
+    generator = random.Random(4)
+    choices = [0.0, 0.3, 1.25, 1.25, 1.25, 1.25, 9.0, 15.5, 16.0, 16.25, 100.5, 700.0]
+    targets = {f"{number:03}": generator.choice(choices) for number in range(120)}
+    sources = spark.createDataFrame(pa.table({"key": list(targets), "target": list(targets.values())}))
+    granted = {row.key: row.granted for row in apportion(sources, 16).collect()}
+    assert granted == seat_by_seat(targets, 16)
+    ties = spark.createDataFrame(pa.table({"key": list("dcba"), "target": [4.5] * 4}))
+    assert {row.key: row.granted for row in apportion(ties, 4).collect()} == {"a": 5, "b": 5, "c": 4, "d": 4}
+
+
+@pytest.mark.parametrize("words", [3, 40], ids=["full", "far from full"])
+def test_thousands_of_sources_smaller_than_a_block_stay_on_target(spark, words):
+    sizes = spark.range(2_001).selectExpr("id AS doc_id", "string(id) AS source", f"if(id = 0, 30000, {words}) AS n")
+    weights = sizes.selectExpr("source", f"if(doc_id = 0 AND {words} > 3, 20000, 1) AS weight")
+    rows = plan_mix(sizes, weights, F.col("n")).documents.collect()
+    assert all(abs(row.taken - row.target) < 16 and row.taken <= 3 * row.size for row in rows)
+    assert abs(sum(row.taken - row.size for row in rows)) <= 8
+    assert words > 3 or {row.taken for row in rows} == {9, 18_000}
+
+
+@pytest.mark.parametrize("blocks_per_shard", [50, 3])
+def test_quotas_follow_the_highest_quotients_shard_by_shard(spark, blocks_per_shard):
     lengths = {"B": [40] * 30, "a": [7, 9], "b": [35] * 4, "é": [0], "😀": [50, 60], None: [20, 20, 25]}
     texts = [(source, length) for source, some in lengths.items() for length in some]
     rows = [(number, prose(number, length) or None, None, source) for number, (source, length) in enumerate(texts)]
     docs = corpus(spark, rows)
-    mix = plan_mix(docs, cyclic_weights(docs), settings=MixSettings(block_size=4, blocks_per_shard=50))
+    settings = MixSettings(block_size=4, blocks_per_shard=blocks_per_shard)
+    mix = plan_mix(docs, cyclic_weights(docs), settings=settings)
     documents = mix.documents.collect()
     targets = {row.row.source: row.target for row in documents}
     sizes = {source: sum(some) for source, some in lengths.items()}
     assert targets == pytest.approx(reshared_targets(sizes, dict(zip(lengths, [1, 2, 3] * 2))))
 
-    seats, quotas = Counter(), Counter()
-    for block in range(round(sum(sizes.values()) / 4)):
-        winner = max(lengths, key=lambda source: targets[source] / (2 * seats[source] + 1))
-        seats[winner] += 1
-        quotas[winner, block // 50] += 1
-    assert {(row.source, row.shard): row.blocks for row in mix.quotas.collect() if row.blocks} == quotas
-    for source, size in sizes.items():
-        assert sum(row.taken for row in documents if row.row.source == source) == min(4 * seats[source], 3 * size)
+    granted = seat_by_seat({source: targets[source] for source in lengths}, 4)
+    quotas = dealt_quotas(granted, 4, blocks_per_shard)
+    assert {(row.source, row.shard): row.blocks for row in mix.quotas().collect()} == quotas
+    for source in sizes:
+        assert sum(row.taken for row in documents if row.row.source == source) == granted[source]
     assert_native(mix.documents)
 
-    by_document, by_shard = Counter(), Counter()
-    for piece in mix.pieces().collect():
+    by_document, by_shard, pieces = Counter(), Counter(), mix.pieces().collect()
+    for piece in pieces:
         assert 0 <= piece.first < piece.first + piece.length <= len(words_of(piece.row.text))
         by_document[piece.row.doc_id] += piece.length
         by_shard[piece.row.source, piece.shard] += piece.length
     assert by_document == Counter({row.row.doc_id: row.taken for row in documents})
     assert {key: math.ceil(length / 4) for key, length in by_shard.items()} == quotas
+    dealt = deal_shards(mix.texts(), settings).select("row.doc_id", "shard")
+    assert Counter(dealt.collect()) == Counter((piece.row.doc_id, piece.shard) for piece in pieces if piece.first == 0)
+    assert_native(dealt)
 
 
 def test_mixed_texts_hold_what_was_taken_and_keep_their_columns(spark):
@@ -67,7 +120,7 @@ def test_mixed_texts_hold_what_was_taken_and_keep_their_columns(spark):
     for row in texts.collect():
         assert originals[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) and row.taken == "taken"
         words[row.source] += len(words_of(row.text))
-    assert words == {"big": 20_000, "small": 20_000}
+    assert words == seat_by_seat({"big": 20_002.5, "small": 20_002.5}, 16)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])

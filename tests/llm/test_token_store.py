@@ -97,7 +97,7 @@ def test_odd_rows_round_trip_through_several_files(spark, tmp_path):
     library, expected, start = Tokenizer.from_file(path), [], 0
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 70_000]
-        expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
+        expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes(), 0))
         start += len(ids)
     assert sorted(read_token_store(spark, folder).collect(), key=lambda row: row.start) == expected
     requested = read_token_store(spark, folder, [4, 33, 99])
@@ -106,6 +106,14 @@ def test_odd_rows_round_trip_through_several_files(spark, tmp_path):
         write_token_store(corpus(spark, rows), folder, path, 1)
 
 
+def test_rows_with_one_id_follow_in_an_order_that_their_texts_fix(spark, tmp_path):
+    rows, stores = [(1, "one text"), (1, "another"), (1, None), (1, "a third text")], []
+    for name, some in {"forwards": rows, "backwards": rows[::-1]}.items():
+        write_token_store(corpus(spark, some), str(tmp_path / name), vocabulary_path(STORE_TOKENIZER), 1)
+        stores.append(sorted(read_token_store(spark, str(tmp_path / name)).collect()))
+    assert stores[0] == stores[1] and len(stores[0]) == 4
+
+
 def test_an_empty_table_makes_an_empty_store(spark, tmp_path):
     write_token_store(corpus(spark, []), str(tmp_path), vocabulary_path(STORE_TOKENIZER), 1)
     assert read_token_store(spark, str(tmp_path)).collect() == []
