@@ -15,7 +15,7 @@ from lendspark.llm.cli import main
 from lendspark.llm.decontamination import drop_contaminated
 from lendspark.llm.jaccard_join import keep_one_per_group
 from lendspark.llm.mixing import cyclic_weights, plan_mix
-from lendspark.llm.queries import stored_tokens, toxicity_model
+from lendspark.llm.queries import sharded_tokens, toxicity_model
 from lendspark.llm.tables import read_table
 from lendspark.llm.toxicity import drop_toxic
 from lendspark.workspace import fresh_folder
@@ -42,8 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, files_dir: str | None = None) -> DataFrame:
-    """Write every row as token ids, repeats too, and return each one's place and checksum in the files."""
-    return stored_tokens(docs, files_dir or fresh_folder(spark))
+    """Write every row as token ids, repeats too, in shards that each have the mix of the whole.
+
+    Returns each row's shard, place and checksum as read from the files.
+    """
+    return sharded_tokens(docs, files_dir or fresh_folder(spark))
 
 
 STAGES = [
