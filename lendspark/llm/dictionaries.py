@@ -2,16 +2,16 @@
 
 A toxic text is almost all ordinary words, so a dictionary of its most frequent segments, which is what
 zstandard's own trainer builds, hardly differs from the ordinary one. The trainer here keeps the idea
-of covering the samples greedily, but ranks segments by how strongly they mark toxic text. For the
-same reason a window is a single word with its spaces: in a longer one, chance matches of the other
-words move the compressed length as much as the word that matters.
+of covering the samples greedily, but ranks segments by how strongly they mark toxic text. Its segments are
+single words, and so are its windows: in a longer one, chance matches of the other words move the compressed
+length as much as the word that matters. ``phrases`` trains a second pair for longer segments and windows.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Buffer, Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +29,11 @@ PARAMETERS = {
     "window_log": 20,
     "hash_log": 17,
     "chain_log": 18,
-    "search_log": 8,
     "min_match": 5,
     "target_length": 64,
 }
+# A word is measured once, however often it occurs, so its search can afford to be deeper.
+WORD_SEARCH_LOG, WINDOW_SEARCH_LOG = 8, 4
 
 
 @dataclass(frozen=True)
@@ -49,16 +50,16 @@ class Dictionaries:
         for words in ordinary:
             usual.update(words)
         marks = _covering_marks(toxic, usual)
-        toxic_content = _content(marks, size)
+        toxic_content = joined(marks, size)
         # Ordinary words that share an end with a toxic one would be taken for it, so they get their place first.
         ends = {end for word in marks for end in (word[:4], word[-4:])}
         rest = sorted(usual.keys() - marks, key=lambda word: (-usual[word], word))
         similar = [word for word in rest if word[:4] in ends or word[-4:] in ends][: size // 16]
-        return cls(toxic_content, _content(dict.fromkeys([*similar, *rest]), size))
+        return cls(toxic_content, joined(dict.fromkeys([*similar, *rest]), size))
 
     def closeness(self) -> Callable[[list[str]], pa.Array]:
         """A function that gives each window the share of its compressed length that the toxic dictionary saves."""
-        toxic, ordinary = _compressed_lengths(self.toxic), _compressed_lengths(self.ordinary)
+        toxic, ordinary = (_compressed_lengths(each, WORD_SEARCH_LOG) for each in (self.toxic, self.ordinary))
 
         def closeness(words: list[str]) -> pa.Array:
             windows = [f" {word} ".encode() + FILLER for word in words]
@@ -66,6 +67,28 @@ class Dictionaries:
 
         return closeness
 
+    def savings(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that gives the bytes that the toxic dictionary saves on each row of bytes, filler included."""
+        if self.toxic == self.ordinary:
+            return lambda windows: np.zeros(len(windows))
+        toxic, ordinary = (_compressed_lengths(each, WINDOW_SEARCH_LOG) for each in (self.toxic, self.ordinary))
+        return lambda windows: ordinary(windows) - toxic(windows)
+
+
+def evidence(in_toxic: int, in_ordinary: int, toxic_share: float) -> float:
+    """The log-likelihood ratio that a segment with these counts marks toxic text; 0 without the lift."""
+    if in_toxic < 2 or in_toxic / toxic_share < MIN_LIFT * in_ordinary / (1 - toxic_share):
+        return 0.0
+    shares = (in_toxic, toxic_share), (in_ordinary, 1 - toxic_share)
+    return sum(count * math.log(count / (in_toxic + in_ordinary) / share) for count, share in shares if count)
+
+
+def joined(segments: Iterable[str], size: int, separator: str = " ") -> bytes:
+    """As many of the first segments as fit. They go last, where a match is cheapest to address."""
+    between = separator.encode()
+    kept = separator.join([*segments, ""]).encode()[: size - len(between)].split(between)[:-1]
+    return between.join([b"", *reversed(kept), b""])
+
 
 def _covering_marks(toxic: Sequence[Collection[str]], usual: Counter[str]) -> list[str]:
     """The words that mark toxic texts, strongest first. A word must hold up on the texts that are not yet covered."""
@@ -74,33 +97,21 @@ def _covering_marks(toxic: Sequence[Collection[str]], usual: Counter[str]) -> li
         for word in words:
             holders[word].append(number)
     toxic_share = (sum(map(len, toxic)) + 1) / (sum(map(len, toxic)) + usual.total() + 2)
-
-    def evidence(in_toxic: int, in_ordinary: int) -> float:
-        if in_toxic < 2 or in_toxic / toxic_share < MIN_LIFT * in_ordinary / (1 - toxic_share):
-            return 0.0
-        shares = (in_toxic, toxic_share), (in_ordinary, 1 - toxic_share)
-        return sum(count * math.log(count / (in_toxic + in_ordinary) / share) for count, share in shares if count)
-
-    ranked = sorted((-evidence(len(texts), usual[word]), word) for word, texts in holders.items() if len(texts) > 1)
+    repeated = ((word, len(texts)) for word, texts in holders.items() if len(texts) > 1)
+    ranked = sorted((-evidence(count, usual[word], toxic_share), word) for word, count in repeated)
     marks, cover = [], np.zeros(len(toxic), int)
     for strength, word in ranked:
         if -strength < MIN_EVIDENCE:
             break
-        if evidence(np.count_nonzero(cover[holders[word]] < COVER), usual[word]) >= MIN_EVIDENCE:
+        if evidence(np.count_nonzero(cover[holders[word]] < COVER), usual[word], toxic_share) >= MIN_EVIDENCE:
             marks.append(word)
             cover[holders[word]] += 1
     return marks
 
 
-def _content(words: Iterable[str], size: int) -> bytes:
-    """As many of the first words as fit. They go last, where a match is cheapest to address."""
-    kept = " ".join([*words, ""]).encode()[: size - 1].split(b" ")[:-1]
-    return b" ".join([b"", *reversed(kept), b""])
-
-
-def _compressed_lengths(content: bytes) -> Callable[[list[bytes]], np.ndarray]:
+def _compressed_lengths(content: bytes, search_log: int) -> Callable[[Collection[Buffer]], np.ndarray]:
     """A function that measures windows under a dictionary, less what a frame with only the filler takes."""
-    parameters = zstandard.ZstdCompressionParameters(**PARAMETERS)
+    parameters = zstandard.ZstdCompressionParameters(**PARAMETERS, search_log=search_log)
     # The first and last bytes of a dictionary are never matched, so they are spent on bytes that no text holds.
     margin = b"\xff" * 8
     dictionary = zstandard.ZstdCompressionDict(margin + content + margin, dict_type=zstandard.DICT_TYPE_RAWCONTENT)

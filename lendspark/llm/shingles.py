@@ -23,13 +23,13 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
     words, bounds = _word_hashes(*utf8_bytes(pc.ascii_lower(texts)))
-    runs = _run_hashes(words, width)
+    runs = run_hashes(words, width)
     sets = []
     for first, end in pairwise(bounds.tolist()):
         if end - first >= width:
             sets.append(distinct(np.sort(runs[first : end - width + 1])))
         else:
-            sets.append(_run_hashes(words[first:end], max(end - first, 1)))
+            sets.append(run_hashes(words[first:end], max(end - first, 1)))
     return sets
 
 
@@ -40,6 +40,15 @@ def distinct(ordered: np.ndarray) -> np.ndarray:
     return ordered[is_first]
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A non-negative hash of each run of ``width`` unsigned numbers."""
+    runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
+    for place in range(width):
+        runs *= GOLDEN
+        runs += words[place : place + len(runs)]
+    return (_mix(runs) >> 64 - HASH_BITS).view(np.int64)
+
+
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and the offsets between which each text's lie."""
     in_word = np.zeros(len(data) + 2, bool)
@@ -59,14 +68,6 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes, starts.searchsorted(offsets)
 
 
-def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
-    for place in range(width):
-        runs *= GOLDEN
-        runs += words[place : place + len(runs)]
-    return (_mix(runs) >> 64 - HASH_BITS).view(np.int64)
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     """Scramble in place, one to one."""
     values ^= values >> 30

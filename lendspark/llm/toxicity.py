@@ -1,17 +1,18 @@
 """Toxicity scores from compression distances.
 
-Every window of a text is compressed with a toxic and an ordinary dictionary. A window is a hit if
-the toxic one saves more than a threshold, and a document is judged by the passage with the most
-hits, so that a long clean text cannot dilute a toxic part. The thresholds, and the logistic curve
-from hits to a probability, are calibrated on labelled texts that the dictionaries have not seen.
+A text is read in windows of two sizes: single words, and stretches of about ten. Every window is compressed
+with a toxic and an ordinary dictionary, and is a hit if the toxic one saves more than a threshold. A document
+is judged by the passage with the most hits, so that a long clean text cannot dilute a toxic part. The thresholds,
+and the logistic curve from hits to a probability, are calibrated on texts that the dictionaries have not seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 
 from lendspark.llm.batches import Memo, bounded_slices, release_memory, utf8_bytes
 from lendspark.llm.dictionaries import Dictionaries
+from lendspark.llm.phrases import phrase_windows, train_phrases
 from lendspark.llm.sampling import Sample, labelled_sample
 from lendspark.llm.text import whole_text
 from lendspark.workspace import ship_library
 
-CANDIDATE_THRESHOLDS = (0.15, 0.22, 0.3, 0.37, 0.45, 0.52, 0.58, 0.65, 0.72)
+# Calibration picks this many of the shares that a word may save, and of the bytes that a longer window may.
 THRESHOLDS = 2
+WORD_THRESHOLDS = (0.15, 0.22, 0.3, 0.37, 0.45, 0.52, 0.58, 0.65, 0.72)
+PHRASE_THRESHOLDS = (2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 14, 17, 21, 26)
+WORDS_PER_STRIDE = 5
 RIDGE = 0.1
 # Maps ASCII punctuation and control characters to spaces and leaves all other bytes alone.
 WITHOUT_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
@@ -46,14 +51,40 @@ class ToxicitySettings:
     seed: int = 42
 
 
+class Detector(NamedTuple):
+    """The dictionaries for both sizes of window, and the savings from which a window counts as a hit."""
+
+    words: Dictionaries
+    phrases: Dictionaries
+    passage_words: int
+    word_thresholds: tuple[float, ...] = WORD_THRESHOLDS
+    phrase_thresholds: tuple[float, ...] = PHRASE_THRESHOLDS
+
+
+class HitCounter:
+    """A detector's compressors, ready for use."""
+
+    def __init__(self, detector: Detector) -> None:
+        self._detector = detector
+        self._closeness, self._savings = Memo(detector.words.closeness()), detector.phrases.savings()
+
+    def __call__(self, words: pa.ListArray) -> np.ndarray:
+        """By text and threshold, the most hits in one passage: first of words, then of longer windows."""
+        detector, (windows, bounds) = self._detector, phrase_windows(words)
+        closeness, savings = self._closeness(words.values).to_numpy(), self._savings(windows)
+        offsets, passage = words.offsets.to_numpy(), detector.passage_words
+        of_words = [_most_hits(closeness >= each, offsets, passage, words.values) for each in detector.word_thresholds]
+        strides = -(-passage // WORDS_PER_STRIDE)
+        of_phrases = [_most_hits(savings >= each, bounds, strides) for each in detector.phrase_thresholds]
+        return np.column_stack(of_words + of_phrases)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the thresholds for a hit, and the weights that turn a passage's hits into log-odds."""
+    """A detector, and the weights that turn a passage's hits into log-odds."""
 
-    dictionaries: Dictionaries
-    thresholds: tuple[float, ...]
+    detector: Detector
     weights: tuple[float, ...]
-    passage_words: int
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -76,29 +107,29 @@ class ToxicityModel:
         for kind in (is_toxic, ~is_toxic):
             folds[kind] = np.arange(kind.sum()) % settings.folds
 
-        def trained_on(chosen: np.ndarray) -> Dictionaries:
+        def trained_on(chosen: np.ndarray) -> Detector:
             kinds = ([distinct[row] for row in np.flatnonzero(chosen & kind)] for kind in (is_toxic, ~is_toxic))
-            return Dictionaries.train(*kinds, settings.dictionary_bytes)
-
-        hits = np.zeros((len(words), len(CANDIDATE_THRESHOLDS)))
+            of_words = Dictionaries.train(*kinds, settings.dictionary_bytes)
+            known = of_words.toxic.decode().split(" ")
+            of_phrases = train_phrases(words.filter(chosen), is_toxic[chosen], known, settings.dictionary_bytes)
+            release_memory()
+            return Detector(of_words, of_phrases, settings.passage_words)
+
+        candidates = WORD_THRESHOLDS + PHRASE_THRESHOLDS
+        hits = np.zeros((len(words), len(candidates)))
         for fold in range(settings.folds):
-            closeness = Memo(trained_on(folds != fold).closeness())
-            unseen = words.filter(folds == fold)
-            hits[folds == fold] = _most_hits(unseen, closeness, CANDIDATE_THRESHOLDS, settings.passage_words)
+            hits[folds == fold] = HitCounter(trained_on(folds != fold))(words.filter(folds == fold))
         lengths = np.minimum(words.value_lengths().to_numpy(), settings.passage_words)
-        importance = _importance(is_toxic, sample.label_counts)
-        _, weights, chosen = min(
-            (*_fit_logistic(_features(hits[:, chosen], lengths), is_toxic, importance), chosen)
-            for chosen in combinations(range(len(CANDIDATE_THRESHOLDS)), THRESHOLDS)
-        )
-        thresholds = tuple(CANDIDATE_THRESHOLDS[number] for number in chosen)
-        return cls(trained_on(folds >= 0), thresholds, weights, settings.passage_words)
+        weights, chosen = _calibrate(hits, lengths, is_toxic, _importance(is_toxic, sample.label_counts))
+        thresholds = tuple(candidates[number] for number in chosen)
+        picked = {"word_thresholds": thresholds[:THRESHOLDS], "phrase_thresholds": thresholds[THRESHOLDS:]}
+        return cls(trained_on(folds >= 0)._replace(**picked), weights)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each of some texts is toxic; 0 for one without words."""
         words = _words(texts)
-        lengths = np.minimum(words.value_lengths().to_numpy(), self.passage_words)
-        hits = _most_hits(words, _closeness(self.dictionaries), self.thresholds, self.passage_words)
+        lengths = np.minimum(words.value_lengths().to_numpy(), self.detector.passage_words)
+        hits = _hit_counter(self.detector)(words)
         return np.where(lengths > 0, _logistic(_features(hits, lengths) @ self.weights), 0.0)
 
     def score(self, text: str = "text") -> Column:
@@ -115,15 +146,16 @@ class ToxicityModel:
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` (text) that score below ``threshold``; one that ties with it goes. Nothing is shuffled.
 
-    Null and empty texts stay, and repeated rows share one fate.
+    Null and empty texts stay, and repeated rows share one fate. A text of any length is scored whole, with some
+    ten times its size in memory. All columns are passed on, and an empty table stays empty.
     """
     return docs.where(model.score() < threshold)
 
 
 @lru_cache(maxsize=1)
-def _closeness(dictionaries: Dictionaries) -> Memo:
-    """One pair of compressors per worker process, so that later tasks profit from its memo."""
-    return Memo(dictionaries.closeness())
+def _hit_counter(detector: Detector) -> HitCounter:
+    """One set of compressors per worker process, so that later tasks profit from its memo."""
+    return HitCounter(detector)
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
@@ -143,20 +175,29 @@ def _distinct_words(words: pa.ListArray) -> list[list[str]]:
     return [vocabulary[np.unique(numbers)].tolist() for numbers in by_text]
 
 
-def _most_hits(words: pa.ListArray, closeness: Memo, thresholds: Sequence[float], passage_words: int) -> np.ndarray:
-    """By text and threshold, the most hits in one passage. A hit that repeats the one just before it adds nothing."""
-    savings, offsets = closeness(words.values).to_numpy(), words.offsets.to_numpy()
-    most = np.zeros((len(words), len(thresholds)))
-    for column, threshold in zip(most.T, thresholds):
-        places = np.flatnonzero(savings >= threshold)
-        rows = offsets.searchsorted(places, side="right") - 1
-        is_new = np.diff(words.values.take(places).dictionary_encode().indices.to_numpy(), prepend=-1) != 0
-        new_so_far = np.cumsum(is_new)
-        last = places.searchsorted(np.minimum(places + passage_words, offsets[rows + 1])) - 1
-        np.maximum.at(column, rows, new_so_far[last] - new_so_far + 1)
+def _most_hits(is_hit: np.ndarray, offsets: np.ndarray, passage: int, windows: pa.Array | None = None) -> np.ndarray:
+    """Each text's most hits within so many windows. Given the ``windows``, a hit that repeats the last adds nothing."""
+    places, most = np.flatnonzero(is_hit), np.zeros(len(offsets) - 1)
+    rows = offsets.searchsorted(places, side="right") - 1
+    contents = places if windows is None else windows.take(places).dictionary_encode().indices.to_numpy()
+    new_so_far = np.cumsum(np.diff(contents, prepend=-1) != 0)
+    last = places.searchsorted(np.minimum(places + passage, offsets[rows + 1])) - 1
+    np.maximum.at(most, rows, new_so_far[last] - new_so_far + 1)
     return most
 
 
+def _calibrate(
+    hits: np.ndarray, lengths: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray
+) -> tuple[tuple[float, ...], tuple[int, ...]]:
+    """The weights and the columns of ``hits`` that fit best, chosen first for words and then for longer windows."""
+    chosen = ()
+    for columns in np.split(np.arange(hits.shape[1]), [len(WORD_THRESHOLDS)]):
+        choices = ((*chosen, *more) for more in combinations(columns, THRESHOLDS))
+        fits = ((*_fit_logistic(_features(hits[:, each], lengths), is_toxic, importance), each) for each in choices)
+        _, weights, chosen = min(fits)
+    return weights, chosen
+
+
 def _features(hits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A constant, the hits, and the hits weighed by how short their passage is."""
     strength = np.log1p(hits)
@@ -186,6 +227,8 @@ def _fit_logistic(features: np.ndarray, is_toxic: np.ndarray, importance: np.nda
         curvature = (features.T * importance * chances * (1 - chances)) @ features + RIDGE * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         weights = min((weights - step * length for length in (1, 0.3, 0.05)), key=loss)
+        if np.abs(step).max() < 1e-6:
+            break
     return loss(weights), tuple(weights.tolist())
 
 

@@ -1,15 +1,72 @@
-"""Toxicity on texts that training never saw. The insults are made up for the test."""
+"""Toxicity on texts that training never saw. The insults and toxic phrases are made up for the test."""
 
+import math
+import random
+import re
 import zlib
 from collections import Counter
+from itertools import groupby
 
 import pytest
+import zstandard
 
-from lendspark.llm.dictionaries import COVER, Dictionaries
+from lendspark.llm.dictionaries import COVER, PARAMETERS, WINDOW_SEARCH_LOG, WORD_SEARCH_LOG, Dictionaries
 from lendspark.llm.queries import toxicity_scores
 from lendspark.llm.toxicity import ToxicityModel, drop_toxic
 from tests.llm.support import INSULTS, LABELS, by_id, corpus, insulting, prose, stored, table
 
+VOCABULARY = sorted(set(prose(0, 300).replace(".", "").split()))
+PHRASES = [random.Random(seed).sample(VOCABULARY, 6) for seed in range(8)]
+
+
+def with_phrase(seed, arrange=list):
+    """Ordinary words with one of the phrases, which consist of ordinary words too."""
+    generator = random.Random(f"text {seed}")
+    words = generator.choices(VOCABULARY, k=generator.randrange(40, 200))
+    words.insert(generator.randrange(len(words) + 1), " ".join(arrange(generator.choice(PHRASES))))
+    return " ".join(words)
+
+
+def plain_score(model, text):
+    """Compress each window on its own, count the hits of every passage, and apply the curve."""
+
+    def length(window, content, search_log):
+        parameters = zstandard.ZstdCompressionParameters(**PARAMETERS, search_log=search_log)
+        dictionary = zstandard.ZstdCompressionDict(b"\xff" * 8 + content + b"\xff" * 8, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+        return len(compress(window + bytes(32))) - len(compress(bytes(32)))
+
+    def lengths(windows, pair, search_log):
+        return [(length(each, pair.toxic, search_log), length(each, pair.ordinary, search_log)) for each in windows]
+
+    def most(windows, savings, threshold, passage):
+        hits = [(place, window) for place, window in enumerate(windows) if savings[place] >= threshold]
+        passages = ([window for place, window in hits if first <= place < first + passage] for first, _ in hits)
+        return max((len(list(groupby(each))) for each in passages), default=0)
+
+    detector, words = model.detector, re.findall(rb"[a-z0-9]+", text.lower().encode())
+    spaced = b" " + b" ".join(words)
+    stretches = [spaced[first : first + 62].ljust(62) for first in range(0, len(spaced) - 1, 31)]
+    of_words = lengths([b" %s " % word for word in words], detector.words, WORD_SEARCH_LOG)
+    shares = [1 - toxic / max(ordinary, 1) for toxic, ordinary in of_words]
+    saved = [ordinary - toxic for toxic, ordinary in lengths(stretches, detector.phrases, WINDOW_SEARCH_LOG)]
+    hits = [most(words, shares, threshold, 400) for threshold in detector.word_thresholds]
+    hits += [most(range(len(saved)), saved, threshold, 80) for threshold in detector.phrase_thresholds]
+    features = [1, *map(math.log1p, hits), *(10 * math.sqrt(count / min(len(words), 400)) for count in hits)]
+    return 1 / (1 + math.exp(-math.sumprod(features, model.weights)))
+
+
+def scores(spark, model, texts):
+    return [row[1] for row in sorted(corpus(spark, list(enumerate(texts))).select("doc_id", model.score()).collect())]
+
+
+@pytest.fixture(scope="module")
+def phrase_model(spark):
+    rows = [(seed, with_phrase(seed, reversed if seed % 3 else list)) for seed in range(600)]
+    labels = [(seed, int(seed % 3 == 0)) for seed in range(600)]
+    return ToxicityModel.fit(corpus(spark, rows), table(spark, labels, LABELS))
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -29,6 +86,28 @@ def test_odd_rows_are_filtered_by_their_text_alone(spark, model):
     assert [row[0] for row in corpus(spark, clean[:3]).select(model.score()).collect()] == [0.0] * 3
 
 
+def test_phrases_are_told_from_the_very_same_words_in_another_order(spark, phrase_model):
+    def flagged(arrange):
+        texts = [with_phrase(seed, arrange) for seed in range(1_000, 1_200)]
+        return sum(score >= 0.5 for score in scores(spark, phrase_model, texts))
+
+    assert flagged(list) >= 190 and flagged(reversed) <= 4
+    assert flagged(lambda phrase: ["x" + phrase[0], *phrase[1:-1], phrase[-1] + "x"]) >= 180
+    assert all(" ".join(phrase).encode() in phrase_model.detector.phrases.toxic for phrase in PHRASES)
+
+
+def test_scores_equal_compressing_each_window_directly(spark, model, phrase_model):
+    texts = ["a", insulting(600, 500), "wezzyx wezzyx!", with_phrase(700), with_phrase(701, reversed)]
+    texts.append(" ".join(map(with_phrase, range(702, 707))))
+    for each in (model, phrase_model):
+        assert scores(spark, each, texts) == pytest.approx([plain_score(each, text) for text in texts])
+
+
+def test_a_score_equal_to_the_threshold_is_rejected(spark, model):
+    docs, (score,) = corpus(spark, [(1, "fine")]), scores(spark, model, ["fine"])
+    assert [drop_toxic(docs, model, limit).count() for limit in (score, math.nextafter(score, 1))] == [0, 1]
+
+
 def test_many_copies_of_one_text_do_not_fill_the_dictionary():
     copies = [prose(0, 300).split()] * 50
     others = [insulting(seed).split() for seed in range(1, 30)]
