@@ -1,9 +1,10 @@
 """Quality filtering by weak supervision (Ratner et al., "Data Programming", 2016).
 
 Each rule votes for a document, votes against it or abstains. No labels are needed:
-expectation-maximisation learns each rule's accuracy from how the rules agree over the whole
-corpus, and a document is kept on the posterior probability that it is good. So one unreliable
-rule cannot reject a document that the others vouch for, as it would if all had to pass.
+expectation-maximisation learns from how the rules agree over the whole corpus each one's accuracy,
+and how often it votes at all on good and on bad documents, which makes its silence evidence
+too. A document is kept on the posterior probability that it is good. So one unreliable rule
+cannot reject a document that the others vouch for, as it would if all had to pass.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +27,47 @@ MAX_REPEAT_PERCENT = 30
 SYMBOL = "[#*$%&|<>]"
 # The fit reads one row per pattern of votes, of which there are at most three to this power.
 MAX_RULES = 12
-# Before it sees data the model trusts every rule this much, with the weight of this many votes.
-PRIOR_ACCURACY, PRIOR_VOTES = 0.75, 4
-# A rule is never read as its own opposite, and never as certain.
-LEAST_ACCURACY, MOST_ACCURACY = 0.5, 0.99
+VOTES = (-1, 0, 1)
+# The first step trusts every vote this much.
+FIRST_ACCURACY = 0.75
+# Added to every rate, so that a vote which one class never casts still has a ratio.
+LEAST_RATE = 1e-6
+# In log-odds. A rule whose finds the others do not confirm still counts a little, and no rule is ever certain.
+LEAST_WEIGHT, MOST_WEIGHT = math.log(1.25), math.log(99)
+Patterns = Sequence[tuple[tuple[int, ...], int]]
+
+
+class VoteRates(NamedTuple):
+    """How often a rule casts each vote on good documents and on bad ones."""
+
+    if_good: Mapping[int, float]
+    if_bad: Mapping[int, float]
+
+    @classmethod
+    def of(cls, on_good: Mapping[int, float], on_bad: Mapping[int, float]) -> VoteRates:
+        """From the expected counts of each vote. A rule that votes both ways has one accuracy for both classes."""
+        right, wrong = on_good[1] + on_bad[-1], on_good[-1] + on_bad[1]
+
+        def rates(cast: Mapping[int, float], truth: int) -> dict[int, float]:
+            if all(on_good[vote] + on_bad[vote] for vote in (-1, 1)):
+                share = (cast[-1] + cast[1]) / (right + wrong)
+                cast = {truth: right * share, 0: cast[0], -truth: wrong * share}
+            return {vote: count / (sum(cast.values()) or 1) + LEAST_RATE for vote, count in cast.items()}
+
+        return cls(rates(on_good, 1), rates(on_bad, -1))
+
+    def weight(self, vote: int) -> float:
+        """What a vote adds to the log-odds that a document is good."""
+        learned = min(max(math.log(self.if_good[vote] / self.if_bad[vote]), -MOST_WEIGHT), MOST_WEIGHT)
+        return vote * max(vote * learned, LEAST_WEIGHT) if vote else learned
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each rule is right when it votes."""
+    """The share of good documents, and each rule's vote rates."""
 
     good_share: float
-    accuracies: Mapping[str, float]
+    rates: Mapping[str, VoteRates]
 
     @classmethod
     def fit(cls, votes: DataFrame, max_steps: int = 200, tolerance: float = 1e-7) -> LabelModel:
@@ -44,31 +75,47 @@ class LabelModel:
         if len(votes.columns) > MAX_RULES:
             raise ValueError(f"at most {MAX_RULES} rules can vote")
         patterns = sorted((tuple(row[:-1]), row[-1]) for row in votes.groupBy(*votes.columns).count().collect())
-        model = cls(0.5, dict.fromkeys(votes.columns, PRIOR_ACCURACY))
+        chances = [_logistic(sum(pattern) * _log_odds(FIRST_ACCURACY)) for pattern, _ in patterns]
         for _ in range(max_steps):
-            before, model = model, model._refitted(patterns)
-            if math.dist(before.accuracies.values(), model.accuracies.values()) < tolerance:
+            model = cls._explaining(votes.columns, patterns, chances)
+            before, chances = chances, [model._chance(pattern) for pattern, _ in patterns]
+            if math.dist(before, chances) < tolerance:
                 break
         return model
 
+    @property
+    def accuracies(self) -> dict[str, float]:
+        """How often each rule is right when it votes."""
+
+        def accuracy(rates: VoteRates) -> float:
+            right = self.good_share * rates.if_good[1] + (1 - self.good_share) * rates.if_bad[-1]
+            wrong = self.good_share * rates.if_good[-1] + (1 - self.good_share) * rates.if_bad[1]
+            return right / (right + wrong)
+
+        return {rule: accuracy(rates) for rule, rates in self.rates.items()}
+
     def posterior(self, votes: Column) -> Column:
         """The probability that a document is good, given the struct of its votes."""
-        evidence = (votes[rule] * _log_odds(accuracy) for rule, accuracy in self.accuracies.items())
+        evidence = (F.lit(list(map(rates.weight, VOTES)))[votes[rule] + 1] for rule, rates in self.rates.items())
         return 1 / (1 + F.exp(-sum(evidence, F.lit(_log_odds(self.good_share)))))
 
-    def _refitted(self, patterns: Sequence[tuple[tuple[int, ...], int]]) -> LabelModel:
-        weights = [_log_odds(accuracy) for accuracy in self.accuracies.values()]
-        right, cast = [PRIOR_ACCURACY * PRIOR_VOTES] * len(weights), [PRIOR_VOTES] * len(weights)
-        good, documents = 1.0, 2.0
-        for votes, count in patterns:
-            chance = 1 / (1 + math.exp(-_log_odds(self.good_share) - math.sumprod(votes, weights)))
-            good, documents = good + count * chance, documents + count
-            for rule, vote in enumerate(votes):
-                if vote:
-                    right[rule] += count * (chance if vote > 0 else 1 - chance)
-                    cast[rule] += count
-        accuracies = (min(max(hits / total, LEAST_ACCURACY), MOST_ACCURACY) for hits, total in zip(right, cast))
-        return LabelModel(good / documents, dict(zip(self.accuracies, accuracies)))
+    def _chance(self, pattern: tuple[int, ...]) -> float:
+        return _logistic(_log_odds(self.good_share) + sum(map(VoteRates.weight, self.rates.values(), pattern)))
+
+    @classmethod
+    def _explaining(cls, rules: Sequence[str], patterns: Patterns, chances: Sequence[float]) -> LabelModel:
+        """The likeliest model, if each pattern's documents are good with the given chance."""
+        good = [count * chance for (_, count), chance in zip(patterns, chances)]
+        bad = [count * (1 - chance) for (_, count), chance in zip(patterns, chances)]
+
+        def tally(rule: int, documents: Sequence[float]) -> dict[int, float]:
+            cast = dict.fromkeys(VOTES, 0.0)
+            for (pattern, _), count in zip(patterns, documents):
+                cast[pattern[rule]] += count
+            return cast
+
+        rates = {name: VoteRates.of(tally(rule, good), tally(rule, bad)) for rule, name in enumerate(rules)}
+        return cls((sum(good) + 1) / (sum(good) + sum(bad) + 2), rates)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -128,7 +175,9 @@ def judge_quality(
 
     A text that is too short or mostly repeats itself is ``base_failed``: it is never kept and has no
     say in the fit. That covers null and empty texts. Repeated rows are judged alike and each counts,
-    a null doc_id is passed on, and a posterior equal to ``threshold`` is kept.
+    a null doc_id is passed on, and a posterior equal to ``threshold`` is kept. A text of any length is
+    counted whole, further columns are ignored, and an empty table gives no rows. More than ``MAX_RULES``
+    rules raise ``ValueError``.
     """
     n_words = F.col("n_words")
     ballots = F.struct(*(rule.alias(name) for name, rule in (rules or prose_rules()).items()))
@@ -162,3 +211,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
 def _log_odds(probability: float) -> float:
     return math.log(probability / (1 - probability))
+
+
+def _logistic(log_odds: float) -> float:
+    return (1 + math.tanh(log_odds / 2)) / 2

@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from lendspark.llm.quality import LabelModel, judge_quality
+from lendspark.llm.quality import LabelModel, judge_quality, vote
 from lendspark.llm.queries import quality_votes
 from tests.llm.support import assert_native, by_id, corpus, prose, stored, words_of
 
@@ -24,6 +25,22 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def plain_posteriors(ballots):
+    """Expectation-maximisation over single documents, in plain odds."""
+    cast = np.array(ballots)[:, :, None] == [-1, 0, 1]
+    chances = 1 / (1 + 3.0 ** -np.sum(ballots, axis=1))
+    for _ in range(300):
+        if_good, if_bad = (np.average(cast, axis=0, weights=members) for members in (chances, 1 - chances))
+        for rule in np.flatnonzero(cast[:, :, 0].any(axis=0) & cast[:, :, 2].any(axis=0)):
+            accuracy = np.concatenate([chances[cast[:, rule, 2]], 1 - chances[cast[:, rule, 0]]]).mean()
+            if_good[rule, ::2] = (1 - if_good[rule, 1]) * np.array([1 - accuracy, accuracy])
+            if_bad[rule, ::2] = (1 - if_bad[rule, 1]) * np.array([accuracy, 1 - accuracy])
+        ratios = np.clip((if_good + 1e-6) / (if_bad + 1e-6), [1 / 99, 1 / 99, 1.25], [1 / 1.25, 99, 99])
+        odds = (chances.sum() + 1) / ((1 - chances).sum() + 1) * (cast * ratios).sum(axis=2).prod(axis=1)
+        chances = odds / (1 + odds)
+    return chances
+
+
 def test_counts_of_odd_texts(spark):
     phrase = prose(1, 11)
     texts = [None, "", " \n\n \n", "a " * 9, "x\r\nx\nx\r\n \n \n😀\u00a0é <|>", f"{phrase} {prose(2, 90)}\n{phrase}"]
@@ -52,6 +69,28 @@ def test_accuracies_are_recovered_and_outvote_a_weak_rule(spark):
     assert ballot.select(model.posterior(ballot.votes)).first()[0] > 0.9
 
 
+def test_rules_that_only_object_get_weight_and_so_does_their_silence(spark):
+    generator, catches = random.Random(1), {"a": 0.9, "b": 0.6, "c": 0.4}
+    are_bad = generator.choices([True, False], [0.2, 0.8], k=20_000)
+    votes = {rule: [-(generator.random() < (0.02, rate)[bad]) for bad in are_bad] for rule, rate in catches.items()}
+    model = LabelModel.fit(spark.createDataFrame(pa.table(votes)))
+    assert {rule: rates.if_bad[-1] for rule, rates in model.rates.items()} == pytest.approx(catches, abs=0.03)
+    assert all(rates.weight(-1) < -2 and rates.weight(0) > 0.4 for rates in model.rates.values())
+
+
+def test_a_posterior_equal_to_the_threshold_is_kept(spark):
+    judged, _ = judge_quality(corpus(spark, [(1, prose(1, 30))]), {"silent": vote()})
+    assert judged.select("p_good", "kept").collect() == [(0.5, True)]
+
+
+def test_posteriors_and_verdicts_equal_a_plain_fit(spark, medium_data):
+    judged, _ = judge_quality(spark.read.parquet(f"{medium_data}/documents.parquet"))
+    rows = [row for row in judged.collect() if not row.base_failed]
+    expected = plain_posteriors([tuple(row.votes) for row in rows])
+    assert [row.p_good for row in rows] == pytest.approx(expected, abs=1e-5)
+    assert [row.kept for row in rows] == (expected >= 0.5).tolist()
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(corpus(spark, []))[0].collect() == []
 
