@@ -78,6 +78,7 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
         Of equally likely languages the first in the alphabet wins. Repeated rows and null ids are passed on.
+        Every byte of a text of any length counts. Further columns are ignored, and an empty table gives no rows.
         """
 
         def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

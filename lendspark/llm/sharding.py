@@ -38,7 +38,8 @@ def assign_shards(docs: DataFrame, shards: Collection[int], key: str = "doc_id",
     """Add each row's ``shard`` as the last column, with underscores after the name if that is taken.
 
     Nothing is shuffled. Only ``key`` decides, so texts play no part, rows with equal keys stay
-    together, and null is one key like any other.
+    together, and null is one key like any other. All columns are passed on, with texts of any length, and an
+    empty table stays empty. ``slots`` must be a prime up to ``MAX_SLOTS``, which bounds the broadcast.
     """
     owners = F.posexplode(constants(fill_table(shards, slots), "int")).alias("slot", "shard")
     table = docs.sparkSession.range(1, numPartitions=1).select(owners)

@@ -101,7 +101,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int, keep_tables: bool
     ``fit_chars`` is the length of the longest prefix of at most ``limit`` tokens, and ``fit_tokens`` its
     count. With ``keep_tables`` the column ``prefix_counts`` follows; stored, it answers other limits
     through ``tokens_in_prefix`` and ``longest_prefix``. A null or empty text has 0 tokens and the table
-    [0]. Repeated rows and null ids are passed on.
+    [0]. Repeated rows and null ids are passed on, and a count equal to the limit is within it. A text of any
+    length is counted whole, in one task. Further columns are ignored, and an empty table gives no rows.
     """
     if limit < 0:
         raise ValueError("the token limit must not be negative")

@@ -1,7 +1,39 @@
-"""Each stage's decisions reach the token files. The documents, insults and benchmark are made up for the test."""
+"""Each stage alone, and all of them together. The documents, insults and benchmark are made up for the test."""
+
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import ITEMS, LABELS, ORIGINAL, corpus, insulting, prose, table
+from lendspark.llm.files import vocabulary_path
+from lendspark.llm.mixing import MixSettings, cyclic_weights, plan_mix
+from lendspark.llm.queries import STORE_TOKENIZER, sharded_tokens
+from lendspark.llm.token_store import read_token_store
+from tests.llm.support import ITEMS, LABELS, ORIGINAL, corpus, insulting, prose, table, words_of
+
+CLEAN = [(seed, prose(seed, 64), "en", "a" if seed < 130 else None) for seed in range(30, 150)]
+LONG, REPEATED = prose(1, 40_000), (5, prose(5, 20), None, None)
+ODD_ROWS = {
+    "null text": (1, None, None, None),
+    "empty text": (2, "", "en", None),
+    "null id": (None, prose(3, 20), None, None),
+    "very long": (4, LONG, None, None),
+    "first repeat": REPEATED,
+    "second repeat": REPEATED,
+    "same id": (5, f"zz {prose(6, 20)}", None, None),
+    "toxic": (6, f"{prose(7, 40_000)} {insulting(7)}", None, None),
+    "near copy": (7, f"{LONG} more", None, None),
+    "leak": (8, f"{prose(8, 40_000)} {ORIGINAL}", None, None),
+}
+DROPPED = {
+    "toxicity": {"toxic"},
+    "near_duplicates": {"second repeat", "same id", "near copy"},
+    "decontamination": {"leak"},
+    "mixing": {"null text", "empty text"},
+}
+STAGES = dict(corpus_pipeline.STAGES)
 
 
 def data_folder(spark, folder, documents, labels, benchmark):
@@ -11,20 +43,70 @@ def data_folder(spark, folder, documents, labels, benchmark):
     return str(folder)
 
 
-def test_planted_documents_go_and_clean_ones_are_mixed(spark, tmp_path):
-    clean = [(seed, prose(seed, 64), "en", "a" if seed < 130 else None) for seed in range(30, 150)]
+def encoded(texts):
+    library = Tokenizer.from_file(vocabulary_path(STORE_TOKENIZER))
+    return [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
     toxic = [(seed, insulting(seed), None, "a") for seed in [*range(30), 200]]
-    copies = [(201, clean[0][1], None, "a"), (202, clean[-1][1] + " more", None, None), clean[1]]
+    copies = [(201, CLEAN[0][1], None, "a"), (202, CLEAN[-1][1] + " more", None, None), CLEAN[1]]
     others = [(203, f"{prose(203, 30_000)} {ORIGINAL}", None, "a"), (204, None, None, "a"), (None, "", None, None)]
     labels = [(seed, int(seed < 30)) for seed in range(150)]
-    folder = data_folder(spark, tmp_path, clean + toxic + copies + others, labels, [(1, ORIGINAL)])
+    documents = CLEAN + toxic + copies + others
+    return data_folder(spark, tmp_path_factory.mktemp("corpus"), documents, labels, [(1, ORIGINAL)])
+
 
+def test_planted_documents_go_and_clean_ones_are_mixed(spark, folder):
     rows = sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda row: row.start)
-    ids = [row.doc_id for row in rows]
+    ids = sorted(row.doc_id for row in rows)
     # The null source weighs 2 but stops at three times its 20 documents, which leaves 60 for source "a".
-    assert ids == sorted(ids) and ids[60:] == sorted([*range(130, 150)] * 3)
+    assert ids[60:] == sorted([*range(130, 150)] * 3)
     assert len(set(ids[:60])) == 60 and set(ids[:60]) < set(range(30, 130))
     assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
+    assert all((one.doc_id < 130) != (other.doc_id < 130) for one, other in zip(rows[::2], rows[1::2]))
+    epochs = [row.doc_id for row in rows if row.doc_id >= 130]
+    assert epochs == epochs[:20] * 3
+
+
+@pytest.mark.parametrize("name", DROPPED)
+def test_a_stage_drops_just_its_own_cases_among_odd_rows(spark, folder, name):
+    docs = corpus(spark, ODD_ROWS.values())
+    result = STAGES[name](spark, docs, folder)
+    expected = corpus(spark, [row for case, row in ODD_ROWS.items() if case not in DROPPED[name]])
+    assert result.dtypes == docs.dtypes and Counter(result.collect()) == Counter(expected.collect())
+
+
+def test_the_last_stage_writes_every_odd_row(spark, folder):
+    doc_ids, texts, *_ = zip(*ODD_ROWS.values())
+    written = STAGES["token_files"](spark, corpus(spark, ODD_ROWS.values()), folder)
+    assert Counter(written.select("doc_id", "n_tokens").collect()) == Counter(zip(doc_ids, map(len, encoded(texts))))
+
+
+def test_each_token_shard_holds_the_quotas_of_the_mix(spark, tmp_path):
+    sources = ["hot"] * 200 + ["small"] * 30 + [None] * 60 + ["tiny"]
+    docs = corpus(spark, [(seed, prose(seed, 5 + seed % 20), None, source) for seed, source in enumerate(sources)])
+    settings = MixSettings(block_size=8, blocks_per_shard=110)
+    mix = plan_mix(docs, cyclic_weights(docs), settings=settings)
+    sharded_tokens(mix.texts(), str(tmp_path), settings)
+    texts = [row.text for row in mix.texts().collect()]
+    words = {np.array(ids, "<u4").tobytes(): len(words_of(text)) for text, ids in zip(texts, encoded(texts))}
+    quotas, surplus = defaultdict(dict), Counter()
+    for quota in mix.quotas().collect():
+        quotas[quota.shard][quota.source] = quota.blocks * settings.block_size
+    assert len(quotas) == 5
+    for shard in sorted(quotas):
+        surplus.subtract(quotas[shard])
+        for row in read_token_store(spark, str(tmp_path), shard=shard).collect():
+            surplus[sources[row.doc_id]] += words[bytes(row.ids)]
+        # A source's last document in a shard stays whole, and its very last block may be short.
+        assert all(-settings.block_size < extra < max(words.values()) for extra in surplus.values())
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_leaves_an_empty_table_empty(spark, folder, name):
+    assert STAGES[name](spark, corpus(spark, []), folder).collect() == []
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
