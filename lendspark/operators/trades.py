@@ -22,6 +22,7 @@ from lendspark.operators.versions import current_live_bars, null_non_finite
 
 # What the planning form assumes for a field that is left empty.
 FORM_DEFAULTS = {"capital": 100_000.0, "risk_pct": 1.0, "commission": 10.0, "slippage_pct": 0.1}
+PLAN_PRICES = ("entry_price", "stop_price", "target_price")
 PRUDENT_RISK_PCT = 2
 PRUDENT_REWARD_RATIO = 2
 STRETCH_BARS = 16
@@ -155,16 +156,29 @@ def checklist(forms: DataFrame, bars: DataFrame, calendar: Calendar) -> DataFram
     return answered.select("trade_id", *answers, is_ready.alias("is_ready"))
 
 
+def has_ordered_prices() -> Column:
+    """Whether a plan's stop lies below its entry, and that below its target."""
+    entry, stop, target = map(F.col, PLAN_PRICES)
+    return (stop < entry) & (entry < target)
+
+
 def review_outcomes(forms: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each well-formed plan, the first later close that reached its stop or its target.
+    """For each well-formed plan, the first later close that reached its stop or its target."""
+    plans = sized_plans(forms, ["ticker", "plan_date", *PLAN_PRICES, "unit_risk"])
+    plans = plans.where(F.col("plan_date").isNotNull() & has_ordered_prices())
+    ratio = trades.reward_ratio(F.col("entry_price"), F.col("exit_price"), F.col("unit_risk"))
+    followed = with_outcomes(plans, Groups.measure(forms.select(market_ticker()), ["ticker"]), bars)
+    return followed.select("trade_id", "outcome", "exit_date", "exit_price", ratio.alias("realised_ratio"))
+
+
+def with_outcomes(plans: DataFrame, tickers: Groups, bars: DataFrame) -> DataFrame:
+    """Add to sized plans the open_date of their first later close, their outcome, and their exit_date and exit_price.
 
     Plans are not paired with bars. Each meets one row: its ticker's history, cut into stretches
     whose lows and highs tell which can hold an exit. It then reads two stretches at most, since
     only the first can have reached a price too early.
     """
-    entry, stop, target, planned = map(F.col, ("entry_price", "stop_price", "target_price", "plan_date"))
-    plans = sized_plans(forms, ["ticker", "plan_date", "entry_price", "stop_price", "target_price", "unit_risk"])
-    plans = plans.where(planned.isNotNull() & (stop < entry) & (entry < target))
+    stop, target, planned = map(F.col, ("stop_price", "target_price", "plan_date"))
 
     def may_hold_exit(stretch: Column) -> Column:
         return (stretch["last_date"] > planned) & ((stretch["low"] <= stop) | (stretch["high"] >= target))
@@ -180,16 +194,16 @@ def review_outcomes(forms: DataFrame, bars: DataFrame) -> DataFrame:
         .when(F.col("last_priced") > planned, "open")
         .otherwise("no_data")
     )
+    first_stretch = F.get(F.filter("stretches", lambda stretch: stretch["last_date"] > planned), 0)
     return (
-        Groups.measure(forms.select(market_ticker()), ["ticker"])
-        .lookup(plans, _histories(bars))
+        tickers.lookup(plans, _histories(bars))
         .withColumn("exit", F.get(F.filter(worth_reading, is_exit), 0))
         .select(
-            "trade_id",
+            *plans.columns,
+            F.get(F.filter(first_stretch["bars"]["bar_date"], lambda date: date > planned), 0).alias("open_date"),
             outcome.alias("outcome"),
             F.col("exit.bar_date").alias("exit_date"),
             exit_price.alias("exit_price"),
-            trades.reward_ratio(entry, exit_price, F.col("unit_risk")).alias("realised_ratio"),
         )
     )
 

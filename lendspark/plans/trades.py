@@ -1,11 +1,15 @@
 """Jobs that size, total, check and review planned trades."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendspark.operators import portfolio, trades
+from lendspark.operators import journal, portfolio, trades
 from lendspark.operators.versions import current_daily_bars
 from lendspark.plans.inputs import daily_market
-from lendspark.sources.tables import read_table
+from lendspark.publishing import quarantine
+from lendspark.sources.store import Store
+from lendspark.sources.tables import SCHEMAS, read_columns, read_table, table_path
+from lendspark.workspace import materialize
 
 
 def trade_risk_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +56,27 @@ def trade_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review plans against later closes: whether stop or target came first, and the reward earned per unit of risk."""
     bars = current_daily_bars(read_table(spark, data_dir, "daily_bars"))
     return trades.review_outcomes(read_table(spark, data_dir, "trade_plans"), bars)
+
+
+def account_profit_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    plans_path: str | None = None,
+    market_path: str | None = None,
+) -> DataFrame:
+    """Hold every plan until its stop or target, and store each account's position value and profit by market date.
+
+    A position opens at its full cost on its ticker's first close after the planning date, whatever the account's
+    capital. It is valued at the last known close and sold without further fees. Stores the positions as ``journal``,
+    the other plans as ``unopened_plans`` with their reasons, and the result as ``account_days``, all in one commit.
+    """
+    forms = read_columns(spark, plans_path or table_path(data_dir, "trade_plans"), SCHEMAS["trade_plans"])
+    bars, calendar = daily_market(spark, data_dir, market_path)
+    closes = materialize(bars.select("ticker", "bar_date", "close_price").dropna())
+    entries, is_position = materialize(journal.journal_entries(forms, closes)), F.col("reason").isNull()
+    with Store(spark, output_dir).transaction() as store:
+        quarantine(store, "unopened_plans", entries.where(~is_position).select("trade_id", "account_id", "reason"))
+        positions = store.write("journal", entries.where(is_position).drop("reason"))
+        return store.write("account_days", journal.profit_history(positions, closes, calendar))

@@ -96,3 +96,24 @@ SELECT trade_id,
        exit_date, exit_price, (exit_price - entry) / unit_risk AS realised_ratio
 FROM exits
 """
+
+ACCOUNT_PROFIT_HISTORY = f"""
+WITH closes AS (
+    SELECT ticker, bar_date, close_price FROM ({CURRENT_BARS}) WHERE close_price IS NOT NULL
+), positions AS (
+    SELECT account_id, p.ticker, trade_shares, total_cost, bar_date AS open_date, exit_date, exit_price
+    FROM ({SIZED_PLANS}) p JOIN ({TRADE_OUTCOMES}) USING (trade_id)
+    ASOF JOIN closes c ON p.ticker = c.ticker AND plan_date < bar_date
+    WHERE account_id IS NOT NULL AND trade_shares > 0 AND isfinite(total_cost)
+), position_days AS (
+    SELECT *, coalesce(exit_date > bar_date, true) AS is_open
+    FROM positions JOIN (SELECT DISTINCT bar_date FROM daily_bars) ON open_date <= bar_date
+)
+SELECT account_id, d.bar_date, count(*) FILTER (is_open) AS open_positions,
+       coalesce(sum(trade_shares * close_price) FILTER (is_open), 0) AS market_value,
+       market_value - coalesce(sum(total_cost) FILTER (is_open), 0) AS open_profit,
+       coalesce(sum(trade_shares * exit_price - total_cost) FILTER (NOT is_open), 0) AS realised_profit,
+       open_profit + realised_profit AS total_profit
+FROM position_days d ASOF JOIN closes c ON d.ticker = c.ticker AND d.bar_date >= c.bar_date
+GROUP BY account_id, d.bar_date
+"""
