@@ -70,15 +70,18 @@ def market_limit() -> Column:
 def crowding(allocations: DataFrame) -> DataFrame:
     """Per funded ticker, the books' combined shares and by how much they exceed the market's limit.
 
-    A total beyond 64 bits stops at the largest long.
+    All three are exact until the end, when each stops at the largest long.
     """
     combined = allocations.groupBy("ticker").agg(
         F.count_if(F.col("allocation_shares") > 0).alias("funding_books"),
-        F.coalesce(F.try_sum("allocation_shares"), F.lit(LARGEST_LONG)).alias("total_shares"),
+        F.sum(F.col("allocation_shares").cast("decimal(28, 0)")).alias("total_shares"),
         market_limit(),
+        _exact_floor(Limits().liquidity_fraction * F.max("avg_daily_volume")).alias("exact_limit"),
     )
-    excess = F.greatest(F.col("total_shares") - F.col("market_limit"), F.lit(0))
-    return combined.where(F.col("funding_books") > 0).withColumn("excess_shares", excess)
+    excess = F.greatest(F.col("total_shares") - F.col("exact_limit"), F.lit(0))
+    wide = {"total_shares": F.col("total_shares"), "excess_shares": excess}
+    limited = {name: F.least(shares, F.lit(LARGEST_LONG)).cast("long") for name, shares in wide.items()}
+    return combined.where(F.col("funding_books") > 0).withColumns(limited).drop("exact_limit")
 
 
 def sweep_limits(
@@ -119,3 +122,9 @@ def _percent_of_inventory(pct: int) -> Column:
     rest = F.col("total_inventory") % 100
     hundreds = F.call_function("div", F.col("total_inventory"), F.lit(100))
     return F.coalesce(F.try_add(F.try_multiply(hundreds, F.lit(pct)), F.floor(rest * pct / 100)), F.lit(LARGEST_LONG))
+
+
+def _exact_floor(amount: Column) -> Column:
+    """The whole part of a non-negative double as a decimal, up to 2**125. A plain cast would keep 17 digits only."""
+    high, low = F.floor(amount / 2.0**62), F.floor(amount % 2.0**62)
+    return high.cast("decimal(19, 0)") * 2**62 + low

@@ -94,6 +94,7 @@ TICKER_CROWDING = f"""
 SELECT ticker, count(*) FILTER (allocation_shares > 0) AS funding_books,
        least(sum(allocation_shares), 9223372036854775807)::BIGINT AS total_shares,
        {WHOLE_SHARES.format(amount="0.05e0 * max(avg_daily_volume)")} AS market_limit,
-       greatest(total_shares - market_limit, 0) AS excess_shares
+       least(greatest(sum(allocation_shares) - floor(least(0.05e0 * max(avg_daily_volume), 1e37))::HUGEINT, 0),
+             9223372036854775807)::BIGINT AS excess_shares
 FROM ({BOOK_ALLOCATIONS}) GROUP BY ticker HAVING funding_books > 0
 """

@@ -87,10 +87,12 @@ def test_crowding_sets_the_limit_by_the_largest_usable_volume(spark, desk_books)
     assert rows == [("A", 2, 35, 15, 20), ("B", 1, 28, 50_000, 0), ("C", 1, 28, 50_000, 0), ("c", 1, 24, 50_000, 0)]
 
 
-def test_crowding_beyond_64_bits_saturates(spark, tmp_path):
+@pytest.mark.parametrize("volume", [20.0, 1e20 / 0.7, 2e20 / 0.9, 1e300])
+def test_crowding_beyond_64_bits_saturates_only_at_the_end(spark, tmp_path, volume):
     settings = [(book, 2**62, 1.0, 2.0**62) for book in range(3)]
-    data = write_books(tmp_path, settings, [(book, "A", 0.01, 20.0, 0) for book in range(3)])
-    assert books.ticker_crowding(spark, data).collect() == [("A", 3, 2**63 - 1, 1, 2**63 - 2)]
+    data = write_books(tmp_path, settings, [(book, "A", 0.01, volume, 0) for book in range(3)])
+    unbounded = 3 * 2**62, int(0.05 * volume), max(3 * 2**62 - int(0.05 * volume), 0)
+    assert books.ticker_crowding(spark, data).collect() == [("A", 3, *(min(each, 2**63 - 1) for each in unbounded))]
 
 
 def test_loans_are_recalled_when_a_rate_is_missing_or_turns_negative(spark, tmp_path):
