@@ -44,6 +44,10 @@ MOST_DIGITS = 30
 log = logging.getLogger(__name__)
 
 
+class SearchStalled(RuntimeError):
+    """The prices stopped improving before an allocation was proved to reach its target."""
+
+
 @dataclass(frozen=True)
 class JointAllocation:
     """The allocated rows, their income, and a bound that no allocation can exceed."""
@@ -64,11 +68,13 @@ class _Side:
     counterpart: str
 
 
-def allocate_jointly(candidates: DataFrame, books: Groups, target_share: float = TARGET_SHARE) -> JointAllocation:
+def allocate_jointly(
+    candidates: DataFrame, books: Groups, target_share: float = TARGET_SHARE, accept_unproved: bool = False
+) -> JointAllocation:
     """Give screened candidates whole shares within all limits, worth at least ``target_share`` of the optimum.
 
-    Should the prices stall before that is proved, the result is the last allocation, with a warning.
-    It keeps every limit, and its income and bound say how close it is.
+    Should the prices stall before that is proved, ``SearchStalled`` is raised. With ``accept_unproved`` the result
+    is the last allocation instead. It keeps every limit, and its income and bound say how close it is.
     """
     capped = materialize(with_caps(candidates))
     tickers = Groups.measure(capped, ["ticker"])
@@ -98,7 +104,10 @@ def allocate_jointly(candidates: DataFrame, books: Groups, target_share: float =
             if income >= target_share * bound:
                 break
             if stalled:
-                log.warning("the search stalled at an income of %g, and no allocation exceeds %g", income, bound)
+                finding = f"the search stalled at an income of {income:g}, and no allocation exceeds {bound:g}"
+                if not accept_unproved:
+                    raise SearchStalled(finding)
+                log.warning(finding)
                 break
     rows = granted.unionByName(offers.where(~can_earn), allowMissingColumns=True)
     shares = F.coalesce("shares", F.lit(0)).alias("allocation_shares")

@@ -63,12 +63,15 @@ def ticker_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.crowding(allocate(*usable_candidates(spark, data_dir)))
 
 
-def shared_liquidity_allocation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shared_liquidity_allocation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, accept_unproved: bool = False
+) -> DataFrame:
     """Allocate all books together under each ticker's market limit, to within 1 percent of the best firm-wide income.
 
     Stores the ``allocations``, and reports their income with the proven bound on any other allocation's.
+    If the search stalls short of that proof, the job fails and stores nothing, unless ``accept_unproved`` is set.
     """
-    result = allocate_jointly(*usable_candidates(spark, data_dir))
+    result = allocate_jointly(*usable_candidates(spark, data_dir), accept_unproved=accept_unproved)
     with Store(spark, output_dir).transaction() as store:
         report(store, "optimality", {"income": result.income, "bound": result.income_bound, "steps": result.steps})
         return store.write("allocations", result.rows)

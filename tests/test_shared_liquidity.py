@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from lendspark.operators import shared_liquidity
 from lendspark.operators.rounding import round_together
 from lendspark.plans.books import shared_liquidity_allocation
@@ -102,10 +104,12 @@ def test_thousands_of_one_share_books_are_rounded_together(spark, tmp_path):
     assert len({row.book_id for row in rows}) == len({row.ticker for row in rows}) == len(rows) >= 2970
 
 
-def test_a_stalled_search_ends_with_a_valid_allocation_and_says_so(spark, tmp_path, monkeypatch, caplog):
+def test_a_stalled_search_fails_unless_an_unproved_result_is_accepted(spark, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(shared_liquidity, "STALL_STEPS", 1)
     data = write_books(tmp_path, 100, [(1, "A", 0.02)])
-    result = shared_liquidity.allocate_jointly(*usable_candidates(spark, data), target_share=1.5)
+    with pytest.raises(shared_liquidity.SearchStalled):
+        shared_liquidity.allocate_jointly(*usable_candidates(spark, data), target_share=1.5)
+    result = shared_liquidity.allocate_jointly(*usable_candidates(spark, data), target_share=1.5, accept_unproved=True)
     assert result.rows.first().allocation_shares == 100 and "stalled" in caplog.text
 
 
