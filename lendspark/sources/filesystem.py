@@ -29,6 +29,11 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def version(self, file: str) -> tuple[str, int, int]:
+        """A file's path, size and time of writing, which change when it is replaced."""
+        status = self._files.getFileStatus(self._path(file))
+        return file, status.getLen(), status.getModificationTime()
+
     def first_data_file(self, pattern: str) -> str | None:
         """One file that Spark would read for a path or pattern; None if its folders hold none."""
 

@@ -1,7 +1,8 @@
 """The desk's input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Hashable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -51,8 +52,9 @@ def read_columns(spark: SparkSession, path: str, schema: str, optional: Collecti
     may be doubles, as those that came from a CSV file are.
     """
     kinds = dict(map(str.split, schema.split(", ")))
-    has_files = FileSystem(spark, path).first_data_file(path) is not None
-    stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes} if has_files else kinds
+    files = FileSystem(spark, path)
+    first_file = files.first_data_file(path)
+    stored = _stored_columns(spark, path, files.version(first_file)) if first_file else kinds
     if missing := [name for name in kinds if name not in stored and name not in optional]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     if "volume" in kinds and stored.get("volume") == "double":
@@ -73,3 +75,9 @@ def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> D
     """A reader that takes every new file. By default Spark skips those that are a week older than the newest."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, path: str, _version: Hashable) -> Mapping[str, str]:
+    """Reading a schema takes a Spark job, so it is done once for each version of a table."""
+    return {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
