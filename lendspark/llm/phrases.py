@@ -90,8 +90,9 @@ def _seeds(sample: _Words, width: int, share: float) -> Iterator[tuple[float, fl
     starts = np.flatnonzero(is_toxic & (sample.texts[: len(runs)] == sample.texts[width - 1 :]))
     starts, ordinary = starts[np.argsort(runs[starts])], np.sort(runs[~is_toxic])
     bounds = np.flatnonzero(np.diff(runs[starts], prepend=-1, append=-1))
-    repeated = np.flatnonzero(np.diff(bounds) > 1)
-    firsts, ends, needed = bounds[repeated], bounds[repeated + 1], max(MIN_EVIDENCE, math.log1p(len(repeated)))
+    needed = max(MIN_EVIDENCE, math.log1p(np.count_nonzero(np.diff(bounds) > 1)))
+    promising = np.flatnonzero(np.diff(bounds) * -math.log(share) >= needed)
+    firsts, ends = bounds[promising], bounds[promising + 1]
     for first, end, in_ordinary in np.column_stack([firsts, ends, _counts(ordinary, runs[starts[firsts]])]).tolist():
         if (strength := evidence(end - first, in_ordinary, share)) >= needed:
             yield strength, needed, in_ordinary, starts[first:end, None] + np.arange(width)
