@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,7 +30,7 @@ from lendspark.llm.tiles import LINKS, join_tile
 from lendspark.operators.skew import Groups
 from lendspark.workspace import configured, materialize, spread
 
-DEALS = 2
+DEALS, KINDS = 2, 8
 SEAT = "tile", "doc_id", "component", "early", "side", "dealt"
 # Otherwise the two shuffles of the whole corpus hold their disk until the JVM happens to collect its garbage.
 DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -102,7 +102,6 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per input row: doc_id, n_shingles, and as component_id the smallest id that links reach."""
         members = self._cell_members()
-        members = materialize(_with_group_totals(members, ["cell"], F.ceil(F.sum("load")).alias("tiles")))
         members = members.withColumn("dealt", F.array(*(_block_number(F.col("tiles"), deal) for deal in range(DEALS))))
         deals = F.posexplode(F.slice("dealt", 1, F.when(F.col("tiles") > 1, DEALS).otherwise(1)))
         dealt = members.select("*", deals.alias("deal", "number")).withColumns(
@@ -129,7 +128,11 @@ class JaccardJoin:
         return within_batches.unionByName(self.twins).toDF("doc_id", "other_id")
 
     def _cell_members(self) -> DataFrame:
-        """Who meets in each cell, with the share of a tile that it fills and whether it has a token there early."""
+        """Who meets in each cell, with the share of a tile that it fills and whether it has a token there early.
+
+        Members are ``acquainted`` if they are early in one and the same smaller cell, and so meet there first.
+        A cell that has no others is left out.
+        """
         load = F.size("tokens") / self.settings.tile_tokens + 1 / self.settings.tile_sets
         prefix = F.slice("tokens", 1, F.col("long_prefix")).alias("prefix")
         postings = materialize(
@@ -140,7 +143,14 @@ class JaccardJoin:
         postings = postings.select("doc_id", "load", "token", (F.col("place") < F.col("short_prefix")).alias("early"))
         leader = F.when(F.count("*") > 1, F.min(F.when(F.col("early"), F.col("doc_id")))).alias("cell")
         led = _with_group_totals(postings, ["token"], leader)
-        return materialize(led.groupBy("cell", "doc_id", "load").agg(F.bool_or("early").alias("early")))
+        members = led.groupBy("cell", "doc_id", "load").agg(F.bool_or("early").alias("early"))
+        home = F.min(F.when(F.col("early"), F.col("cell"))).over(Window.partitionBy("doc_id"))
+        members = materialize(members.withColumn("home", F.least(home, "cell")))
+        has_strangers = (F.min("home") < F.max("home")) | (F.min("home") == F.col("cell"))
+        tiles = F.when(has_strangers, F.ceil(F.sum("load"))).alias("tiles")
+        sized = _with_group_totals(members, ["cell"], tiles, F.min("home").alias("first_home"))
+        acquainted = (F.col("home") == F.col("first_home")) & (F.col("home") < F.col("cell"))
+        return materialize(sized.withColumn("acquainted", acquainted).drop("home", "first_home"))
 
     def _join_tiles(self, tiles: DataFrame, members: DataFrame, spanning: bool) -> DataFrame:
         """The links within each of ``tiles``, less those that smaller cells of the ``members`` see to."""
@@ -192,21 +202,22 @@ def _mark_settled(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _across_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which any two members of a cell meet once, unless both are settled or neither is early.
+    """Tiles in which any two members of a cell meet once, unless both are acquainted, settled or not early.
 
-    Those two marks are the bits of a member's *kind*. Each kind is cut into blocks, and a tile is a pair of
+    Those three marks are the bits of a member's *kind*. Each kind is cut into blocks, and a tile is a pair of
     blocks, or one block alone, whose kinds have no bit in common.
     """
     kind, own, other = map(F.col, ("kind", "own", "other"))
-    kinds = materialize(members.withColumn("kind", 2 * F.col("settled").cast("int") + (~F.col("early")).cast("int")))
-    counts = F.array(*(F.ceil(F.sum(F.when(kind == each, F.col("load")))) for each in range(4)))
+    marks = F.col("acquainted"), F.col("settled"), ~F.col("early")
+    kinds = materialize(members.withColumn("kind", sum(mark.cast("int") * 2**bit for bit, mark in enumerate(marks))))
+    counts = F.array(*(F.ceil(F.sum(F.when(kind == each, F.col("load")))) for each in range(KINDS)))
     sized = _with_group_totals(kinds, ["cell"], counts.alias("blocks"))
     facing = sized.select("*", F.posexplode("blocks").alias("other_kind", "count"))
     facing = facing.where(kind.bitwiseAND(F.col("other_kind")) == 0)
     paired = facing.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1))).withColumns(
         {
-            "own": 4 * _block_number(F.col("blocks")[kind], DEALS) + kind,
-            "other": 4 * F.col("number") + F.col("other_kind"),
+            "own": KINDS * _block_number(F.col("blocks")[kind], DEALS) + kind,
+            "other": KINDS * F.col("number") + F.col("other_kind"),
         }
     )
     tile = F.struct("cell", F.least(own, other).alias("row"), F.greatest(own, other).alias("column"))

@@ -106,11 +106,12 @@ def test_counts_reach_their_node_in_rows_that_grow_with_the_nodes(nodes, fan_out
         assert sorted(zip(*entries)) == [(sender, node + 1_000 * sender, node + 1) for sender in everyone]
 
 
-def test_a_templated_family_is_exact_and_no_pair_is_compared_twice(spark):
+@pytest.mark.parametrize(("choices", "every"), [("xy", 20), ("vwxyz", 40)], ids=["nested cells", "overlapping cells"])
+def test_a_templated_family_is_exact_and_no_pair_is_compared_twice(spark, choices, every):
     generator, form = random.Random(2), prose(2, 200).split()
 
     def filled_in():
-        return " ".join(word + generator.choice("xy") * (place % 20 == 5) for place, word in enumerate(form))
+        return " ".join(word + generator.choice(choices) * (place % every == 5) for place, word in enumerate(form))
 
     texts, tables = {doc_id: filled_in() for doc_id in range(150)}, []
     with patch.object(jaccard_join, "spread", lambda rows, key: tables.append(rows) or spread(rows, key)):
