@@ -60,3 +60,35 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (stays), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+NEAREST_ENTRIES = """
+SELECT vec_id, part, entry, sum((value - centre) * (value - centre)) AS distance
+FROM components JOIN {codebooks} USING (place) GROUP BY vec_id, part, entry
+QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+"""
+
+MOVED_ENTRIES = f"""
+SELECT entry, place, coalesce(floor(avg(value))::BIGINT, centre) AS centre
+FROM {{codebooks}} old LEFT JOIN (FROM components JOIN ({NEAREST_ENTRIES}) USING (vec_id, part)) USING (entry, place)
+GROUP BY entry, place, old.centre
+"""
+
+VECTOR_CODES = f"""
+WITH kept AS (
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), components AS (
+    SELECT vec_id, place, place * 16 // len(embedding) AS part, floor(256 * embedding[place + 1])::BIGINT AS value
+    FROM (SELECT *, unnest(range(len(embedding))) AS place FROM kept)
+), seeded AS (
+    SELECT dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, value AS centre FROM components QUALIFY entry < 64
+), moved_once AS ({MOVED_ENTRIES.format(codebooks="seeded")}),
+moved_twice AS ({MOVED_ENTRIES.format(codebooks="moved_once")}),
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM ({NEAREST_ENTRIES.format(codebooks="moved_twice")}) GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, place))
+        FROM moved_twice JOIN (SELECT DISTINCT place, part FROM components) USING (place)) AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)
+"""

@@ -49,7 +49,11 @@ def odd_rows():
 
 @pytest.mark.parametrize(
     ("settings", "session"),
-    [(LineSettings(keep_largest_id=True), {}), (LineSettings(), TINY_BATCHES), (LineSettings(0, 2, True), TINY_BATCHES)],
+    [
+        (LineSettings(keep_largest_id=True), {}),
+        (LineSettings(), TINY_BATCHES),
+        (LineSettings(min_chars=0, min_documents=2, keep_largest_id=True), TINY_BATCHES),
+    ],
     ids=["largest id", "smallest id across batches", "every repeat across batches"],
 )
 def test_odd_rows_lose_the_same_lines_as_by_a_plain_count(spark, settings, session):

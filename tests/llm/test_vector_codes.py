@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from lendspark.llm import queries, vector_codes
+from lendspark.llm.queries_sql import VECTOR_CODES
 from lendspark.llm.vector_codes import CodeSettings, compress_vectors, nearest, reassign
 from lendspark.workspace import configured
-from tests.llm.support import stored, table
+from tests.llm.support import assert_equals_sql, stored, table
 from tests.support import AS_IF_HUGE
 
 VECTORS = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
@@ -98,3 +99,7 @@ def test_nothing_usable_gives_no_codes_and_huge_components_are_refused(spark):
 def test_the_query_equals_plain_training(spark, small_data):
     rows = [tuple(row[name] for name in VECTORS) for row in stored(small_data, "embeddings")]
     assert Counter(map(tuple, queries.vector_codes(spark, small_data).collect())) == plain_query(rows)
+
+
+def test_the_query_equals_its_sql(spark, large_data):
+    assert_equals_sql(queries.vector_codes(spark, large_data), large_data, "embeddings", VECTOR_CODES)
