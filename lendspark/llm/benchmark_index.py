@@ -30,7 +30,7 @@ class MatchSettings:
     it also needs ``min_fixed_tokens`` that are no slots, and a slot consistency of ``min_consistency``.
 
     A window that the items hold more than ``max_sharing`` times is shared. The tokens under no such window
-    are an item's own, and a leak must pass the same test on those alone.
+    are an item's own. A leak must pass the same test on those alone, and cover a window's worth of them or all.
 
     An item of fewer than ``min_phrase_tokens`` tokens turns up by chance in running text, so it leaks
     where it is a sentence or line of its own. ``common_words`` are never taken for names.

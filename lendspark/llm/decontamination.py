@@ -168,6 +168,7 @@ def _sufficient(compared: DataFrame, settings: MatchSettings) -> DataFrame:
     )
     leaks = totals.where(
         is_enough(F.col("matched_own"), own)
+        & (F.col("matched_own") >= F.least(own, F.lit(settings.window)))
         & ((own >= settings.window) | is_enough(matched, length))
         & (~is_template | (matched - F.col("matched_slots") >= settings.min_fixed_tokens))
     )

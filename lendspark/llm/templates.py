@@ -4,6 +4,7 @@ Both have one element per token. The *literal* reading ignores only case and pun
 "Tom walks 3 km" reads ``<name> walks <number> <unit>``. Neither depends on what surrounds a passage.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -66,7 +67,7 @@ def with_readings(rows: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -
 
 
 def _with_placeholders(spaced: Column, common_words: Sequence[str]) -> Column:
-    name = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(common_words)})(?![^ ]))[^ ]++"
+    name = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(map(re.escape, common_words))})(?![^ ]))[^ ]++"
     named = F.lower(F.regexp_replace(spaced, name, f" {NAME}"))
     numbered = F.regexp_replace(named, rf" (?:\p{{N}}[^ ]*+|(?:{NUMBER_WORDS})(?![^ ]))", f" {NUMBER}")
     return F.regexp_replace(numbered, rf" (?:[%$€£]|(?<={NUMBER} )(?:{UNITS})(?![^ ]))", f" {UNIT}")

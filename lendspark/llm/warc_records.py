@@ -4,6 +4,8 @@ A file is a sequence of gzip members or of plain records, and so is the content
 plain records. When one fails a check, the reader searches on from its second byte for the next member
 header or version line, and tries again there. What lies between is reported as a gap, so every byte is
 accounted for. Everything is checked as a stream, so no size of record, member or file is too large.
+
+Deflate cannot be resumed after a break in its own coding. Such a member gives the records before the break.
 """
 
 import base64

@@ -57,8 +57,8 @@ def matched_tokens(document, is_template, wanted, literals, sharing):
         if is_proposed and (not is_template or consistency(slots) >= 0.78):
             matched |= covered
     says_enough = not is_template or fixed(wanted[place] for place in matched) >= 5
-    covers_enough = enough(len(matched & own), len(own)) and (len(own) >= 8 or enough(len(matched), len(wanted)))
-    return len(matched) if says_enough and covers_enough else 0
+    covers_own = enough(len(matched & own), len(own)) and (len(matched & own) >= 8 or own <= matched)
+    return len(matched) if says_enough and covers_own and (len(own) >= 8 or enough(len(matched), len(wanted))) else 0
 
 
 def plain_leaks(docs, items):

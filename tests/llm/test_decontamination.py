@@ -79,10 +79,10 @@ def test_short_unspaced_and_arithmetic_items(spark):
 
 def test_a_shared_instruction_decides_nothing_and_multiplies_no_rows(spark):
     instruction = "read the following question with care and then pick the one answer that fits it best"
-    questions = [prose(seed, 10) for seed in range(800)]
+    questions = [prose(seed, 10 if seed < 700 else 2) for seed in range(800)]
     sums = [f"{instruction} what is {number} plus {number + 1}" for number in range(800)]
     benchmark = table(spark, list(enumerate([f"{instruction} {each}" for each in questions] + sums)), ITEMS)
-    clean = [f"{instruction} {questions[seed].split()[0]} {prose(1_000 + seed, 30)}" for seed in range(800)]
+    clean = [f"{instruction} {questions[seed].split()[0]} {prose(seed, 30, 'vwxyz')}" for seed in range(800)]
     leaked = [f"{instruction} {questions[5]}", questions[6], sums[7], f"{instruction} what is 5000 plus 2"]
     found = find_leaks(corpus(spark, list(enumerate(leaked + clean))), benchmark)
     assert sorted(row[:3] for row in found.collect()) == [(0, 5, 1), (1, 6, 1), (2, 807, 1), (3, 800, 800)]
