@@ -1,7 +1,9 @@
 """Helpers for tasks that work on Arrow batches of texts."""
 
-from collections.abc import Callable, Iterable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 6 * 2**20
 # With a slice's new words this stays under a million strings, at which Arrow's hash table grows fourfold.
 MEMO_BYTES = 7 * 2**20
+_KEPT: dict[Hashable, Any] = {}
 
 
 def bounded_slices(
@@ -38,8 +41,19 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 
 
 def release_memory() -> None:
-    """Return freed Arrow buffers to the system. A worker would otherwise hold its largest hash table for good."""
+    """Return freed buffers to the system. A worker would otherwise hold its largest hash table for good."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def kept_in_worker(make: Callable[[Any], Any], argument: Hashable) -> Any:
+    """``make(argument)``, kept so that later tasks profit from its memo. A worker holds one such helper at a time."""
+    if (make, argument) not in _KEPT:
+        _KEPT.clear()
+        gc.collect()
+        release_memory()
+        _KEPT[make, argument] = make(argument)
+    return _KEPT[make, argument]
 
 
 class Memo:
@@ -56,6 +70,7 @@ class Memo:
     def __call__(self, strings: pa.Array) -> pa.Array:
         known = len(self._keys)
         coded = pa.concat_arrays([self._keys, strings.cast(pa.large_string())]).dictionary_encode()
+        release_memory()
         keys = coded.dictionary
         fresh = (self._compute(keys[first : first + 20_000].to_pylist()) for first in range(known, len(keys), 20_000))
         values = pa.concat_arrays([self._values, *fresh])

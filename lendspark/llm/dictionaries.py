@@ -69,8 +69,6 @@ class Dictionaries:
 
     def savings(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function that gives the bytes that the toxic dictionary saves on each row of bytes, filler included."""
-        if self.toxic == self.ordinary:
-            return lambda windows: np.zeros(len(windows))
         toxic, ordinary = (_compressed_lengths(each, WINDOW_SEARCH_LOG) for each in (self.toxic, self.ordinary))
         return lambda windows: ordinary(windows) - toxic(windows)
 

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Collection, Iterable, Iterator
-from functools import lru_cache
 from itertools import chain, groupby
 from operator import attrgetter
 from pathlib import Path
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendspark.functions.running import sum_before
-from lendspark.llm.batches import Memo, bounded_slices, offsets_of
+from lendspark.llm.batches import Memo, bounded_slices, kept_in_worker, offsets_of
 from lendspark.llm.files import MANIFEST, create_file, deal_files, open_file, unused_folder
 from lendspark.llm.seekable import TokenFileReader, TokenFileWriter
 from lendspark.llm.tables import ROW
@@ -134,7 +133,7 @@ def _write_store(
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(definition.value), np.array([end_id], np.uint32)
+        encoder, end = kept_in_worker(Encoder, definition.value), np.array([end_id], np.uint32)
         width = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
         documents = (
             Document(shard, doc_id, np.concatenate([ids, end]))
@@ -154,12 +153,6 @@ def _write_store(
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per worker process, so that later tasks profit from its memo."""
-    return Encoder(definition)
-
-
 def _write_file(folder: str, name: str, documents: Iterator[Document], width: int, file_tokens: int) -> pa.RecordBatch:
     """Write documents until the file is full, and return its row of the manifest."""
     doc_ids, tokens = [], 0

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -20,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.batches import Memo, bounded_slices, release_memory, utf8_bytes
+from lendspark.llm.batches import Memo, bounded_slices, kept_in_worker, release_memory, utf8_bytes
 from lendspark.llm.dictionaries import Dictionaries
 from lendspark.llm.phrases import phrase_windows, train_phrases
 from lendspark.llm.sampling import Sample, labelled_sample
@@ -70,10 +69,13 @@ class HitCounter:
 
     def __call__(self, words: pa.ListArray) -> np.ndarray:
         """By text and threshold, the most hits in one passage: first of words, then of longer windows."""
-        detector, (windows, bounds) = self._detector, phrase_windows(words)
-        closeness, savings = self._closeness(words.values).to_numpy(), self._savings(windows)
+        detector, closeness = self._detector, self._closeness(words.values).to_numpy()
         offsets, passage = words.offsets.to_numpy(), detector.passage_words
         of_words = [_most_hits(closeness >= each, offsets, passage, words.values) for each in detector.word_thresholds]
+        if detector.phrases.toxic == detector.phrases.ordinary:
+            return np.column_stack([*of_words, np.zeros((len(words), len(detector.phrase_thresholds)))])
+        windows, bounds = phrase_windows(words)
+        savings = self._savings(windows)
         strides = -(-passage // WORDS_PER_STRIDE)
         of_phrases = [_most_hits(savings >= each, bounds, strides) for each in detector.phrase_thresholds]
         return np.column_stack(of_words + of_phrases)
@@ -129,7 +131,7 @@ class ToxicityModel:
         """The probability that each of some texts is toxic; 0 for one without words."""
         words = _words(texts)
         lengths = np.minimum(words.value_lengths().to_numpy(), self.detector.passage_words)
-        hits = _hit_counter(self.detector)(words)
+        hits = kept_in_worker(HitCounter, self.detector)(words)
         return np.where(lengths > 0, _logistic(_features(hits, lengths) @ self.weights), 0.0)
 
     def score(self, text: str = "text") -> Column:
@@ -152,12 +154,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score() < threshold)
 
 
-@lru_cache(maxsize=1)
-def _hit_counter(detector: Detector) -> HitCounter:
-    """One set of compressors per worker process, so that later tasks profit from its memo."""
-    return HitCounter(detector)
-
-
 def _words(texts: pa.Array) -> pa.ListArray:
     """The words of each text in lower case, without punctuation."""
     data, offsets = utf8_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "))
