@@ -17,10 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendspark.llm.batches import SLICE_BYTES, bounded_slices
 from lendspark.llm.files import MANIFEST, create_file, deal_files, open_file, unused_folder
+from lendspark.llm.tables import join_measured
 from lendspark.llm.text import whole_text
 from lendspark.llm.warc_records import BLANK_LINE, Damage, Gap, Record, digest_of, gzip_record, parse_fields, salvage
-from lendspark.operators.skew import Groups
-from lendspark.workspace import materialize, ship_library
+from lendspark.operators.skew import Groups, restrict
+from lendspark.workspace import as_table, materialize, ship_library
 
 LOG = logging.getLogger(__name__)
 # Below this size a revisit record saves nothing.
@@ -136,6 +137,20 @@ def salvage_archives(spark: SparkSession, folder: str, output: str) -> tuple[Dat
     return stored.where(~F.col("quarantined")).drop("quarantined", "problem"), gaps
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The stored records of ``salvage_archives``, with each revisit given the payload that it stands for.
+
+    Any record with the revisit's SHA-256 will do, in whatever archive. If damage took them all, or the revisit
+    states no such digest, it keeps its row and a null payload. A payload in several parts gives its revisits as
+    many rows. The revisits of one payload are spread over tasks if they are many. An empty table stays empty.
+    """
+    digest, is_revisit = ["payload_digest"], F.col("record_type").eqNullSafe("revisit")
+    revisits = records.where(is_revisit).drop("payload_offset", "payload")
+    held = records.select(*digest, "payload_offset", "payload").where(F.col("payload").isNotNull())
+    parts = restrict(held, revisits.select(*digest)).dropDuplicates([*digest, "payload_offset"])
+    return records.where(~is_revisit).unionByName(join_measured(revisits, as_table(parts), digest, "left"))
+
+
 def _record(page: dict[str, Any], date: str) -> bytes:
     def record_id(page_id: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {page['digest']} {date}').urn}>"

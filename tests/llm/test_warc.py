@@ -16,9 +16,11 @@ from lendspark.llm import byte_sources
 from lendspark.llm.byte_sources import STEP_BYTES
 from lendspark.llm.queries import page_archives
 from lendspark.llm.queries_sql import PAGE_ARCHIVES
-from lendspark.llm.warc import read_archives, salvage_archives, write_archives
+from lendspark.llm.warc import read_archives, resolve_revisits, salvage_archives, write_archives
 from lendspark.llm.warc_records import Gap, Record, gzip_record, salvage
+from lendspark.workspace import configured
 from tests.llm.support import assert_equals_sql, prose, table
+from tests.support import AS_IF_HUGE
 
 PAGES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
 FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "2025-01-01T00:00:00Z"}
@@ -165,9 +167,26 @@ def test_gaps_are_stored_beside_the_recovered_records(spark, tmp_path):
         read_archives(spark, str(tmp_path / "in"), strict=True).collect()
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["broadcast", "shuffled"])
+def test_revisits_get_their_payload_back_unless_it_was_lost(spark, tmp_path, settings):
+    common, lost = prose(1, 60), prose(2, 60)
+    pages = [(0, "u", common), *((page_id, "u", common) for page_id in range(60)), (None, "u", common)]
+    pages += [(70, "u", lost), (71, "u", lost), (72, "u", None), (73, "u", "small")]
+    write_archives(table(spark, pages, PAGES), str(tmp_path))
+    surviving = read_archives(spark, str(tmp_path), part_bytes=200).where("NOT page_id <=> 70").toArrow()
+    expected = [(71, None, None)]
+    for page_id, _, html in (page for page in pages if page[2] != lost):
+        payload = (html or "").encode()
+        expected += [(page_id, first, payload[first : first + 200]) for first in range(0, len(payload) or 1, 200)]
+    with configured(spark, settings):
+        resolved = resolve_revisits(spark.createDataFrame(surviving)).select("page_id", "payload_offset", "payload")
+        assert Counter(map(tuple, resolved.collect())) == Counter(expected)
+
+
 def test_an_empty_table_makes_no_records(spark, tmp_path):
     write_archives(table(spark, [], PAGES), str(tmp_path))
     assert read_archives(spark, str(tmp_path)).collect() == []
+    assert resolve_revisits(read_archives(spark, str(tmp_path))).collect() == []
 
 
 def test_the_query_equals_its_sql(spark, medium_data):
