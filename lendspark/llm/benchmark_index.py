@@ -96,8 +96,10 @@ def pattern_id(is_template: Column, tokens: Column) -> Column:
 
 def with_windows(rows: DataFrame, tokens: str) -> DataFrame:
     """A row for each window of ``rows`` (is_template, width), with its ``start`` from 0 and its hash as ``window``."""
-    placed = rows.withColumn("start", F.explode(whole_range(F.lit(0), F.size(tokens) - F.col("width"))))
-    return placed.withColumn("window", F.xxhash64("is_template", F.slice(tokens, F.col("start") + 1, "width")))
+    hashed = rows.withColumn("hashes", F.transform(tokens, lambda token: F.xxhash64(token)))
+    placed = hashed.withColumn("start", F.explode(whole_range(F.lit(0), F.size("hashes") - F.col("width"))))
+    window = F.xxhash64("is_template", F.slice("hashes", F.col("start") + 1, "width"))
+    return placed.withColumn("window", window).drop("hashes")
 
 
 def span(start: Column, length: Column) -> Column:

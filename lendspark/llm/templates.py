@@ -5,7 +5,8 @@ Both have one element per token. The *literal* reading ignores only case and pun
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ TOKEN = "|".join(
         r"[-+*/=<>^×÷−](?<!\p{L}\p{L}.)(?=\s*+\(?\p{N})",
     ]
 )
+# Java looks single Latin-1 characters up in one table, but tests ranges and Unicode classes one after another.
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+# Whole words of such letters with the spaces between them: many tokens for the price of one match.
+PLAIN_RUN = rf"[{LATIN_LETTERS}][{LATIN_LETTERS} ]*(?<! )(?=[\x00-@])"
 # Units of length, mass, volume, time, speed and money. They count as such only after a number.
 UNITS = (
     "mm|cm|m|km|(?:milli|centi|kilo)?met(?:er|re)s?|inch(?:es)?|ft|foot|feet|yards?|miles?"
@@ -59,15 +64,29 @@ COMMON_WORDS = tuple(
 def with_readings(rows: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> DataFrame:
     """Replace the column ``text`` by its ``literal`` reading and its ``template``; both null if it has no token."""
     spaced = F.col("spaced")
-    tokens = rows.withColumn("spaced", F.concat_ws(" ", F.lit(""), matches(F.col("text"), TOKEN)))
+    tokens = rows.withColumn("spaced", _spaced_tokens(F.col("text")))
     # Capitals, unlike small letters, do not tell ß from ss or one sigma from the other.
     readings = {"literal": F.upper(spaced), "template": _with_placeholders(spaced, common_words)}
     split = {name: F.when(spaced != "", F.split(F.ltrim(reading), " ")) for name, reading in readings.items()}
     return tokens.withColumns(split).drop("text", "spaced")
 
 
+def _spaced_tokens(text: Column) -> Column:
+    """Every token after one space. A tab takes the place of a second space, so that a plain run ends there."""
+    singly_spaced = F.replace(text, F.lit("  "), F.lit(" \t"))
+    return F.concat_ws(" ", F.lit(""), matches(singly_spaced, f"{PLAIN_RUN}|{TOKEN}"))
+
+
 def _with_placeholders(spaced: Column, common_words: Sequence[str]) -> Column:
-    name = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(map(re.escape, common_words))})(?![^ ]))[^ ]++"
+    name = rf" (?=\p{{Lu}}\p{{Ll}})(?!{_any_token(common_words)})[^ ]++"
     named = F.lower(F.regexp_replace(spaced, name, f" {NAME}"))
-    numbered = F.regexp_replace(named, rf" (?:\p{{N}}[^ ]*+|(?:{NUMBER_WORDS})(?![^ ]))", f" {NUMBER}")
-    return F.regexp_replace(numbered, rf" (?:[%$€£]|(?<={NUMBER} )(?:{UNITS})(?![^ ]))", f" {UNIT}")
+    numbered = F.regexp_replace(named, rf" (?:\p{{N}}[^ ]*+|{_any_token(NUMBER_WORDS.split('|'))})", f" {NUMBER}")
+    measured = F.regexp_replace(numbered, f"{NUMBER} (?:{UNITS})(?![^ ])", f"{NUMBER} {UNIT}")
+    return F.regexp_replace(measured, " [%$€£]", f" {UNIT}")
+
+
+def _any_token(words: Iterable[str]) -> str:
+    """A pattern for a token that is one of the words. They are grouped by initial, so that few are tried."""
+    groups = groupby(sorted(words), lambda word: word[:1])
+    branches = (f"{re.escape(first)}(?:{'|'.join(re.escape(word[1:]) for word in some)})" for first, some in groups)
+    return f"(?:{'|'.join(branches)})(?![^ ])"
