@@ -10,8 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 6 * 2**20
-# With a slice's new words this stays under a million strings, at which Arrow's hash table grows fourfold.
-MEMO_BYTES = 7 * 2**20
 _KEPT: dict[Hashable, Any] = {}
 
 
@@ -54,26 +52,3 @@ def kept_in_worker(make: Callable[[Any], Any], argument: Hashable) -> Any:
         release_memory()
         _KEPT[make, argument] = make(argument)
     return _KEPT[make, argument]
-
-
-class Memo:
-    """A function of short strings that is computed once per distinct string and then gathered in bulk.
-
-    It remembers the strings that it met first, which in running text include the frequent ones, up to
-    ``limit`` bytes. Others are computed again in each batch, so the limit never changes a result.
-    """
-
-    def __init__(self, compute: Callable[[list[str]], pa.Array], limit: int = MEMO_BYTES) -> None:
-        self._compute, self._limit = compute, limit
-        self._keys, self._values = pa.array([], pa.large_string()), compute([])
-
-    def __call__(self, strings: pa.Array) -> pa.Array:
-        known = len(self._keys)
-        coded = pa.concat_arrays([self._keys, strings.cast(pa.large_string())]).dictionary_encode()
-        release_memory()
-        keys = coded.dictionary
-        fresh = (self._compute(keys[first : first + 20_000].to_pylist()) for first in range(known, len(keys), 20_000))
-        values = pa.concat_arrays([self._values, *fresh])
-        kept = np.searchsorted(utf8_bytes(keys)[1], self._limit, side="right") - 1
-        self._keys, self._values = keys[:kept], values[:kept]
-        return values.take(coded.indices[known:])

@@ -49,23 +49,27 @@ def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return (_mix(runs) >> 64 - HASH_BITS).view(np.int64)
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, and the offsets between which each text's lie."""
-    in_word = np.zeros(len(data) + 2, bool)
-    in_word[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    continues = in_word[:-1] & in_word[1:]
-    continues[offsets] = False
-    starts, ends = np.flatnonzero(in_word[1:] & ~continues), np.flatnonzero(in_word[:-1] & ~continues)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """An unsigned hash of the bytes from each start to its end."""
     lengths = (ends - starts).astype(np.uint64)
-
-    eight_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     hashes, longer = lengths * GOLDEN, np.arange(len(starts))
     for done in range(0, SHORT_WORD_BYTES, 8):
         left = lengths[longer] - done
         hashes[longer] = _mix(hashes[longer] ^ eight_from[starts[longer] + done] << (8 - np.minimum(left, 8)) * 8)
         longer = longer[left > 8]
     hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(data[starts[n] : ends[n]]) for n in longer), np.uint64)
-    return hashes, starts.searchsorted(offsets)
+    return hashes
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and the offsets between which each text's lie."""
+    in_word = np.zeros(len(data) + 2, bool)
+    in_word[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    continues = in_word[:-1] & in_word[1:]
+    continues[offsets] = False
+    starts, ends = np.flatnonzero(in_word[1:] & ~continues), np.flatnonzero(in_word[:-1] & ~continues)
+    return span_hashes(data, starts, ends), starts.searchsorted(offsets)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

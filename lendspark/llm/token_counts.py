@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lendspark.llm.batches import Memo, bounded_slices, utf8_bytes
+from lendspark.llm.batches import bounded_slices, kept_in_worker, utf8_bytes
+from lendspark.llm.memo import WORD_SLICE_BYTES, Memo
 from lendspark.llm.text import whole_text
 from lendspark.workspace import ship_library
 
@@ -110,8 +111,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int, keep_tables: bool
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
-            tables = _counter(model.value).tables(batch["text"])
+        for batch in bounded_slices(batches, limit=WORD_SLICE_BYTES):
+            tables = kept_in_worker(PrefixCounter, model.value).tables(batch["text"])
             counts, bounds = tables.values.to_numpy(), tables.offsets.to_numpy().astype(np.int64)
             fit_ends = bounds[1:] - 1
             n_tokens = counts[fit_ends].astype(np.int64)
@@ -139,9 +140,3 @@ def tokens_in_prefix(prefix_counts: Column, n_chars: Column | int) -> Column:
 def longest_prefix(prefix_counts: Column, budget: Column | int) -> Column:
     """The most characters of a text that encode to at most ``budget`` tokens; null for a negative budget."""
     return F.array_max(F.transform(prefix_counts, lambda count, n_chars: F.when(count <= budget, n_chars)))
-
-
-@lru_cache(maxsize=1)
-def _counter(model: bytes) -> PrefixCounter:
-    """One counter per worker process, so that later tasks profit from its memo."""
-    return PrefixCounter(model)

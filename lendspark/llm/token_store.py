@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendspark.functions.running import sum_before
-from lendspark.llm.batches import Memo, bounded_slices, kept_in_worker, offsets_of
+from lendspark.llm.batches import bounded_slices, kept_in_worker, offsets_of
 from lendspark.llm.files import MANIFEST, create_file, deal_files, open_file, unused_folder
+from lendspark.llm.memo import WORD_SLICE_BYTES, Memo
 from lendspark.llm.seekable import TokenFileReader, TokenFileWriter
 from lendspark.llm.tables import ROW
 from lendspark.llm.text import whole_text
@@ -137,7 +138,7 @@ def _write_store(
         width = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
         documents = (
             Document(shard, doc_id, np.concatenate([ids, end]))
-            for batch in bounded_slices(batches)
+            for batch in bounded_slices(batches, limit=WORD_SLICE_BYTES)
             for shard, doc_id, ids in zip(*batch.select(PLACE).to_pydict().values(), encoder.encode(batch["text"]))
         )
         for shard, some in groupby(documents, attrgetter("shard")):

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.batches import Memo, bounded_slices, kept_in_worker, release_memory, utf8_bytes
+from lendspark.llm.batches import bounded_slices, kept_in_worker, release_memory, utf8_bytes
 from lendspark.llm.dictionaries import Dictionaries
+from lendspark.llm.memo import WORD_SLICE_BYTES, Memo
 from lendspark.llm.phrases import phrase_windows, train_phrases
 from lendspark.llm.sampling import Sample, labelled_sample
 from lendspark.llm.text import whole_text
@@ -138,8 +139,8 @@ class ToxicityModel:
         """The probability that a text column is toxic. It depends on the text alone, and is 0 for null or empty."""
 
         def score(texts: pa.Array) -> pa.Array:
-            parts = [self.probabilities(part["text"]) for part in bounded_slices([pa.record_batch({"text": texts})])]
-            return pa.array(np.concatenate([np.empty(0), *parts]))
+            parts = bounded_slices([pa.record_batch({"text": texts})], limit=WORD_SLICE_BYTES)
+            return pa.array(np.concatenate([np.empty(0), *(self.probabilities(part["text"]) for part in parts)]))
 
         ship_library(SparkSession.active())
         return F.arrow_udf(score, "double")(whole_text(text))

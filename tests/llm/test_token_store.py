@@ -13,7 +13,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lendspark.llm.batches import Memo
 from lendspark.llm.files import create_file, vocabulary_path
 from lendspark.llm.queries import STORE_TOKENIZER, token_files
 from lendspark.llm.seekable import DamagedFile, TokenFileReader, TokenFileWriter
@@ -51,12 +50,6 @@ def test_encoding_in_bulk_equals_the_library(name):
     check()
 
 
-def test_a_full_memo_still_answers():
-    memo = Memo(lambda words: pa.array(map(len, words), pa.int32()), limit=5)
-    for words in (["aa", "bbb", "cccc", "aa"], ["cccc", "", "bbb"], []):
-        assert memo(pa.array(words, pa.string())).to_pylist() == [len(word) for word in words]
-
-
 def test_any_zstandard_reader_gets_the_bare_ids():
     plain = zstandard.ZstdDecompressor().stream_reader(small_file(), read_across_frames=True).read()
     assert np.frombuffer(plain, "<u2").tolist() == sum(DOCUMENTS.values(), [])
