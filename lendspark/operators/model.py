@@ -1,4 +1,4 @@
-"""The rate model: MLlib's gradient-boosted regression trees over the five features.
+"""The rate model: gradient-boosted regression trees over the five features, as an MLlib pipeline.
 
 Boosting passes over its input once per tree level, 900 times for the standard model. But trees see
 only which bin each feature falls in, and under squared error the rows that share all five bins act
@@ -17,23 +17,21 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions import metrics
+from lendspark.operators.boosting import boost
 from lendspark.operators.features import FEATURES
 from lendspark.operators.quantiles import quantiles
 from lendspark.operators.series import descending, number_rows
-from lendspark.workspace import materialize, shuffle_partitions
+from lendspark.sources.tree_files import as_mllib_model
+from lendspark.workspace import materialize
 
 BINS = [f"{name}_bin" for name in FEATURES]
 VECTOR = "feature_vector"
 WEIGHT = "cell_rows"
 PREDICTION = "predicted_rate"
-# Below this many cells a boosting task costs more to start than to run.
-MIN_CELLS_PER_TASK = 40_000
-TREES_PER_CHECKPOINT = 10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -83,22 +81,20 @@ def fit(training: DataFrame, label: str, settings: TreeSettings = TreeSettings()
         return None
     binner = Bucketizer(splitsArray=_bin_edges(training, count, settings.bins), inputCols=FEATURES, outputCols=BINS)
     assembler = VectorAssembler(inputCols=BINS, outputCol=VECTOR)
-    tasks = math.ceil(min(count, settings.bins ** len(FEATURES)) / MIN_CELLS_PER_TASK)
-    cells = _cells(binner.transform(training), label, min(tasks, shuffle_partitions(training.sparkSession)))
-    trees = GBTRegressor(
+    cells = _cells(binner.transform(training), label)
+    grown = boost(cells, settings.bins, settings.trees, settings.learning_rate, settings.max_depth)
+    trees = as_mllib_model(
+        training.sparkSession,
+        grown,
+        len(FEATURES),
         featuresCol=VECTOR,
         labelCol=label,
         weightCol=WEIGHT,
         predictionCol=PREDICTION,
-        lossType="squared",
-        maxIter=settings.trees,
-        # MLlib fits each tree to twice the residual, so half the step gives the stated learning rate.
-        stepSize=settings.learning_rate / 2,
         maxDepth=settings.max_depth,
         maxBins=settings.bins,
         seed=settings.seed,
-        checkpointInterval=TREES_PER_CHECKPOINT,
-    ).fit(assembler.transform(cells))
+    )
     return RateModel(PipelineModel([binner, assembler, trees]), label, settings, count, dict(zip(columns, means)))
 
 
@@ -139,10 +135,10 @@ def _bin_edges(training: DataFrame, count: int, bins: int) -> list[list[float]]:
     return [[-math.inf, *(list(filter(math.isfinite, edges[name])) or [0.0]), math.inf] for name in FEATURES]
 
 
-def _cells(binned: DataFrame, label: str, tasks: int) -> DataFrame:
-    """One row per occupied cell, laid out by key and rounded so that no trace of the input's order remains."""
+def _cells(binned: DataFrame, label: str) -> DataFrame:
+    """One row per occupied cell, rounded so that no trace of the input's order remains."""
     # Bucketizer marks its output as unordered categories. Without that metadata, trees split by order.
     cells = binned.groupBy(*(F.col(name).cast("int").alias(name, metadata={}) for name in BINS)).agg(
         F.avg(label).cast("float").alias(label), F.count("*").alias(WEIGHT)
     )
-    return materialize(cells.repartition(tasks, *BINS).sortWithinPartitions(*BINS))
+    return materialize(cells)

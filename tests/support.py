@@ -9,6 +9,7 @@ from importlib.util import find_spec
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -97,6 +98,19 @@ def run_sql(folder, sql):
         return pa.table(connection.sql(sql))
 
 
+@contextmanager
+def jobs_started(spark):
+    """Gives a list that, after the block, holds the ids of the Spark jobs that the block started."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def stated_sql(job):
     """The SQL that stands beside a job under its name, or None."""
     module = f"{job.__module__}_sql"
