@@ -1,12 +1,18 @@
-"""Exact quantiles of any number of rows, from a count per distinct value."""
+"""Exact quantiles of any number of rows: a count per range of values, then per value in the ranges that matter."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendspark.functions.rolling import so_far
 from lendspark.functions.running import running_sum
 from lendspark.operators.series import Series
+from lendspark.workspace import materialize
+
+RANGES_PER_DOUBLING = 256
+# No double but zero is as small as two to this power.
+LEAST_EXPONENT = -1075
 
 
 def quantiles(values: DataFrame, count: int, band: Callable[[Column], Column]) -> dict[str, list[float]]:
@@ -15,8 +21,21 @@ def quantiles(values: DataFrame, count: int, band: Callable[[Column], Column]) -
     ``band`` maps a share of the rows to a whole number that never falls as the share rises, such as
     ``floor(4 * share)`` for the quartiles and the maximum. At most one value per band is collected.
     """
-    counts = values.unpivot([], values.columns, "name", "value").groupBy("name", "value").count()
-    ranked = Series.of(counts, ["name"], ["value"]).running(through=running_sum("count")).rows
-    begins_band = band(F.col("through") / count) > band((F.col("through") - F.col("count")) / count)
-    found = ranked.where(begins_band).select("name", "value").collect()
+    before = F.col("through") - F.col("count")
+    begins_band = band(F.col("through") / count) > band(before / count)
+    placed = values.unpivot([], values.columns, "name", "value").withColumn("range", _range_of(F.col("value")))
+    through_range = F.sum("count").over(so_far(Window.partitionBy("name").orderBy("range")))
+    ranges = placed.groupBy("name", "range").count().withColumn("through", through_range)
+    deciding = materialize(ranges.where(begins_band).select("name", "range", before.alias("below")))
+
+    counts = placed.join(F.broadcast(deciding), ["name", "range"]).groupBy("name", "below", "value").count()
+    ranked = Series.of(counts, ["name", "below"], ["value"]).running(within=running_sum("count")).rows
+    firsts = ranked.withColumn("through", F.col("below") + F.col("within")).where(begins_band)
+    found = firsts.select("name", "value").collect()
     return {column: sorted(value for name, value in found if name == column) for column in values.columns}
+
+
+def _range_of(value: Column) -> Column:
+    """A number that never falls as the value rises. All doubles together have about a million of them."""
+    magnitude = F.rint((F.log2(F.abs(value)) - LEAST_EXPONENT) * RANGES_PER_DOUBLING)
+    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
