@@ -116,15 +116,13 @@ def boost(cells: DataFrame, bins: int, trees: int, learning_rate: float, max_dep
     Bins count from 0 and stay below ``bins``. As in MLlib, the first tree fits the label and is not shrunk.
     """
     spark, features = cells.sparkSession, cells.columns[:-2]
-    ship_library(spark)
     tasks = math.ceil(cells.count() / int(spark.conf.get(MAX_TASK_CELLS, str(DEFAULT_MAX_TASK_CELLS))))
     if tasks > 1:
         cores = spark.sparkContext.defaultParallelism
         tasks = cores * math.ceil(tasks / cores)
     # This order owes nothing to the input's. It also scatters each bin's cells, so that additions need not wait in line.
     ordered = cells.repartition(tasks, *features).sortWithinPartitions(F.xxhash64(*features), *features)
-    packed = ordered.mapInArrow(lambda batches: _pack(batches, bins), "block binary")
-    blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+    blocks = _blocks(ordered, bins)
 
     def grow(measure: Measure) -> list[Tree]:
         grown: list[Tree] = []
@@ -141,6 +139,20 @@ def boost(cells: DataFrame, bins: int, trees: int, learning_rate: float, max_dep
         cached.blocks.unpersist()
 
 
+def squared_errors(cells: DataFrame, bins: int, trees: Sequence[Tree]) -> list[float]:
+    """The weighted sum of squared errors over cells as ``boost`` takes them, after each tree, from one pass."""
+
+    def errors(block: Block) -> np.ndarray:
+        weights, residuals = block.sums.real.copy(), block.sums.imag / block.sums.real
+        found = np.empty(len(trees))
+        for place, tree in enumerate(trees):
+            residuals -= tree.predict(block.bins)
+            found[place] = np.einsum("i,i,i", weights, residuals, residuals)
+        return found
+
+    return _blocks(cells, bins).map(errors).fold(np.zeros(len(trees)), np.add).tolist()
+
+
 class _TaskCells:
     """The blocks of one task."""
 
@@ -186,6 +198,12 @@ class _CachedCells:
         return sum(self.blocks.mapPartitions(measure).collect())
 
 
+def _blocks(cells: DataFrame, width: int) -> RDD:
+    ship_library(cells.sparkSession)
+    packed = cells.mapInArrow(lambda batches: _pack(batches, width), "block binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
+
+
 def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     if not (received := list(batches)):
         return

@@ -9,7 +9,7 @@ into such *cells* first. There are at most ``bins ** 5`` of them, however many r
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.functions import metrics
-from lendspark.operators.boosting import boost
+from lendspark.operators.boosting import Tree, boost, squared_errors
 from lendspark.operators.features import FEATURES
 from lendspark.operators.quantiles import quantiles
 from lendspark.operators.series import descending, number_rows
@@ -31,6 +31,7 @@ from lendspark.workspace import materialize
 BINS = [f"{name}_bin" for name in FEATURES]
 VECTOR = "feature_vector"
 WEIGHT = "cell_rows"
+VARIANCE = "cell_variance"
 PREDICTION = "predicted_rate"
 
 Item = TypeVar("Item")
@@ -73,29 +74,70 @@ class RateModel:
 Scorer = RateModel | Transformer
 
 
+@dataclass(frozen=True)
+class TrainingCells:
+    """Training rows aggregated into cells, on which any number of models with the same bins can be grown."""
+
+    cells: DataFrame
+    binner: Bucketizer
+    label: str
+    bins: int
+    rows: int
+    means: dict[str, float]
+
+    @classmethod
+    def of(cls, training: DataFrame, label: str, bins: int) -> TrainingCells | None:
+        """Bin and aggregate all training rows; None if there are none."""
+        columns = [*FEATURES, label]
+        count, *means = training.agg(F.count("*"), *map(F.avg, columns)).first()
+        if count == 0:
+            return None
+        binner = Bucketizer(splitsArray=_bin_edges(training, count, bins), inputCols=FEATURES, outputCols=BINS)
+        return cls(_cells(binner.transform(training), label), binner, label, bins, count, dict(zip(columns, means)))
+
+    def cells_of(self, rows: DataFrame) -> DataFrame:
+        """Other labelled rows, aggregated by the same bins."""
+        return _cells(self.binner.transform(rows), self.label)
+
+    def grow(self, settings: TreeSettings) -> list[Tree]:
+        """Boost on the cells, with labels rounded so that no trace of the input's order remains."""
+        rounded = self.cells.select(*BINS, F.col(self.label).cast("float"), WEIGHT)
+        return boost(rounded, self.bins, settings.trees, settings.learning_rate, settings.max_depth)
+
+    def model(self, trees: Sequence[Tree], settings: TreeSettings) -> RateModel:
+        """The model of the first ``settings.trees`` trees."""
+        ensemble = as_mllib_model(
+            self.cells.sparkSession,
+            trees[: settings.trees],
+            len(FEATURES),
+            featuresCol=VECTOR,
+            labelCol=self.label,
+            weightCol=WEIGHT,
+            predictionCol=PREDICTION,
+            maxIter=settings.trees,
+            # MLlib fits each tree to twice the residual, so its step is half the learning rate.
+            stepSize=settings.learning_rate / 2,
+            maxDepth=settings.max_depth,
+            maxBins=self.bins,
+            seed=settings.seed,
+        )
+        pipeline = PipelineModel([self.binner, VectorAssembler(inputCols=BINS, outputCol=VECTOR), ensemble])
+        return RateModel(pipeline, self.label, settings, self.rows, self.means)
+
+    def rmse_by_tree_count(self, trees: Sequence[Tree], cells: DataFrame) -> dict[int, float]:
+        """The error of the first 1, 2, ... trees alone over the rows of some cells. Each is a model in its own right.
+
+        A cell's rows share their prediction, so their mean squared error is their mean label's plus their variance.
+        """
+        rows, within = cells.agg(F.sum(WEIGHT), F.sum(F.col(WEIGHT) * F.col(VARIANCE))).first()
+        between = squared_errors(cells.select(*BINS, self.label, WEIGHT), self.bins, trees)
+        return {count: math.sqrt((error + within) / rows) for count, error in enumerate(between, start=1)}
+
+
 def fit(training: DataFrame, label: str, settings: TreeSettings = TreeSettings()) -> RateModel | None:
     """Fit one model for all tickers; None if there are no training rows. Their order does not affect it."""
-    columns = [*FEATURES, label]
-    count, *means = training.agg(F.count("*"), *map(F.avg, columns)).first()
-    if count == 0:
-        return None
-    binner = Bucketizer(splitsArray=_bin_edges(training, count, settings.bins), inputCols=FEATURES, outputCols=BINS)
-    assembler = VectorAssembler(inputCols=BINS, outputCol=VECTOR)
-    cells = _cells(binner.transform(training), label)
-    grown = boost(cells, settings.bins, settings.trees, settings.learning_rate, settings.max_depth)
-    trees = as_mllib_model(
-        training.sparkSession,
-        grown,
-        len(FEATURES),
-        featuresCol=VECTOR,
-        labelCol=label,
-        weightCol=WEIGHT,
-        predictionCol=PREDICTION,
-        maxDepth=settings.max_depth,
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )
-    return RateModel(PipelineModel([binner, assembler, trees]), label, settings, count, dict(zip(columns, means)))
+    cells = TrainingCells.of(training, label, settings.bins)
+    return cells and cells.model(cells.grow(settings), settings)
 
 
 def score(model: Scorer | None, features: DataFrame) -> DataFrame:
@@ -136,9 +178,8 @@ def _bin_edges(training: DataFrame, count: int, bins: int) -> list[list[float]]:
 
 
 def _cells(binned: DataFrame, label: str) -> DataFrame:
-    """One row per occupied cell, rounded so that no trace of the input's order remains."""
-    # Bucketizer marks its output as unordered categories. Without that metadata, trees split by order.
-    cells = binned.groupBy(*(F.col(name).cast("int").alias(name, metadata={}) for name in BINS)).agg(
-        F.avg(label).cast("float").alias(label), F.count("*").alias(WEIGHT)
+    """One row per occupied cell, with the mean, count and variance of its rows' labels."""
+    cells = binned.groupBy(*(F.col(name).cast("int").alias(name) for name in BINS)).agg(
+        F.avg(label).alias(label), F.count("*").alias(WEIGHT), F.var_pop(label).alias(VARIANCE)
     )
     return materialize(cells)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions import metrics
+from lendspark.operators.boosting import Tree
 from lendspark.operators.calendar import Calendar
-from lendspark.operators.model import RateModel, TreeSettings, fit, score, side_by_side
+from lendspark.operators.model import RateModel, TrainingCells, TreeSettings, fit, score, side_by_side
 from lendspark.workspace import materialize
 
 LABEL = "next_rate"
@@ -62,23 +63,24 @@ def tune(
 ) -> tuple[DataFrame, RateModel | None]:
     """Score every pair of a depth and a number of trees. Returns the grid and the best model.
 
-    A shorter ensemble is the start of a longer one, so one fit per depth scores all its lengths.
+    A shorter ensemble is the start of a longer one, so one fit per depth gives all its lengths.
+    The rows are binned once for all depths.
     """
     spark = train.sparkSession
     if train.isEmpty() or test.isEmpty():
         return spark.createDataFrame([], GRID_SCHEMA), None
 
-    def grow(depth: int, trees: int) -> RateModel:
-        return fit(train, LABEL, replace(settings, max_depth=depth, trees=trees))
+    training = TrainingCells.of(train, LABEL, settings.bins)
+    sides = training.cells, training.cells_of(test)
 
-    def try_depth(depth: int) -> dict[Trial, RateModel]:
-        longest = grow(depth, max(tree_counts))
-        train_rmse, test_rmse = longest.rmse_by_tree_count(train), longest.rmse_by_tree_count(test)
+    def try_depth(depth: int) -> dict[Trial, list[Tree]]:
+        longest = training.grow(replace(settings, max_depth=depth, trees=max(tree_counts)))
+        train_rmse, test_rmse = (training.rmse_by_tree_count(longest, cells) for cells in sides)
         return {Trial(test_rmse[trees], trees, depth, train_rmse[trees]): longest for trees in tree_counts}
 
     trials = reduce(or_, side_by_side(spark, try_depth, depths))
     best = min(trials)
-    model = trials[best] if best.trees == max(tree_counts) else grow(best.max_depth, best.trees)
+    model = training.model(trials[best], replace(settings, max_depth=best.max_depth, trees=best.trees))
 
     test_rows, mean_rmse = test.agg(F.count("*"), metrics.rmse(LABEL, F.lit(model.train_means[LABEL]))).first()
     shared = {"train_rows": model.train_rows, "test_rows": test_rows, "mean_rmse": mean_rmse}
