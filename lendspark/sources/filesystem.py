@@ -55,6 +55,11 @@ class FileSystem:
         """The path with its scheme and host, so that it means the same on every machine."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; None if only Hadoop can reach it."""
+        uri = self._files.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(path))

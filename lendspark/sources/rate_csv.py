@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.sources.csv_lines import CsvFiles, cell, column_number, parse_number
-from lendspark.workspace import shuffle_partitions, spread
+from lendspark.sources.keyed_csv import write_csv_per_key
+from lendspark.workspace import listing_in_batches, shuffle_partitions, spread
 
 # The columns of the two files, with their header names.
 RATE_HEADER = {"bar_date": "Date", "ticker": "Ticker", "borrow_rate": "SyntheticBorrowRate"}
@@ -103,7 +104,7 @@ def _write_sorted(rows: DataFrame, header: Mapping[str, str], order: str, folder
 
 def _write(ordered: DataFrame, header: Mapping[str, str], folder: str, per: Sequence[str]) -> None:
     named = ordered.select(*per, *(F.col(column).alias(name) for column, name in header.items()))
-    named.write.options(**DIALECT).partitionBy(*per).csv(folder)
+    write_csv_per_key(named, folder, per, **DIALECT)
 
 
 def _read(
@@ -118,7 +119,10 @@ def _read(
     reader = spark.read.schema(schema).options(**DIALECT, mode="FAILFAST", enforceSchema=False)
     if line_breaks_in_cells:
         reader = reader.options(multiLine=True, lineSep="\n")
-    rows = reader.csv(path)
+    with listing_in_batches(spark):
+        rows = reader.csv(path)
+    if per:
+        rows = rows.coalesce(shuffle_partitions(spark))
     if unexpected := set(rows.columns) - {*header.values(), *per}:
         raise ValueError(f"{path} holds separate files for each {', '.join(unexpected)}; name one of its subfolders")
     return rows.select(*per, *(F.col(name).alias(column) for column, name in header.items())).fillna({"ticker": ""})
