@@ -16,7 +16,7 @@ from lendspark.functions.numeric import finite
 from lendspark.functions.rolling import so_far
 from lendspark.sources.paths import current_path
 from lendspark.sources.tables import arriving_files
-from lendspark.workspace import listing_in_batches, spread
+from lendspark.workspace import listing_in_batches, shuffle_partitions, spread
 
 DATE_COLUMN = "Date"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -90,9 +90,10 @@ class CsvFiles:
         scanned = text.select(
             _file_id(),
             F.col("_metadata.file_block_start").alias("piece"),
-            F.monotonically_increasing_id().alias("arrival"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         )
+        # Spark starts a task for every few files, however small, and each would write to every shuffle partition.
+        scanned = scanned.coalesce(shuffle_partitions(spark)).withColumn("arrival", F.monotonically_increasing_id())
         scanned = spread(scanned, *PIECE)
         place = F.row_number().over(Window.partitionBy(*PIECE).orderBy("arrival"))
         through_piece = so_far(Window.partitionBy("file_id").orderBy("piece"))

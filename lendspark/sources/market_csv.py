@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendspark.operators.series import Series
 from lendspark.sources.csv_lines import DATE_COLUMN, CsvFiles, cell, parse_number
+from lendspark.sources.keyed_csv import write_csv_per_key
 from lendspark.workspace import materialize, spread
 
 CLOSE_SUFFIX = "_Close"
@@ -85,15 +86,9 @@ def market_lines(columns: DataFrame, bars: DataFrame) -> DataFrame:
 
 def write_market_files(lines: DataFrame, folder: str) -> None:
     """Write ``market_lines`` as one file per request, under ``folder/request_id=<id>``."""
+    ordered = spread(lines, REQUEST).sortWithinPartitions(REQUEST, F.col("bar_date").asc_nulls_first())
     # Each line goes out as one cell. It never holds this separator, so the writer leaves it as it is.
-    (
-        spread(lines, "request_id")
-        .sortWithinPartitions("request_id", F.col("bar_date").asc_nulls_first())
-        .drop("bar_date")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("request_id")
-        .csv(folder, sep="\r", lineSep="\n", escapeQuotes=False)
-    )
+    write_csv_per_key(ordered.drop("bar_date"), folder, [REQUEST], sep="\r", lineSep="\n", escapeQuotes=False)
 
 
 def read_exported_files(spark: SparkSession, folder: str) -> DataFrame:
