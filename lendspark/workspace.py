@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
@@ -14,6 +15,8 @@ from lendspark.sources.filesystem import FileSystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 LIBRARY_ARCHIVE = "lendspark-library.zip"
+# Spark refuses a second archive of the same name, which jobs that run side by side could otherwise add.
+_SHIPPING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,16 +43,17 @@ def fresh_folder(spark: SparkSession) -> str:
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this package even if only the submitting machine has it. Done once per session."""
     package, context = Path(__file__).parent, spark.sparkContext
-    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{fresh_folder(spark)}/{LIBRARY_ARCHIVE}"
-    files = FileSystem(spark, path)
-    files.create_atomically(path, content.getvalue())
-    context.addPyFile(files.address(path))
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{fresh_folder(spark)}/{LIBRARY_ARCHIVE}"
+        files = FileSystem(spark, path)
+        files.create_atomically(path, content.getvalue())
+        context.addPyFile(files.address(path))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,6 +9,7 @@ from tests.support import jobs_started
 # Each job, and the option that gives it a place without a saved model.
 TRAINING_JOBS = {
     "feature_importance": "model_dir",
+    "walk_forward_validation": "output_dir",
 }
 
 
