@@ -10,6 +10,7 @@ from tests.support import jobs_started
 TRAINING_JOBS = {
     "feature_importance": "model_dir",
     "walk_forward_validation": "output_dir",
+    "forecast_and_allocate_books": "model_dir",
 }
 
 
