@@ -12,6 +12,7 @@ TRAINING_JOBS = {
     "walk_forward_validation": "output_dir",
     "forecast_and_allocate_books": "model_dir",
     "prediction_attributions": "model_dir",
+    "stream_allocations": "model_dir",
 }
 
 
