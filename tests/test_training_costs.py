@@ -13,6 +13,7 @@ TRAINING_JOBS = {
     "forecast_and_allocate_books": "model_dir",
     "prediction_attributions": "model_dir",
     "stream_allocations": "model_dir",
+    "model_roundtrip": "model_dir",
 }
 
 
