@@ -14,6 +14,7 @@ TRAINING_JOBS = {
     "prediction_attributions": "model_dir",
     "stream_allocations": "model_dir",
     "model_roundtrip": "model_dir",
+    "bars_to_allocations": "output_dir",
 }
 
 
