@@ -15,6 +15,7 @@ TRAINING_JOBS = {
     "stream_allocations": "model_dir",
     "model_roundtrip": "model_dir",
     "bars_to_allocations": "output_dir",
+    "score_rate_history": "model_dir",
 }
 
 
