@@ -17,6 +17,7 @@ TRAINING_JOBS = {
     "bars_to_allocations": "output_dir",
     "score_rate_history": "model_dir",
     "next_day_rate_model": "model_dir",
+    "forecast_and_allocate": "model_dir",
 }
 
 
