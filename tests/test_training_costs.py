@@ -16,6 +16,7 @@ TRAINING_JOBS = {
     "model_roundtrip": "model_dir",
     "bars_to_allocations": "output_dir",
     "score_rate_history": "model_dir",
+    "train_rate_model": "model_dir",
     "next_day_rate_model": "model_dir",
     "forecast_and_allocate": "model_dir",
 }
