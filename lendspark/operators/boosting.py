@@ -91,7 +91,8 @@ class Block(NamedTuple):
 
     def histogram(self, path: Sequence[Side], width: int) -> np.ndarray:
         """Of the cells in one node, the sums by feature, then weight or residual, then bin."""
-        bins, sums = self
+        # An unpickled array has its own copy of the dtype, which sends ``np.add.at`` down a far slower path.
+        bins, sums = self.bins, self.sums.view(complex)
         if path:
             sides = [(bins[side.feature] > int(side.threshold)) == side.is_above for side in path]
             inside = np.flatnonzero(np.logical_and.reduce(sides))
