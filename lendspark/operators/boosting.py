@@ -1,9 +1,10 @@
 """Gradient boosting under squared error over weighted cells of binned features.
 
 A node's best split follows from its *histogram*: the weight and the summed residual in each bin of
-each feature. The cells stay on the executors as arrays, and each tree level is one pass without a
-shuffle that adds up the tasks' histograms. Cells that are few enough for one task need no adding
-up, so that task goes from level to level by itself.
+each feature. The cells stay on the executors as arrays, and a pass without a shuffle adds up the
+tasks' histograms. Most trees need one pass for their first three levels, and one for each further
+level. Cells that are few enough for one task need no adding up, so that task goes from level to
+level by itself.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendspark.operators.pair_tables import PairTables, draw_probes, pair_sums
 from lendspark.workspace import ship_library
 
 MAX_TASK_CELLS = "spark.lendspark.maxTaskCells"
-# About 40 MB of arrays. On fewer cells, a job for each level takes longer to start than to run.
+# About 40 MB of arrays. On fewer cells, a job for each tree takes longer to start than to run.
 DEFAULT_MAX_TASK_CELLS = 2_000_000
 # The arrays of so many cells stay in the processor's cache.
 BLOCK_CELLS = 50_000
@@ -31,6 +33,12 @@ TREES_PER_CACHE = 5
 TREES_PER_CHECKPOINT = 50
 # Gains this close differ by rounding only, and the first such split is taken.
 EQUAL_GAIN = 1 - 1e-10
+FORESEEN_LEVELS = 2
+PROBE_CELLS = 100_000
+# Larger pair tables cost more to send than the passes that they save.
+MAX_PAIR_ENTRIES = 2**16
+
+Result = TypeVar("Result")
 
 
 class Side(NamedTuple):
@@ -117,7 +125,8 @@ def boost(cells: DataFrame, bins: int, trees: int, learning_rate: float, max_dep
     Bins count from 0 and stay below ``bins``. As in MLlib, the first tree fits the label and is not shrunk.
     """
     spark, features = cells.sparkSession, cells.columns[:-2]
-    tasks = math.ceil(cells.count() / int(spark.conf.get(MAX_TASK_CELLS, str(DEFAULT_MAX_TASK_CELLS))))
+    count = cells.count()
+    tasks = math.ceil(count / int(spark.conf.get(MAX_TASK_CELLS, str(DEFAULT_MAX_TASK_CELLS))))
     if tasks > 1:
         cores = spark.sparkContext.defaultParallelism
         tasks = cores * math.ceil(tasks / cores)
@@ -135,7 +144,8 @@ def boost(cells: DataFrame, bins: int, trees: int, learning_rate: float, max_dep
         return blocks.mapPartitions(lambda own: grow(_TaskCells(own, bins).measure)).collect()
     cached = _CachedCells(blocks, bins)
     try:
-        return grow(cached.measure)
+        foresees = max_depth > 1 and 0 < math.comb(len(features), 2) * bins**2 <= MAX_PAIR_ENTRIES
+        return grow(_Lookahead(cached, count, max_depth).measure if foresees else cached.measure)
     finally:
         cached.blocks.unpersist()
 
@@ -176,27 +186,91 @@ class _CachedCells:
         self.blocks, self.width, self.applied = blocks.persist(StorageLevel.MEMORY_AND_DISK), width, 0
 
     def measure(self, trees: Sequence[Tree], paths: Sequence[Sequence[Side]]) -> np.ndarray:
+        width = self.width
+        return sum(self.each_task(trees, lambda blocks: _TaskCells(blocks, width).measure([], paths)))
+
+    def measure_with_pairs(self, trees: Sequence[Tree], paths: Sequence[Sequence[Side]]) -> list[np.ndarray]:
+        """The histograms, and from the same pass the residuals of the pair tables."""
+        width = self.width
+
+        def measure(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+            residuals = sum(pair_sums(block.bins, block.sums.imag, width) for block in blocks)
+            largest = np.finfo(np.float32).max
+            return _TaskCells(blocks, width).measure([], paths), residuals.clip(-largest, largest).astype(np.float32)
+
+        return [np.sum(parts, axis=0, dtype=float) for parts in zip(*self.each_task(trees, measure))]
+
+    def pair_tables(self, probe_share: float) -> PairTables:
+        """The tables before the first tree."""
+        width = self.width
+
+        def summarize(blocks: list[Block]) -> tuple[np.ndarray, ...]:
+            bins, sums = (np.concatenate(parts, axis=-1) for parts in zip(*blocks))
+            tables = (pair_sums(bins, values, width) for values in (sums.real, sums.imag))
+            return *tables, *draw_probes(bins, sums.real, probe_share)
+
+        weights, residuals, probes, probe_weights = zip(*self.each_task([], summarize))
+        return PairTables(sum(weights), sum(residuals), np.hstack(probes), np.hstack(probe_weights))
+
+    def each_task(self, trees: Sequence[Tree], work: Callable[[list[Block]], Result]) -> list[Result]:
+        """One pass: the result of ``work`` for each task that has blocks, as the trees leave them."""
         earlier, pending = self.blocks, trees[self.applied :]
         if len(pending) < TREES_PER_CACHE:
-            return self._sum(pending, paths)
+            return self._collect(pending, work)
         self.blocks = earlier.map(lambda block: block.after(pending)).persist(StorageLevel.MEMORY_AND_DISK)
         self.applied = len(trees)
         if self.applied % TREES_PER_CHECKPOINT == 0:
             self.blocks.checkpoint()
         try:
-            return self._sum([], paths)
+            return self._collect([], work)
         finally:
             earlier.unpersist()
 
-    def _sum(self, pending: Sequence[Tree], paths: Sequence[Sequence[Side]]) -> np.ndarray:
-        width = self.width
-
-        def measure(blocks: Iterable[Block]) -> list[np.ndarray]:
+    def _collect(self, pending: Sequence[Tree], work: Callable[[list[Block]], Result]) -> list[Result]:
+        def run(blocks: Iterable[Block]) -> list[Result]:
             # A worker collects garbage after every task. Walking its imported modules would outlast the task itself.
             gc.freeze()
-            return [_TaskCells(blocks, width).measure(pending, paths)]
+            current = [block.after(pending) for block in blocks]
+            return [work(current)] if current else []
+
+        return self.blocks.mapPartitions(run).collect()
+
 
-        return sum(self.blocks.mapPartitions(measure).collect())
+class _Lookahead:
+    """Measures a tree's root together with the nodes that estimated residuals suggest for the next levels.
+
+    Every split and leaf still comes from exact histograms over all cells. A wrong guess only costs
+    the pass that a right one saves, and that pass renews the estimate.
+    """
+
+    def __init__(self, cells: _CachedCells, count: int, max_depth: int) -> None:
+        self.cells, self.levels = cells, min(max_depth - 1, FORESEEN_LEVELS)
+        self.estimate, self.exact_after = cells.pair_tables(PROBE_CELLS / count), 0
+        self.measured: dict[tuple[Side, ...], np.ndarray] = {}
+
+    def measure(self, trees: Sequence[Tree], paths: Sequence[tuple[Side, ...]]) -> np.ndarray:
+        level = len(paths[0])
+        if level == 0:
+            if trees:
+                self.estimate.subtract(trees[-1].predict(self.estimate.probes))
+            likely = self._likely_paths()
+            self.measured = dict(zip(likely, self.cells.measure(trees, likely)))
+        elif missed := [path for path in paths if path not in self.measured]:
+            if level <= self.levels and len(trees) > self.exact_after + 1:
+                histograms, self.estimate.residuals = self.cells.measure_with_pairs(trees, missed)
+                self.exact_after = len(trees)
+            else:
+                histograms = self.cells.measure(trees, missed)
+            self.measured.update(zip(missed, histograms))
+        return np.array([self.measured[path] for path in paths])
+
+    def _likely_paths(self) -> list[tuple[Side, ...]]:
+        def estimate(trees: Sequence[Tree], paths: Sequence[Sequence[Side]]) -> np.ndarray:
+            return np.array([self.estimate.histogram(*(path[0] if path else ())) for path in paths])
+
+        nodes = _grow_nodes(estimate, [], self.levels)
+        parents = [number for number, node in nodes.items() if node.feature is not None]
+        return [(), *(_path(nodes, _lighter_child(nodes, number)) for number in parents)]
 
 
 def _blocks(cells: DataFrame, width: int) -> RDD:
@@ -229,7 +303,7 @@ def _grow_nodes(measure: Measure, earlier: Sequence[Tree], max_depth: int) -> di
                 below, above = map(_leaf, np.split(histogram[feature], [int(threshold) + 1], axis=1))
                 nodes[number] = nodes[number]._replace(feature=feature, threshold=threshold, gain=gain)
                 nodes[2 * number], nodes[2 * number + 1] = below, above
-                lighter.append(2 * number + (above.weight < below.weight))
+                lighter.append(_lighter_child(nodes, number))
         if depth == max_depth or not lighter:
             break
         measured = dict(zip(lighter, measure(earlier, [_path(nodes, child) for child in lighter])))
@@ -237,11 +311,15 @@ def _grow_nodes(measure: Measure, earlier: Sequence[Tree], max_depth: int) -> di
     return nodes
 
 
-def _path(nodes: dict[int, Node], number: int) -> list[Side]:
+def _lighter_child(nodes: dict[int, Node], number: int) -> int:
+    return 2 * number + (nodes[2 * number + 1].weight < nodes[2 * number].weight)
+
+
+def _path(nodes: dict[int, Node], number: int) -> tuple[Side, ...]:
     if number == 1:
-        return []
+        return ()
     parent = nodes[number // 2]
-    return [*_path(nodes, number // 2), Side(parent.feature, parent.threshold, number % 2 == 1)]
+    return *_path(nodes, number // 2), Side(parent.feature, parent.threshold, number % 2 == 1)
 
 
 def _leaf(sums: np.ndarray) -> Node:
