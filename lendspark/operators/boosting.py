@@ -18,7 +18,7 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.operators.pair_tables import PairTables, draw_probes, pair_sums
@@ -27,6 +27,8 @@ from lendspark.workspace import ship_library
 MAX_TASK_CELLS = "spark.lendspark.maxTaskCells"
 # About 40 MB of arrays. On fewer cells, a job for each tree takes longer to start than to run.
 DEFAULT_MAX_TASK_CELLS = 2_000_000
+# Every task sends its histograms to the driver, so idle cores get work only while tasks stay this full.
+LEAST_TASK_FILL = 0.25
 # The arrays of so many cells stay in the processor's cache.
 BLOCK_CELLS = 50_000
 TREES_PER_CACHE = 5
@@ -126,10 +128,7 @@ def boost(cells: DataFrame, bins: int, trees: int, learning_rate: float, max_dep
     """
     spark, features = cells.sparkSession, cells.columns[:-2]
     count = cells.count()
-    tasks = math.ceil(count / int(spark.conf.get(MAX_TASK_CELLS, str(DEFAULT_MAX_TASK_CELLS))))
-    if tasks > 1:
-        cores = spark.sparkContext.defaultParallelism
-        tasks = cores * math.ceil(tasks / cores)
+    tasks = _task_count(spark, count)
     # This order owes nothing to the input's. It also scatters each bin's cells, so that additions need not wait in line.
     ordered = cells.repartition(tasks, *features).sortWithinPartitions(F.xxhash64(*features), *features)
     blocks = _blocks(ordered, bins)
@@ -273,6 +272,14 @@ class _Lookahead:
         return [(), *(_path(nodes, _lighter_child(nodes, number)) for number in parents)]
 
 
+def _task_count(spark: SparkSession, cells: int) -> int:
+    full_tasks = cells / int(spark.conf.get(MAX_TASK_CELLS, str(DEFAULT_MAX_TASK_CELLS)))
+    if full_tasks <= 1:
+        return 1
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * math.ceil(full_tasks / cores), math.floor(full_tasks / LEAST_TASK_FILL))
+
+
 def _blocks(cells: DataFrame, width: int) -> RDD:
     ship_library(cells.sparkSession)
     packed = cells.mapInArrow(lambda batches: _pack(batches, width), "block binary")
