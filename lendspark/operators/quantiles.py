@@ -1,41 +1,61 @@
 """Exact quantiles of any number of rows: a count per range of values, then per value in the ranges that matter."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.rolling import so_far
 from lendspark.functions.running import running_sum
 from lendspark.operators.series import Series
-from lendspark.workspace import materialize
+from lendspark.workspace import materialize, ship_library
 
-RANGES_PER_DOUBLING = 256
-# No double but zero is as small as two to this power.
-LEAST_EXPONENT = -1075
+# A range ignores this many of a double's 52 fraction bits, which leaves 256 ranges per doubling.
+IGNORED_BITS = 44
+BATCHES_PER_COUNT = 25
 
 
 def quantiles(values: DataFrame, count: int, band: Callable[[Column], Column]) -> dict[str, list[float]]:
-    """Per column of a table with ``count`` rows and no nulls, the ascending values at which a new band begins.
+    """Per column of a table with ``count`` rows of floats and no nulls, the ascending values at which a band begins.
 
     ``band`` maps a share of the rows to a whole number that never falls as the share rises, such as
     ``floor(4 * share)`` for the quartiles and the maximum. At most one value per band is collected.
     """
     before = F.col("through") - F.col("count")
     begins_band = band(F.col("through") / count) > band(before / count)
-    placed = values.unpivot([], values.columns, "name", "value").withColumn("range", _range_of(F.col("value")))
     through_range = F.sum("count").over(so_far(Window.partitionBy("name").orderBy("range")))
-    ranges = placed.groupBy("name", "range").count().withColumn("through", through_range)
+    ranges = _counts(values, lambda name, column: _range_of(column)).withColumn("through", through_range)
     deciding = materialize(ranges.where(begins_band).select("name", "range", before.alias("below")))
+    wanted = deciding.collect()
 
-    counts = placed.join(F.broadcast(deciding), ["name", "range"]).groupBy("name", "below", "value").count()
+    def in_deciding_ranges(name: str, column: np.ndarray) -> np.ndarray:
+        return column[np.isin(_range_of(column), [row.range for row in wanted if row.name == name])]
+
+    counts = _counts(values, in_deciding_ranges).join(F.broadcast(deciding), ["name", "range"])
     ranked = Series.of(counts, ["name", "below"], ["value"]).running(within=running_sum("count")).rows
     firsts = ranked.withColumn("through", F.col("below") + F.col("within")).where(begins_band)
     found = firsts.select("name", "value").collect()
     return {column: sorted(value for name, value in found if name == column) for column in values.columns}
 
 
-def _range_of(value: Column) -> Column:
+def _counts(values: DataFrame, pick: Callable[[str, np.ndarray], np.ndarray]) -> DataFrame:
+    """Per column ``name``, each ``value`` that ``pick`` gives for it, with its ``range`` and ``count``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.Table.from_batches, batched(batches, BATCHES_PER_COUNT)):
+            for name in rows.column_names:
+                found, counts = np.unique(pick(name, rows[name].to_numpy().astype(float)), return_counts=True)
+                names = pa.repeat(name, len(found))
+                yield pa.record_batch({"name": names, "range": _range_of(found), "value": found, "count": counts})
+
+    ship_library(values.sparkSession)
+    counted = values.mapInArrow(count, "name string, range double, value double, count bigint")
+    return counted.groupBy("name", "range", "value").agg(F.sum("count").alias("count"))
+
+
+def _range_of(values: np.ndarray) -> np.ndarray:
     """A number that never falls as the value rises. All doubles together have about a million of them."""
-    magnitude = F.rint((F.log2(F.abs(value)) - LEAST_EXPONENT) * RANGES_PER_DOUBLING)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+    return (values.view(np.int64) >> IGNORED_BITS << IGNORED_BITS).view(float)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendspark.operators.quantiles import quantiles
 from lendspark.operators.series import Series
+from lendspark.workspace import configured
 
 
 def test_only_values_near_a_quantile_are_ranked(spark):
@@ -19,3 +20,15 @@ def test_only_values_near_a_quantile_are_ranked(spark):
         found = quantiles(rows, len(values), lambda share: F.floor(16 * share))
     assert found == {"up": sorted({*values[1_023::1_024]}), "down": sorted({*np.sort(-values)[1_023::1_024]})}
     assert ranked.call_args.args[0].count() < len(values) / 10
+
+
+def test_values_are_counted_across_batches_without_a_row_for_each(spark, capsys):
+    rows = spark.range(2_000, numPartitions=2).selectExpr("float(id % 100) AS repeated", "float(-id / 8) AS falling")
+    with (
+        configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}),
+        patch.object(Series, "of", wraps=Series.of) as ranked,
+    ):
+        found = quantiles(rows, 2_000, lambda share: F.floor(2 * share))
+    assert found == {"repeated": [49, 99], "falling": [-125, 0]}
+    ranked.call_args.args[0].explain()
+    assert "Expand" not in capsys.readouterr().out
