@@ -14,6 +14,7 @@ from tests.support import day, deliver, deliver_bars, jobs_started, moment
 SETTINGS = model.TreeSettings(trees=12)
 TRAINING_JOBS = [
     "bars_to_allocations",
+    "score_rate_history",
 ]
 
 
