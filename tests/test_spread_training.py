@@ -15,6 +15,7 @@ SETTINGS = model.TreeSettings(trees=12)
 TRAINING_JOBS = [
     "bars_to_allocations",
     "score_rate_history",
+    "train_rate_model",
 ]
 
 
