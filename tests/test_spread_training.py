@@ -16,6 +16,7 @@ TRAINING_JOBS = [
     "bars_to_allocations",
     "score_rate_history",
     "train_rate_model",
+    "next_day_rate_model",
 ]
 
 
