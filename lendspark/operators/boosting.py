@@ -5,6 +5,9 @@ each feature. The cells stay on the executors as arrays, and a pass without a sh
 tasks' histograms. Most trees need one pass for their first three levels, and one for each further
 level. Cells that are few enough for one task need no adding up, so that task goes from level to
 level by itself.
+
+Shallow trees on many cells need no pass of their own. The tasks add the cells up once into tables of
+fixed size (``box_sums``), and every histogram is read from those.
 """
 
 from __future__ import annotations
@@ -18,12 +21,16 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lendspark.operators.box_sums import BoxSums, can_sum_boxes, summed_layers
 from lendspark.operators.pair_tables import PairTables, draw_probes, pair_sums
 from lendspark.workspace import ship_library
 
+MAX_SCANNED_CELLS = "spark.lendspark.maxScannedCells"
+# Up to here, scanning the cells for every tree is quicker than building and reading the tables.
+DEFAULT_MAX_SCANNED_CELLS = 500_000
 MAX_TASK_CELLS = "spark.lendspark.maxTaskCells"
 # About 40 MB of arrays. On fewer cells, a job for each tree takes longer to start than to run.
 DEFAULT_MAX_TASK_CELLS = 2_000_000
@@ -128,10 +135,6 @@ def boost(cells: DataFrame, bins: int, trees: int, learning_rate: float, max_dep
     """
     spark, features = cells.sparkSession, cells.columns[:-2]
     count = cells.count()
-    tasks = _task_count(spark, count)
-    # This order owes nothing to the input's. It also scatters each bin's cells, so that additions need not wait in line.
-    ordered = cells.repartition(tasks, *features).sortWithinPartitions(F.xxhash64(*features), *features)
-    blocks = _blocks(ordered, bins)
 
     def grow(measure: Measure) -> list[Tree]:
         grown: list[Tree] = []
@@ -139,6 +142,15 @@ def boost(cells: DataFrame, bins: int, trees: int, learning_rate: float, max_dep
             grown.append(Tree(learning_rate if grown else 1.0, _grow_nodes(measure, grown, max_depth)))
         return grown
 
+    has_many_cells = count > int(spark.conf.get(MAX_SCANNED_CELLS, str(DEFAULT_MAX_SCANNED_CELLS)))
+    if has_many_cells and can_sum_boxes(cells, bins, trees, max_depth):
+        layers = summed_layers(cells, bins).repartition(1).rdd
+        return layers.mapPartitions(lambda own: grow(_SummedCells(own, bins).measure)).collect()
+
+    tasks = _task_count(spark, count)
+    # This order owes nothing to the input's. It also scatters each bin's cells, so that additions need not wait in line.
+    ordered = cells.repartition(tasks, *features).sortWithinPartitions(F.xxhash64(*features), *features)
+    blocks = _blocks(ordered, bins)
     if tasks == 1:
         return blocks.mapPartitions(lambda own: grow(_TaskCells(own, bins).measure)).collect()
     cached = _CachedCells(blocks, bins)
@@ -163,6 +175,21 @@ def squared_errors(cells: DataFrame, bins: int, trees: Sequence[Tree]) -> list[f
     return _blocks(cells, bins).map(errors).fold(np.zeros(len(trees)), np.add).tolist()
 
 
+class _SummedCells:
+    """All cells, as their tables."""
+
+    def __init__(self, layers: Iterable[Row], width: int) -> None:
+        self.sums, self.applied = BoxSums(layers, width), 0
+
+    def measure(self, trees: Sequence[Tree], paths: Sequence[Sequence[Side]]) -> np.ndarray:
+        for step, nodes in trees[self.applied :]:
+            for number, node in nodes.items():
+                if node.feature is None:
+                    self.sums.subtract(_path(nodes, number), step * node.mean)
+        self.applied = len(trees)
+        return self.sums.histograms(paths)
+
+
 class _TaskCells:
     """The blocks of one task."""
 
