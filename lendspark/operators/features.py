@@ -1,6 +1,6 @@
 """The model's inputs, its labels and the ways of splitting them. Inputs are current rates."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendspark.functions.numeric import total
@@ -10,7 +10,7 @@ from lendspark.operators.calendar import Calendar
 from lendspark.operators.series import Series
 from lendspark.operators.skew import narrow
 from lendspark.operators.versions import latest
-from lendspark.workspace import materialize
+from lendspark.workspace import as_columns, materialize
 
 # The features in the order in which the model takes them, and their window lengths in rows.
 FEATURES = ("rate_lag1", "rate_lag3", "rate_lag5", "rolling_vol", "momentum")
@@ -67,7 +67,8 @@ def latest_features(rates: DataFrame, calendar: Calendar) -> DataFrame:
 
 def number_by_ticker_and_date(rows: DataFrame) -> DataFrame:
     """Add ``row_no`` from 1 without a global sort, by offsetting each ticker's rows."""
-    return _numbered(*_places_and_offsets(rows))
+    placed = materialize(rows.withColumn("place", F.row_number().over(by_rate_date())))
+    return _numbered(placed, _offsets(placed))
 
 
 def split_by_position(features: DataFrame, train_percent: int = TRAIN_PERCENT, numbered: bool = False) -> DataFrame:
@@ -75,11 +76,14 @@ def split_by_position(features: DataFrame, train_percent: int = TRAIN_PERCENT, n
 
     Only the last training row has to be found; the others are compared with it. ``numbered`` also adds ``row_no``.
     """
-    placed, offsets = _places_and_offsets(features)
+    # Without ``row_no`` a place only has to tell rows of the same date apart, which needs no window.
+    place = F.row_number().over(by_rate_date()) if numbered else F.monotonically_increasing_id()
+    placed = as_columns(features.withColumn("place", place))
+    offsets = _offsets(placed)
     train_rows = offsets.agg(total("size")).first()[0] * train_percent // 100
     begun = offsets.where(F.col("offset") < train_rows)
-    ticker, place = begun.agg(F.max("ticker"), train_rows - F.max("offset")).first()
-    trains = (F.col("ticker") < ticker) | ((F.col("ticker") == ticker) & (F.col("place") <= place))
+    ticker, count = begun.agg(F.max("ticker"), train_rows - F.max("offset")).first()
+    trains = F.lit(False) if ticker is None else (F.col("ticker") < ticker) | _is_among_first(placed, ticker, count)
     rows = placed.withColumn("split", F.when(trains, "train").otherwise("test"))
     return _numbered(rows, offsets) if numbered else rows.drop("place")
 
@@ -105,11 +109,17 @@ def part(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def _places_and_offsets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``place`` in their ticker; and each ticker's ``size`` and the rows before it."""
-    placed = materialize(rows.withColumn("place", F.row_number().over(by_rate_date())))
-    sizes = Series.of(placed.groupBy("ticker").agg(F.count("*").alias("size")), [], ["ticker"])
-    return placed, sizes.running(offset=sum_before("size")).rows
+def _offsets(rows: DataFrame) -> DataFrame:
+    """Each ticker's ``size``, and as ``offset`` the number of rows before it."""
+    sizes = Series.of(rows.groupBy("ticker").agg(F.count("*").alias("size")), [], ["ticker"])
+    return sizes.running(offset=sum_before("size")).rows
+
+
+def _is_among_first(placed: DataFrame, ticker: str, count: int) -> Column:
+    """Whether a row is one of a ticker's first ``count``, by date and then ``place``."""
+    is_own, order = F.col("ticker") == ticker, F.array(F.unix_date("rate_date"), "place").cast("array<bigint>")
+    (last,) = placed.where(is_own).select(order.alias("order")).orderBy("order").offset(count - 1).first()
+    return is_own & (order <= F.lit(last).cast("array<bigint>"))
 
 
 def _numbered(placed: DataFrame, offsets: DataFrame) -> DataFrame:

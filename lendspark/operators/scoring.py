@@ -40,10 +40,12 @@ class Ensemble:
         tables, deep_trees = self._tables_and_deep_trees
         total = np.zeros(bins.shape[1])
         for used, table in tables.items():
-            total += table[tuple(bins[feature] for feature in used)]
-        narrow = bins.astype(np.min_scalar_type(self._width))
+            places = np.zeros(len(total), np.min_scalar_type(table.size))
+            for feature in used:
+                places = places * len(table) + bins[feature]
+            total += table.take(places)
         for tree in deep_trees:
-            total += tree.predict(narrow)
+            total += tree.predict(bins)
         return total
 
     @property
@@ -82,7 +84,9 @@ def _leaf_boxes(tree: Tree, number: int, box: dict[int, slice], width: int) -> l
 def _bins(values: np.ndarray, edges: Sequence[float]) -> np.ndarray:
     if np.isnan(values).any():
         raise ValueError("a feature to be scored is null or NaN")
-    return np.searchsorted(_signed_zeros_apart(np.array(edges, float)), _signed_zeros_apart(values), side="right")
+    # Comparing with each of a few dozen edges needs no branches, and is several times quicker than a binary search.
+    reached = _signed_zeros_apart(values) >= _signed_zeros_apart(np.array(edges, float))[:, None]
+    return reached.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(edges) + 1))
 
 
 def _signed_zeros_apart(values: np.ndarray) -> np.ndarray:

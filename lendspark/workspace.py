@@ -96,12 +96,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame) -> DataFrame:
+def as_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back. This is for state that a loop joins with itself.
 
     A checkpoint inherits the estimated size of its plan. Every such join squares that number, and
     after a few dozen the planner spends all its time multiplying. A table has its true size.
     """
     folder = fresh_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def as_columns(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` that many passes read, so that each decodes only the columns it needs, and those in batches.
+
+    A checkpoint is decoded whole and row by row every time. Measured values seldom repeat, so they get no dictionary.
+    """
+    numbers = [name for name, kind in rows.dtypes if kind in ("double", "bigint")]
+    return as_table(rows, {f"parquet.enable.dictionary#{name}": "false" for name in numbers})
