@@ -1,5 +1,9 @@
-"""Exact quantiles of any number of rows: a count per range of values, then per value in the ranges that matter."""
+"""Exact quantiles of any number of rows: a count per range of values, then per value in the ranges that matter.
 
+The rows are read once, into *tallies*: the distinct values of a stretch of one column, and how often each occurs.
+"""
+
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import batched
 
@@ -15,7 +19,10 @@ from lendspark.workspace import materialize, ship_library
 
 # A range ignores this many of a double's 52 fraction bits, which leaves 256 ranges per doubling.
 IGNORED_BITS = 44
-BATCHES_PER_COUNT = 25
+BATCHES_PER_TALLY = 25
+
+# Ascending values and their counts.
+Tally = tuple[np.ndarray, np.ndarray]
 
 
 def quantiles(values: DataFrame, count: int, band: Callable[[Column], Column]) -> dict[str, list[float]]:
@@ -27,35 +34,56 @@ def quantiles(values: DataFrame, count: int, band: Callable[[Column], Column]) -
     before = F.col("through") - F.col("count")
     begins_band = band(F.col("through") / count) > band(before / count)
     through_range = F.sum("count").over(so_far(Window.partitionBy("name").orderBy("range")))
-    ranges = _counts(values, lambda name, column: _range_of(column)).withColumn("through", through_range)
+    tallies = materialize(_tallies(values))
+    ranges = _counts(tallies, lambda name, *tally: _by_range(*tally)).withColumn("through", through_range)
     deciding = materialize(ranges.where(begins_band).select("name", "range", before.alias("below")))
     wanted = deciding.collect()
 
-    def in_deciding_ranges(name: str, column: np.ndarray) -> np.ndarray:
-        return column[np.isin(_range_of(column), [row.range for row in wanted if row.name == name])]
+    def in_deciding_ranges(name: str, found: np.ndarray, counts: np.ndarray) -> Tally:
+        inside = np.isin(_range_of(found), [row.range for row in wanted if row.name == name])
+        return found[inside], counts[inside]
 
-    counts = _counts(values, in_deciding_ranges).join(F.broadcast(deciding), ["name", "range"])
+    counts = _counts(tallies, in_deciding_ranges).join(F.broadcast(deciding), ["name", "range"])
     ranked = Series.of(counts, ["name", "below"], ["value"]).running(within=running_sum("count")).rows
     firsts = ranked.withColumn("through", F.col("below") + F.col("within")).where(begins_band)
     found = firsts.select("name", "value").collect()
     return {column: sorted(value for name, value in found if name == column) for column in values.columns}
 
 
-def _counts(values: DataFrame, pick: Callable[[str, np.ndarray], np.ndarray]) -> DataFrame:
-    """Per column ``name``, each ``value`` that ``pick`` gives for it, with its ``range`` and ``count``."""
+def _tallies(values: DataFrame) -> DataFrame:
+    """Per column ``name``, a pickled ``tally`` of each stretch of rows."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.Table.from_batches, batched(batches, BATCHES_PER_COUNT)):
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.Table.from_batches, batched(batches, BATCHES_PER_TALLY)):
             for name in rows.column_names:
-                found, counts = np.unique(pick(name, rows[name].to_numpy().astype(float)), return_counts=True)
+                found, counts = np.unique(rows[name].to_numpy(), return_counts=True)
+                packed = pickle.dumps((found, counts.astype(np.min_scalar_type(counts.max(initial=0)))))
+                yield pa.record_batch({"name": [name], "tally": [packed]})
+
+    ship_library(values.sparkSession)
+    return values.mapInArrow(tally, "name string, tally binary")
+
+
+def _counts(tallies: DataFrame, pick: Callable[[str, np.ndarray, np.ndarray], Tally]) -> DataFrame:
+    """Per column ``name``, each ``value`` that ``pick`` gives for its tallies, with its ``range`` and ``count``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, tally in zip(batch["name"].to_pylist(), batch["tally"]):
+                found, counts = pickle.loads(tally.as_py())
+                found, counts = pick(name, found.astype(float), counts.astype(np.int64))
                 names = pa.repeat(name, len(found))
                 yield pa.record_batch({"name": names, "range": _range_of(found), "value": found, "count": counts})
 
-    ship_library(values.sparkSession)
-    counted = values.mapInArrow(count, "name string, range double, value double, count bigint")
+    counted = tallies.mapInArrow(count, "name string, range double, value double, count bigint")
     return counted.groupBy("name", "range", "value").agg(F.sum("count").alias("count"))
 
 
+def _by_range(values: np.ndarray, counts: np.ndarray) -> Tally:
+    ranges, starts = np.unique(_range_of(values), return_index=True)
+    return ranges, np.add.reduceat(counts, starts)
+
+
 def _range_of(values: np.ndarray) -> np.ndarray:
     """A number that never falls as the value rises. All doubles together have about a million of them."""
     return (values.view(np.int64) >> IGNORED_BITS << IGNORED_BITS).view(float)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lendspark.operators.quantiles import quantiles
 from lendspark.operators.series import Series
-from lendspark.workspace import configured
+from lendspark.workspace import as_table, configured
+from tests.support import rows_scanned
 
 
 def test_only_values_near_a_quantile_are_ranked(spark):
@@ -32,3 +33,11 @@ def test_values_are_counted_across_batches_without_a_row_for_each(spark, capsys)
     assert found == {"repeated": [49, 99], "falling": [-125, 0]}
     ranked.call_args.args[0].explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_the_rows_are_read_once(spark):
+    rows = as_table(spark.range(3_000, numPartitions=2).selectExpr("float(id % 3) AS repeated", "float(id) AS rising"))
+    with rows_scanned(spark) as scans:
+        found = quantiles(rows, 3_000, lambda share: F.floor(2 * share))
+    assert found == {"repeated": [1, 2], "rising": [1_499, 2_999]}
+    assert scans == [3_000]
