@@ -97,7 +97,7 @@ def next_day_rows(rates: DataFrame) -> DataFrame:
 
 def split_by_date(rows: DataFrame, train_percent: int = TRAIN_PERCENT) -> DataFrame:
     """Test on the last dates. Earlier rows whose label falls in the test period are a ``gap`` and do not train."""
-    rows = materialize(rows)
+    rows = as_columns(rows)
     dates = Calendar.of(rows, "rate_date")
     cut = dates.date(len(dates) * train_percent // 100 + 1)
     split = F.when(F.col("rate_date") >= cut, "test").when(F.col("next_date") < cut, "train").otherwise("gap")

@@ -20,7 +20,7 @@ from lendspark.sources.models import MODEL, load_model, model_store, save_model
 from lendspark.sources.paths import current_path
 from lendspark.sources.store import Store
 from lendspark.sources.tables import table_path
-from lendspark.workspace import materialize, named_folder
+from lendspark.workspace import as_columns, named_folder
 
 SAME_DAY = "borrow_rate"
 NEXT_DAY = "next_rate"
@@ -34,7 +34,7 @@ def train_and_save(
     Returns the model, and the scored test rows with their overall ``rmse`` and ``r2``.
     """
     model = fit(features.part(rows, "train"), label, settings)
-    tested = materialize(score(model, features.part(rows, "test")))
+    tested = as_columns(score(model, features.part(rows, "test")))
     scores = tested.agg(*accuracy(label)).first().asDict()
     save_model(store, model)
     report(store, "held_out_accuracy", scores)

@@ -41,3 +41,10 @@ def test_the_split_by_position_can_fall_between_rows_of_one_date(spark, percent)
     split = split_by_position(spark.createDataFrame(keys[::-1], "ticker string, rate_date date"), percent)
     expected = [(*key, "train" if place < percent // 10 else "test") for place, key in enumerate(keys)]
     assert sorted(map(tuple, split.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_the_next_day_model_reads_dates_and_errors_without_the_features(spark, history, tmp_path, columns_read):
+    rows = training.ModelSpec(spark, history, label=training.NEXT_DAY).split_rows()
+    assert columns_read(rows.select("split")) == {"rate_date", "next_date"}
+    tested = JOBS["next_day_rate_model"](spark, history, model_dir=str(tmp_path / "model"), settings=SETTINGS)
+    assert columns_read(tested) == {"ticker", "rate_date", "borrow_rate", "next_rate", "predicted_rate"}
