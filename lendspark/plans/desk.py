@@ -112,7 +112,7 @@ def bars_to_allocations(
         publish_market_and_rates(store, *daily_market(spark, data_dir, market_path), noise)
 
     def train() -> None:
-        train_and_save(store, split_by_position(feature_rows(stored_rates())), SAME_DAY, settings)
+        train_and_save(store, split_by_position(feature_rows(stored_rates())), SAME_DAY, settings, keep_scores=False)
 
     def score_and_allocate() -> None:
         rates, market = stored_rates(), store.read("market")

@@ -52,7 +52,7 @@ def score_rate_history(
     """Train and save the same-day model, then score all history with it and with a copy loaded from storage."""
     spec = ModelSpec(spark, data_dir, model_dir, settings)
     rows = spec.split_rows()
-    model, _ = spec.train(rows)
+    model, _ = spec.train(rows, keep_scores=False)
     reloaded = score(load_model(spec.store()), rows).withColumnRenamed(PREDICTION, "reloaded_rate")
     return score(model, reloaded).select("ticker", "rate_date", "split", "borrow_rate", PREDICTION, "reloaded_rate")
 

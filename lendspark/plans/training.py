@@ -27,14 +27,17 @@ NEXT_DAY = "next_rate"
 
 
 def train_and_save(
-    store: Store, rows: DataFrame, label: str, settings: TreeSettings
+    store: Store, rows: DataFrame, label: str, settings: TreeSettings, keep_scores: bool = True
 ) -> tuple[RateModel | None, DataFrame]:
     """Inside a transaction, fit on the 'train' rows, save the model and report its accuracy on the 'test' rows.
 
-    Returns the model, and the scored test rows with their overall ``rmse`` and ``r2``.
+    Returns the model, and the scored test rows with their overall ``rmse`` and ``r2``. A caller that wants only
+    the model turns ``keep_scores`` off: those rows then go straight into the report, without being stored.
     """
     model = fit(features.part(rows, "train"), label, settings)
-    tested = as_columns(score(model, features.part(rows, "test")))
+    tested = score(model, features.part(rows, "test"))
+    if keep_scores:
+        tested = as_columns(tested)
     scores = tested.agg(*accuracy(label)).first().asDict()
     save_model(store, model)
     report(store, "held_out_accuracy", scores)
@@ -76,15 +79,16 @@ class ModelSpec:
             return features.split_by_date(features.next_day_rows(rates))
         return features.split_by_position(features.feature_rows(rates))
 
-    def train(self, rows: DataFrame | None = None) -> tuple[RateModel | None, DataFrame]:
+    def train(self, rows: DataFrame | None = None, keep_scores: bool = True) -> tuple[RateModel | None, DataFrame]:
         """Replace the saved model, as ``train_and_save`` does. Pass the ``split_rows`` if they are at hand."""
         with self.store().transaction() as store:
-            return train_and_save(store, self.split_rows() if rows is None else rows, self.label, self.settings)
+            rows = self.split_rows() if rows is None else rows
+            return train_and_save(store, rows, self.label, self.settings, keep_scores)
 
     def load(self, rows: DataFrame | None = None) -> RateModel | None:
         """The saved model, which is trained and saved first only if it is absent."""
         if MODEL not in self.store():
-            self.train(rows)
+            self.train(rows, keep_scores=False)
         return load_model(self.store(), self.label)
 
     def score_latest(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training passes over the history many times, and each pass decodes only what it needs."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -48,3 +49,11 @@ def test_the_next_day_model_reads_dates_and_errors_without_the_features(spark, h
     assert columns_read(rows.select("split")) == {"rate_date", "next_date"}
     tested = JOBS["next_day_rate_model"](spark, history, model_dir=str(tmp_path / "model"), settings=SETTINGS)
     assert columns_read(tested) == {"ticker", "rate_date", "borrow_rate", "next_rate", "predicted_rate"}
+
+
+def test_the_daily_job_reports_a_new_models_accuracy_without_storing_scored_history(spark, history, tmp_path):
+    daily, trained = (training.ModelSpec(spark, history, str(tmp_path / name), SETTINGS) for name in ("daily", "alone"))
+    with patch.object(training, "as_columns", side_effect=AssertionError("stored scores that nobody reads")):
+        assert JOBS["forecast_and_allocate"](spark, history, model_dir=daily.folder, settings=SETTINGS).count() == 3
+    expected = trained.train()[1].select("rmse", "r2").first().asDict()
+    assert daily.store().notes["reports"]["held_out_accuracy"] == pytest.approx(expected, rel=1e-12)
